@@ -1,14 +1,24 @@
 """Small metadata operations on any file system that the Spark session can reach."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
 class Files:
-    """Listing, renaming and tiny text files. Table data always moves through Spark tasks."""
+    """Listing, renaming and tiny text files. Table data always moves through Spark tasks.
+
+    An instance refuses to remove anything but the paths that it has handed out as ``fresh``.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._own: set[str] = set()
+
+    @property
+    def is_local(self) -> bool:
+        return self._fs.getUri().getScheme() == "file"
 
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
@@ -22,9 +32,12 @@ class Files:
 
     def find(self, folder: str, pattern: str) -> list[str]:
         """Sorted paths that match a glob below ``folder``, relative to it."""
-        depth = pattern.count("/") + 1
-        found = self._fs.globStatus(self._path(f"{folder}/{pattern}")) or []
-        return sorted("/".join(item.getPath().toString().split("/")[-depth:]) for item in found)
+        return sorted(_relative(match, pattern) for match in self._matches(folder, pattern))
+
+    def find_last(self, folder: str, pattern: str) -> str | None:
+        """The last path that ``find`` would give, without fetching the others from the JVM."""
+        matches = self._matches(folder, pattern)
+        return _relative(matches[-1], pattern) if matches else None
 
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
@@ -52,11 +65,35 @@ class Files:
         self._fs.mkdirs(destination.getParent())
         if not self._fs.rename(self._path(source), destination):
             raise OSError(f"could not move {source} to {target}")
+        if source in self._own:
+            self._own.remove(source)
+            self._own.add(target)
+
+    def fresh(self, prefix: str) -> str:
+        """A path that starts with ``prefix`` and that nobody has used before."""
+        path = f"{prefix}{uuid.uuid4().hex}"
+        self._own.add(path)
+        return path
 
     def discard(self, path: str) -> None:
-        """Remove something that the caller itself wrote earlier in this run."""
-        self._fs.delete(self._path(path), True)
+        """Remove a ``fresh`` path with all that was written below it."""
+        self._fs.delete(self._release(path), True)
 
     def discard_on_exit(self, path: str) -> None:
         """Like ``discard``, but when the Spark application ends."""
-        self._fs.deleteOnExit(self._path(path))
+        self._fs.deleteOnExit(self._release(path))
+
+    def _release(self, path: str):
+        if path not in self._own:
+            raise PermissionError(f"{path} was not made by this run")
+        self._own.remove(path)
+        return self._path(path)
+
+    def _matches(self, folder: str, pattern: str):
+        """Hadoop's file statuses for a glob, which it sorts by path."""
+        return self._fs.globStatus(self._path(f"{folder}/{pattern}")) or []
+
+
+def _relative(status, pattern: str) -> str:
+    depth = pattern.count("/") + 1
+    return "/".join(status.getPath().toString().split("/")[-depth:])

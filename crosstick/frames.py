@@ -1,11 +1,15 @@
 """Shorthand for building DataFrames from named SQL expressions."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+# A table partition is shared among this many writing tasks, and among more once it is large.
+_WRITERS_PER_PARTITION = 8
+
 
 def struct_of(columns: Iterable[str]) -> str:
     return f"struct({', '.join(columns)})"
@@ -16,7 +20,8 @@ def all_present(*columns: str) -> str:
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
-    return reduce(lambda so_far, part: so_far.unionByName(part), parts)
+    """All rows of all parts, matched by column name. A column that a part lacks is null there."""
+    return reduce(lambda so_far, part: so_far.unionByName(part, allowMissingColumns=True), parts)
 
 
 def derive(rows: DataFrame, /, **columns: str) -> DataFrame:
@@ -37,7 +42,7 @@ def derive_once(rows: DataFrame, /, **columns: str) -> DataFrame:
 
 def summarize(rows: DataFrame, keys: Iterable[str], /, **aggregates: str) -> DataFrame:
     """Group by ``keys`` (names or ``expression AS name``) and compute the named aggregates."""
-    named: list[Column] = [F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()]
+    named = [F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()]
     return rows.groupBy(*map(F.expr, keys)).agg(*named)
 
 
@@ -50,3 +55,22 @@ def best_per_key(rows: DataFrame, keys: Iterable[str], rank: Iterable[str]) -> D
     others = [column for column in rows.columns if column not in keys]
     winners = summarize(rows, keys, winner=f"max_by({struct_of(others)}, {struct_of(rank)})")
     return winners.selectExpr(*keys, "winner.*")
+
+
+def partitioned_writer(rows: DataFrame, *columns: str) -> DataFrameWriter:
+    """A writer that leaves few, well-sized files in each partition, however uneven the partitions are.
+
+    Adaptive execution merges the small ones into one task and splits up the large ones.
+    """
+    dealt = derive(rows, writer=f"spark_partition_id() % {_WRITERS_PER_PARTITION}")
+    return dealt.hint("rebalance", *columns, "writer").drop("writer").write.partitionBy(*columns)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for the length of a ``with`` block."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

@@ -1,4 +1,6 @@
-"""Reading numbers and times from untrusted text. A bad value becomes null and never raises."""
+"""Literals, and reading numbers and times from untrusted text. A bad value becomes null and never raises."""
+
+from collections.abc import Iterable
 
 # Amounts this close to zero are floating-point noise.
 NOISE = "1e-9"
@@ -11,22 +13,36 @@ def double(value: float) -> str:
     return f"{float(value)!r}D"
 
 
+def quoted(text: str) -> str:
+    """A string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def identifier(name: str) -> str:
+    """The name of a database, table or column, whatever characters it has."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def is_one_of(value: str, texts: Iterable[str]) -> str:
+    choices = ", ".join(map(quoted, texts))
+    return f"({value} IN ({choices}))" if choices else "false"
+
+
 def number(text: str) -> str:
     """A finite decimal number; sign, exponent and surrounding spaces are allowed.
 
     The cast alone would also let ``NaN``, ``1.5d`` and hexadecimal spellings through, and
-    turns an exponent that is too large into infinity.
+    turns an exponent that is too large into infinity. Ordinary digits skip those checks.
     """
-    value = f"try_cast({text} AS double)"
-    return (
-        f"CASE WHEN {text} RLIKE r'^[0-9. +-]{{1,300}}\\z' THEN {value}"
-        f" WHEN {text} RLIKE r'^[0-9.eE +-]+\\z' AND abs({value}) < {INFINITY} THEN {value} END"
-    )
+    attempt = f"try_cast({text} AS double)"
+    return rf"""CASE
+        WHEN {text} RLIKE r'^\d{{1,300}}(?:\.\d*)?\z' THEN double({text})
+        WHEN {text} RLIKE r'^[\d.eE +-]+\z' AND abs({attempt}) < {INFINITY} THEN {attempt} END"""
 
 
 def whole_number(text: str, max_digits: int) -> str:
-    """A bigint written as nothing but 1 to ``max_digits`` ASCII digits."""
-    return f"CASE WHEN {text} RLIKE r'^[0-9]{{1,{max_digits}}}\\z' THEN try_cast({text} AS bigint) END"
+    """A bigint written as nothing but 1 to ``max_digits`` ASCII digits; at most 18 fit."""
+    return rf"CASE WHEN {text} RLIKE r'^\d{{1,{max_digits}}}\z' THEN bigint({text}) END"
 
 
 def epoch_ms(text: str) -> str:
@@ -45,6 +61,6 @@ def total(value: str, where: str | None = None) -> str:
     return f"coalesce(sum({value}){condition}, 0)"
 
 
-def each_of(values: tuple[int, ...]) -> str:
+def each_of(values: Iterable[int]) -> str:
     """Generator: one row for each of a few parameter values."""
     return f"explode(array({', '.join(str(int(value)) for value in values)}))"

@@ -1 +1 @@
-"""Batch jobs: they read an archive, apply operators and write tables. All can be run again safely."""
+"""Batch jobs: they read an archive, apply operators and write tables."""

@@ -1,17 +1,21 @@
 """The three daily jobs together: catching up on a range of days, and rebuilding it."""
 
+import logging
+from collections.abc import Mapping
 from itertools import batched
 
 from pyspark.sql import DataFrame
 
-from crosstick.frames import summarize, union_all
+from crosstick.frames import derive, summarize, union_all
 from crosstick.jobs.daily import ConfirmJob, DailyJob, DepthJob, QuoteJob
-from crosstick.session import side_by_side
+from crosstick.session import for_each, side_by_side
 from crosstick.settings import DEFAULTS, Settings
-from crosstick.sinks.table import Table
+from crosstick.sinks.table import Table, having
 from crosstick.sources.archive import Archive
 from crosstick.sources.days import ALL_DAYS, Days
-from crosstick.sources.schemas import DATASETS, Dataset
+from crosstick.sources.schemas import DATASETS
+
+log = logging.getLogger(__name__)
 
 _LEDGER_SCHEMA = "job string, dt string, status string, input_rows bigint, history_rows bigint, keyed_rows bigint"
 
@@ -34,21 +38,18 @@ class BatchLayer:
         The days of one step share their Spark jobs and enter the ledger together, after their
         tables. A stop therefore costs one step at most, and repeating that step doubles nothing.
         """
-        counts = side_by_side(self.spark, *(lambda d=dataset: self.archive.line_counts(d, days) for dataset in DATASETS))
-        lines = dict(zip(DATASETS, counts, strict=True))
-        pending = set().union(*counts) - {partition["dt"] for partition in self.ledger.partitions()}
+        stored = for_each(self.spark, DATASETS, lambda dataset: set(self.archive.stored_days(dataset, days)))
+        pending = set.union(*stored.values()) - self.ledger.partitions("dt")
         for step in batched(sorted(pending), days_per_step):
-            runnable = {
-                job: [day for day in step if all(day in lines[dataset] for dataset in job.datasets)]
-                for job in self.jobs
-            }
-            self._write({job: Days.listed(ready) for job, ready in runnable.items() if ready}, per_day=True)
-            self._enter(step, lines)
-        return self.ledger.read(lambda partition: partition["dt"] in days)
-
-    def record(self, days: Days = ALL_DAYS) -> None:
-        """Write only the three history tables for ``days``, each day by itself."""
-        self._write(dict.fromkeys(self.jobs, days), per_day=True, serve=False)
+            ready = {job: set(step).intersection(*(stored[dataset] for dataset in job.datasets)) for job in self.jobs}
+            self._run({job: Days.listed(found) for job, found in ready.items() if found})
+            self.ledger.replace(self._outcomes(Days.listed(step)), having("dt", step))
+            log.info("batch layer finished %s", ", ".join(step))
+        return self.ledger.read(having("dt", days))
+
+    def run(self, days: Days = ALL_DAYS, serve: bool = True) -> None:
+        """Run the jobs on ``days`` whatever the ledger says. Without ``serve``, write only history."""
+        self._run(dict.fromkeys(self.jobs, days), serve=serve)
 
     def reprocess(self, days: Days = ALL_DAYS) -> DataFrame:
         """Replace the results of ``days`` by those of all their lines pooled; report the change.
@@ -56,14 +57,10 @@ class BatchLayer:
         Pooling lets late lines meet their partners and lets trades after midnight confirm. The
         report compares rows and rowkeys before and after, per job and result date.
         """
-        before = self._snapshot(days, "false")
-        self._write(dict.fromkeys(self.jobs, days), per_day=False)
-        keys = summarize(
-            before.union(self._snapshot(days, "true")),
-            ["job", "dt", "rowkey"],
-            old="count_if(NOT pooled)",
-            new="count_if(pooled)",
-        )
+        before = derive(self._history_keys(days), pooled="false")
+        self._run(dict.fromkeys(self.jobs, days), per_day=False)
+        both = before.union(derive(self._history_keys(days), pooled="true"))
+        keys = summarize(both, ["job", "dt", "rowkey"], old="count_if(NOT pooled)", new="count_if(pooled)")
         return summarize(
             keys,
             ["job", "dt"],
@@ -74,13 +71,7 @@ class BatchLayer:
             keys_kept="count_if(old > 0 AND new > 0)",
         )
 
-    def _snapshot(self, days: Days, pooled: str) -> DataFrame:
-        return union_all(
-            job.recorded(days).selectExpr(f"'{job.name}' AS job", "dt", "rowkey", f"{pooled} AS pooled")
-            for job in self.jobs
-        )
-
-    def _write(self, work: dict[DailyJob, Days], per_day: bool, serve: bool = True) -> None:
+    def _run(self, work: Mapping[DailyJob, Days], per_day: bool = True, serve: bool = True) -> None:
         """Run the jobs side by side. Confirmation starts from the depth history, so books are read once."""
 
         def publish(job: DailyJob) -> None:
@@ -102,20 +93,30 @@ class BatchLayer:
                 self.depth.record(self.depth.compute(days, per_day), days)
                 side_by_side(self.spark, lambda: publish(self.depth), confirm_branch)
 
-        side_by_side(self.spark, quote_branch, depth_branch)
-
-    def _enter(self, step: tuple[str, ...], lines: dict[Dataset, dict[str, int]]) -> None:
-        entries = []
-        for job in self.jobs:
-            for day in step:
-                read = [lines[dataset].get(day, 0) for dataset in job.datasets]
-                entries.append(f"('{job.name}', '{day}', {sum(read)}L, {all(read)})")
-        inputs = self.spark.sql(f"VALUES {', '.join(entries)} AS inputs(job, dt, input_rows, has_input)")
-        keys = union_all(
-            job.recorded(step).selectExpr(f"'{job.name}' AS job", "string(input_dt) AS dt", "rowkey")
-            for job in self.jobs
+        side_by_side(self.spark, depth_branch, quote_branch)
+
+    def _history_keys(self, days: Days) -> DataFrame:
+        """The keys in the three history tables as they are now; later writes do not change them."""
+        return union_all(
+            job.recorded(days).selectExpr(f"'{job.name}' AS job", "dt", "input_dt", "rowkey") for job in self.jobs
+        )
+
+    def _outcomes(self, days: Days) -> DataFrame:
+        """The ledger entries for ``days``: what each job had to read, and what it wrote."""
+
+        def needs(job: DailyJob) -> str:
+            counts = [dataset.name for dataset in job.datasets]
+            return f"'{job.name}', {' + '.join(counts)}, 0 NOT IN ({', '.join(counts)})"
+
+        per_dataset = {dataset.name: f"count_if(dataset = '{dataset.name}')" for dataset in DATASETS}
+        inputs = summarize(self.archive.scan_all(days), ["dt"], **per_dataset).selectExpr(
+            "dt", f"stack({len(self.jobs)}, {', '.join(map(needs, self.jobs))}) AS (job, input_rows, has_input)"
+        )
+        outputs = summarize(
+            self._history_keys(days),
+            ["job", "string(input_dt) AS dt"],
+            history_rows="count(*)",
+            keyed_rows="count(DISTINCT rowkey)",
         )
-        outputs = summarize(keys, ["job", "dt"], history_rows="count(*)", keyed_rows="count(DISTINCT rowkey)")
         status = "CASE WHEN NOT has_input THEN 'no_input' WHEN history_rows = 0 THEN 'no_result' ELSE 'written' END"
-        outcomes = inputs.join(outputs, ["job", "dt"], "left").fillna(0).selectExpr("*", f"{status} AS status")
-        self.ledger.replace(outcomes, lambda partition: partition["dt"] in step)
+        return derive(inputs.join(outputs, ["job", "dt"], "left").fillna(0), status=status)

@@ -7,13 +7,12 @@ from crosstick.functions import clock
 from crosstick.operators import serving
 from crosstick.session import side_by_side
 from crosstick.sinks.keyed import KeyedTable
-from crosstick.sinks.table import Table
+from crosstick.sinks.table import Table, having
 from crosstick.sources.captures import CAPTURE_SCHEMAS
 
-_CELL_SCHEMA = (
-    "store_name string, rowkey string, cell string, val string,"
-    " version struct<written_at: timestamp, put_id: bigint, position: int>"
-)
+_CELL_SCHEMA = """
+    store_name string, rowkey string, cell string, val string,
+    version struct<written_at: timestamp, put_id: bigint, position: int>"""
 
 
 class CellStore:
@@ -33,21 +32,21 @@ class CellStore:
     def apply(self, puts: DataFrame, batch: int) -> None:
         """Merge one batch of puts, and set aside those that have no key or no valid cell."""
         rejected = derive(serving.rejected_puts(puts), batch=f"{batch}L")
+        writes = serving.logged_writes(puts)
         side_by_side(
             self.spark,
-            lambda: self.rejects.replace(rejected, lambda partition: partition["batch"] == str(batch)),
-            lambda: self.cells.merge(serving.logged_writes(puts), serving.current_cells),
+            lambda: self.rejects.replace(rejected, having("batch", [str(batch)])),
+            lambda: self.cells.merge(writes, serving.current_cells, parts=self.cells.rows_by_part(puts)),
         )
 
     def apply_log(self, puts: DataFrame, batches: int) -> None:
-        """Apply a whole log in about equal batches of consecutive write times.
+        """Apply a whole log in about equal batches of consecutive write times, numbered by their first.
 
         Keys are written soon after their own time, so each batch rewrites only a few dates.
         """
-        clocked = derive(puts, written_ms="unix_millis(written_at)")
-        cuts = clocked.approxQuantile("written_ms", [n / batches for n in range(1, batches)], 0.01)
-        instants = [f"timestamp_millis({int(cut)})" for cut in sorted(set(cuts))]
-        starts = ["true", *(f"written_at >= {instant}" for instant in instants)]
-        ends = [*(f"written_at < {instant}" for instant in instants), "true"]
-        for batch, (start, end) in enumerate(zip(starts, ends, strict=True)):
-            self.apply(puts.where(f"{start} AND {end}"), batch)
+        clocked = puts.selectExpr("unix_millis(written_at) AS written_ms")
+        quantiles = clocked.approxQuantile("written_ms", [n / batches for n in range(batches)], 0.01)
+        starts = sorted({int(ms) for ms in quantiles})
+        for start, end in zip(starts, [*starts[1:], None], strict=False):
+            batch = puts.where(f"written_at >= timestamp_millis({start})")
+            self.apply(batch if end is None else batch.where(f"written_at < timestamp_millis({end})"), start)

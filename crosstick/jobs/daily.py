@@ -6,12 +6,14 @@ from collections.abc import Container
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from crosstick.frames import best_per_key, derive
 from crosstick.operators import books, confirmation, quotes, trades
+from crosstick.session import for_each
 from crosstick.settings import DEFAULTS, Settings
 from crosstick.sinks.cells import CONFIRMATION_CELLS, DEPTH_RESULT_CELLS, QUOTE_RESULT_CELLS, CellLayout
-from crosstick.sinks.table import Table
+from crosstick.sinks.table import Table, having
 from crosstick.sources.archive import Archive
 from crosstick.sources.days import ALL_DAYS, Days
 from crosstick.sources.schemas import BOOKS, QUOTES, TRADES, Dataset
@@ -22,6 +24,8 @@ log = logging.getLogger(__name__)
 class DailyJob(ABC):
     """Turns archive days into a ``history`` table and a ``keyed`` serving table.
 
+    The keyed table holds one history row for each rowkey, together with its text ``cells``.
+
     A late line yields a result for an earlier date than that of its archive day. Both tables are
     therefore partitioned by the result's date ``dt`` and, below that, by the archive day
     ``input_dt``: running a day again replaces exactly what it wrote before.
@@ -30,20 +34,20 @@ class DailyJob(ABC):
     name: ClassVar[str]
     datasets: ClassVar[tuple[Dataset, ...]]
     layout: ClassVar[CellLayout]
-    # What users see of a result, and what history keeps besides to trace and rank it.
-    shown: ClassVar[dict[str, str]]
-    traced: ClassVar[dict[str, str]]
+    # The columns that users see of a result, and those that history keeps to trace and rank it.
+    shown: ClassVar[str]
+    traced: ClassVar[str]
     # Of the results that share a rowkey and an archive day, the greatest in this order is served.
     preference: ClassVar[tuple[str, ...]] = ()
 
     def __init__(self, archive: Archive, output: str, settings: Settings = DEFAULTS):
+        self.spark = archive.spark
         self.archive = archive
         self.settings = settings
-        columns = self.shown | self.traced | {"time_sec": "bigint", "processed_at": "timestamp", "input_dt": "date"}
-        history_schema = ", ".join(f"{name} {kind}" for name, kind in columns.items())
-        keyed_schema = "rowkey string, cells map<string, string>, preference array<double>, dt date, input_dt date"
-        self.history = Table(archive.spark, f"{output}/history/{self.name}", history_schema, ["dt", "input_dt"])
-        self.keyed = Table(archive.spark, f"{output}/keyed/{self.layout.store}", keyed_schema, ["dt", "input_dt"])
+        schema = f"{self.shown}, {self.traced}, time_sec bigint, processed_at timestamp, input_dt date"
+        with_cells = f"{schema}, cells map<string, string>"
+        self.history = Table(self.spark, f"{output}/history/{self.name}", schema, ["dt", "input_dt"])
+        self.keyed = Table(self.spark, f"{output}/keyed/{self.layout.store}", with_cells, ["dt", "input_dt"])
 
     @abstractmethod
     def compute(self, days: Days, per_day: bool = True) -> DataFrame:
@@ -62,13 +66,13 @@ class DailyJob(ABC):
         return present
 
     def days_with_input(self, days: Days) -> list[str]:
-        found = [set(self.archive.line_counts(dataset, days)) for dataset in self.datasets]
-        return sorted(set.intersection(*found))
+        """Those of ``days`` on which every dataset that the job needs has lines."""
+        stored = for_each(self.spark, self.datasets, lambda dataset: set(self.archive.stored_days(dataset, days)))
+        return sorted(set.intersection(*stored.values()))
 
     def record(self, results: DataFrame, days: Container[str]) -> None:
         """Make ``results`` the whole history of these archive days."""
-        stamped = derive(results, processed_at="current_timestamp()")
-        self.history.replace(stamped, lambda partition: partition["input_dt"] in days)
+        self.history.replace(derive(results, processed_at="current_timestamp()"), having("input_dt", days))
 
     def publish(self, days: Container[str]) -> None:
         """Merge the recorded results of these archive days into the keyed table.
@@ -77,28 +81,31 @@ class DailyJob(ABC):
         already serves rows of these days is rebuilt from history instead, since a second run may
         have withdrawn some of them.
         """
-
-        def dates(table: Table) -> set[str]:
-            return {partition["dt"] for partition in table.partitions() if partition["input_dt"] in days}
-
-        rebuilt = dates(self.keyed)
-        merged = dates(self.history) - rebuilt
-        if not rebuilt | merged:
+        rebuilt = self.keyed.partitions("dt", having("input_dt", days))
+        merged = self.history.partitions("dt", having("input_dt", days)) - rebuilt
+        if not rebuilt and not merged:
             return
         results = self.history.read(lambda partition: partition["dt"] in rebuilt or partition["input_dt"] in days)
-        ranked = derive(results, preference=f"cast(array({', '.join(self.preference)}) AS array<double>)")
-        candidates = self.layout.attach(ranked).selectExpr(*self.keyed.columns)
-        served = self.keyed.read(lambda partition: partition["dt"] in merged)
-        winners = best_per_key(candidates.union(served), ["rowkey"], ["input_dt", "preference"])
-        self.keyed.replace(winners, lambda partition: partition["dt"] in rebuilt | merged)
+        served = self.keyed.read(having("dt", merged)).drop("cells")
+        winners = best_per_key(results.union(served), ["rowkey"], ["input_dt", *self.preference])
+        self.keyed.replace(self.layout.attach(winners), having("dt", rebuilt | merged))
+
+    def expose(self, database: str) -> None:
+        """Make both tables available to SQL, as ``JOB_history`` and under the name of the store."""
+        self.history.expose(database, f"{self.name}_history")
+        self.keyed.expose(database, self.layout.store)
 
     def recorded(self, days: Container[str] = ALL_DAYS) -> DataFrame:
         """The history of these archive days, with all its columns."""
-        return self.history.read(lambda partition: partition["input_dt"] in days)
+        return self.history.read(having("input_dt", days))
 
     def results(self, days: Container[str] = ALL_DAYS) -> DataFrame:
         """The history of these archive days, as users see it."""
-        return self.recorded(days).selectExpr(*self.shown)
+        return self.recorded(days).selectExpr(*StructType.fromDDL(self.shown).fieldNames())
+
+    def served(self, days: Container[str] = ALL_DAYS) -> DataFrame:
+        """``rowkey`` and ``cells`` of the keys that these archive days have won."""
+        return self.keyed.read(having("input_dt", days)).selectExpr("rowkey", "cells")
 
 
 class QuoteJob(DailyJob):
@@ -107,13 +114,10 @@ class QuoteJob(DailyJob):
     name = "bbo"
     datasets = (QUOTES,)
     layout = QUOTE_RESULT_CELLS
-    shown = {
-        **dict.fromkeys(("rowkey", "symbol", "direction"), "string"),
-        **dict.fromkeys(("buy_price", "sell_price", "trade_qty", "profit_usdt", "roi_pct"), "double"),
-        "readable_time": "string",
-        "dt": "date",
-    }
-    traced = {"a_ts_ms": "bigint", "b_ts_ms": "bigint", "net_roi_pct": "double"}
+    shown = """
+        rowkey string, symbol string, direction string, buy_price double, sell_price double, trade_qty double,
+        profit_usdt double, roi_pct double, readable_time string, dt date"""
+    traced = "a_ts_ms bigint, b_ts_ms bigint, net_roi_pct double"
     preference = ("profit_usdt", "-a_ts_ms", "-b_ts_ms")
 
     def compute(self, days: Days, per_day: bool = True) -> DataFrame:
@@ -127,14 +131,11 @@ class DepthJob(DailyJob):
     name = "depth"
     datasets = (BOOKS,)
     layout = DEPTH_RESULT_CELLS
-    shown = {
-        **dict.fromkeys(("rowkey", "readable_time", "symbol", "direction"), "string"),
-        **dict.fromkeys(("cost_used_usdt", "base_qty", "vwap_buy", "vwap_sell"), "double"),
-        **dict.fromkeys(("levels_buy", "levels_sell"), "bigint"),
-        **dict.fromkeys(("roi_depth_500_pct", "profit_depth_500_usdt"), "double"),
-        "dt": "date",
-    }
-    traced = {"forward": "boolean", "unsold_qty": "double"}
+    shown = """
+        rowkey string, readable_time string, symbol string, direction string, cost_used_usdt double, base_qty double,
+        vwap_buy double, vwap_sell double, levels_buy bigint, levels_sell bigint,
+        roi_depth_500_pct double, profit_depth_500_usdt double, dt date"""
+    traced = "forward boolean, unsold_qty double"
 
     def compute(self, days: Days, per_day: bool = True) -> DataFrame:
         typed = books.read_books(self.archive.read(BOOKS, days), self.settings)
@@ -147,17 +148,13 @@ class ConfirmJob(DailyJob):
     name = "confirm"
     datasets = (BOOKS, TRADES)
     layout = CONFIRMATION_CELLS
-    shown = {
-        **dict.fromkeys(("rowkey", "readable_time", "symbol", "direction", "buy_exchange", "sell_exchange"), "string"),
-        **dict.fromkeys(("cost_used_usdt", "base_qty", "depth_vwap_buy", "depth_vwap_sell"), "double"),
-        **dict.fromkeys(("levels_buy", "levels_sell"), "bigint"),
-        **dict.fromkeys(("roi_depth_500_pct", "profit_depth_500_usdt"), "double"),
-        **{"buy_trade_count": "bigint", "buy_trade_qty": "double", "buy_trade_vwap": "double"},
-        **{"sell_trade_count": "bigint", "sell_trade_qty": "double", "sell_trade_vwap": "double"},
-        "both_sides_traded": "boolean",
-        "dt": "date",
-    }
-    traced = {"buy_trade_sec": "bigint", "sell_trade_sec": "bigint"}
+    shown = """
+        rowkey string, readable_time string, symbol string, direction string, buy_exchange string, sell_exchange string,
+        cost_used_usdt double, base_qty double, depth_vwap_buy double, depth_vwap_sell double,
+        levels_buy bigint, levels_sell bigint, roi_depth_500_pct double, profit_depth_500_usdt double,
+        buy_trade_count bigint, buy_trade_qty double, buy_trade_vwap double,
+        sell_trade_count bigint, sell_trade_qty double, sell_trade_vwap double, both_sides_traded boolean, dt date"""
+    traced = "buy_trade_sec bigint, sell_trade_sec bigint"
     preference = ("buy_trade_sec", "sell_trade_sec")
 
     def compute(self, days: Days, per_day: bool = True) -> DataFrame:
@@ -166,6 +163,6 @@ class ConfirmJob(DailyJob):
 
     def confirm(self, opportunities: DataFrame, days: Days, per_day: bool = True) -> DataFrame:
         """Confirm opportunities that are already known, which spares reading the books again."""
-        buckets = trades.second_buckets(trades.read_trades(self.archive.read(TRADES, days), self.settings), per_day)
+        buckets = trades.second_buckets(self.archive.read(TRADES, days), self.settings, per_day)
         combined = confirmation.bucket_combinations(opportunities, buckets, self.settings)
         return combined.withColumnsRenamed({"vwap_buy": "depth_vwap_buy", "vwap_sell": "depth_vwap_sell"})

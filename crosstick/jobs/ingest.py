@@ -1,8 +1,11 @@
-"""From the venues' answers to canonical lines in the archive."""
+"""From the venues' answers to canonical lines in the archive.
+
+Both outputs are appended to, so each set of answers is to be ingested once.
+"""
 
 from pyspark.sql import DataFrame
 
-from crosstick.frames import derive
+from crosstick.frames import derive, partitioned_writer
 from crosstick.functions import clock
 from crosstick.operators import normalize
 from crosstick.sources.archive import TextArchive
@@ -22,5 +25,5 @@ def archive_events(screened: DataFrame, dataset: Dataset, archive: TextArchive)
 def store_dead_letters(screened: DataFrame, path: str) -> DataFrame:
     """Append the rejected responses, bodies unchanged, to a table by day; return that table."""
     rejected = derive(normalize.rejected_responses(screened), dt=clock.utc_date("ts_ingest_ms"))
-    rejected.hint("rebalance", "dt").write.mode("append").partitionBy("dt").parquet(path)
+    partitioned_writer(rejected, "dt").mode("append").parquet(path)
     return screened.sparkSession.read.schema(rejected.schema).parquet(path)

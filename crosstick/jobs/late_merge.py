@@ -2,33 +2,32 @@
 
 from pyspark.sql import DataFrame
 
-from crosstick.frames import derive
+from crosstick.frames import derive, summarize
 from crosstick.functions import clock, routes
 from crosstick.functions.books import LEVELS
 from crosstick.operators import books
+from crosstick.session import stage
 from crosstick.settings import DEFAULTS, Settings
 from crosstick.sinks.keyed import KeyedTable
-from crosstick.sinks.table import Table
+from crosstick.sinks.table import Table, having
 from crosstick.sources.archive import Archive
 from crosstick.sources.days import ALL_DAYS, Days
 from crosstick.sources.schemas import BOOKS
 
-_BOOK_SCHEMA = (
-    "exchange string, symbol string, time_sec bigint, msg_id bigint, ts_ms bigint,"
-    f" bids {LEVELS}, asks {LEVELS}, dt date, input_dt date"
-)
-_RESULT_SCHEMA = (
-    "rowkey string, symbol string, direction string, base_qty double, profit_depth_500_usdt double,"
-    " a_msg_id bigint, b_msg_id bigint, last_input_dt string, dt date"
-)
+_BOOK_SCHEMA = f"""
+    exchange string, symbol string, time_sec bigint, msg_id bigint, ts_ms bigint,
+    bids {LEVELS}, asks {LEVELS}, dt date, input_dt date"""
+_RESULT_SCHEMA = """
+    rowkey string, symbol string, direction string, base_qty double, profit_depth_500_usdt double,
+    a_msg_id bigint, b_msg_id bigint, last_input_dt string, dt date"""
 
 
 class LateBookMerge:
     """Keeps ``results`` equal to the depth job's over all days fed so far, without rebuilding it.
 
     Each day's candidate books are parsed once and stored by the date that they belong to.
-    Feeding a day evaluates only the seconds in which one of its books is chosen, and then
-    inserts, updates or deletes their keys.
+    Feeding a day evaluates only the seconds for which it has books, and then inserts, updates
+    or deletes their keys.
     """
 
     def __init__(self, archive: Archive, output: str, settings: Settings = DEFAULTS):
@@ -37,30 +36,41 @@ class LateBookMerge:
         self.books = Table(archive.spark, f"{output}/merged_depth/books", _BOOK_SCHEMA, ["dt", "input_dt"])
         self.results = KeyedTable(archive.spark, f"{output}/merged_depth/results", _RESULT_SCHEMA, ["rowkey"], "dt")
 
+    @property
+    def merged_until(self) -> str:
+        """The last day that the results reflect; empty before the first."""
+        return self.results.table.progress or ""
+
     def catch_up(self, days: Days = ALL_DAYS) -> None:
-        """Feed the archived ``days`` after the last one that was merged, oldest first."""
-        merged_until = self.results.table.progress or ""
-        self.feed(*(day for day in self.archive.line_counts(BOOKS, days) if day > merged_until))
+        """Feed the archived ``days`` after the last one that was merged. This also resumes after a stop."""
+        merged_until = self.merged_until
+        if pending := [day for day in self.archive.stored_days(BOOKS, days) if day > merged_until]:
+            self.feed(*pending)
 
     def feed(self, *days: str) -> None:
-        """Merge these days one after another. Feeding a day again changes nothing."""
-        if not days:
-            return
+        """Merge these days one after another, with a commit for each. Feeding a day again changes nothing."""
         typed = books.read_books(self.archive.read(BOOKS, Days.listed(days)), self.settings)
         candidates = books.distinct_books(typed.where(routes.on_either(self.settings)), self.settings, per_day=True)
-        self.books.replace(derive(candidates, dt=clock.DATE_OF_SECOND), lambda part: part["input_dt"] in days)
-        for day in days:
-            self._merge(day)
+        self.books.replace(derive(candidates, dt=clock.DATE_OF_SECOND), having("input_dt", days))
+
+        # A day that was merged before is judged against everything merged since.
+        start = self.merged_until or min(days)
+        changes = stage(self._changes(days, start), "depth-changes", "step")
+        affected = dict(summarize(changes, ["step"], dates="collect_set(string(dt))").collect())
+        for step in sorted({max(day, start) for day in days}):
+            self.results.put(
+                changes.where(f"step = '{step}'"), "NOT profitable", progress=step, parts=set(affected.get(step, ()))
+            )
 
-    def _merge(self, day: str) -> None:
-        fed_until = max(day, self.results.table.progress or day)
-        dates = {part["dt"] for part in self.books.partitions() if part["input_dt"] == day}
-        arrivals = self.books.read(lambda part: part["input_dt"] == day)
-        others = self.books.read(lambda part: part["dt"] in dates and day != part["input_dt"] <= fed_until)
-        rivals = others.join(arrivals, ["dt", "symbol", "time_sec"], "left_semi")
-        pairs = books.book_pairs(arrivals.unionByName(rivals), self.settings)
-        affected = pairs.where(f"DATE'{day}' IN (a.input_dt, b.input_dt)")
-        changes = books.walk_routes(affected, self.settings).selectExpr(
+    def _changes(self, days: tuple[str, ...], start: str) -> DataFrame:
+        """For each ``step``, the new outcome of every second in which one of its books is chosen."""
+        dates = self.books.partitions("dt", having("input_dt", days))
+        known = self.books.read(lambda part: part["dt"] in dates and max(part["input_dt"], start) in (start, *days))
+        due = f"greatest(input_dt, DATE'{start}')"
+        seconds = self.books.read(having("input_dt", days)).selectExpr("symbol", "time_sec", f"{due} AS step")
+        rivals = known.join(seconds.distinct(), ["symbol", "time_sec"]).where("input_dt <= step")
+        pairs = books.book_pairs(rivals, self.settings, within=["step"]).where(f"{due} = step")
+        return books.walk_routes(pairs, self.settings).selectExpr(
             *clock.SECOND_LABELS,
             "symbol",
             "direction",
@@ -70,5 +80,5 @@ class LateBookMerge:
             "b.msg_id AS b_msg_id",
             "string(input_dt) AS last_input_dt",
             "profitable",
+            "string(step) AS step",
         )
-        self.results.put(changes, delete_when="NOT profitable", progress=fed_until)

@@ -1,31 +1,29 @@
 """Looking after the raw archive: quarantine, compaction and daily summaries."""
 
+import logging
+
 from pyspark.sql import DataFrame
 
-from crosstick.frames import derive, summarize, union_all
+from crosstick.frames import summarize, union_all
 from crosstick.operators import estimates, validation
-from crosstick.session import side_by_side
+from crosstick.session import for_each
 from crosstick.settings import DEFAULTS, Settings
-from crosstick.sinks.table import Table
+from crosstick.sinks.table import Table, having
 from crosstick.sources.archive import Archive, TextArchive
+from crosstick.sources.catalog import CatalogArchive
 from crosstick.sources.days import ALL_DAYS, Days
 from crosstick.sources.schemas import DATASETS, TRADES, Dataset
 
+log = logging.getLogger(__name__)
+
 _DAY = ["dataset", "dt"]
 _BLANK = "coalesce(trim(line), '') = ''"
 
 
-def all_lines(archive: Archive, days: Days = ALL_DAYS) -> DataFrame:
-    """``dataset``, ``dt`` and ``line`` of all three datasets."""
-    return union_all(
-        archive.scan(dataset, days).selectExpr(f"'{dataset.name}' AS dataset", "dt", "line") for dataset in DATASETS
-    )
-
-
 def inventory(archive: Archive, days: Days = ALL_DAYS) -> DataFrame:
     """Per dataset and day, how many lines there are and how long they are in bytes."""
     return summarize(
-        all_lines(archive, days),
+        archive.scan_all(days),
         _DAY,
         line_count="count(*)",
         empty_lines="count_if(line = '')",
@@ -34,35 +32,11 @@ def inventory(archive: Archive, days: Days = ALL_DAYS) -> DataFrame:
     )
 
 
-class Quarantine:
-    """Copies the messages that break the event schemas aside, and counts them by dataset and day."""
-
-    def __init__(self, archive: Archive, output: str, settings: Settings = DEFAULTS):
-        self.archive = archive
-        self.settings = settings
-        messages = "dataset string, msg_id bigint, dt string, reason string, line string, copies bigint"
-        counts = "dataset string, dt string, accepted_rows bigint, rejected_rows bigint"
-        self.messages = Table(archive.spark, f"{output}/quarantine/messages", messages, ["dt"])
-        self.counts = Table(archive.spark, f"{output}/quarantine/counts", counts, ["dt"])
-
-    def run(self, days: Days = ALL_DAYS) -> None:
-        """Check ``days`` and replace what was known about them. The archive itself stays as it is."""
-
-        def failures(dataset: Dataset) -> DataFrame:
-            checked = validation.check_lines(self.archive.read(dataset, days), [dataset], self.settings)
-            failed = checked.where("reason IS NOT NULL")
-            return failed.selectExpr(f"'{dataset.name}' AS dataset", "msg_id", "dt", "reason", "line")
-
-        def is_checked(partition) -> bool:
-            return partition["dt"] in days
-
-        failed = union_all(map(failures, DATASETS))
-        self.messages.replace(summarize(failed, failed.columns, copies="count(*)"), is_checked)
-        # Accepted lines are counted as all lines less the rejected ones, which needs no parsing.
-        tallies = all_lines(self.archive, days).selectExpr(*_DAY, "1L AS seen", "0L AS rejected")
-        tallies = tallies.union(self.messages.read(is_checked).selectExpr(*_DAY, "0L", "copies"))
-        counts = summarize(tallies, _DAY, accepted_rows="sum(seen - rejected)", rejected_rows="sum(rejected)")
-        self.counts.replace(counts, is_checked)
+def log_contents(tables: CatalogArchive, dataset: Dataset) -> None:
+    """Log the days that a registered table has, and its first few lines."""
+    log.info("%s has the days %s", tables.table_name(dataset), ", ".join(tables.stored_days(dataset)))
+    for row in tables.preview(dataset).collect():
+        log.info("  %s %s", row.dt, row.line)
 
 
 def compact(source: Archive, target: TextArchive, days: Days = ALL_DAYS) -> DataFrame:
@@ -74,8 +48,8 @@ def compact(source: Archive, target: TextArchive, days: Days = ALL_DAYS) -> Data
     def copy(dataset: Dataset) -> None:
         target.add_days(dataset, source.scan(dataset, days).where(f"NOT {_BLANK}").select("dt", "line").distinct())
 
-    side_by_side(source.spark, *(lambda d=dataset: copy(d) for dataset in DATASETS))
-    before = summarize(all_lines(source, days), _DAY, rows_in="count(*)", blank_rows=f"count_if({_BLANK})")
+    for_each(source.spark, DATASETS, copy)
+    before = summarize(source.scan_all(days), _DAY, rows_in="count(*)", blank_rows=f"count_if({_BLANK})")
     both = before.join(inventory(target, days), _DAY, "left").fillna(0)
     return both.selectExpr(
         *before.columns,
@@ -85,6 +59,34 @@ def compact(source: Archive, target: TextArchive, days: Days = ALL_DAYS) -> Data
     )
 
 
+class Quarantine:
+    """Copies the messages that break the event schemas aside, and counts them by dataset and day."""
+
+    def __init__(self, archive: Archive, output: str, settings: Settings = DEFAULTS):
+        self.archive = archive
+        self.settings = settings
+        messages = "dataset string, msg_id bigint, dt string, reason string, line string, copies bigint"
+        counts = "dataset string, dt string, accepted_rows bigint, rejected_rows bigint"
+        self.messages = Table(archive.spark, f"{output}/quarantine/messages", messages, ["dt"])
+        self.counts = Table(archive.spark, f"{output}/quarantine/counts", counts, ["dt"])
+
+    def run(self, days: Days = ALL_DAYS) -> None:
+        """Check ``days`` and replace what was known about them. The archive itself stays as it is."""
+        checked = having("dt", days)
+        failed = union_all(self._failures(dataset, days) for dataset in DATASETS)
+        self.messages.replace(summarize(failed, failed.columns, copies="count(*)"), checked)
+        # Accepted lines are counted as all lines less the rejected ones, which needs no parsing.
+        tallies = self.archive.scan_all(days).selectExpr(*_DAY, "1L AS seen", "0L AS rejected")
+        tallies = tallies.union(self.messages.read(checked).selectExpr(*_DAY, "0L", "copies"))
+        counts = summarize(tallies, _DAY, accepted_rows="sum(seen - rejected)", rejected_rows="sum(rejected)")
+        self.counts.replace(counts, checked)
+
+    def _failures(self, dataset: Dataset, days: Days) -> DataFrame:
+        checked = validation.check_lines(self.archive.read(dataset, days), [dataset], self.settings)
+        failed = checked.where("reason IS NOT NULL")
+        return failed.selectExpr(f"'{dataset.name}' AS dataset", "msg_id", "dt", "reason", "line")
+
+
 class TradeSketches:
     """One small sketch of the distinct trades per venue and archive day."""
 
@@ -96,8 +98,8 @@ class TradeSketches:
 
     def run(self, days: Days = ALL_DAYS) -> None:
         sketches = estimates.daily_trade_sketches(self.archive.read(TRADES, days), self.settings)
-        self.table.replace(sketches, lambda partition: partition["dt"] in days)
+        self.table.replace(sketches, having("dt", days))
 
     def distinct_trades(self, days: Days = ALL_DAYS) -> DataFrame:
         """Estimates for each of ``days`` and from the first of them to it, without reading a trade."""
-        return estimates.distinct_trades_by_day(self.table.read(lambda partition: partition["dt"] in days))
+        return estimates.distinct_trades_by_day(self.table.read(having("dt", days)))

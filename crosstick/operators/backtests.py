@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from crosstick.frames import derive, summarize
 from crosstick.functions import routes
 from crosstick.functions.values import NOISE, each_of, total
-from crosstick.operators.books import walk_routes
+from crosstick.operators.books import LEEWAY, walk_routes
 from crosstick.operators.confirmation import confirmation_delays
 from crosstick.operators.quotes import asof_signals, sound_quotes
 from crosstick.operators.timeline import BLOCK_MS, BLOCK_SEC, in_blocks
@@ -47,7 +47,7 @@ def notional_sweep(pairs: DataFrame, notionals: tuple[int, ...], settings: Setti
         ["symbol", "notional"],
         pairs="count(*)",
         opportunities="count_if(profitable)",
-        short_fills="count_if(profitable AND cost_used_usdt < notional - 1e-6)",
+        short_fills=f"count_if(profitable AND cost_used_usdt < notional - {LEEWAY})",
         total_cost_usdt=total("cost_used_usdt", "profitable"),
         total_profit_usdt=total("profit_depth_500_usdt", "profitable"),
         mean_levels="avg(levels_buy + levels_sell) FILTER (WHERE profitable)",
@@ -147,6 +147,16 @@ def window_sweep(quotes: DataFrame, windows_ms: tuple[int, ...], settings: Setti
     return totals.where("a_quotes > 0")
 
 
+def _states(items: str, start: str, step: str) -> str:
+    """Like ``aggregate``, but gives ``start`` and every later state. ``step`` reads ``state`` and ``item``."""
+    following = f"transform(slice(states, -1, 1), state -> {step})"
+    return f"aggregate({items}, array({start}), (states, item) -> states || {following})"
+
+
+def _position(net_lots: str, profit: str) -> str:
+    return f"named_struct('net_lots', {net_lots}, 'profit', {profit})"
+
+
 def position_limited(opportunities: DataFrame, max_lots: int = 3) -> DataFrame:
     """Take each symbol's opportunities in time order, skipping those that would exceed ``max_lots``.
 
@@ -154,41 +164,29 @@ def position_limited(opportunities: DataFrame, max_lots: int = 3) -> DataFrame:
     values. So every hour is first played from each possible position, in parallel. Chaining those
     outcomes, one per hour, gives each hour's true opening position, from which it is played again.
     """
-
-    def step(state: str) -> str:
-        return f"""if(abs({state}.net_lots + move.lots) <= {max_lots},
-            named_struct('taken', true, 'net_lots', {state}.net_lots + move.lots,
-                         'profit', {state}.profit + move.profit),
-            named_struct('taken', false, 'net_lots', {state}.net_lots, 'profit', {state}.profit))"""
-
-    def position(lots: str, profit: str) -> str:
-        return f"named_struct('taken', false, 'net_lots', {lots}, 'profit', {profit})"
-
     move = "struct(time_sec, direction, if(forward, 1, -1) AS lots, profit_depth_500_usdt AS profit)"
     hours = summarize(
         opportunities, ["symbol", f"time_sec div {BLOCK_SEC} AS block"], moves=f"sort_array(collect_list({move}))"
     )
-    from_each = f"aggregate(moves, {position('opening', '0D')}, (state, move) -> {step('state')})"
-    outcomes = derive(hours, outcomes=f"transform(sequence({-max_lots}, {max_lots}), opening -> {from_each})")
+    taken = _position("state.net_lots + item.lots", "state.profit + item.profit")
+    after_move = f"if(abs(state.net_lots + item.lots) <= {max_lots}, {taken}, state)"
+
+    played_from = f"aggregate(moves, {_position('opening', '0D')}, (state, item) -> {after_move})"
+    outcomes = derive(hours, outcomes=f"transform(sequence({-max_lots}, {max_lots}), opening -> {played_from})")
     calendar = summarize(outcomes, ["symbol"], hours="sort_array(collect_list(struct(block, outcomes)))")
 
-    latest = "element_at(states, -1)"
-    outcome = f"hour.outcomes[{latest}.net_lots + {max_lots}]"
-    closing = position(f"{outcome}.net_lots", f"{latest}.profit + {outcome}.profit")
-    chained = f"aggregate(hours, array({position('0', '0D')}), (states, hour) -> states || array({closing}))"
-    openings = calendar.selectExpr(
-        "symbol", f"inline(arrays_zip(hours.block, slice({chained}, 1, size(hours)))) AS (block, opening)"
-    )
+    outcome = f"item.outcomes[state.net_lots + {max_lots}]"
+    after_hour = _position(f"{outcome}.net_lots", f"state.profit + {outcome}.profit")
+    chained = f"slice({_states('hours', _position('0', '0D'), after_hour)}, 1, size(hours))"
+    openings = calendar.selectExpr("symbol", f"inline(arrays_zip(hours.block, {chained})) AS (block, opening)")
 
-    played = f"aggregate(moves, array(opening), (states, move) -> states || array({step(latest)}))"
-    decisions = hours.join(openings, ["symbol", "block"]).selectExpr(
-        "symbol", f"inline(arrays_zip(moves, slice({played}, 2, size(moves)))) AS (move, state)"
-    )
-    return decisions.selectExpr(
+    played = derive(hours.join(openings, ["symbol", "block"]), path=_states("moves", "opening", after_move))
+    steps = "arrays_zip(moves, slice(path, 1, size(moves)), slice(path, 2, size(moves)))"
+    return played.selectExpr("symbol", f"inline({steps}) AS (move, before, after)").selectExpr(
         "symbol",
         "move.time_sec",
         "move.direction",
-        "state.taken",
-        "state.net_lots",
-        "state.profit AS running_profit_usdt",
+        "after.net_lots != before.net_lots AS taken",
+        "after.net_lots",
+        "after.profit AS running_profit_usdt",
     )

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from crosstick.frames import derive, derive_once, struct_of, summarize
+from crosstick.frames import all_present, derive, derive_once, struct_of, summarize
 from crosstick.functions import clock, routes
 from crosstick.functions.books import add_up, buy_walk, is_usable, match_ladders, sell_walk, usable
 from crosstick.functions.values import NOISE, double, each_of
@@ -18,8 +18,11 @@ SIDES = ("bids", "asks")
 
 BOOK = struct_of(["msg_id", "ts_ms", "input_dt", *SIDES])
 
-# Slack for comparing sums of many levels with a target.
-_SLACK = "1e-6"
+_BEST_BID = "array_max(bids.price)"
+_BEST_ASK = "array_min(asks.price)"
+
+# Leeway for comparing sums of many levels with a target.
+LEEWAY = "1e-6"
 
 
 def listed_levels(lines: DataFrame) -> DataFrame:
@@ -51,32 +54,44 @@ def _kept(value: str, settings: Settings) -> str:
     return f"min_by({value}, struct({'-ts_ms' if settings.keep_last_book else 'ts_ms'}, msg_id))"
 
 
-def distinct_books(books: DataFrame, settings: Settings = DEFAULTS, per_day: bool = False) -> DataFrame:
-    """The book that stands for each venue, symbol and second, and the number of ``copies``."""
+def distinct_books(
+    books: DataFrame, settings: Settings = DEFAULTS, per_day: bool = False, carry: Sequence[str] = SIDES
+) -> DataFrame:
+    """The book that stands for each venue, symbol and second, with the ``carry`` columns and its ``copies``."""
     keys = ["exchange", "symbol", "time_sec", *(["input_dt"] if per_day else [])]
-    book = struct_of(["msg_id", "ts_ms", *(side for side in SIDES if side in books.columns)])
+    book = struct_of(["msg_id", "ts_ms", *carry])
     return summarize(books, keys, book=_kept(book, settings), copies="count(*)").selectExpr(*keys, "book.*", "copies")
 
 
-def two_sided(books: DataFrame) -> DataFrame:
-    """The books with usable levels on both sides, with ``best_bid`` and ``best_ask``."""
-    complete = books.where("size(bids) > 0 AND size(asks) > 0")
-    return derive(complete, best_bid="array_max(bids.price)", best_ask="array_min(asks.price)")
+def measure_books(books: DataFrame, settings: Settings, /, **measures: str) -> DataFrame:
+    """Measures of each distinct book. They are taken first, so that the shuffle carries no levels."""
+    return distinct_books(derive(books, **measures), settings, carry=list(measures))
+
+
+def level_counts(books: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """How many levels each distinct book has on either side."""
+    return measure_books(books, settings, bid_levels="bigint(size(bids))", ask_levels="bigint(size(asks))")
+
+
+def book_tops(books: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """``best_bid`` and ``best_ask`` of each distinct book that has both."""
+    tops = measure_books(books, settings, best_bid=_BEST_BID, best_ask=_BEST_ASK)
+    return tops.where(all_present("best_bid", "best_ask"))
 
 
-def book_pairs(books: DataFrame, settings: Settings = DEFAULTS, per_day: bool = False) -> DataFrame:
-    """Both venues' books for each symbol and second that has both.
+def book_pairs(books: DataFrame, settings: Settings = DEFAULTS, within: Sequence[str] = ()) -> DataFrame:
+    """Both venues' books for each symbol and second that has both, separately for each value of ``within``.
 
     One aggregation picks the books and pairs them, so they are shuffled once. A pair's
     ``input_dt`` is the archive day on which it became complete.
     """
     seconds = summarize(
         books.where(routes.on_either(settings)),
-        ["symbol", "time_sec", *(["input_dt"] if per_day else [])],
+        ["symbol", "time_sec", *within],
         a=f"{_kept(BOOK, settings)} FILTER (WHERE {routes.on_first(settings)})",
         b=f"{_kept(BOOK, settings)} FILTER (WHERE {routes.on_second(settings)})",
     )
-    return derive(seconds.where("a IS NOT NULL AND b IS NOT NULL"), input_dt="greatest(a.input_dt, b.input_dt)")
+    return derive(seconds.where(all_present("a", "b")), input_dt="greatest(a.input_dt, b.input_dt)")
 
 
 def crosses(buy: str, sell: str) -> str:
@@ -128,20 +143,20 @@ def profitable_routes(pairs: DataFrame, settings: Settings = DEFAULTS) -> DataFr
 
 def depth_opportunities(books: DataFrame, settings: Settings = DEFAULTS, per_day: bool = False) -> DataFrame:
     """The seconds in which walking both books for the notional makes a profit."""
-    found = profitable_routes(book_pairs(books, settings, per_day), settings)
+    found = profitable_routes(book_pairs(books, settings, ["input_dt"] if per_day else []), settings)
     return found.selectExpr("*", *clock.SECOND_LABELS).drop("a", "b", "profitable")
 
 
 def buy_fills(books: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """What the notional buys on each distinct book."""
-    walked = derive(books, fill=buy_walk("asks", double(settings.notional)))
+    walked = measure_books(books, settings, fill=buy_walk("asks", double(settings.notional)))
     return walked.selectExpr("exchange", "symbol", "time_sec", "fill.*")
 
 
 def sell_fills(books: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """What each distinct book pays for the quantity that is worth the notional at its first bid."""
-    offered = derive(books, offered_qty=f"coalesce({double(settings.notional)} / get(bids, 0).price, 0D)")
-    walked = derive(offered, fill=sell_walk("bids", "offered_qty"))
+    offered = f"coalesce({double(settings.notional)} / get(bids, 0).price, 0D)"
+    walked = measure_books(books, settings, offered_qty=offered, fill=sell_walk("bids", offered))
     return walked.selectExpr("exchange", "symbol", "time_sec", "offered_qty", "fill.*")
 
 
@@ -187,32 +202,33 @@ def breakeven_sizes(pairs: DataFrame, settings: Settings = DEFAULTS) -> DataFram
     )
 
 
-def liquidity_bands(books: DataFrame, bands_bps: tuple[int, ...], settings: Settings = DEFAULTS) -> DataFrame:
-    """Per market, the value that distinct books hold within each distance of their mid price."""
-    centred = derive(two_sided(books), mid="(best_bid + best_ask) / 2")
-    inside = f"if(10000 * abs(level.price - mid) / mid <= band_bps + {_SLACK}, level.price * level.qty, 0D)"
-    banded = centred.selectExpr("*", f"{each_of(bands_bps)} AS band_bps")
+def liquidity_bands(books: DataFrame, bands_bps: Sequence[int], settings: Settings = DEFAULTS) -> DataFrame:
+    """Per market, the value that distinct two-sided books hold within each distance of their mid price."""
+    inside = f"if(10000 * abs(level.price - mid) / mid <= band + {LEEWAY}, level.price * level.qty, 0D)"
+    held = struct_of(["band AS band_bps", *(f"{add_up(side, inside)} AS {side}_usdt" for side in SIDES)])
+    bands = f"transform(array({', '.join(map(str, bands_bps))}), band -> {held})"
+    centred = derive(books, mid=f"({_BEST_BID} + {_BEST_ASK}) / 2")
+    measured = measure_books(centred, settings, bands=f"if(mid IS NULL, NULL, {bands})")
     return summarize(
-        derive(banded, bid_usdt=add_up("bids", inside), ask_usdt=add_up("asks", inside)),
+        measured.selectExpr("exchange", "symbol", "inline(bands)"),
         ["exchange", "symbol", "band_bps"],
         books="count(*)",
-        mean_bid_usdt="avg(bid_usdt)",
-        mean_ask_usdt="avg(ask_usdt)",
-        deep_books=f"count_if(least(bid_usdt, ask_usdt) > {double(settings.notional)} - {_SLACK})",
+        mean_bid_usdt="avg(bids_usdt)",
+        mean_ask_usdt="avg(asks_usdt)",
+        deep_books=f"count_if(least(bids_usdt, asks_usdt) > {double(settings.notional)} - {LEEWAY})",
     )
 
 
 def book_faults(listed_books: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Per market, how many distinct books break each assumption that a walk makes."""
-    sized = derive(listed_books, listed="size(bids) + size(asks)")
-    clean = derive(sized, bids=usable("bids"), asks=usable("asks"))
+    clean = derive(listed_books, listed="size(bids) + size(asks)", bids=usable("bids"), asks=usable("asks"))
     faults = {
         "side_missing": "size(bids) = 0 OR size(asks) = 0",
         "bad_level": "size(bids) + size(asks) < listed",
         "unsorted": "asks.price != sort_array(asks.price) OR bids.price != sort_array(bids.price, false)",
         "price_repeated": " OR ".join(f"size(array_distinct({side}.price)) < size({side})" for side in SIDES),
-        "crossed": "array_max(bids.price) > array_min(asks.price)",
-        "thin": f"{add_up('asks', 'level.price * level.qty')} < {double(settings.notional)} - {_SLACK}",
+        "crossed": f"{_BEST_BID} > {_BEST_ASK}",
+        "thin": f"{add_up('asks', 'level.price * level.qty')} < {double(settings.notional)} - {LEEWAY}",
     }
-    counts = {name: f"count_if({fault})" for name, fault in faults.items()}
-    return summarize(clean, ["exchange", "symbol"], books="count(*)", **counts)
+    counts = {name: f"count_if({name})" for name in faults}
+    return summarize(measure_books(clean, settings, **faults), ["exchange", "symbol"], books="count(*)", **counts)

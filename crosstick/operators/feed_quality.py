@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from crosstick.frames import derive, summarize
 from crosstick.functions import routes
 from crosstick.functions.values import NOISE, whole_number
-from crosstick.operators.books import two_sided
 from crosstick.operators.market import MARKET
 from crosstick.operators.timeline import BLOCK_MS, asof_join, holes, in_blocks, running, runs
 from crosstick.settings import DEFAULTS, Settings
@@ -83,9 +82,8 @@ def spikes(sound: DataFrame, look_back_ms: int = 30_000, min_neighbours: int = 5
     return in_blocks(mids, "ts_ms", BLOCK_MS, back=look_back_ms).groupBy(*MARKET, "block").applyInArrow(find, schema)
 
 
-def book_quote_agreement(distinct_books: DataFrame, sound: DataFrame, max_offset_ms: int = 1_000) -> DataFrame:
-    """Each two-sided book's best prices against the nearest quote of its own market."""
-    tops = two_sided(distinct_books).selectExpr(*MARKET, "time_sec", "ts_ms", "best_bid", "best_ask")
+def book_quote_agreement(tops: DataFrame, sound: DataFrame, max_offset_ms: int = 1_000) -> DataFrame:
+    """Each book's best prices against the nearest quote of its own market."""
     quotes = sound.selectExpr(*MARKET, "ts_ms", "bid_price", "ask_price")
     return asof_join(tops, quotes, MARKET, "ts_ms", max_offset_ms, nearest=True).selectExpr(
         *MARKET,

@@ -89,15 +89,17 @@ def second_opportunities(quotes: DataFrame, settings: Settings = DEFAULTS, per_d
     ).drop("a", "b")
 
 
-def interval_pairs(quotes: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def interval_pairs(quotes: DataFrame, settings: Settings = DEFAULTS, merge_resent: bool = False) -> DataFrame:
     """Pairs of messages at most ``window_ms`` apart, as the live job matches them.
 
     Copies of a message are counted instead of joined; ``copies`` says how often the pair occurs.
+    With ``merge_resent``, an equal quote under a later message number counts as a copy too.
     """
     # The venue is an aggregate here, so that both sides of the join share one parse and shuffle.
     messages = summarize(
         quotes.where(routes.on_either(settings)),
-        ["symbol", "msg_id", "ts_ms", *QUOTE_FIELDS],
+        ["exchange", "symbol", "ts_ms", *QUOTE_FIELDS, *([] if merge_resent else ["msg_id AS message"])],
+        msg_id="min(msg_id)",
         on_first=f"bool_or({routes.on_first(settings)})",
         copies="count(*)",
     )
@@ -153,7 +155,7 @@ def best_signals(signals: DataFrame) -> DataFrame:
 def replayed_signals(quotes: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """What the live job's keyed table holds after it has seen these quotes, computed in batch."""
     timely = quotes.where(clock.timely("ts_ms", settings.lateness_ms))
-    return best_signals(keyed_signals(interval_pairs(timely, settings), settings))
+    return best_signals(keyed_signals(interval_pairs(timely, settings, merge_resent=True), settings))
 
 
 def second_spreads(quotes: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -107,10 +107,11 @@ def daily_yield(quote_events: DataFrame, results: DataFrame) -> DataFrame:
 
 def funnel(pairs: DataFrame, distinct_trades: DataFrame, fee_rate: float, settings: Settings = DEFAULTS) -> DataFrame:
     """Per symbol and date, the book pairs that cross, pay, are confirmed and survive ``fee_rate``."""
+    # A pair that does not pay gets no route, so that no trades are looked up for it.
     walked = walk_routes(pairs, settings).selectExpr(
         "symbol",
         "time_sec",
-        "forward",
+        "if(profitable, forward, NULL) AS forward",
         f"{crosses('a', 'b')} OR {crosses('b', 'a')} AS crossed",
         "profitable AS pays",
         f"{routes.net_of_fees('revenue_usdt', 'cost_used_usdt', fee_rate)} AS net",

@@ -52,7 +52,9 @@ def band_keys(left_time: str, right_time: str, low: int, high: int) -> tuple[str
     """
     width = 2 * (high - low + 1)
     reachable = f"sequence(({right_time} - ({high})) div {width}, ({right_time} - ({low})) div {width})"
-    return f"{left_time} div {width}", f"explode({reachable})"
+    # A band that may be null would get a filter pushed below the left side alone, and two sides
+    # with the same origin could then no longer share their scan.
+    return f"coalesce({left_time} div {width}, -1)", f"explode({reachable})"
 
 
 def band_join(

@@ -34,10 +34,10 @@ def distinct_trades(trades: DataFrame) -> DataFrame:
     return derive(distinct, time_sec=clock.second_of("ts_ms"))
 
 
-def second_buckets(trades: DataFrame, per_day: bool = False) -> DataFrame:
-    """Count, volume and volume-weighted price of the given lines per market, second and side."""
+def second_buckets(lines: DataFrame, settings: Settings = DEFAULTS, per_day: bool = False) -> DataFrame:
+    """Count, volume and volume-weighted price per market, second and side, with every line counted as it is."""
     buckets = summarize(
-        trades.where("side IS NOT NULL"),
+        market_events(lines, ["price", "qty", "side"], settings).where("side IS NOT NULL"),
         ["symbol", "exchange", "time_sec", "side", *(["input_dt"] if per_day else [])],
         trade_count="count(*)",
         qty=denoised("sum(qty)"),

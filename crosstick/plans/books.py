@@ -28,10 +28,6 @@ GROUP BY exchange, symbol
 """
 
 
-def _distinct(spark: SparkSession, data_dir: str, sides: tuple[str, ...] = books.SIDES) -> DataFrame:
-    return books.distinct_books(Inputs(spark, data_dir).books(sides))
-
-
 def depth_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listed level of every book message, in its original order and marked as usable or not."""
     return books.listed_levels(Inputs(spark, data_dir).lines(BOOKS))
@@ -39,32 +35,26 @@ def depth_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def depth_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first book of each venue, symbol and second, with its numbers of usable levels and of copies."""
-    return _distinct(spark, data_dir).selectExpr(
-        "exchange",
-        "symbol",
-        "time_sec",
-        "msg_id",
-        "ts_ms AS ts_ingest_ms",
-        "bigint(size(bids)) AS bid_levels",
-        "bigint(size(asks)) AS ask_levels",
-        "copies",
+    return books.level_counts(Inputs(spark, data_dir).books()).selectExpr(
+        "exchange", "symbol", "time_sec", "msg_id", "ts_ms AS ts_ingest_ms", "bid_levels", "ask_levels", "copies"
     )
 
 
 def book_buy_walk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quantity and average price that a budget of 500 gets from each book's asks."""
-    return books.buy_fills(_distinct(spark, data_dir, ("asks",)))
+    return books.buy_fills(Inputs(spark, data_dir).books(sides=("asks",)))
 
 
 def book_sell_walk(spark: SparkSession, data_dir: str) -> DataFrame:
     """What selling 500 worth into each book's bids earns, and how much of it stays unsold."""
-    return books.sell_fills(_distinct(spark, data_dir, ("bids",)))
+    return books.sell_fills(Inputs(spark, data_dir).books(sides=("bids",)))
 
 
 def book_round_trip_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per market, how much of 500 comes back from buying and selling at once; the walks are called from SQL."""
     register_walks(spark)
-    return spark.sql(ROUND_TRIP_SQL, books=_distinct(spark, data_dir), notional=DEFAULTS.notional)
+    distinct = books.distinct_books(Inputs(spark, data_dir).books())
+    return spark.sql(ROUND_TRIP_SQL, books=distinct, notional=DEFAULTS.notional)
 
 
 def depth_best_size(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,4 +69,4 @@ def depth_breakeven_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def book_liquidity_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per market, the value resting within 5 to 100 basis points of the mid, to help choose a notional."""
-    return books.liquidity_bands(_distinct(spark, data_dir), (5, 10, 25, 100))
+    return books.liquidity_bands(Inputs(spark, data_dir).books(), (5, 10, 25, 100))

@@ -1,5 +1,7 @@
 """The batch layer, run over every archived day."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from crosstick.frames import union_all
@@ -7,8 +9,8 @@ from crosstick.jobs.batch_layer import BatchLayer
 from crosstick.jobs.daily import ConfirmJob, DailyJob, DepthJob, QuoteJob
 from crosstick.jobs.late_merge import LateBookMerge
 from crosstick.plans.inputs import with_venue_names
-from crosstick.session import side_by_side, work_folder
-from crosstick.sinks.keyed_server import DryRunClient, publish
+from crosstick.session import side_by_side, stage, work_folder
+from crosstick.sinks.keyed_server import DryRunClient, StoreClient, transmission
 from crosstick.sources.archive import CaptureArchive
 from crosstick.sources.days import ALL_DAYS
 
@@ -23,7 +25,7 @@ def _history(job: DailyJob) -> DataFrame:
 
 
 def _cells_merged_daily(job: DailyJob) -> DataFrame:
-    for day in sorted({partition["input_dt"] for partition in job.history.partitions()}):
+    for day in sorted(job.history.partitions("input_dt")):
         job.publish([day])
     return job.layout.read_back(job.keyed.read())
 
@@ -55,7 +57,7 @@ def daily_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def reprocess_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the history day by day, rebuild it from all days pooled, and report the keys gained and lost."""
     layer = _fresh(BatchLayer, spark, data_dir)
-    layer.record(ALL_DAYS)
+    layer.run(serve=False)
     return layer.reprocess()
 
 
@@ -86,16 +88,14 @@ def depth_late_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_venue_names(merge.results.read())
 
 
-def publish_to_keyed_server(spark: SparkSession, data_dir: str, connect=DryRunClient) -> DataFrame:
+def publish_to_keyed_server(
+    spark: SparkSession, data_dir: str, connect: Callable[[], StoreClient] = DryRunClient
+) -> DataFrame:
     """Send the three keyed tables to an external store as byte cells, and return a receipt for each.
 
-    ``connect`` makes a ``StoreClient``. The default is a dry run, which does all but transmit.
+    The default client makes it a dry run, which does all but transmit.
     """
     layer = _fresh(BatchLayer, spark, data_dir)
-    layer.record(ALL_DAYS)
-
-    def send(job: DailyJob) -> DataFrame:
-        job.publish(ALL_DAYS)
-        return publish(job.keyed.read(), job.layout.store, connect)
-
-    return union_all(side_by_side(spark, *(lambda j=job: send(j) for job in layer.jobs)))
+    layer.run()
+    receipts = union_all(transmission(job.served(), job.layout.store, connect) for job in layer.jobs)
+    return stage(receipts, "receipts")

@@ -1,6 +1,5 @@
 """Getting data into the archive and keeping it in order there."""
 
-import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,14 +8,12 @@ from crosstick.jobs import ingest, upkeep
 from crosstick.jobs.daily import QuoteJob
 from crosstick.operators import reports
 from crosstick.plans.inputs import Inputs
-from crosstick.session import side_by_side, work_folder
+from crosstick.session import for_each, side_by_side, work_folder
 from crosstick.sources.archive import CaptureArchive, TextArchive
 from crosstick.sources.catalog import CatalogArchive
 from crosstick.sources.days import ALL_DAYS, Days
 from crosstick.sources.schemas import BOOKS, DATASETS, QUOTES, TRADES, Dataset
 
-log = logging.getLogger(__name__)
-
 
 def _normalized(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
     archive = TextArchive(spark, work_folder(spark, "archive"))
@@ -71,18 +68,16 @@ def register_raw_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     tables.create_database(f"{root}/_database")
 
     def expose(dataset: Dataset) -> None:
-        days = list(captures.line_counts(dataset))
-        if days[:-1]:
-            files.add_days(dataset, captures.scan(dataset, Days.listed(days[:-1])))
+        days = captures.stored_days(dataset)
+        if closed := days[:-1]:
+            files.add_days(dataset, captures.scan(dataset, Days.listed(closed)))
         tables.register(dataset, files)
         if days:
             files.add_days(dataset, captures.scan(dataset, Days.only(days[-1])))
         tables.discover(dataset)
-        log.info("%s has the days %s", tables.table_name(dataset), tables.partitions(dataset))
-        for row in tables.preview(dataset).collect():
-            log.info("  %s %s", row.dt, row.line)
+        upkeep.log_contents(tables, dataset)
 
-    side_by_side(spark, *(lambda d=dataset: expose(d) for dataset in DATASETS))
+    for_each(spark, DATASETS, expose)
     return upkeep.inventory(tables)
 
 

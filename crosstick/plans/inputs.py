@@ -20,7 +20,7 @@ class Inputs:
         return read_capture(self.spark, self.data_dir, name)
 
     def lines(self, dataset: Dataset) -> DataFrame:
-        return spread(self.table(f"raw_{dataset.name}"))
+        return spread(self.table(dataset.capture))
 
     def quotes(self) -> DataFrame:
         return quotes.read_quotes(self.lines(QUOTES))

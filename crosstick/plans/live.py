@@ -12,7 +12,7 @@ _SLICES_TO_SHOW_LATENESS = 3
 
 def bbo_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live signal table: the best match within two seconds for each timely quote of the first venue."""
-    return replay(spark, data_dir, signals.QuoteSignals)
+    return replay(spark, data_dir, signals.QuoteSignals).result()
 
 
 def bbo_stream_from_broker(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,60 +20,60 @@ def bbo_stream_from_broker(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The capture stands in for the topic here; ``crosstick live`` runs the same job on a broker.
     """
-    return replay(spark, data_dir, signals.NewestClockSignals, min_slices=_SLICES_TO_SHOW_LATENESS)
+    return replay(spark, data_dir, signals.NewestClockSignals, min_slices=_SLICES_TO_SHOW_LATENESS).result()
 
 
 def stream_per_venue_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live signal table when lateness is measured against the slower venue, which thus loses nothing."""
-    return replay(spark, data_dir, signals.SlowestClockSignals, min_slices=_SLICES_TO_SHOW_LATENESS)
+    return replay(spark, data_dir, signals.SlowestClockSignals, min_slices=_SLICES_TO_SHOW_LATENESS).result()
 
 
 def stream_signal_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signal counts and profits over five-minute windows that start every minute, open ones included."""
-    return replay(spark, data_dir, signals.SignalRollup)
+    return replay(spark, data_dir, signals.SignalRollup).result()
 
 
 def stream_signal_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signals thinned to one alert per symbol and direction every 20 seconds, with the number muted."""
-    return replay(spark, data_dir, alerts.SignalAlerts)
+    return replay(spark, data_dir, alerts.SignalAlerts).result()
 
 
 def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each time that a venue stopped quoting a symbol for over 20 seconds, and when it resumed."""
-    return replay(spark, data_dir, alerts.SilenceAlerts)
+    return replay(spark, data_dir, alerts.SilenceAlerts).result()
 
 
 def stream_depth_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair of timely books within two seconds on which a notional of 500 makes a profit."""
-    return with_venue_names(replay(spark, data_dir, depth.DepthSignals))
+    return with_venue_names(replay(spark, data_dir, depth.DepthSignals).result())
 
 
 def stream_confirm_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live depth signals whose legs both traded within 20 seconds, with the first trade on each."""
-    return with_venue_names(replay(spark, data_dir, depth.ConfirmedSignals))
+    return with_venue_names(replay(spark, data_dir, depth.ConfirmedSignals).result())
 
 
 def stream_trade_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trade count, volume by side and average price per market and minute, each trade counted once."""
-    return replay(spark, data_dir, views.TradeWindows)
+    return replay(spark, data_dir, views.TradeWindows).result()
 
 
 def stream_latest_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's newest quote on both venues, the spread across them, and whether they are close in time."""
-    return with_venue_names(replay(spark, data_dir, views.LatestSpread))
+    return with_venue_names(replay(spark, data_dir, views.LatestSpread).result())
 
 
 def stream_late_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per venue and hour, how many quotes arrived in time, late, early or without a time."""
-    return replay(spark, data_dir, delivery.LateReport)
+    return replay(spark, data_dir, delivery.LateReport).result()
 
 
 def stream_route_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message of the mixed feed with the topic that it reached, and why if that is the dead letters."""
-    routed = replay(spark, data_dir, delivery.EventRouter)
+    routed = replay(spark, data_dir, delivery.EventRouter).result()
     return routed.selectExpr("msg_id", "msg_key", "topic", "reason", "bigint(length(payload)) AS payload_bytes")
 
 
 def stream_archive_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text archive, by dataset and day of arrival, that the mixed feed leaves behind."""
-    return replay(spark, data_dir, delivery.EventArchiver)
+    return replay(spark, data_dir, delivery.EventArchiver).result()

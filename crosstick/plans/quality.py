@@ -27,13 +27,13 @@ def price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def book_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per market, the books that are one-sided, broken, unsorted, crossed or too thin for the notional."""
-    return books.book_faults(books.distinct_books(books.read_listed_books(Inputs(spark, data_dir).lines(BOOKS))))
+    return books.book_faults(books.read_listed_books(Inputs(spark, data_dir).lines(BOOKS)))
 
 
 def bbo_depth_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each book's best prices against its market's nearest quote within a second."""
     inputs = Inputs(spark, data_dir)
-    return feed_quality.book_quote_agreement(books.distinct_books(inputs.books()), inputs.sound_quotes())
+    return feed_quality.book_quote_agreement(books.book_tops(inputs.books()), inputs.sound_quotes())
 
 
 def missed_trades(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,7 +64,7 @@ def opportunity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def merged_serving_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Opportunities by second: batch results for the closed days, live signals for the newest one."""
     archive = CaptureArchive(spark, data_dir)
-    open_day = max(archive.line_counts(QUOTES), default=Days.today().last)
+    open_day = max(archive.stored_days(QUOTES), default=Days.today().last)
     return reports.merged_view(archive.read(QUOTES), open_day)
 
 

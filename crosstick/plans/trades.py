@@ -19,7 +19,7 @@ def trades_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trade_second_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, volume and average price of the trade lines per symbol, venue, second and side."""
-    return trades.second_buckets(trades.read_trades(Inputs(spark, data_dir).lines(TRADES)))
+    return trades.second_buckets(Inputs(spark, data_dir).lines(TRADES))
 
 
 def trade_bars(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,20 +3,22 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from crosstick.files import Files
+from crosstick.frames import partitioned_writer
 
 _CONF_LOCK = threading.RLock()
 
 
-def work_folder(spark: SparkSession, purpose: str) -> str:
-    """A path that nobody has used yet, in the shared folder named by ``spark.checkpoint.dir``.
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
     Only a local session may leave that setting out; it then gets a temporary folder.
     """
@@ -27,19 +29,26 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         shared = tempfile.mkdtemp(prefix="crosstick-")
         context.setCheckpointDir(shared)
-    return f"{shared.rstrip('/')}/crosstick-{purpose}-{uuid.uuid4().hex}"
+    return shared.rstrip("/")
+
 
+def work_folder(spark: SparkSession, purpose: str) -> str:
+    """A new path in the shared folder, for output that the caller has given no place of its own."""
+    return f"{shared_folder(spark)}/crosstick-{purpose}-{uuid.uuid4().hex}"
 
-def stage(rows: DataFrame, purpose: str) -> DataFrame:
+
+def stage(rows: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
     """Write ``rows`` to shared storage and read them back.
 
     Use it where several branches need an expensive result. The copy survives the loss of any
-    executor, is pruned by column, and is removed when the application ends.
+    executor, is pruned by column and partition, and is removed when the application ends.
     """
     spark = rows.sparkSession
-    path = work_folder(spark, purpose)
-    rows.write.parquet(path)
-    Files(spark, path).discard_on_exit(path)
+    shared = shared_folder(spark)
+    files = Files(spark, shared)
+    path = files.fresh(f"{shared}/crosstick-{purpose}-")
+    (partitioned_writer(rows, *partition_by) if partition_by else rows.write).parquet(path)
+    files.discard_on_exit(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -48,9 +57,14 @@ def is_narrow(scan: DataFrame) -> bool:
     return 0 < scan.rdd.getNumPartitions() * 2 < scan.sparkSession.sparkContext.defaultParallelism
 
 
+def deal_out(rows: DataFrame) -> DataFrame:
+    """Shuffle rows to all cores by their first column, which numbers them."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, rows.columns[0])
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a narrow scan out to all cores. A large one is returned as it is, without a shuffle."""
-    return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism) if is_narrow(scan) else scan
+    return deal_out(scan) if is_narrow(scan) else scan
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
@@ -58,6 +72,11 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{schema}>>)) LIMIT 0")
 
 
+def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A Parquet table, or no rows if it has not been written yet."""
+    return spark.read.schema(schema).parquet(path) if Files(spark, path).exists(path) else no_rows(spark, schema)
+
+
 @contextmanager
 def configured(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
     """Apply session options for the length of a ``with`` block, then restore them."""
@@ -80,3 +99,9 @@ def side_by_side[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]
+
+
+def for_each[K, T](spark: SparkSession, items: Iterable[K], action: Callable[[K], T]) -> dict[K, T]:
+    """Run one Spark action for each of a few items, side by side."""
+    items = list(items)
+    return dict(zip(items, side_by_side(spark, *(partial(action, item) for item in items)), strict=True))

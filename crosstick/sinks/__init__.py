@@ -1 +1 @@
-"""Where results go: partitioned history, keyed tables, batch files and an external keyed store."""
+"""Where results go: partitioned history, keyed tables, batch files, the broker and a keyed store."""

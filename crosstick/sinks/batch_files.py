@@ -1,6 +1,5 @@
 """Exactly-once file output for micro-batches that feed more than one destination."""
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrameWriter, SparkSession
@@ -12,19 +11,21 @@ class BatchFiles:
     """Writes a micro-batch aside, seals it with one rename, then moves its files into place.
 
     A batch that is delivered again finds its sealed folder and only finishes the move, so no
-    file is lost or doubled wherever the earlier attempt stopped.
+    file is lost or doubled wherever the earlier attempt stopped. Each file whose path within
+    the batch matches ``pattern`` goes to ``place(that path)``.
     """
 
-    def __init__(self, spark: SparkSession, staging: str):
+    def __init__(self, spark: SparkSession, staging: str, pattern: str, place: Callable[[str], str]):
         self._staging = staging
+        self._pattern = pattern
+        self._place = place
         self._files = Files(spark, staging)
         self._last_sealed: str | None = None
 
-    def publish(self, batch: str, writer: DataFrameWriter, pattern: str, place: Callable[[str], str]) -> None:
-        """Save ``writer`` and move each file that matches ``pattern`` to ``place(relative path)``."""
+    def publish(self, batch: str, writer: DataFrameWriter) -> None:
         sealed = f"{self._staging}/batch-{batch}"
         if not self._files.exists(sealed):
-            attempt = f"{self._staging}/attempt-{uuid.uuid4().hex}"
+            attempt = self._files.fresh(f"{self._staging}/attempt-")
             writer.save(attempt)
             self._files.rename(attempt, sealed)
             # Spark starts a batch only after committing the one before, so the emptied folder
@@ -32,5 +33,5 @@ class BatchFiles:
             if self._last_sealed:
                 self._files.discard(self._last_sealed)
             self._last_sealed = sealed
-        for name in self._files.find(sealed, pattern):
-            self._files.rename(f"{sealed}/{name}", place(name))
+        for name in self._files.find(sealed, self._pattern):
+            self._files.rename(f"{sealed}/{name}", self._place(name))

@@ -1,18 +1,21 @@
 """A table with one row per key, changed by upserts."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crosstick.frames import derive, summarize
-from crosstick.sinks.table import Table, everything
+from crosstick.frames import cached, derive, summarize
+from crosstick.sinks.table import PartitionFilter, Table, everything, having
+
+Parts = Collection[str]
 
 
 class KeyedTable:
     """Rows are filed under ``part``, an expression that is fixed for each key.
 
     An upsert rewrites only the parts in which it has rows. With a span of time as the part,
-    its cost follows the size of the change and not the age of the table.
+    its cost follows the size of the change and not the age of the table. A caller that knows
+    those ``parts`` can name them, which spares a pass over the rows.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], part: str):
@@ -21,27 +24,41 @@ class KeyedTable:
         self.columns = self.table.columns[:-1]
         self._part = f"string({part})"
 
-    def read(self) -> DataFrame:
-        return self.table.read().drop("part")
+    def read(self, parts: Parts | None = None) -> DataFrame:
+        return self.table.read(everything if parts is None else having("part", parts)).drop("part")
+
+    def rows_by_part(self, rows: DataFrame) -> dict[str, int]:
+        """The parts that ``rows`` fall into, each with their number."""
+        return dict(summarize(rows, [f"{self._part} AS part"], found="count(*)").collect())
 
-    def put(self, rows: DataFrame, delete_when: str = "false", progress: str | None = None) -> None:
+    def put(
+        self, rows: DataFrame, delete_when: str = "false", progress: str | None = None, parts: Parts | None = None
+    ) -> None:
         """Overwrite the keys of ``rows``, which are distinct, or delete those that meet a condition."""
 
-        def overwrite(stored: DataFrame, changes: DataFrame) -> DataFrame:
-            untouched = stored.join(changes.selectExpr(*self.key), self.key, "left_anti")
-            return untouched.unionByName(changes.where(f"NOT ({delete_when})").selectExpr(*self.columns))
+        def overwrite(stored: DataFrame) -> DataFrame:
+            untouched = stored.join(rows.selectExpr(*self.key), self.key, "left_anti")
+            return untouched.unionByName(rows.where(f"NOT ({delete_when})").selectExpr(*self.columns))
 
-        self._rewrite(rows, overwrite, progress)
+        self._change(rows, overwrite, progress, parts)
 
     def merge(
-        self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame], progress: str | None = None
+        self,
+        rows: DataFrame,
+        reduce: Callable[[DataFrame], DataFrame],
+        progress: str | None = None,
+        parts: Parts | None = None,
     ) -> None:
-        """Let ``reduce`` make one row per key out of the stored rows and the new ones."""
+        """Let ``reduce`` make one row per key out of the stored rows and the new ones.
 
-        def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-            return reduce(stored.unionByName(changes.selectExpr(*self.columns)))
+        Columns of the table that ``rows`` lack are left for ``reduce`` to derive.
+        """
+        shared = [column for column in self.columns if column in rows.columns]
 
-        self._rewrite(rows, combine, progress)
+        def combine(stored: DataFrame) -> DataFrame:
+            return reduce(stored.selectExpr(*shared).union(rows.selectExpr(*shared)))
+
+        self._change(rows, combine, progress, parts)
 
     def accumulate(self, rows: DataFrame, batch: str, /, **aggregates: str) -> None:
         """Fold a micro-batch's partial ``aggregates`` into the stored ones, exactly once.
@@ -55,24 +72,18 @@ class KeyedTable:
         else:
             self.merge(rows, lambda both: summarize(both, self.key, **aggregates), batch)
 
-    def _rewrite(
-        self,
-        changes: DataFrame,
-        apply: Callable[[DataFrame, DataFrame], DataFrame],
-        progress: str | None,
+    def _change(
+        self, rows: DataFrame, apply: Callable[[DataFrame], DataFrame], progress: str | None, parts: Parts | None
     ) -> None:
-        if not self.table.partitions():
-            self.table.replace(derive(apply(self.read(), changes), part=self._part), everything, progress)
-            return
-        changes = derive(changes, part=self._part).persist()
-        try:
-            touched = {row.part for row in changes.select("part").distinct().collect()}
-
-            def is_touched(partition) -> bool:
-                return partition["part"] in touched
-
-            if touched or progress:
-                result = apply(self.table.read(is_touched).drop("part"), changes)
-                self.table.replace(derive(result, part=self._part), is_touched, progress)
-        finally:
-            changes.unpersist()
+        if parts is not None:
+            if parts or progress:
+                self._rewrite(having("part", parts), apply, progress)
+        elif not self.table.partitions("part"):
+            self._rewrite(everything, apply, progress)
+        else:
+            with cached(rows):
+                self._change(rows, apply, progress, self.rows_by_part(rows))
+
+    def _rewrite(self, where: PartitionFilter, apply: Callable[[DataFrame], DataFrame], progress: str | None) -> None:
+        changed = apply(self.table.read(where).drop("part"))
+        self.table.replace(derive(changed, part=self._part), where, progress)

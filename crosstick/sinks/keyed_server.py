@@ -1,15 +1,17 @@
 """Sending keyed results to an external wide-column store."""
 
+import logging
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing
 from itertools import batched
 from typing import Protocol
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
-from crosstick.frames import summarize
-from crosstick.session import stage
+from crosstick.functions.values import quoted, total
+
+log = logging.getLogger(__name__)
 
 BATCH_ROWS = 500
 
@@ -70,10 +72,10 @@ def byte_cells(keyed: DataFrame) -> DataFrame:
     return encoded.selectExpr("*", "coalesce(length(rowkey) > 0 AND size(cells) > 0, false) AS mappable")
 
 
-def publish(
+def transmission(
     keyed: DataFrame, store: str, connect: Callable[[], StoreClient], batch_rows: int = BATCH_ROWS
 ) -> DataFrame:
-    """Send a keyed table now, over one connection per task, and return a one-row receipt.
+    """A one-row receipt whose evaluation sends a keyed table, over one connection per task.
 
     Rows that cannot be mapped are counted and skipped. Each key occurs once and a put
     overwrites, so a task that is run again leaves the store as one run would.
@@ -97,7 +99,12 @@ def publish(
                 receipt["bytes_sent"] += sum(len(value) for _, cells in batch for value in cells.values())
         yield pa.RecordBatch.from_pylist([receipt])
 
-    schema = ", ".join(f"{name} bigint" for name in _COUNTERS)
-    receipts = stage(byte_cells(keyed).mapInArrow(send_partition, schema), "receipts")
-    totals = summarize(receipts, [], **{name: f"coalesce(sum({name}), 0)" for name in _COUNTERS})
-    return totals.selectExpr(f"'{store}' AS store_name", *_COUNTERS)
+    receipts = byte_cells(keyed).mapInArrow(send_partition, ", ".join(f"{name} bigint" for name in _COUNTERS))
+    return receipts.selectExpr(f"{quoted(store)} AS store_name", *(f"{total(name)} AS {name}" for name in _COUNTERS))
+
+
+def publish(keyed: DataFrame, store: str, connect: Callable[[], StoreClient], batch_rows: int = BATCH_ROWS) -> Row:
+    """Send a keyed table now, and log and return the receipt."""
+    [receipt] = transmission(keyed, store, connect, batch_rows).collect()
+    log.info("sent %d rows to %s and skipped %d", receipt.rows_sent, store, receipt.rows_skipped)
+    return receipt

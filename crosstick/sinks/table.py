@@ -1,15 +1,16 @@
 """A partitioned Parquet table whose partitions are replaced all at once or not at all."""
 
 import json
-import uuid
 from collections import deque
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Container, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from crosstick.files import Files
+from crosstick.frames import partitioned_writer
+from crosstick.functions.values import identifier, is_one_of, quoted
 from crosstick.session import no_rows
 
 # Chooses partitions by their values, which are text as in the folder names.
@@ -23,8 +24,9 @@ def everything(partition: Mapping[str, str]) -> bool:
     return True
 
 
-def _values(folder: str) -> dict[str, str]:
-    return dict(part.split("=", 1) for part in folder.split("/")[1:])
+def having(column: str, values: Container[str]) -> PartitionFilter:
+    """The partitions whose ``column`` has one of the ``values``."""
+    return lambda partition: partition[column] in values
 
 
 @dataclass(frozen=True)
@@ -34,12 +36,18 @@ class _Version:
     progress: str | None = None
 
 
+def _values(folder: str) -> dict[str, str]:
+    return dict(part.split("=", 1) for part in folder.split("/")[1:])
+
+
 class Table:
     """Spark writes each change to ``path/write=ID/KEY=VALUE/...``; a pointer file then names
     the partition folders that are live.
 
-    Nothing is overwritten, so a job may read the table that it is changing, and a job that is
-    stopped halfway leaves the earlier state readable. There is one writer at a time.
+    Spark's own partition overwrite would not do: it deletes before it renames, keeps a
+    partition that gets no new row, and cannot read the files that it replaces. Here nothing is
+    overwritten, so a job that is stopped halfway leaves the earlier state readable. There is
+    one writer at a time; of two that overlap, the later one fails.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str]):
@@ -58,8 +66,9 @@ class Table:
         """The marker that was committed together with the data, such as the name of a micro-batch."""
         return self._current().progress
 
-    def partitions(self) -> list[dict[str, str]]:
-        return [_values(folder) for folder in self._current().folders]
+    def partitions(self, column: str, where: PartitionFilter = everything) -> set[str]:
+        """The values that a partition column has in the chosen partitions."""
+        return {values[column] for values in map(_values, self._current().folders) if where(values)}
 
     def read(self, where: PartitionFilter = everything) -> DataFrame:
         """The chosen partitions as they are now. A table that was never written has no rows."""
@@ -72,40 +81,56 @@ class Table:
     def replace(self, rows: DataFrame, where: PartitionFilter, progress: str | None = None) -> None:
         """Put ``rows`` in place of the chosen partitions, including those that get no new row."""
         before = self._current()
-        write = f"write={uuid.uuid4().hex}"
-        sized = rows.selectExpr(*self.columns).hint("rebalance", *self.partition_by)
-        sized.write.partitionBy(*self.partition_by).parquet(f"{self.path}/{write}")
-        added = self._files.find(self.path, f"{write}/{self._folder_pattern}")
+        target = self._files.fresh(f"{self.path}/write=")
+        partitioned_writer(rows.selectExpr(*self.columns), *self.partition_by).parquet(target)
+        added = self._files.find(self.path, f"{target.rpartition('/')[2]}/{self._folder_pattern}")
         if strays := [folder for folder in added if not where(_values(folder))]:
+            self._files.discard(target)
             raise ValueError(f"rows lie outside the partitions being replaced: {strays}")
         kept = [folder for folder in before.folders if not where(_values(folder))]
-        after = _Version(before.number + 1, kept + added, before.progress if progress is None else progress)
-        draft = f"{self.path}/{write}/_pointer"
-        self._files.write_text(draft, json.dumps(asdict(after)))
-        self._files.rename(draft, f"{self.path}/{self._pointer(after)}")
-        self._written |= {write, self._pointer(after)}
-        self._tidy(after)
+        self._written.add(target)
+        self._commit(_Version(before.number + 1, kept + added, progress or before.progress))
+
+    def expose(self, database: str, name: str) -> None:
+        """Create or refresh a catalog view of the table as it is now, for SQL users.
+
+        The view picks the live partitions of the external table ``NAME_files``.
+        """
+        view, files = (f"{identifier(database)}.{identifier(name + suffix)}" for suffix in ("", "_files"))
+        keys = ["write", *self.partition_by]
+        self._files.make_folder(self.path)
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {files} ({self.schema}, write string) USING parquet"
+            f" PARTITIONED BY ({', '.join(keys)}) LOCATION {quoted(self._files.absolute(self.path))}"
+        )
+        self.spark.sql(f"MSCK REPAIR TABLE {files} SYNC PARTITIONS")
+        folder = " || '/' || ".join(f"'{key}=' || string({key})" for key in keys)
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {view} AS SELECT {', '.join(self.columns)}"
+            f" FROM {files} WHERE {is_one_of(folder, self._current().folders)}"
+        )
 
     def leftovers(self) -> list[str]:
-        """Partition folders that are no longer live. They can be removed while no job runs."""
+        """Partition folders that are no longer live. An operator may remove them while no job runs."""
         found = self._files.find(self.path, f"write=*/{self._folder_pattern}")
         return [f"{self.path}/{folder}" for folder in sorted(set(found) - set(self._current().folders))]
 
-    @staticmethod
-    def _pointer(version: _Version) -> str:
-        return f"_versions/{version.number:012d}.json"
-
     def _current(self) -> _Version:
-        pointers = self._files.find(self.path, "_versions/*.json")
-        if not pointers:
-            return _Version()
-        return _Version(**json.loads(self._files.read_text(f"{self.path}/{pointers[-1]}")))
-
-    def _tidy(self, current: _Version) -> None:
+        pointer = self._files.find_last(self.path, "_versions/*.json")
+        return _Version(**json.loads(self._files.read_text(f"{self.path}/{pointer}"))) if pointer else _Version()
+
+    def _commit(self, version: _Version) -> None:
+        draft = self._files.fresh(f"{self.path}/_versions/draft-")
+        pointer = f"{self.path}/_versions/{version.number:012d}.json"
+        self._files.write_text(draft, json.dumps(asdict(version)))
+        self._files.rename(draft, pointer)
+        self._written.add(pointer)
+        self._tidy(live={pointer, *(f"{self.path}/{folder.partition('/')[0]}" for folder in version.folders)})
+
+    def _tidy(self, live: set[str]) -> None:
         """Remove what this very object wrote and has long since replaced, and nothing else."""
-        live = {folder.split("/")[0] for folder in current.folders} | {self._pointer(current)}
         self._superseded.append(self._written - live)
         self._written &= live
         if len(self._superseded) > KEPT_VERSIONS:
-            for name in self._superseded.popleft():
-                self._files.discard(f"{self.path}/{name}")
+            for path in self._superseded.popleft():
+                self._files.discard(path)

@@ -1,15 +1,16 @@
 """The raw archive: every message as one JSON line, filed by dataset and day."""
 
-import uuid
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 
 from crosstick.files import Files
+from crosstick.frames import partitioned_writer, union_all
+from crosstick.functions.values import is_one_of, quoted
 from crosstick.session import no_rows, spread
 from crosstick.sources.captures import read_optional_capture
 from crosstick.sources.days import ALL_DAYS, Days
-from crosstick.sources.schemas import Dataset
+from crosstick.sources.schemas import DATASETS, Dataset
 
 # Text files carry no message number. A hash stands in, so that ties between lines are
 # still broken the same way on every run.
@@ -26,6 +27,10 @@ class Archive(ABC):
     def _open(self, dataset: Dataset, days: Days) -> DataFrame | None:
         """Lines that include those of ``days``, or ``None`` if nothing is stored."""
 
+    @abstractmethod
+    def stored_days(self, dataset: Dataset, days: Days = ALL_DAYS) -> list[str]:
+        """Those of ``days`` for which something is stored, in calendar order. No line is read."""
+
     def scan(self, dataset: Dataset, days: Days = ALL_DAYS) -> DataFrame:
         """The lines of the chosen days. A missing dataset or day gives no rows."""
         lines = self._open(dataset, days)
@@ -33,14 +38,16 @@ class Archive(ABC):
             return no_rows(self.spark, "msg_id bigint, dt string, line string")
         return lines.where(days.condition("dt"))
 
+    def scan_all(self, days: Days = ALL_DAYS) -> DataFrame:
+        """``dataset``, ``dt`` and ``line`` of all three datasets."""
+        return union_all(
+            self.scan(dataset, days).selectExpr(f"'{dataset.name}' AS dataset", "dt", "line") for dataset in DATASETS
+        )
+
     def read(self, dataset: Dataset, days: Days = ALL_DAYS) -> DataFrame:
         """Like ``scan``, with enough partitions to parse the lines on all cores."""
         return spread(self.scan(dataset, days))
 
-    def line_counts(self, dataset: Dataset, days: Days = ALL_DAYS) -> dict[str, int]:
-        """The number of lines for each day that has any, in calendar order."""
-        return dict(sorted(self.scan(dataset, days).groupBy("dt").count().collect()))
-
 
 class CaptureArchive(Archive):
     """An archive held as the Parquet tables ``raw_bbo``, ``raw_depth`` and ``raw_trades``."""
@@ -50,7 +57,10 @@ class CaptureArchive(Archive):
         self.data_dir = data_dir
 
     def _open(self, dataset: Dataset, days: Days) -> DataFrame | None:
-        return read_optional_capture(self.spark, self.data_dir, f"raw_{dataset.name}")
+        return read_optional_capture(self.spark, self.data_dir, dataset.capture)
+
+    def stored_days(self, dataset: Dataset, days: Days = ALL_DAYS) -> list[str]:
+        return sorted(row.dt for row in self.scan(dataset, days).select("dt").distinct().collect())
 
 
 class TextArchive(Archive):
@@ -65,18 +75,21 @@ class TextArchive(Archive):
         self._files = Files(spark, root)
         self._msg_id = LINE_HASH
         if id_field:
-            self._msg_id = f"coalesce(try_cast(get_json_object(line, '$.{id_field}') AS bigint), {LINE_HASH})"
+            given = f"try_cast(get_json_object(line, {quoted(f'$.{id_field}')}) AS bigint)"
+            self._msg_id = f"coalesce({given}, {LINE_HASH})"
 
     def folder(self, dataset: Dataset) -> str:
         return f"{self.root}/{dataset.name}"
 
-    def stored_days(self, dataset: Dataset) -> list[str]:
-        return [name.removeprefix("dt=") for name in self._files.find(self.folder(dataset), "dt=*")]
+    def stored_days(self, dataset: Dataset, days: Days = ALL_DAYS) -> list[str]:
+        folder = self.folder(dataset)
+        found = (name.removeprefix("dt=") for name in self._files.find(folder, "dt=????-??-??"))
+        return [day for day in found if day in days and self._files.size(f"{folder}/dt={day}")]
 
     def _open(self, dataset: Dataset, days: Days) -> DataFrame | None:
         # Naming the day folders keeps Spark from listing the files of all other days.
         folder = self.folder(dataset)
-        chosen = [f"{folder}/dt={day}" for day in self.stored_days(dataset) if day in days]
+        chosen = [f"{folder}/dt={day}" for day in self.stored_days(dataset, days)]
         if not chosen:
             return None
         reader = self.spark.read.schema("line string, dt string").option("basePath", folder)
@@ -88,13 +101,12 @@ class TextArchive(Archive):
 
     def add_days(self, dataset: Dataset, lines: DataFrame) -> None:
         """Like ``append``, but for whole days: each lands at once, and only if it is not there yet."""
-        landing = f"{self.root}/_landing/{uuid.uuid4().hex}"
-        _write_days(lines.where(~lines["dt"].isin(self.stored_days(dataset))), landing)
+        landing = self._files.fresh(f"{self.root}/_landing/")
+        _write_days(lines.where(f"NOT {is_one_of('dt', self.stored_days(dataset))}"), landing)
         for name in self._files.find(landing, "dt=*"):
             self._files.rename(f"{landing}/{name}", f"{self.folder(dataset)}/{name}")
         self._files.discard(landing)
 
 
 def _write_days(lines: DataFrame, folder: str) -> None:
-    text = lines.selectExpr("coalesce(line, '') AS line", "dt").hint("rebalance", "dt")
-    text.write.mode("append").partitionBy("dt").text(folder)
+    partitioned_writer(lines.selectExpr("coalesce(line, '') AS line", "dt"), "dt").mode("append").text(folder)

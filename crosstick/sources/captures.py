@@ -2,16 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crosstick.files import Files
-from crosstick.session import no_rows
+from crosstick.session import read_if_present
 
 MESSAGE_SCHEMA = "msg_id bigint, msg_key string, arrived_at timestamp, dt string, line string"
 
+# Events of all three types on one stream, before routing.
+MIXED_FEED = "event_feed"
+
 CAPTURE_SCHEMAS = {
     "raw_bbo": MESSAGE_SCHEMA,
     "raw_depth": MESSAGE_SCHEMA,
     "raw_trades": MESSAGE_SCHEMA,
-    "event_feed": "msg_id bigint, msg_key string, arrived_at timestamp, payload binary",
+    MIXED_FEED: "msg_id bigint, msg_key string, arrived_at timestamp, payload binary",
     "venue_responses": (
         "response_id bigint, ingest_id string, venue string, endpoint string, source_symbol string,"
         " ts_ingest_ms bigint, http_status int, body string"
@@ -35,6 +37,13 @@ def read_capture(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_optional_capture(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Like ``read_capture``, but a table that does not exist yet has no rows."""
-    path = capture_path(data_dir, name)
-    exists = Files(spark, path).exists(path)
-    return read_capture(spark, data_dir, name) if exists else no_rows(spark, CAPTURE_SCHEMAS[name])
+    return read_if_present(spark, capture_path(data_dir, name), CAPTURE_SCHEMAS[name])
+
+
+def stream_capture(spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = None) -> DataFrame:
+    """One table as a stream that also picks up files added later, about ``batch_bytes`` of them at a time."""
+    reader = spark.readStream.schema(CAPTURE_SCHEMAS[name])
+    if batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
+    # The braces make a pattern of the path; a file source accepts no single file otherwise.
+    return reader.parquet(capture_path(data_dir, f"{{{name}}}"))

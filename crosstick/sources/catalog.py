@@ -3,28 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from crosstick.files import Files
+from crosstick.functions.values import identifier, quoted
 from crosstick.sources.archive import LINE_HASH, Archive, TextArchive
-from crosstick.sources.days import Days
+from crosstick.sources.days import ALL_DAYS, Days
 from crosstick.sources.schemas import Dataset
 
 
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 class CatalogArchive(Archive):
     """The tables ``raw_DATASET_json (line) PARTITIONED BY (dt)`` of one database."""
 
     def __init__(self, spark: SparkSession, database: str = "default"):
         super().__init__(spark)
-        self._database = "`" + database.replace("`", "``") + "`"
+        self._database = identifier(database)
 
     def table_name(self, dataset: Dataset) -> str:
         return f"{self._database}.raw_{dataset.name}_json"
 
     def create_database(self, location: str) -> None:
         absolute = Files(self.spark, location).absolute(location)
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._database} LOCATION {_quoted(absolute)}")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._database} LOCATION {quoted(absolute)}")
 
     def register(self, dataset: Dataset, files: TextArchive) -> None:
         """Create the dataset's table over its text folder, unless it exists, and find its days."""
@@ -33,7 +30,7 @@ class CatalogArchive(Archive):
         storage.make_folder(location)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.table_name(dataset)} (line string, dt string)"
-            f" USING text OPTIONS (lineSep '\\n') PARTITIONED BY (dt) LOCATION {_quoted(location)}"
+            f" USING text OPTIONS (lineSep '\\n') PARTITIONED BY (dt) LOCATION {quoted(location)}"
         )
         self.discover(dataset)
 
@@ -41,14 +38,16 @@ class CatalogArchive(Archive):
         """Add the day folders that have landed since the last call."""
         self.spark.catalog.recoverPartitions(self.table_name(dataset))
 
-    def partitions(self, dataset: Dataset) -> list[str]:
-        """The days that the catalog knows, in calendar order."""
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.table_name(dataset)}").collect()
-        return sorted(row.partition.removeprefix("dt=") for row in listed)
-
     def preview(self, dataset: Dataset, rows: int = 5) -> DataFrame:
         return self.spark.table(self.table_name(dataset)).limit(rows)
 
+    def stored_days(self, dataset: Dataset, days: Days = ALL_DAYS) -> list[str]:
+        name = self.table_name(dataset)
+        if not self.spark.catalog.tableExists(name):
+            return []
+        known = (row.partition.removeprefix("dt=") for row in self.spark.sql(f"SHOW PARTITIONS {name}").collect())
+        return sorted(day for day in known if day in days)
+
     def _open(self, dataset: Dataset, days: Days) -> DataFrame | None:
         name = self.table_name(dataset)
         if not self.spark.catalog.tableExists(name):

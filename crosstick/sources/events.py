@@ -1,50 +1,18 @@
 """JSON lines to typed columns, in one pass, for batch and streaming alike."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
-from crosstick.frames import all_present, derive, derive_once
+from crosstick.frames import all_present, derive_once
 from crosstick.functions import clock, values
 from crosstick.settings import Settings
 from crosstick.sources.schemas import FIELDS, Kind
 
-_STRICT = (
-    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
-    " 'columnNameOfCorruptRecord', 'damage')"
-)
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'damage')"
 _LEVELS_AS_TEXT = "array<struct<price: string, qty: string>>"
 
 
-def enveloped(text: str) -> str:
-    """``{"content": [text], "sealed": true}``.
-
-    Spark's JSON readers stop after the first value and ignore whatever follows it. Inside this
-    envelope, trailing text breaks the syntax, lengthens the list or hides the seal.
-    """
-    return f"""concat('{{"content":[', {text}, '],"sealed":true}}')"""
-
-
-def _decoded(fields: str) -> str:
-    schema = f"content array<struct<{fields}>>, sealed boolean, damage string"
-    return f"from_json({enveloped('line')}, '{schema}', {_STRICT})"
-
-
-def _typed(field: str) -> str:
-    raw = f"event.{field}"
-    match FIELDS[field]:
-        case Kind.NUMBER:
-            return values.number(raw)
-        case Kind.TIME:
-            return values.epoch_ms(raw)
-        case Kind.COUNT:
-            return f"int({values.whole_number(raw, 9)})"
-        case Kind.LEVELS:
-            level = f"struct({values.number('level.price')} AS price, {values.number('level.qty')} AS qty)"
-            return f"coalesce(transform({raw}, level -> {level}), array())"
-    return raw
-
-
 def parse_lines(lines: DataFrame, fields: Iterable[str]) -> DataFrame:
     """Add ``readable`` and the wanted event ``fields`` to rows that have a JSON ``line``.
 
@@ -53,16 +21,7 @@ def parse_lines(lines: DataFrame, fields: Iterable[str]) -> DataFrame:
     the others intact. A book side that is not a list of objects and nulls has no levels.
     """
     fields = list(fields)
-    sides = [field for field in fields if FIELDS[field] is Kind.LEVELS]
-    layout = ", ".join(f"{field}: {_LEVELS_AS_TEXT if field in sides else 'string'}" for field in fields)
-    intact = "envelope.damage IS NULL"
-    if sides:
-        # A side of another shape is reported as damage too. Only those few lines are read a
-        # second time, without their sides, to tell them from broken JSON.
-        intact += f" OR transform(array({_decoded('symbol: string')}), e -> e.damage IS NULL)[0]"
-    first = "get(envelope.content, 0)"
-    event = f"if(envelope.sealed AND size(envelope.content) = 1 AND ({intact}), {first}, NULL)"
-    decoded = derive_once(derive(lines, envelope=_decoded(layout)), event=event)
+    decoded = derive_once(lines.selectExpr("*", f"{_envelope(fields)} AS envelope"), event=_event(fields))
     typed = derive_once(decoded, readable="event IS NOT NULL", **{field: _typed(field) for field in fields})
     return typed.drop("envelope", "event")
 
@@ -75,10 +34,51 @@ def market_events(lines: DataFrame, fields: Iterable[str], settings: Settings) -
     """
     wanted = dict.fromkeys(("exchange", "symbol", settings.clock, *fields))
     placed = parse_lines(lines, wanted).where(all_present("exchange", "symbol", settings.clock))
-    timed = derive(
-        placed,
-        ts_ms=settings.clock,
-        time_sec=clock.second_of(settings.clock),
-        input_dt="try_cast(dt AS date)",
+    return placed.selectExpr(
+        "* EXCEPT (line, dt, readable)",
+        f"{settings.clock} AS ts_ms",
+        f"{clock.second_of(settings.clock)} AS time_sec",
+        "try_cast(dt AS date) AS input_dt",
     )
-    return timed.drop("line", "dt", "readable")
+
+
+def enveloped(text: str) -> str:
+    """``{"content": [text], "sealed": true}``.
+
+    Spark's JSON readers stop after the first value and ignore whatever follows it. Inside this
+    envelope, trailing text breaks the syntax, lengthens the list or hides the seal.
+    """
+    return f"""concat('{{"content":[', {text}, '],"sealed":true}}')"""
+
+
+def _envelope(fields: Sequence[str]) -> str:
+    """The enveloped line as a struct, with the text of each field and any ``damage``."""
+    layout = ", ".join(f"{field}: {_LEVELS_AS_TEXT if FIELDS[field] is Kind.LEVELS else 'string'}" for field in fields)
+    schema = f"content array<struct<{layout}>>, sealed boolean, damage string"
+    return f"from_json({enveloped('line')}, '{schema}', {_STRICT})"
+
+
+def _event(fields: Sequence[str]) -> str:
+    """The one well-formed object in the column ``envelope``, or null."""
+    intact = "envelope.damage IS NULL"
+    if any(FIELDS[field] is Kind.LEVELS for field in fields):
+        # A side of another shape is reported as damage too. Only those few lines are read a
+        # second time, without their sides, to tell them from broken JSON.
+        intact += f" OR exists(array({_envelope(['symbol'])}), header -> header.damage IS NULL)"
+    return f"if(envelope.sealed AND size(envelope.content) = 1 AND ({intact}), get(envelope.content, 0), NULL)"
+
+
+def _typed(field: str) -> str:
+    text = f"event.{field}"
+    match FIELDS[field]:
+        case Kind.TEXT:
+            return text
+        case Kind.NUMBER:
+            return values.number(text)
+        case Kind.TIME:
+            return values.epoch_ms(text)
+        case Kind.COUNT:
+            return f"int({values.whole_number(text, 9)})"
+        case Kind.LEVELS:
+            level = f"struct({values.number('level.price')} AS price, {values.number('level.qty')} AS qty)"
+            return f"coalesce(transform({text}, level -> {level}), array())"

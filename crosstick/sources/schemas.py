@@ -23,7 +23,7 @@ COMMON_FIELDS = {
     "ts_ingest_ms": Kind.TIME,
     "ingest_id": Kind.TEXT,
 }
-QUOTE_FIELDS = dict.fromkeys(("bid_price", "bid_qty", "ask_price", "ask_qty"), Kind.NUMBER)
+QUOTE_FIELDS = {"bid_price": Kind.NUMBER, "bid_qty": Kind.NUMBER, "ask_price": Kind.NUMBER, "ask_qty": Kind.NUMBER}
 BOOK_FIELDS = {"depth": Kind.COUNT, "bids": Kind.LEVELS, "asks": Kind.LEVELS}
 TRADE_FIELDS = {"trade_id": Kind.TEXT, "price": Kind.NUMBER, "qty": Kind.NUMBER, "side": Kind.TEXT}
 FIELDS = COMMON_FIELDS | QUOTE_FIELDS | BOOK_FIELDS | TRADE_FIELDS
@@ -38,6 +38,11 @@ class Dataset:
     topic: str
     fields: tuple[str, ...]
 
+    @property
+    def capture(self) -> str:
+        """The name of the Parquet table that holds a capture of the topic."""
+        return f"raw_{self.name}"
+
 
 QUOTES = Dataset("bbo", "bbo", "crypto.bbo", (*COMMON_FIELDS, *QUOTE_FIELDS))
 BOOKS = Dataset("depth", "depth", "crypto.depth", (*COMMON_FIELDS, *BOOK_FIELDS))

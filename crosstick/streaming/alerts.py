@@ -5,7 +5,7 @@ a straggler can still prove it wrong; it is then corrected or withdrawn in the k
 """
 
 from collections.abc import Iterator
-from functools import cached_property, partial
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -15,9 +15,9 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from crosstick.frames import derive
 from crosstick.functions import routes
 from crosstick.operators import quotes
-from crosstick.sinks.keyed import KeyedTable
 from crosstick.sources.events import market_events
-from crosstick.streaming.job import LiveJob, condense
+from crosstick.sources.schemas import QUOTES
+from crosstick.streaming.job import KeyedJob, condense
 from crosstick.streaming.signals import quote_pairs
 
 
@@ -69,19 +69,16 @@ def throttle(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState, quie
     yield pd.DataFrame({"symbol": key[0], "direction": key[1], **changes})
 
 
-class SignalAlerts(LiveJob):
+class SignalAlerts(KeyedJob):
     """At most one alert per symbol and direction every ``quiet_ms``, by signal time."""
 
     name = "signal_alerts"
-    inputs = ("raw_bbo",)
-    quiet_ms = 20_000
-
-    _SCHEMA = "symbol string, direction string, alert_ms bigint, profit_usdt double, muted_times bigint"
-    _STATE = "times array<bigint>, profits array<double>, weights array<bigint>, settled_until bigint"
+    inputs = (QUOTES.capture,)
+    schema = "symbol string, direction string, alert_ms bigint, profit_usdt double, muted_times bigint"
+    key = ("symbol", "direction", "alert_ms")
+    time_column = "alert_ms"
 
-    @cached_property
-    def table(self) -> KeyedTable:
-        return self.keyed_table("alerts", self._SCHEMA, ["symbol", "direction", "alert_ms"], "alert_ms")
+    quiet_ms = 20_000
 
     def transform(self, messages: DataFrame) -> DataFrame:
         signals = quotes.pair_signals(quote_pairs(self, messages), self.settings).where("roi_pct IS NOT NULL")
@@ -90,8 +87,8 @@ class SignalAlerts(LiveJob):
         )
         return moments.groupBy("symbol", "direction").applyInPandasWithState(
             partial(throttle, quiet_ms=self.quiet_ms),
-            f"{self._SCHEMA}, withdrawn boolean",
-            self._STATE,
+            f"{self.schema}, withdrawn boolean",
+            "times array<bigint>, profits array<double>, weights array<bigint>, settled_until bigint",
             self.output_mode,
             GroupStateTimeout.NoTimeout,
         )
@@ -99,9 +96,6 @@ class SignalAlerts(LiveJob):
     def write_batch(self, changes: DataFrame, batch_id: int) -> None:
         self.table.put(changes, delete_when="withdrawn")
 
-    def result(self) -> DataFrame:
-        return self.table.read()
-
 
 def watch_feed(
     key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState, limit_ms: int, watermark_delay_ms: int
@@ -141,20 +135,18 @@ def watch_feed(
     )
 
 
-class SilenceAlerts(LiveJob):
+class SilenceAlerts(KeyedJob):
     """Raises an alert when a venue has not quoted a symbol for over ``limit_ms``; closes it on return."""
 
     name = "silence_alerts"
-    inputs = ("raw_bbo",)
+    inputs = (QUOTES.capture,)
     output_mode = "update"
     has_timers = True
-    limit_ms = 20_000
+    schema = "exchange string, symbol string, last_seen_ms bigint, resumed_ms bigint, raised boolean"
+    key = ("exchange", "symbol", "last_seen_ms")
+    time_column = "last_seen_ms"
 
-    _SCHEMA = "exchange string, symbol string, last_seen_ms bigint, resumed_ms bigint, raised boolean"
-
-    @cached_property
-    def table(self) -> KeyedTable:
-        return self.keyed_table("silences", self._SCHEMA, ["exchange", "symbol", "last_seen_ms"], "last_seen_ms")
+    limit_ms = 20_000
 
     def transform(self, messages: DataFrame) -> DataFrame:
         seen = self.admit(market_events(messages, [], self.settings)).where(routes.on_either(self.settings))
@@ -164,7 +156,7 @@ class SilenceAlerts(LiveJob):
         feeds = self.watermarked(spans, "last_ms").groupBy("exchange", "symbol")
         return feeds.applyInPandasWithState(
             partial(watch_feed, limit_ms=self.limit_ms, watermark_delay_ms=self.watermark_delay_ms),
-            f"{self._SCHEMA}, withdrawn boolean",
+            f"{self.schema}, withdrawn boolean",
             "times array<bigint>",
             self.output_mode,
             GroupStateTimeout.EventTimeTimeout,

@@ -5,41 +5,61 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from crosstick.files import Files
-from crosstick.frames import derive, summarize
+from crosstick.frames import cached, derive, partitioned_writer, summarize
 from crosstick.functions import clock, routes
-from crosstick.jobs.upkeep import all_lines
 from crosstick.operators import validation
-from crosstick.session import no_rows
+from crosstick.session import read_if_present
+from crosstick.sinks import broker
 from crosstick.sinks.batch_files import BatchFiles
-from crosstick.sinks.keyed import KeyedTable
 from crosstick.sources.archive import TextArchive
-from crosstick.sources.captures import CAPTURE_SCHEMAS, MESSAGE_SCHEMA
+from crosstick.sources.captures import CAPTURE_SCHEMAS, MESSAGE_SCHEMA, MIXED_FEED
 from crosstick.sources.events import parse_lines
-from crosstick.streaming.job import LiveJob
+from crosstick.sources.schemas import QUOTES
+from crosstick.streaming.job import KeyedJob, LiveJob
 
+_REJECT_SCHEMA = f"{CAPTURE_SCHEMAS[MIXED_FEED]}, reason string"
 
-def _read_folder(job: LiveJob, name: str, schema: str) -> DataFrame:
-    path = f"{job.folder}/{name}"
-    if not Files(job.spark, path).exists(path):
-        return no_rows(job.spark, schema)
-    return job.spark.read.schema(schema).parquet(path)
+
+class _SideOutput:
+    """A plain Parquet folder that each micro-batch of a job adds its rows to, exactly once."""
+
+    def __init__(self, job: LiveJob, name: str, schema: str):
+        self._spark = job.spark
+        self._path = f"{job.folder}/{name}"
+        self._schema = schema
+        self._files = BatchFiles(job.spark, f"{job.folder}/_staging/{name}", "part-*", self._place)
+
+    def add(self, batch: str, rows: DataFrame) -> None:
+        self._files.publish(batch, partitioned_writer(rows).format("parquet"))
+
+    def read(self) -> DataFrame:
+        return read_if_present(self._spark, self._path, self._schema)
+
+    def _place(self, name: str) -> str:
+        return f"{self._path}/{name}"
 
 
 class EventRouter(LiveJob):
-    """Validates a mixed stream and writes each payload to ``topics/topic=NAME``, exactly once."""
+    """Validates a mixed stream and sends each payload on to its topic or to the dead letters.
+
+    Topics are the folders ``topics/topic=NAME``, written exactly once. With a ``broker`` among
+    the options they are Kafka topics, where a restart may repeat a micro-batch.
+    """
 
     name = "router"
-    inputs = ("event_feed",)
+    inputs = (MIXED_FEED,)
+    needs_order = False
 
     def transform(self, messages: DataFrame) -> DataFrame:
         return validation.route_messages(messages, self.settings)
 
-    def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
-        return writer.format("parquet").partitionBy("topic").option("path", f"{self.folder}/topics")
+    def sink(self, changes: DataFrame) -> DataStreamWriter:
+        if self.options.broker:
+            return broker.topic_writer(changes, self.options.broker)
+        return changes.writeStream.format("parquet").partitionBy("topic").option("path", f"{self.folder}/topics")
 
     def result(self) -> DataFrame:
-        return _read_folder(self, "topics", f"{CAPTURE_SCHEMAS['event_feed']}, reason string, topic string")
+        return read_if_present(self.spark, f"{self.folder}/topics", f"{_REJECT_SCHEMA}, topic string")
 
 
 class EventArchiver(LiveJob):
@@ -49,64 +69,60 @@ class EventArchiver(LiveJob):
     """
 
     name = "archiver"
-    inputs = ("event_feed",)
+    inputs = (MIXED_FEED,)
+    needs_order = False
 
     @cached_property
     def archive(self) -> TextArchive:
         return TextArchive(self.spark, f"{self.folder}/archive")
 
     @cached_property
-    def _outputs(self) -> dict[str, BatchFiles]:
-        return {name: BatchFiles(self.spark, f"{self.folder}/_staging/{name}") for name in ("lines", "dead_letters")}
+    def dead_letters(self) -> _SideOutput:
+        return _SideOutput(self, "dead_letters", _REJECT_SCHEMA)
+
+    @cached_property
+    def _lines(self) -> BatchFiles:
+        return BatchFiles(
+            self.spark,
+            f"{self.folder}/_staging/lines",
+            "dataset=*/dt=*/part-*",
+            lambda name: f"{self.archive.root}/{name.removeprefix('dataset=')}",
+        )
 
     def transform(self, messages: DataFrame) -> DataFrame:
-        filed = validation.file_messages(messages)
-        return derive(filed, payload="if(reason IS NULL, NULL, payload)")
+        return derive(validation.file_messages(messages), payload="if(reason IS NULL, NULL, payload)")
 
-    def write_batch(self, changes: DataFrame, batch_id: int) -> None:
-        changes.persist()
-        try:
-            lines = changes.where("reason IS NULL").select("line", "dataset", "dt").hint("rebalance", "dataset", "dt")
-            self._outputs["lines"].publish(
-                self.batch_name(batch_id),
-                lines.write.format("text").partitionBy("dataset", "dt"),
-                "dataset=*/dt=*/part-*",
-                lambda name: f"{self.archive.root}/{name.removeprefix('dataset=')}",
-            )
-            rest = changes.where("reason IS NOT NULL").drop("line", "dataset", "dt").hint("rebalance")
-            self._outputs["dead_letters"].publish(
-                self.batch_name(batch_id),
-                rest.write.format("parquet"),
-                "part-*",
-                lambda name: f"{self.folder}/dead_letters/{name}",
-            )
-        finally:
-            changes.unpersist()
+    def sink(self, changes: DataFrame) -> DataStreamWriter:
+        return changes.writeStream.foreachBatch(self.write_batch)
 
-    def dead_letters(self) -> DataFrame:
-        return _read_folder(self, "dead_letters", f"{CAPTURE_SCHEMAS['event_feed']}, reason string")
+    def write_batch(self, changes: DataFrame, batch_id: int) -> None:
+        batch = self.batch_name(batch_id)
+        with cached(changes):
+            lines = changes.where("reason IS NULL").select("line", "dataset", "dt")
+            self._lines.publish(batch, partitioned_writer(lines, "dataset", "dt").format("text"))
+            self.dead_letters.add(batch, changes.where("reason IS NOT NULL").drop("line", "dataset", "dt"))
 
     def result(self) -> DataFrame:
-        return all_lines(self.archive)
+        return self.archive.scan_all()
 
 
-class LateReport(LiveJob):
+class LateReport(KeyedJob):
     """Counts per venue and hour of arrival what the lateness limit costs, and keeps those messages."""
 
     name = "late_report"
-    inputs = ("raw_bbo",)
+    inputs = (QUOTES.capture,)
+    needs_order = False
+    schema = """
+        venue string, hour_ms bigint, timely bigint, late bigint, early bigint, untimed bigint, max_delay_ms bigint"""
+    key = ("venue", "hour_ms")
+    time_column = "hour_ms"
 
     _VERDICTS = ("timely", "late", "early", "untimed")
 
     @cached_property
-    def table(self) -> KeyedTable:
-        counts = ", ".join(f"{verdict} bigint" for verdict in self._VERDICTS)
-        schema = f"venue string, hour_ms bigint, {counts}, max_delay_ms bigint"
-        return self.keyed_table("hours", schema, ["venue", "hour_ms"], "hour_ms")
-
-    @cached_property
-    def _side_output(self) -> BatchFiles:
-        return BatchFiles(self.spark, f"{self.folder}/_staging")
+    def not_timely(self) -> _SideOutput:
+        """The messages that the other live jobs leave out, unchanged, for the batch layer."""
+        return _SideOutput(self, "not_timely", f"{MESSAGE_SCHEMA}, venue string, delay_ms bigint, verdict string")
 
     def transform(self, messages: DataFrame) -> DataFrame:
         delay = clock.delay_ms(self.settings.clock)
@@ -123,14 +139,9 @@ class LateReport(LiveJob):
         )
 
     def write_batch(self, changes: DataFrame, batch_id: int) -> None:
-        changes.persist()
-        try:
-            self._side_output.publish(
-                self.batch_name(batch_id),
-                changes.where("verdict != 'timely'").hint("rebalance").write.format("parquet"),
-                "part-*",
-                lambda name: f"{self.folder}/not_timely/{name}",
-            )
+        batch = self.batch_name(batch_id)
+        with cached(changes):
+            self.not_timely.add(batch, changes.where("verdict != 'timely'"))
             hours = summarize(
                 changes,
                 ["venue", f"{clock.floor_to('unix_millis(arrived_at)', clock.HOUR_MS)} AS hour_ms"],
@@ -138,13 +149,4 @@ class LateReport(LiveJob):
                 max_delay_ms="max(delay_ms)",
             )
             sums = {verdict: f"sum({verdict})" for verdict in self._VERDICTS}
-            self.table.accumulate(hours, self.batch_name(batch_id), **sums, max_delay_ms="max(max_delay_ms)")
-        finally:
-            changes.unpersist()
-
-    def not_timely(self) -> DataFrame:
-        """The messages that the other live jobs leave out, unchanged, for the batch layer."""
-        return _read_folder(self, "not_timely", f"{MESSAGE_SCHEMA}, venue string, delay_ms bigint, verdict string")
-
-    def result(self) -> DataFrame:
-        return self.table.read()
+            self.table.accumulate(hours, batch, **sums, max_delay_ms="max(max_delay_ms)")

@@ -1,19 +1,17 @@
 """Live order-book signals, and their confirmation by the live trade stream."""
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 
 from crosstick.frames import summarize
 from crosstick.functions import clock
 from crosstick.operators import books
 from crosstick.operators.confirmation import LEGS, ROUTE, by_route
-from crosstick.sinks.keyed import KeyedTable
 from crosstick.sources.events import market_events
-from crosstick.streaming.job import LiveJob, condense
+from crosstick.sources.schemas import BOOKS, TRADES
+from crosstick.streaming.job import KeyedJob, LiveJob, condense
 from crosstick.streaming.pairing import interval_join, venue_pairs
 
-_PAIR = ["a_msg_id", "b_msg_id"]
+_PAIR = ("a_msg_id", "b_msg_id")
 
 
 def _depth_signals(job: LiveJob, messages: DataFrame) -> DataFrame:
@@ -23,51 +21,38 @@ def _depth_signals(job: LiveJob, messages: DataFrame) -> DataFrame:
     )
 
 
-class DepthSignals(LiveJob):
+class DepthSignals(KeyedJob):
     """Stores every pair of books close in time whose walk for the notional makes a profit."""
 
     name = "depth_signals"
-    inputs = ("raw_depth",)
-
-    @cached_property
-    def table(self) -> KeyedTable:
-        schema = (
-            "a_msg_id bigint, b_msg_id bigint, symbol string, ts_ms bigint, direction string, cost_used_usdt double,"
-            " base_qty double, vwap_buy double, vwap_sell double, roi_depth_500_pct double,"
-            " profit_depth_500_usdt double"
-        )
-        return self.keyed_table("signals", schema, _PAIR, "ts_ms")
+    inputs = (BOOKS.capture,)
+    schema = """
+        a_msg_id bigint, b_msg_id bigint, symbol string, ts_ms bigint, direction string, cost_used_usdt double,
+        base_qty double, vwap_buy double, vwap_sell double, roi_depth_500_pct double, profit_depth_500_usdt double"""
+    key = _PAIR
+    time_column = "ts_ms"
 
     def transform(self, messages: DataFrame) -> DataFrame:
         return _depth_signals(self, messages).selectExpr(*self.table.columns)
 
-    def write_batch(self, changes: DataFrame, batch_id: int) -> None:
-        self.table.put(changes)
-
-    def result(self) -> DataFrame:
-        return self.table.read()
-
 
-class ConfirmedSignals(LiveJob):
+class ConfirmedSignals(KeyedJob):
     """Records the first trade on each leg of a depth signal; with both, the signal is confirmed.
 
     Books and trades are separate streams that may drift apart, so state follows the slower one.
     """
 
     name = "confirmed_signals"
-    inputs = ("raw_depth", "raw_trades")
+    inputs = (BOOKS.capture, TRADES.capture)
     watermark_policy = "min"
+    schema = """
+        a_msg_id bigint, b_msg_id bigint, symbol string, ts_ms bigint, direction string,
+        profit_depth_500_usdt double, first_buy_ms bigint, first_sell_ms bigint"""
+    key = _PAIR
+    time_column = "ts_ms"
 
     _SIGNAL = (*_PAIR, "symbol", "ts_ms", "direction", "profit_depth_500_usdt")
 
-    @cached_property
-    def table(self) -> KeyedTable:
-        schema = (
-            "a_msg_id bigint, b_msg_id bigint, symbol string, ts_ms bigint, direction string,"
-            " profit_depth_500_usdt double, first_buy_ms bigint, first_sell_ms bigint"
-        )
-        return self.keyed_table("legs", schema, _PAIR, "ts_ms")
-
     def transform(self, book_messages: DataFrame, trade_messages: DataFrame) -> DataFrame:
         signals = _depth_signals(self, book_messages).selectExpr(*self._SIGNAL, "forward", "a_time")
         trades = by_route(self.admit(market_events(trade_messages, ["side"], self.settings)), self.settings)

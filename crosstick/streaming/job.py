@@ -1,19 +1,31 @@
 """What all live jobs share: folders, triggers, checkpoints and the handling of time."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import ClassVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from crosstick.files import Files
 from crosstick.frames import derive
 from crosstick.functions import clock
 from crosstick.session import configured
 from crosstick.settings import DEFAULTS, Settings
 from crosstick.sinks.keyed import KeyedTable
+from crosstick.sinks.keyed_server import StoreClient
+
+# On a local disk Hadoop checksums every file already, and Spark's default way of renaming a
+# checkpoint file starts several processes for what one system call does atomically.
+_LOCAL_CHECKPOINTS = {
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 
 @dataclass(frozen=True)
@@ -27,12 +39,19 @@ class StreamOptions:
             parts that it touches, so keep it short on busy streams. It is fixed once a table exists.
         disorder_ms: how far the source may deliver messages out of their order of arrival, as
             happens between the partitions of a topic. State is kept that much longer.
+        store: connects to an external keyed store that best-quote signals are also sent to.
+        broker: the Kafka servers that the router publishes to, instead of writing files.
     """
 
     trigger: str | None = "0 seconds"
     checkpoint: str = "main"
     partition_ms: int = 10 * clock.MINUTE_MS
     disorder_ms: int = 0
+    store: Callable[[], StoreClient] | None = None
+    broker: str | None = None
+
+
+CONTINUOUS = StreamOptions()
 
 
 class LiveJob(ABC):
@@ -42,13 +61,15 @@ class LiveJob(ABC):
     # The captures that stand for the job's input streams in a replay.
     inputs: ClassVar[tuple[str, ...]]
     output_mode: ClassVar[str] = "append"
+    # Whether the job has a watermark, and so needs its messages in their order of arrival.
+    needs_order: ClassVar[bool] = True
     # With several watermarks, whether the query's clock follows the fastest or the slowest.
     watermark_policy: ClassVar[str] = "max"
     # Whether the mere passing of time can change the output.
     has_timers: ClassVar[bool] = False
 
     def __init__(
-        self, spark: SparkSession, output: str, settings: Settings = DEFAULTS, options: StreamOptions = StreamOptions()
+        self, spark: SparkSession, output: str, settings: Settings = DEFAULTS, options: StreamOptions = CONTINUOUS
     ):
         self.spark = spark
         self.folder = f"{output}/live/{self.name}"
@@ -59,32 +80,22 @@ class LiveJob(ABC):
     def transform(self, *messages: DataFrame) -> DataFrame:
         """The stream of changes that the input streams lead to."""
 
+    @abstractmethod
+    def sink(self, changes: DataFrame) -> DataStreamWriter:
+        """Where the changes go."""
+
     @abstractmethod
     def result(self) -> DataFrame:
         """What the job has written so far."""
 
-    def write_batch(self, changes: DataFrame, batch_id: int) -> None:
-        """Store one micro-batch. It may be delivered again after a stop."""
-        raise NotImplementedError
-
-    def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
-        return writer.foreachBatch(self.write_batch)
-
     def start(self, *messages: DataFrame) -> StreamingQuery:
         """Start the query, or resume it from its checkpoint."""
-        bounded = self.options.trigger is None
-        writer = self.transform(*messages).writeStream.outputMode(self.output_mode)
+        writer = self.sink(self.transform(*messages)).outputMode(self.output_mode)
         writer = writer.option("checkpointLocation", self.checkpoint_folder)
-        writer = writer.trigger(availableNow=True) if bounded else writer.trigger(processingTime=self.options.trigger)
-        # State is never coalesced, so without an explicit choice it gets one partition per core.
-        partitions = self.spark.conf.get("spark.sql.shuffle.partitions", None)
-        query_options = {
-            "spark.sql.shuffle.partitions": partitions or str(self.spark.sparkContext.defaultParallelism),
-            "spark.sql.streaming.multipleWatermarkPolicy": self.watermark_policy,
-            "spark.sql.streaming.noDataMicroBatches.enabled": str(self.has_timers or not bounded).lower(),
-        }
-        with configured(self.spark, query_options):
-            return self.sink(writer).start()
+        pause = self.options.trigger
+        writer = writer.trigger(availableNow=True) if pause is None else writer.trigger(processingTime=pause)
+        with configured(self.spark, self._query_options()):
+            return writer.start()
 
     @property
     def checkpoint_folder(self) -> str:
@@ -99,18 +110,59 @@ class LiveJob(ABC):
         """Spark also drops a row that lies exactly on the watermark, hence the extra millisecond."""
         return self.settings.lateness_ms + self.options.disorder_ms + 1
 
-    def admit(self, events: DataFrame, ms: str = "ts_ms") -> DataFrame:
+    def admit(self, events: DataFrame) -> DataFrame:
         """The timely events. Judged by their own arrival, they do not depend on how batches are cut."""
-        return events.where(clock.timely(ms, self.settings.lateness_ms))
+        return events.where(clock.timely("ts_ms", self.settings.lateness_ms))
 
     def watermarked(self, events: DataFrame, ms: str = "ts_ms", name: str = "event_time") -> DataFrame:
         """Add a timestamp whose watermark never overtakes a timely event."""
         stamped = derive(events, **{name: f"timestamp_millis({ms})"})
         return stamped.withWatermark(name, f"{self.watermark_delay_ms} milliseconds")
 
-    def keyed_table(self, name: str, schema: str, key: Sequence[str], ms: str) -> KeyedTable:
-        part = clock.floor_to(ms, self.options.partition_ms)
-        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, key, part)
+    def _query_options(self) -> dict[str, str]:
+        # State is never coalesced, so without an explicit choice it gets one partition per core.
+        partitions = self.spark.conf.get("spark.sql.shuffle.partitions", None)
+        options = {
+            "spark.sql.shuffle.partitions": partitions or str(self.spark.sparkContext.defaultParallelism),
+            "spark.sql.streaming.multipleWatermarkPolicy": self.watermark_policy,
+            "spark.sql.streaming.noDataMicroBatches.enabled": str(self.has_timers).lower(),
+        }
+        return options | _LOCAL_CHECKPOINTS if Files(self.spark, self.folder).is_local else options
+
+
+class KeyedJob(LiveJob):
+    """A live job that upserts every micro-batch into one keyed table."""
+
+    schema: ClassVar[str]
+    key: ClassVar[tuple[str, ...]]
+    # The column of epoch milliseconds by which the table is cut into parts, if it grows with time.
+    time_column: ClassVar[str | None]
+
+    @cached_property
+    def table(self) -> KeyedTable:
+        part = clock.floor_to(self.time_column, self.options.partition_ms) if self.time_column else "'all'"
+        return KeyedTable(self.spark, f"{self.folder}/table", self.schema, self.key, part)
+
+    def sink(self, changes: DataFrame) -> DataStreamWriter:
+        self._pin_partition_span()
+        return changes.writeStream.foreachBatch(self.write_batch)
+
+    def write_batch(self, changes: DataFrame, batch_id: int) -> None:
+        """Store one micro-batch. It may be delivered again after a stop."""
+        self.table.put(changes)
+
+    def result(self) -> DataFrame:
+        return self.table.read()
+
+    def _pin_partition_span(self) -> None:
+        """Under another span an upsert would look for a key in the wrong part and store it twice."""
+        files, path = Files(self.spark, self.folder), f"{self.folder}/table/_partition_ms"
+        if not files.exists(path):
+            draft = files.fresh(f"{path}-")
+            files.write_text(draft, str(self.options.partition_ms))
+            files.rename(draft, path)
+        elif (span := int(files.read_text(path))) != self.options.partition_ms:
+            raise ValueError(f"the table of {self.name} was made with partition_ms={span}")
 
 
 def condense(rows: DataFrame, keys: Sequence[str], aggregates: Mapping[str, str]) -> DataFrame:

@@ -2,103 +2,99 @@
 
 import math
 from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from crosstick.files import Files
 from crosstick.frames import derive, union_all
 from crosstick.functions import clock
-from crosstick.session import is_narrow, work_folder
+from crosstick.session import deal_out, is_narrow, shared_folder, work_folder
 from crosstick.settings import DEFAULTS, Settings
-from crosstick.sources.captures import CAPTURE_SCHEMAS, capture_path, read_capture
-from crosstick.streaming.job import LiveJob, StreamOptions
+from crosstick.sources.captures import CAPTURE_SCHEMAS, capture_path, read_capture, stream_capture
+from crosstick.streaming.job import CONTINUOUS, LiveJob, StreamOptions
 
 # Compressed input that one core takes on in a micro-batch. This bounds the state, since a join
 # holds on to a whole batch before the watermark lets it forget.
 BATCH_BYTES_PER_CORE = 8 * 2**20
 
 
-class Replay:
-    """Feeds a job its captures in slices of consecutive arrival times, one micro-batch each.
-
-    The number of slices follows the size of the captures. Captures that fit a single slice are
-    streamed from where they lie.
-    """
-
-    def __init__(self, spark: SparkSession, data_dir: str, inputs: tuple[str, ...], min_slices: int = 1):
-        self.spark = spark
-        self.paths = {name: capture_path(data_dir, name) for name in inputs}
-        self.captures = {name: read_capture(spark, data_dir, name) for name in inputs}
-        self._cores = spark.sparkContext.defaultParallelism
-        size = sum(Files(spark, path).size(path) for path in self.paths.values())
-        slices = max(min_slices, math.ceil(size / (BATCH_BYTES_PER_CORE * self._cores)))
-        self.cuts_ms = self._even_cuts(slices) if slices > 1 else []
-
-    def options(self) -> StreamOptions:
-        """Options under which a micro-batch rewrites about as much of a keyed table as it adds."""
-        span_ms = clock.DAY_MS
-        if len(self.cuts_ms) > 1:
-            span_ms = min(span_ms, (self.cuts_ms[-1] - self.cuts_ms[0]) // (len(self.cuts_ms) - 1))
-        return StreamOptions(trigger=None, partition_ms=max(span_ms, clock.MINUTE_MS))
-
-    def steps(self, job: LiveJob) -> Iterator[int]:
-        """Deliver slice after slice, and yield its number once the job has stored it and stopped."""
-        if not self.cuts_ms:
-            # The braces make a pattern of the path; a file source accepts no single file otherwise.
-            self._drain(job, {name: "{}/{{{}}}".format(*path.rsplit("/", 1)) for name, path in self.paths.items()})
-            yield 0
-            return
-        scratch = work_folder(self.spark, "replay")
-        files = Files(self.spark, scratch)
-        for name, capture in self.captures.items():
-            sliced = derive(capture, slice=_slice_number(self.cuts_ms, 0, len(self.cuts_ms)))
-            sliced.hint("rebalance", "slice").write.partitionBy("slice").parquet(f"{scratch}/{name}/waiting")
-            files.make_folder(f"{scratch}/{name}/delivered/none")
-        files.discard_on_exit(scratch)
-        for number in range(len(self.cuts_ms) + 1):
-            for name in self.captures:
-                if files.exists(waiting := f"{scratch}/{name}/waiting/slice={number}"):
-                    files.rename(waiting, f"{scratch}/{name}/delivered/{number}")
-            self._drain(job, {name: f"{scratch}/{name}/delivered/*" for name in self.captures})
-            yield number
-
-    def _even_cuts(self, slices: int) -> list[int]:
-        arrivals = union_all(capture.selectExpr("unix_millis(arrived_at) AS ms") for capture in self.captures.values())
-        cuts = arrivals.approxQuantile("ms", [n / slices for n in range(1, slices)], 0.05 / slices)
-        return sorted({int(cut) for cut in cuts})
-
-    def _drain(self, job: LiveJob, sources: dict[str, str]) -> None:
-        streams = []
-        for name, source in sources.items():
-            stream = self.spark.readStream.schema(CAPTURE_SCHEMAS[name]).parquet(source)
-            streams.append(stream.repartition(self._cores) if is_narrow(self.captures[name]) else stream)
-        query = job.start(*streams)
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
-
-
-def _slice_number(cuts_ms: list[int], low: int, high: int) -> str:
-    """A binary search for a message's slice among ``low`` to ``high``, as one expression."""
-    if low == high:
-        return str(low)
-    middle = (low + high) // 2
-    earlier, later = _slice_number(cuts_ms, low, middle), _slice_number(cuts_ms, middle + 1, high)
-    return f"if(arrived_at < timestamp_millis({cuts_ms[middle]}), {earlier}, {later})"
-
-
-def replay(
+def replay[Job: LiveJob](
     spark: SparkSession,
     data_dir: str,
-    kind: type[LiveJob],
+    kind: type[Job],
     output: str | None = None,
     settings: Settings = DEFAULTS,
+    options: StreamOptions = CONTINUOUS,
     min_slices: int = 1,
-) -> DataFrame:
-    """Run a new job of this kind over all its captured messages, and return its result."""
-    feed = Replay(spark, data_dir, kind.inputs, min_slices)
-    job = kind(spark, output or work_folder(spark, kind.name), settings, feed.options())
-    for _ in feed.steps(job):
-        pass
-    return job.result()
+) -> Job:
+    """Run a new job of this kind over all its captured messages, and return it once it has stopped.
+
+    Captures that are too large for one micro-batch are first sorted into slices of consecutive
+    arrival times, if the job needs that order. The replay chooses the trigger and the span of a
+    table's parts itself, so ``output`` must not have been used for this job before.
+    """
+    output = output or work_folder(spark, kind.name)
+    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    size = sum(Files(spark, data_dir).size(capture_path(data_dir, name)) for name in kind.inputs)
+    slices = max(min_slices, math.ceil(size / batch_bytes) if kind.needs_order else 1)
+    if slices == 1:
+        job = kind(spark, output, settings, replace(options, trigger=None, partition_ms=clock.DAY_MS))
+        _feed_in_place(job, data_dir, batch_bytes)
+        return job
+
+    messages = union_all(derive(read_capture(spark, data_dir, name), capture=f"'{name}'") for name in kind.inputs)
+    # With parts as long as a slice, a micro-batch rewrites about as much of a table as it adds.
+    span_ms = messages.selectExpr("unix_millis(max(arrived_at)) - unix_millis(min(arrived_at))").first()[0] or 0
+    part_ms = min(max(span_ms // slices, clock.MINUTE_MS), clock.DAY_MS)
+    job = kind(spark, output, settings, replace(options, trigger=CONTINUOUS.trigger, partition_ms=part_ms))
+    _feed_in_slices(job, messages, slices)
+    return job
+
+
+def _feed_in_place(job: LiveJob, data_dir: str, batch_bytes: int) -> None:
+    streams = []
+    for name in job.inputs:
+        stream = stream_capture(job.spark, data_dir, name, batch_bytes)
+        streams.append(deal_out(stream) if is_narrow(read_capture(job.spark, data_dir, name)) else stream)
+    with _running(job, streams) as query:
+        query.awaitTermination()
+
+
+def _feed_in_slices(job: LiveJob, messages: DataFrame, slices: int) -> None:
+    """Copy the messages into slices with one file per core, and hand them over one at a time."""
+    spark = job.spark
+    cores = spark.sparkContext.defaultParallelism
+    shared = shared_folder(spark)
+    files = Files(spark, shared)
+    scratch = files.fresh(f"{shared}/crosstick-replay-")
+    # The row number splits up an instant at which very many messages arrived.
+    numbered = derive(messages, row_no="monotonically_increasing_id()")
+    ordered = numbered.repartitionByRange(slices * cores, "arrived_at", "row_no").drop("row_no")
+    sliced = derive(ordered, slice=f"spark_partition_id() div {cores}")
+    sliced.write.partitionBy("slice", "capture").parquet(f"{scratch}/waiting")
+    files.discard_on_exit(scratch)
+
+    def delivered(name: str) -> DataFrame:
+        # Spark drops each copy once it is processed, which keeps its listings short.
+        reader = spark.readStream.schema(CAPTURE_SCHEMAS[name]).option("cleanSource", "delete")
+        return reader.parquet(f"{scratch}/delivered/*/capture={name}")
+
+    with _running(job, [delivered(name) for name in job.inputs]) as query:
+        for number in range(slices):
+            if files.exists(waiting := f"{scratch}/waiting/slice={number}"):
+                files.rename(waiting, f"{scratch}/delivered/{number}")
+                query.processAllAvailable()
+
+
+@contextmanager
+def _running(job: LiveJob, streams: list[DataFrame]) -> Iterator[StreamingQuery]:
+    if Files(job.spark, job.folder).exists(job.folder):
+        raise FileExistsError(f"a replay starts from nothing, but {job.folder} exists")
+    query = job.start(*streams)
+    try:
+        yield query
+    finally:
+        query.stop()

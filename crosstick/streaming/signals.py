@@ -1,16 +1,16 @@
 """Live best-quote signals, and the dashboard totals over them."""
 
 import logging
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from crosstick.frames import derive, summarize
+from crosstick.frames import cached, derive, summarize
 from crosstick.functions import clock
 from crosstick.operators import quotes
+from crosstick.sinks import keyed_server
 from crosstick.sinks.cells import SIGNAL_CELLS
-from crosstick.sinks.keyed import KeyedTable
-from crosstick.streaming.job import LiveJob
+from crosstick.sources.schemas import QUOTES
+from crosstick.streaming.job import KeyedJob, LiveJob
 from crosstick.streaming.pairing import venue_pairs
 
 log = logging.getLogger(__name__)
@@ -22,7 +22,7 @@ def quote_pairs(job: LiveJob, messages: DataFrame) -> DataFrame:
     return venue_pairs(job, messages, quotes.read_quotes, quotes.NUMBERED_QUOTE)
 
 
-class QuoteSignals(LiveJob):
+class QuoteSignals(KeyedJob):
     """Keeps the best signal for each symbol and time at which the first venue quoted.
 
     The better signal wins whichever came first, so repeats and restarts change nothing. A
@@ -30,40 +30,40 @@ class QuoteSignals(LiveJob):
     """
 
     name = "bbo_signals"
-    inputs = ("raw_bbo",)
-
-    @cached_property
-    def table(self) -> KeyedTable:
-        schema = (
-            "rowkey string, symbol string, ts_ms bigint, readable_time string, direction string, exec_volume double,"
-            " profit_usdt double, roi_pct double, a_msg_id bigint, b_msg_id bigint, cells map<string, string>"
-        )
-        return self.keyed_table("signals", schema, ["rowkey"], "ts_ms")
+    inputs = (QUOTES.capture,)
+    schema = """
+        rowkey string, symbol string, ts_ms bigint, readable_time string, direction string, exec_volume double,
+        profit_usdt double, roi_pct double, a_msg_id bigint, b_msg_id bigint, cells map<string, string>"""
+    key = ("rowkey",)
+    time_column = "ts_ms"
 
     def transform(self, messages: DataFrame) -> DataFrame:
         return quotes.keyed_signals(quote_pairs(self, messages), self.settings)
 
     def write_batch(self, changes: DataFrame, batch_id: int) -> None:
-        changes.persist()
-        try:
-            found = changes.count()
-            log.info("%s batch %d: %d signals", self.name, batch_id, found)
+        with cached(changes):
+            found = self.table.rows_by_part(changes)
+            log.info("%s batch %d: %d signals", self.name, batch_id, sum(found.values()))
             if not found:
                 return
-            if log.isEnabledFor(logging.INFO):
-                preview = changes.select("readable_time", "symbol", "direction", "profit_usdt", "roi_pct")
-                for signal in preview.take(PREVIEW_ROWS):
-                    log.info("  %s %s %s profit %.2f roi %.4f %%", *signal)
-            self.table.merge(SIGNAL_CELLS.attach(changes), quotes.best_signals)
-        finally:
-            changes.unpersist()
+            _log_preview(changes)
+            self.table.merge(changes, lambda both: SIGNAL_CELLS.attach(quotes.best_signals(both)), parts=found)
+            if self.options.store:
+                winners = self.table.read(found).join(changes, "rowkey", "left_semi")
+                keyed_server.publish(winners, SIGNAL_CELLS.store, self.options.store)
 
     def result(self) -> DataFrame:
         return self.table.read().drop("a_msg_id", "b_msg_id", "cells")
 
 
+def _log_preview(signals: DataFrame) -> None:
+    if log.isEnabledFor(logging.INFO):
+        for row in signals.select("readable_time", "symbol", "direction", "profit_usdt", "roi_pct").take(PREVIEW_ROWS):
+            log.info("  %s %s %s profit %.2f roi %.4f %%", *row)
+
+
 class NewestClockSignals(QuoteSignals):
-    """Like ``QuoteSignals``, but a quote is late when it lags the newest one of either venue.
+    """Best-quote signals for which a quote is late when it lags the newest one of either venue.
 
     That needs no trust in the broker's clock beyond a sanity check, but what is dropped depends
     on where micro-batches are cut.
@@ -71,13 +71,13 @@ class NewestClockSignals(QuoteSignals):
 
     name = "bbo_signals_newest_clock"
 
-    def admit(self, events: DataFrame, ms: str = "ts_ms") -> DataFrame:
+    def admit(self, events: DataFrame) -> DataFrame:
         """One quote stamped far in the future would make all later ones look late, so it is refused."""
-        return events.where(f"{clock.delay_ms(ms)} >= {-self.settings.lateness_ms}")
+        return events.where(f"{clock.delay_ms('ts_ms')} >= {-self.settings.lateness_ms}")
 
 
 class SlowestClockSignals(NewestClockSignals):
-    """Waits for the slower venue, so that a feed that lags as a whole loses no quotes.
+    """Best-quote signals that wait for the slower venue, so that a feed that lags as a whole loses nothing.
 
     The price is state: the faster venue's quotes are kept until the slower one has caught up.
     """
@@ -86,7 +86,7 @@ class SlowestClockSignals(NewestClockSignals):
     watermark_policy = "min"
 
 
-class SignalRollup(LiveJob):
+class SignalRollup(KeyedJob):
     """Totals of signals per symbol and direction over sliding windows.
 
     Each micro-batch is summed up by minute and added to the stored windows. Windows are never
@@ -94,18 +94,16 @@ class SignalRollup(LiveJob):
     """
 
     name = "signal_rollup"
-    inputs = ("raw_bbo",)
+    inputs = (QUOTES.capture,)
+    schema = """
+        symbol string, direction string, window_start_ms bigint, signals bigint,
+        total_profit_usdt double, max_profit_usdt double, max_roi_pct double"""
+    key = ("symbol", "direction", "window_start_ms")
+    time_column = "window_start_ms"
+
     length_ms = 5 * clock.MINUTE_MS
     slide_ms = clock.MINUTE_MS
 
-    @cached_property
-    def table(self) -> KeyedTable:
-        schema = (
-            "symbol string, direction string, window_start_ms bigint, signals bigint,"
-            " total_profit_usdt double, max_profit_usdt double, max_roi_pct double"
-        )
-        return self.keyed_table("windows", schema, ["symbol", "direction", "window_start_ms"], "window_start_ms")
-
     def transform(self, messages: DataFrame) -> DataFrame:
         signals = quotes.keyed_signals(quote_pairs(self, messages), self.settings)
         return signals.selectExpr("symbol", "direction", "ts_ms", "profit_usdt", "roi_pct")
@@ -130,5 +128,5 @@ class SignalRollup(LiveJob):
         )
 
     def result(self) -> DataFrame:
-        means = derive(self.table.read(), total_profit_usdt="total_profit_usdt / signals")
-        return means.withColumnRenamed("total_profit_usdt", "mean_profit_usdt")
+        means = derive(self.table.read(), mean_profit_usdt="total_profit_usdt / signals")
+        return means.selectExpr(*self.key, "signals", "mean_profit_usdt", "max_profit_usdt", "max_roi_pct")

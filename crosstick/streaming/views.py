@@ -1,7 +1,6 @@
 """Live views that are plain streaming aggregations."""
 
 from dataclasses import replace
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -9,29 +8,24 @@ from crosstick.frames import summarize
 from crosstick.functions import routes
 from crosstick.functions.values import total
 from crosstick.operators import trades
-from crosstick.sinks.keyed import KeyedTable
 from crosstick.sources.events import market_events
-from crosstick.sources.schemas import TRADE_FIELDS
-from crosstick.streaming.job import LiveJob
+from crosstick.sources.schemas import QUOTES, TRADE_FIELDS, TRADES
+from crosstick.streaming.job import KeyedJob
 
 
-class TradeWindows(LiveJob):
+class TradeWindows(KeyedJob):
     """Volume and average price per market and minute, with each trade counted once.
 
     A trade that is fetched again has a new ingest time, so this job goes by the venue's clock.
     """
 
     name = "trade_windows"
-    inputs = ("raw_trades",)
+    inputs = (TRADES.capture,)
     output_mode = "update"
-
-    @cached_property
-    def table(self) -> KeyedTable:
-        schema = (
-            "exchange string, symbol string, minute_ms bigint,"
-            " trades bigint, buy_qty double, sell_qty double, vwap double"
-        )
-        return self.keyed_table("minutes", schema, ["exchange", "symbol", "minute_ms"], "minute_ms")
+    schema = """
+        exchange string, symbol string, minute_ms bigint, trades bigint, buy_qty double, sell_qty double, vwap double"""
+    key = ("exchange", "symbol", "minute_ms")
+    time_column = "minute_ms"
 
     def transform(self, messages: DataFrame) -> DataFrame:
         lines = trades.read_trades(messages, replace(self.settings, clock="ts_event_ms"))
@@ -47,27 +41,19 @@ class TradeWindows(LiveJob):
         )
         return minutes.selectExpr("*", "unix_millis(window.start) AS minute_ms").drop("window")
 
-    def write_batch(self, changes: DataFrame, batch_id: int) -> None:
-        self.table.put(changes)
-
-    def result(self) -> DataFrame:
-        return self.table.read()
-
 
-class LatestSpread(LiveJob):
+class LatestSpread(KeyedJob):
     """Each symbol's newest quote on both venues. The state is one row per symbol."""
 
     name = "latest_spread"
-    inputs = ("raw_bbo",)
+    inputs = (QUOTES.capture,)
     output_mode = "update"
-
-    @cached_property
-    def table(self) -> KeyedTable:
-        schema = (
-            "symbol string, a_ts_ms bigint, a_bid double, a_ask double, b_ts_ms bigint, b_bid double, b_ask double,"
-            " cross_spread double, fresh boolean"
-        )
-        return KeyedTable(self.spark, f"{self.folder}/symbols", schema, ["symbol"], "'all'")
+    needs_order = False
+    schema = """
+        symbol string, a_ts_ms bigint, a_bid double, a_ask double, b_ts_ms bigint, b_bid double, b_ask double,
+        cross_spread double, fresh boolean"""
+    key = ("symbol",)
+    time_column = None
 
     def transform(self, messages: DataFrame) -> DataFrame:
         quotes = self.admit(market_events(messages, ["bid_price", "ask_price"], self.settings))
@@ -84,9 +70,3 @@ class LatestSpread(LiveJob):
             "greatest(b.bid - a.ask, a.bid - b.ask) AS cross_spread",
             f"coalesce(abs(a.ts_ms - b.ts_ms) <= {self.settings.window_ms}, false) AS fresh",
         )
-
-    def write_batch(self, changes: DataFrame, batch_id: int) -> None:
-        self.table.put(changes)
-
-    def result(self) -> DataFrame:
-        return self.table.read()
