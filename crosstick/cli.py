@@ -1,0 +1,307 @@
+"""The command line: ``python -m crosstick COMMAND``, or this package's ``__main__.py`` under ``spark-submit``."""
+
+import argparse
+import inspect
+import logging
+from collections.abc import Callable, Sequence
+from dataclasses import fields
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+
+from crosstick.frames import union_all
+from crosstick.jobs import ingest, upkeep
+from crosstick.jobs.batch_layer import BatchLayer
+from crosstick.jobs.cell_store import CellStore
+from crosstick.jobs.daily import DAILY_JOBS, DailyJob
+from crosstick.jobs.late_merge import LateBookMerge
+from crosstick.operators import serving
+from crosstick.plans.catalog import QUERIES
+from crosstick.plans.inputs import Inputs
+from crosstick.settings import CLOCKS, DEFAULTS, Settings
+from crosstick.sinks import keyed_server
+from crosstick.sinks.cells import SIGNAL_CELLS
+from crosstick.sources import broker
+from crosstick.sources.archive import Archive, CaptureArchive, TextArchive
+from crosstick.sources.captures import read_capture, stream_capture
+from crosstick.sources.catalog import CatalogArchive
+from crosstick.sources.days import Days
+from crosstick.sources.schemas import DATASETS
+from crosstick.streaming.catalog import LIVE_JOBS
+from crosstick.streaming.job import CONTINUOUS, LiveJob, StreamOptions
+from crosstick.streaming.replay import replay
+from crosstick.streaming.signals import QuoteSignals
+
+Arguments = argparse.Namespace
+Parser = argparse.ArgumentParser
+
+# Join state outgrows the heap on a busy stream, so it is kept in RocksDB unless configured otherwise.
+_SESSION_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def daily(spark: SparkSession, args: Arguments) -> None:
+    """Run one daily job for one day, today by default."""
+    job = DAILY_JOBS[args.job](_archive(spark, args), args.output, _settings(args))
+    if done := job.run(Days.only(args.day) if args.day else None):
+        _distribute([job], Days.listed(done), args)
+
+
+def catch_up(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Run all daily jobs for the archived days that the ledger lacks, and show the ledger."""
+    layer = BatchLayer(_archive(spark, args), args.output, _settings(args))
+    ledger = layer.catch_up(_days(args))
+    _distribute(layer.jobs, _days(args), args)
+    return ledger.orderBy("dt", "job")
+
+
+def reprocess(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Rebuild the results of a range of days from their pooled lines, and show what changed."""
+    layer = BatchLayer(_archive(spark, args), args.output, _settings(args))
+    changes = layer.reprocess(_days(args))
+    _distribute(layer.jobs, _days(args), args)
+    return changes.orderBy("dt", "job")
+
+
+def merge_late(spark: SparkSession, args: Arguments) -> None:
+    """Merge new archive days, with their late books, into the running depth results."""
+    LateBookMerge(_archive(spark, args), args.output, _settings(args)).catch_up(_days(args))
+
+
+def normalize(spark: SparkSession, args: Arguments) -> None:
+    """Append the venues' answers to the text archive, and what cannot be read to the dead letters."""
+    screened = Inputs(spark, args.captures).screened_responses()
+    for dataset in DATASETS:
+        ingest.archive_events(screened, dataset, TextArchive(spark, args.archive))
+    ingest.store_dead_letters(screened, f"{args.output}/rejected_responses")
+
+
+def register(spark: SparkSession, args: Arguments) -> None:
+    """Put the text archive into the catalog, or pick up the days that have landed since."""
+    tables = CatalogArchive(spark, args.database)
+    for dataset in DATASETS:
+        tables.register(dataset, TextArchive(spark, args.archive))
+        upkeep.log_contents(tables, dataset)
+
+
+def validate(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Quarantine the archived lines that break the event schemas, and show the counts."""
+    quarantine = upkeep.Quarantine(_archive(spark, args), args.output, _settings(args))
+    quarantine.run(_days(args))
+    return quarantine.counts.read().where(_days(args).condition("dt")).orderBy("dt", "dataset")
+
+
+def compact(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Copy the archive into few files per day, without blank or re-sent lines."""
+    return upkeep.compact(_archive(spark, args), TextArchive(spark, args.output), _days(args)).orderBy("dt", "dataset")
+
+
+def sketch_trades(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Store a sketch of each day's distinct trades, and show the estimates."""
+    sketches = upkeep.TradeSketches(_archive(spark, args), args.output, _settings(args))
+    sketches.run(_days(args))
+    return sketches.distinct_trades().orderBy("dt", "exchange")
+
+
+def apply_puts(spark: SparkSession, args: Arguments) -> None:
+    """Merge a log of keyed writes into the stored cells."""
+    CellStore(spark, args.output).apply_log(read_capture(spark, args.captures, "store_puts"), args.batches)
+
+
+def live(spark: SparkSession, args: Arguments) -> None:
+    """Start or resume a live job, on the broker or on captures that keep growing."""
+    trigger = None if args.once else args.trigger
+    options = StreamOptions(trigger, args.checkpoint, args.partition_ms, args.disorder_ms, _store(args), args.route_to)
+    job = LIVE_JOBS[args.job](spark, args.output, _settings(args), options)
+    job.start(*_streams(job, args)).awaitTermination()
+
+
+def replay_captures(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Run a live job over captured messages in their order of arrival, and show its result."""
+    return replay(spark, args.captures, LIVE_JOBS[args.job], args.output, _settings(args)).result()
+
+
+def serve(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Show the newest signals, the confirmed trades or an overview from the jobs' keyed tables."""
+    tables = {kind.layout.store: kind.keyed_table(spark, args.output) for kind in DAILY_JOBS.values()}
+    tables[SIGNAL_CELLS.store] = LIVE_JOBS[args.signals_of](spark, args.output).table
+    writes = union_all(serving.table_writes(table.read(), store) for store, table in tables.items())
+    if args.view == "overview":
+        return serving.symbol_overview(writes).orderBy("store_name", "symbol")
+    scan = serving.latest_signals if args.view == "signals" else serving.confirmed_trades
+    return scan(writes, args.limit, args.by_time, args.per_symbol).orderBy("place", "key_symbol")
+
+
+def query(spark: SparkSession, args: Arguments) -> DataFrame | None:
+    """Run one of the ready-made queries, and show or save its result."""
+    result = QUERIES[args.name](spark, args.captures)
+    return result.write.parquet(args.save) if args.save else result
+
+
+def _settings(args: Arguments) -> Settings:
+    return Settings(**{field.name: getattr(args, field.name) for field in fields(Settings)})
+
+
+def _days(args: Arguments) -> Days:
+    return Days(args.first, args.last)
+
+
+def _archive(spark: SparkSession, args: Arguments) -> Archive:
+    if args.archive:
+        return TextArchive(spark, args.archive)
+    return CaptureArchive(spark, args.captures) if args.captures else CatalogArchive(spark, args.database)
+
+
+def _store(args: Arguments) -> Callable[[], keyed_server.StoreClient] | None:
+    return partial(keyed_server.HBaseClient, args.hbase, args.hbase_port, args.table_prefix) if args.hbase else None
+
+
+def _distribute(jobs: Sequence[DailyJob], days: Days, args: Arguments) -> None:
+    for job in jobs:
+        if args.expose:
+            job.expose(args.expose)
+        if connect := _store(args):
+            keyed_server.publish(job.served(days), job.layout.store, connect)
+
+
+def _streams(job: LiveJob, args: Arguments) -> list[DataFrame]:
+    if args.captures:
+        return [stream_capture(job.spark, args.captures, name) for name in job.inputs]
+    topics = args.topic or [dataset.topic for name in job.inputs for dataset in DATASETS if dataset.capture == name]
+    if len(topics) != len(job.inputs):
+        raise SystemExit(f"{job.name} needs a --topic for each of: {', '.join(job.inputs)}")
+    return [broker.subscribe(job.spark, args.broker, topic, args.offsets, args.batch_limit) for topic in topics]
+
+
+def _add_source(parser: Parser) -> None:
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--archive", metavar="DIR", help="text files under DIR/DATASET/dt=DAY")
+    source.add_argument("--captures", metavar="DIR", help="the Parquet tables raw_bbo, raw_depth and raw_trades")
+    source.add_argument("--database", help="the catalog tables raw_DATASET_json")
+
+
+def _add_captures(parser: Parser) -> None:
+    parser.add_argument("--captures", metavar="DIR", required=True, help="the folder of captured Parquet tables")
+
+
+def _add_text_archive(parser: Parser) -> None:
+    parser.add_argument("--archive", metavar="DIR", required=True, help="text files under DIR/DATASET/dt=DAY")
+
+
+def _add_output(parser: Parser) -> None:
+    parser.add_argument("--output", metavar="DIR", required=True, help="the folder that holds the jobs' tables")
+
+
+def _add_days(parser: Parser) -> None:
+    parser.add_argument("--from", dest="first", metavar="DAY", help="first day, yyyy-MM-dd; open if left out")
+    parser.add_argument("--to", dest="last", metavar="DAY", help="last day, inclusive; open if left out")
+
+
+def _add_store(parser: Parser) -> None:
+    parser.add_argument("--hbase", metavar="HOST", help="also send keyed results to this Thrift gateway")
+    parser.add_argument("--hbase-port", type=int, default=keyed_server.THRIFT_PORT)
+    parser.add_argument("--table-prefix", default="", help="put before each store's name to get its HBase table")
+
+
+def _add_catalog(parser: Parser) -> None:
+    parser.add_argument("--expose", metavar="DATABASE", help="keep views of the result tables in this database")
+
+
+def _add_settings(parser: Parser) -> None:
+    group = parser.add_argument_group("business parameters")
+    for field in fields(Settings):
+        flag, default = f"--{field.name.replace('_', '-')}", getattr(DEFAULTS, field.name)
+        if field.type is bool:
+            group.add_argument(flag, action="store_true")
+        else:
+            choices = CLOCKS if field.name == "clock" else None
+            group.add_argument(flag, type=field.type, default=default, choices=choices, help=f"default: {default}")
+
+
+def _add_stream(parser: Parser) -> None:
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--broker", metavar="SERVERS", help="Kafka bootstrap servers")
+    source.add_argument("--captures", metavar="DIR", help="captured tables to which files are added in arrival order")
+    parser.add_argument("--topic", action="append", help="one for each input, in place of its usual topic")
+    parser.add_argument("--offsets", default="latest", help="where a new checkpoint starts reading the broker")
+    parser.add_argument("--batch-limit", type=int, help="most messages that one micro-batch takes from the broker")
+    parser.add_argument("--trigger", default=CONTINUOUS.trigger, help="pause between micro-batches")
+    parser.add_argument("--once", action="store_true", help="process what is there, then stop")
+    parser.add_argument("--checkpoint", default=CONTINUOUS.checkpoint, help="a new name starts afresh")
+    parser.add_argument("--partition-ms", type=int, default=CONTINUOUS.partition_ms, help="span of a table's parts")
+    parser.add_argument("--disorder-ms", type=int, default=5_000, help="how far the source's partitions may drift")
+    parser.add_argument("--route-to", metavar="SERVERS", help="let the router publish to Kafka instead of files")
+
+
+def _summary(documented: object) -> str:
+    return inspect.getdoc(documented).splitlines()[0].replace("%", "%%")
+
+
+def build_parser() -> Parser:
+    parser = Parser(prog="crosstick", description="Cross-venue market analytics on Spark.")
+    commands = parser.add_subparsers(metavar="COMMAND", required=True)
+
+    def command(run: Callable, *options: Callable[[Parser], None]) -> Parser:
+        added = commands.add_parser(run.__name__.replace("_", "-"), help=_summary(run), description=_summary(run))
+        added.set_defaults(run=run)
+        added.add_argument("--rows", type=int, default=100, help="most rows of a result to print")
+        for add in options:
+            add(added)
+        return added
+
+    def choose(among: dict[str, object], name: str, added: Parser) -> Parser:
+        added.add_argument(name, choices=among, metavar=name.upper(), help="one of those listed below")
+        added.formatter_class = argparse.RawDescriptionHelpFormatter
+        added.epilog = "\n".join(f"{choice}\n    {_summary(meaning)}" for choice, meaning in among.items())
+        return added
+
+    batch = (_add_source, _add_output, _add_settings)
+    one_day = choose(DAILY_JOBS, "job", command(daily, *batch, _add_catalog, _add_store))
+    one_day.add_argument("day", nargs="?", metavar="DAY", help="yyyy-MM-dd; today in UTC if left out")
+    command(catch_up, *batch, _add_days, _add_catalog, _add_store)
+    command(reprocess, *batch, _add_days, _add_catalog, _add_store)
+    command(merge_late, *batch, _add_days)
+
+    command(normalize, _add_captures, _add_text_archive, _add_output)
+    command(register, _add_text_archive).add_argument("--database", default="default")
+    command(validate, *batch, _add_days)
+    command(compact, _add_source, _add_output, _add_days)
+    command(sketch_trades, *batch, _add_days)
+
+    choose(LIVE_JOBS, "job", command(live, _add_stream, _add_output, _add_settings, _add_store))
+    choose(LIVE_JOBS, "job", command(replay_captures, _add_captures, _add_output, _add_settings))
+
+    command(apply_puts, _add_captures, _add_output).add_argument("--batches", type=int, default=1)
+    views = command(serve, _add_output)
+    views.add_argument("view", choices=("signals", "confirmed", "overview"))
+    views.add_argument("--limit", type=int, default=5)
+    views.add_argument("--per-symbol", action="store_true", help="apply the limit to each symbol")
+    views.add_argument("--by-time", action="store_true", help="newest first by the time in the key, not in key order")
+    signal_jobs = [name for name, kind in LIVE_JOBS.items() if issubclass(kind, QuoteSignals)]
+    views.add_argument("--signals-of", choices=signal_jobs, default=QuoteSignals.name, help="the live job to read")
+
+    ready_made = choose(QUERIES, "name", command(query, _add_captures))
+    ready_made.add_argument("--save", metavar="DIR", help="write the result to this new Parquet folder")
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("crosstick").setLevel(logging.INFO)
+    result = args.run(SparkSession.getActiveSession() or _new_session(args.run.__name__), args)
+    if result is not None:
+        result.show(args.rows, truncate=False)
+
+
+def _new_session(name: str) -> SparkSession:
+    spark = SparkSession.builder.appName(f"crosstick {name}").getOrCreate()
+    for option, value in _SESSION_DEFAULTS.items():
+        if not spark.sparkContext.getConf().contains(option):
+            spark.conf.set(option, value)
+    return spark

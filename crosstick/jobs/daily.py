@@ -5,7 +5,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Container
 from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from crosstick.frames import best_per_key, derive
@@ -20,6 +20,9 @@ from crosstick.sources.schemas import BOOKS, QUOTES, TRADES, Dataset
 
 log = logging.getLogger(__name__)
 
+_AUDIT = "time_sec bigint, processed_at timestamp, input_dt date"
+_PARTITIONS = ("dt", "input_dt")
+
 
 class DailyJob(ABC):
     """Turns archive days into a ``history`` table and a ``keyed`` serving table.
@@ -44,10 +47,17 @@ class DailyJob(ABC):
         self.spark = archive.spark
         self.archive = archive
         self.settings = settings
-        schema = f"{self.shown}, {self.traced}, time_sec bigint, processed_at timestamp, input_dt date"
-        with_cells = f"{schema}, cells map<string, string>"
-        self.history = Table(self.spark, f"{output}/history/{self.name}", schema, ["dt", "input_dt"])
-        self.keyed = Table(self.spark, f"{output}/keyed/{self.layout.store}", with_cells, ["dt", "input_dt"])
+        self.history = self.history_table(self.spark, output)
+        self.keyed = self.keyed_table(self.spark, output)
+
+    @classmethod
+    def history_table(cls, spark: SparkSession, output: str) -> Table:
+        return Table(spark, f"{output}/history/{cls.name}", f"{cls.shown}, {cls.traced}, {_AUDIT}", _PARTITIONS)
+
+    @classmethod
+    def keyed_table(cls, spark: SparkSession, output: str) -> Table:
+        schema = f"{cls.shown}, {cls.traced}, {_AUDIT}, cells map<string, string>"
+        return Table(spark, f"{output}/keyed/{cls.layout.store}", schema, _PARTITIONS)
 
     @abstractmethod
     def compute(self, days: Days, per_day: bool = True) -> DataFrame:
@@ -166,3 +176,6 @@ class ConfirmJob(DailyJob):
         buckets = trades.second_buckets(self.archive.read(TRADES, days), self.settings, per_day)
         combined = confirmation.bucket_combinations(opportunities, buckets, self.settings)
         return combined.withColumnsRenamed({"vwap_buy": "depth_vwap_buy", "vwap_sell": "depth_vwap_sell"})
+
+
+DAILY_JOBS: dict[str, type[DailyJob]] = {kind.name: kind for kind in (QuoteJob, DepthJob, ConfirmJob)}

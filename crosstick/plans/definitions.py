@@ -1,7 +1,8 @@
 """Plain SQL statements, in DuckDB's dialect, of what the queries return.
 
 They are written for clarity, not for scale, and the tests hold the Spark queries against them.
-A file may use other files as tables by naming them in a line ``-- uses: a, b``.
+A file may use other files as tables by naming them in a line ``-- uses: a, b``; those that are
+no query themselves lie in ``sql/steps``.
 """
 
 import re
@@ -20,7 +21,8 @@ def definition(name: str) -> str:
 
     def include(step: str) -> None:
         if step not in steps:
-            text = (_FOLDER / f"{step}.sql").read_text()
+            folder = _FOLDER if has_definition(step) else _FOLDER / "steps"
+            text = (folder / f"{step}.sql").read_text()
             for line in re.findall(r"^-- uses: (.*)$", text, re.MULTILINE):
                 for used in line.split(", "):
                     include(used)

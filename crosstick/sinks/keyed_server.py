@@ -14,6 +14,7 @@ from crosstick.functions.values import quoted, total
 log = logging.getLogger(__name__)
 
 BATCH_ROWS = 500
+THRIFT_PORT = 9090
 
 Put = tuple[bytes, dict[bytes, bytes]]
 
@@ -41,7 +42,7 @@ class DryRunClient:
 class HBaseClient:
     """Writes through HBase's Thrift gateway. Needs the ``happybase`` package on the executors."""
 
-    def __init__(self, host: str, port: int = 9090, table_prefix: str = ""):
+    def __init__(self, host: str, port: int = THRIFT_PORT, table_prefix: str = ""):
         try:
             import happybase
         except ImportError as error:

@@ -1,7 +1,9 @@
 """Holding a Spark result against its SQL definition, or against expected rows."""
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -66,5 +68,12 @@ def assert_rows(actual, expected) -> None:
 
 def assert_matches_definition(result: DataFrame, name: str, data_dir: str) -> None:
     expected = defined(name, data_dir)
+    assert expected.num_rows, "the test data gives this query nothing to find"
     assert result.columns == expected.column_names
     assert_rows(result, expected)
+
+
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain()
+    return text.getvalue()
