@@ -239,7 +239,7 @@ def _add_stream(parser: Parser) -> None:
 
 
 def _summary(documented: object) -> str:
-    return inspect.getdoc(documented).splitlines()[0].replace("%", "%%")
+    return inspect.getdoc(documented).splitlines()[0]
 
 
 def build_parser() -> Parser:

@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame
 
 from crosstick.frames import derive, summarize
 from crosstick.operators.confirmation import LEGS, by_route
+from crosstick.operators.gap import BAD_TICK_BPS
 from crosstick.operators.timeline import BLOCK_SEC, in_blocks, within
+from crosstick.session import deal_out
 from crosstick.settings import DEFAULTS, Settings
 
-PERSISTENCE_FEATURES = ("edge", "gap_size", "spread_size", "was_open", "recent_edge")
+PERSISTENCE_FEATURES = ("edge", "bad_tick", "was_open", "recent_edge")
 CONFIRMATION_FEATURES = ("activity", "slower_leg", "slower_leg_lately", "legs_done")
 
 _BLOCK = ["symbol", "block"]
@@ -16,28 +18,31 @@ _BLOCK = ["symbol", "block"]
 def persistence_examples(spreads: DataFrame, after_sec: int = 2, memory_sec: int = 10) -> DataFrame:
     """Profitable seconds, labelled ``persisted`` if the same route still pays ``after_sec`` later.
 
-    Seconds for which that is not known are left out. Sizes are in basis points, capped and on a
-    log scale, so that bad ticks do not dominate the fit.
+    Seconds for which that is not known are left out. The features are the return now, whether it
+    comes from a bad tick, how steadily the route has been open, and its mean return over the last
+    few seconds. Returns are in basis points and on a log scale.
     """
-    signed = derive(spreads, open_route="CASE WHEN roi_pct <= 0 THEN 0 WHEN forward THEN 1 ELSE -1 END")
-    blocks = in_blocks(signed, "time_sec", BLOCK_SEC, back=memory_sec, ahead=after_sec)
-    recent = within(_BLOCK, "time_sec", -memory_sec, -1)
+    signed = derive(
+        spreads,
+        open_route="CASE WHEN roi_pct <= 0 THEN 0 WHEN forward THEN 1 ELSE -1 END",
+        sane_gap=f"if(abs(gap_bps) < {BAD_TICK_BPS}, gap_bps, NULL)",
+        hurdle_bps="5000 * (a_spread / a_mid + b_spread / b_mid)",
+    )
     context = derive(
-        blocks,
+        in_blocks(signed, "time_sec", BLOCK_SEC, back=max(memory_sec, after_sec), ahead=after_sec),
         later_route=f"max(open_route) {within(_BLOCK, 'time_sec', after_sec, after_sec)}",
-        recent_route=f"avg(open_route) {recent}",
-        recent_gap=f"avg(greatest(least(gap_bps, 100), -100)) {recent}",
+        recent_route=f"avg(open_route) {within(_BLOCK, 'time_sec', -memory_sec, -1)}",
+        recent_gap=f"avg(sane_gap) {within(_BLOCK, 'time_sec', -after_sec, 0)}",
     )
     return context.where("own AND roi_pct > 0 AND later_route IS NOT NULL").selectExpr(
         "symbol",
         "time_sec",
         "roi_pct",
         "later_route = open_route AS persisted",
-        "log1p(least(100 * roi_pct, 30)) AS edge",
-        "log1p(least(abs(gap_bps), 30)) AS gap_size",
-        "log1p(least(10000 * (a_spread / a_mid + b_spread / b_mid), 100)) AS spread_size",
+        "if(sane_gap IS NULL, 0, log1p(100 * roi_pct)) AS edge",
+        "double(sane_gap IS NULL) AS bad_tick",
         "coalesce(open_route * recent_route, 0) AS was_open",
-        "asinh(coalesce(open_route * recent_gap, 0)) AS recent_edge",
+        "asinh(coalesce(open_route * recent_gap - hurdle_bps, 0)) AS recent_edge",
     )
 
 
@@ -67,7 +72,7 @@ def confirmation_examples(
         return f"least({', '.join(legs(span))})"
 
     recent_trades = " + ".join(f"past_{kind}" for kind in kinds)
-    counted = derive(blocks, **sums).where("own AND rowkey IS NOT NULL")
+    counted = derive(deal_out(blocks, *_BLOCK), **sums).where("own AND rowkey IS NOT NULL")
     return counted.selectExpr(
         "rowkey",
         "symbol",

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from crosstick.frames import derive, summarize
 from crosstick.functions import clock
+from crosstick.operators.gap import BAD_TICK_BPS
 from crosstick.session import stage
 
 FEATURES = ("spread_level", "gap_level", "open_share")
@@ -19,7 +20,7 @@ def minute_conditions(spreads: DataFrame, min_seconds: int = 10) -> DataFrame:
         ["symbol", f"{clock.floor_to('time_sec', 60)} AS minute_sec"],
         seconds="count(*)",
         spread_level="log1p(avg(10000 * a_spread / a_mid))",
-        gap_level="log1p(avg(least(abs(gap_bps), 100)))",
+        gap_level=f"log1p(avg(least(abs(gap_bps), {BAD_TICK_BPS})))",
         open_share="count_if(roi_pct > 0) / count(*)",
     )
     return minutes.where(f"seconds >= {min_seconds}").drop("seconds")

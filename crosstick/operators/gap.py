@@ -10,7 +10,10 @@ from pyspark.sql import DataFrame
 from crosstick.frames import derive, summarize
 from crosstick.functions.values import NOISE, denoised, double
 from crosstick.operators.timeline import BLOCK_SEC, SO_FAR, in_blocks, over, within
-from crosstick.session import stage
+from crosstick.session import deal_out, stage
+
+# A gap of this size or more comes from a wrong price, not from the market.
+BAD_TICK_BPS = 100
 
 _BLOCK = ["symbol", "block"]
 
@@ -27,7 +30,7 @@ def breakouts(spreads: DataFrame, look_back_sec: int = 60, min_rows: int = 10, t
     blocks = in_blocks(spreads.selectExpr("symbol", "time_sec", "gap_bps"), "time_sec", BLOCK_SEC, look_back_sec)
     recent = _seconds(-look_back_sec, -1)
     measured = derive(
-        blocks,
+        deal_out(blocks, *_BLOCK),
         baseline_rows=f"count(*) {recent}",
         mean=f"avg(gap_bps) {recent}",
         sd_bps=f"stddev_samp(gap_bps) {recent}",
@@ -56,7 +59,7 @@ def smoothed(spreads: DataFrame, half_life_sec: int = 10) -> DataFrame:
 def lead_lag(spreads: DataFrame, max_lag_sec: int = 5, bad_tick: float = 0.01, min_samples: int = 10) -> DataFrame:
     """Correlation of the first venue's one-second returns with the second venue's, ``lag_sec`` later."""
     mids = spreads.selectExpr("symbol", "time_sec", "a_mid", "b_mid")
-    blocks = in_blocks(mids, "time_sec", BLOCK_SEC, back=max_lag_sec + 1, ahead=max_lag_sec)
+    blocks = deal_out(in_blocks(mids, "time_sec", BLOCK_SEC, back=max_lag_sec + 1, ahead=max_lag_sec), *_BLOCK)
     changes = derive(blocks, **{venue: f"ln({venue}_mid / max({venue}_mid) {_seconds(-1, -1)})" for venue in "ab"})
     returns = derive(changes, **{venue: f"if(abs({venue}) < {double(bad_tick)}, {venue}, NULL)" for venue in "ab"})
     nearby = f"collect_list(if(b IS NULL, NULL, struct(time_sec AS b_sec, b))) {_seconds(-max_lag_sec, max_lag_sec)}"
@@ -70,7 +73,7 @@ def lead_lag(spreads: DataFrame, max_lag_sec: int = 5, bad_tick: float = 0.01, m
     ).where(f"samples >= {min_samples}")
 
 
-def reversion(spreads: DataFrame, bad_tick_bps: float = 100.0, min_examples: int = 10) -> DataFrame:
+def reversion(spreads: DataFrame, bad_tick_bps: float = BAD_TICK_BPS, min_examples: int = 10) -> DataFrame:
     """Per symbol, the least-squares line from one second's gap to the next, and its half-life."""
     gaps = spreads.where(f"abs(gap_bps) < {double(bad_tick_bps)}").selectExpr("symbol", "time_sec", "gap_bps AS y")
     steps = derive(in_blocks(gaps, "time_sec", BLOCK_SEC, back=1), x=f"max(y) {_seconds(-1, -1)}")

@@ -53,13 +53,16 @@ def stage(rows: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
 
 
 def is_narrow(scan: DataFrame) -> bool:
-    """Whether a scan has so few splits that it would leave most cores idle."""
-    return 0 < scan.rdd.getNumPartitions() * 2 < scan.sparkSession.sparkContext.defaultParallelism
+    """Whether a scan has so few splits that it would leave cores idle."""
+    return 0 < scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism
 
 
-def deal_out(rows: DataFrame) -> DataFrame:
-    """Shuffle rows to all cores by their first column, which numbers them."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, rows.columns[0])
+def deal_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle rows to all cores, by ``keys`` or else evenly, ahead of work that is costly for their size.
+
+    Adaptive execution goes by bytes, and would leave such work to a few tasks.
+    """
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
 def spread(scan: DataFrame) -> DataFrame:

@@ -27,7 +27,14 @@ def scatter(points: np.ndarray, groups: np.ndarray) -> float:
     return sum(points[groups == group].var(axis=0).sum() * (groups == group).sum() for group in set(groups))
 
 
+def test_persistence_scores_rank_better_than_the_return_alone(spark, sample_dir):
+    found = research.learn_signal_persistence(spark, sample_dir).toPandas()
+
+    assert area_under_roc(found.score, found.persisted) > area_under_roc(found.roi_pct, found.persisted)
+
+
 def test_persistence(spark, mixed_dir):
+    """The odd rows have random prices, so their outcomes can only mislead the model."""
     seconds = {(row["symbol"], row["time_sec"]): row for row in defined("venue_spreads", mixed_dir).to_pylist()}
     labelled = [
         (symbol, time, now["roi_pct"], later["roi_pct"] > 0 and later["direction"] == now["direction"])
@@ -41,7 +48,7 @@ def test_persistence(spark, mixed_dir):
     assert_rows(scored.drop("score"), [row for row in labelled if row[1] >= HELD_OUT_SEC])
     found = scored.toPandas()
     assert found.score.between(0, 1).all()
-    assert area_under_roc(found.score, found.persisted) > area_under_roc(found.roi_pct, found.persisted)
+    assert area_under_roc(found.score, found.persisted) > area_under_roc(found.roi_pct, found.persisted) - 0.05
     assert ((found.score - found.persisted) ** 2).mean() < ((training_share - found.persisted) ** 2).mean()
 
 
