@@ -10,14 +10,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from crosstick.frames import union_all
-from crosstick.jobs import ingest, upkeep
+from crosstick.jobs import upkeep
 from crosstick.jobs.batch_layer import BatchLayer
 from crosstick.jobs.cell_store import CellStore
-from crosstick.jobs.daily import DAILY_JOBS, DailyJob
+from crosstick.jobs.daily import DAILY_JOBS, DailyJob, DepthJob, QuoteJob
+from crosstick.jobs.ingest import Ingest
 from crosstick.jobs.late_merge import LateBookMerge
+from crosstick.jobs.rollup import Rollup
 from crosstick.operators import serving
 from crosstick.plans.catalog import QUERIES
-from crosstick.plans.inputs import Inputs
 from crosstick.settings import CLOCKS, DEFAULTS, Settings
 from crosstick.sinks import keyed_server
 from crosstick.sinks.cells import SIGNAL_CELLS
@@ -73,12 +74,16 @@ def merge_late(spark: SparkSession, args: Arguments) -> None:
     LateBookMerge(_archive(spark, args), args.output, _settings(args)).catch_up(_days(args))
 
 
+def rollup(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Refresh the hourly, daily and overall totals from the history tables, and show the overall ones."""
+    totals = Rollup(spark, args.output)
+    totals.refresh(*(kind.history_table(spark, args.output).read() for kind in (QuoteJob, DepthJob)))
+    return totals.table.read().where("grain = 'all'").orderBy("kind", "symbol", "direction")
+
+
 def normalize(spark: SparkSession, args: Arguments) -> None:
     """Append the venues' answers to the text archive, and what cannot be read to the dead letters."""
-    screened = Inputs(spark, args.captures).screened_responses()
-    for dataset in DATASETS:
-        ingest.archive_events(screened, dataset, TextArchive(spark, args.archive))
-    ingest.store_dead_letters(screened, f"{args.output}/rejected_responses")
+    Ingest(args.captures, TextArchive(spark, args.archive), args.output).run()
 
 
 def register(spark: SparkSession, args: Arguments) -> None:
@@ -266,6 +271,7 @@ def build_parser() -> Parser:
     command(catch_up, *batch, _add_days, _add_catalog, _add_store)
     command(reprocess, *batch, _add_days, _add_catalog, _add_store)
     command(merge_late, *batch, _add_days)
+    command(rollup, _add_output)
 
     command(normalize, _add_captures, _add_text_archive, _add_output)
     command(register, _add_text_archive).add_argument("--database", default="default")

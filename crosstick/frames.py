@@ -7,9 +7,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-# A table partition is shared among this many writing tasks, and among more once it is large.
-_WRITERS_PER_PARTITION = 8
-
 
 def struct_of(columns: Iterable[str]) -> str:
     return f"struct({', '.join(columns)})"
@@ -57,12 +54,20 @@ def best_per_key(rows: DataFrame, keys: Iterable[str], rank: Iterable[str]) -> D
     return winners.selectExpr(*keys, "winner.*")
 
 
-def partitioned_writer(rows: DataFrame, *columns: str) -> DataFrameWriter:
+def repeated(rows: DataFrame, times: str, chunk: int = 4096) -> DataFrame:
+    """Each row as often as its column ``times`` says, without building one huge array."""
+    chunks = rows.selectExpr("*", f"explode(sequence(0L, {times} - 1, {chunk}L)) AS given")
+    copies = chunks.selectExpr("*", f"explode(sequence(1L, least({times} - given, {chunk}L))) AS copy")
+    return copies.drop(times, "given", "copy")
+
+
+def partitioned_writer(rows: DataFrame, *columns: str, writers: int = 8) -> DataFrameWriter:
     """A writer that leaves few, well-sized files in each partition, however uneven the partitions are.
 
-    Adaptive execution merges the small ones into one task and splits up the large ones.
+    A partition is shared among up to ``writers`` tasks. Adaptive execution then merges the tasks
+    that are small and splits up those that are large.
     """
-    dealt = derive(rows, writer=f"spark_partition_id() % {_WRITERS_PER_PARTITION}")
+    dealt = derive(rows, writer=f"spark_partition_id() % {writers}")
     return dealt.hint("rebalance", *columns, "writer").drop("writer").write.partitionBy(*columns)
 
 

@@ -44,6 +44,11 @@ def mid(quote: str) -> str:
     return f"(({quote}.bid_price + {quote}.ask_price) / 2)"
 
 
+def gap_bps(first: str, second: str) -> str:
+    """How far the second quote's mid lies above the first one's, in basis points."""
+    return f"try_divide(10000 * ({mid(second)} - {mid(first)}), {mid(first)})"
+
+
 def roi_pct(buy: str, sell: str) -> str:
     """The return before fees, in per cent of the price paid."""
     return f"try_divide(100 * ({sell}.bid_price - {buy}.ask_price), {buy}.ask_price)"

@@ -1,29 +1,50 @@
-"""From the venues' answers to canonical lines in the archive.
-
-Both outputs are appended to, so each set of answers is to be ingested once.
-"""
+"""From the venues' answers to canonical lines in the archive."""
 
 from pyspark.sql import DataFrame
 
 from crosstick.frames import derive, partitioned_writer
 from crosstick.functions import clock
 from crosstick.operators import normalize
+from crosstick.session import for_each, side_by_side, spread
 from crosstick.sources.archive import TextArchive
-from crosstick.sources.schemas import Dataset
+from crosstick.sources.captures import read_capture
+from crosstick.sources.schemas import DATASETS, Dataset
 
 
-def archive_events(screened: DataFrame, dataset: Dataset, archive: TextArchive) -> DataFrame:
-    """Append one dataset's accepted responses to the archive as canonical JSON lines.
+class Ingest:
+    """Normalizes the captured ``venue_responses`` of a folder, with the help of its ``symbol_map``.
 
-    Returns the dataset's events as they are read back from its files.
+    The archive and the dead letters are appended to, so each capture is to be ingested once.
     """
-    events = normalize.EVENTS_OF[dataset](screened)
-    archive.append(dataset, normalize.canonical_lines(events))
-    return archive.spark.read.schema(events.schema).json(archive.folder(dataset)).selectExpr(*events.columns)
 
+    def __init__(self, data_dir: str, archive: TextArchive, output: str):
+        self.spark = archive.spark
+        self.archive = archive
+        self._dead_letter_path = f"{output}/rejected_responses"
+        responses = spread(read_capture(self.spark, data_dir, "venue_responses"))
+        self._screened = normalize.screen_responses(responses, read_capture(self.spark, data_dir, "symbol_map"))
+
+    def run(self, datasets: tuple[Dataset, ...] = DATASETS) -> None:
+        """Archive the events of ``datasets``, and set aside every response that cannot be normalized."""
+        side_by_side(self.spark, lambda: for_each(self.spark, datasets, self.archive_events), self.store_dead_letters)
+
+    def archive_events(self, dataset: Dataset) -> None:
+        self.archive.append(dataset, normalize.canonical_lines(self._events(dataset)))
+
+    def store_dead_letters(self) -> None:
+        partitioned_writer(self._rejected(), "dt").mode("append").parquet(self._dead_letter_path)
+
+    def archived_events(self, dataset: Dataset) -> DataFrame:
+        """The events as they stand in the archive's files, with the response that each came from."""
+        schema = self._events(dataset).schema
+        return self.spark.read.schema(schema).json(self.archive.folder(dataset)).selectExpr(*schema.names)
+
+    def dead_letters(self) -> DataFrame:
+        """The stored rejects, each with its unchanged body and its reason."""
+        return self.spark.read.schema(self._rejected().schema).parquet(self._dead_letter_path)
+
+    def _events(self, dataset: Dataset) -> DataFrame:
+        return normalize.EVENTS_OF[dataset](self._screened)
 
-def store_dead_letters(screened: DataFrame, path: str) -> DataFrame:
-    """Append the rejected responses, bodies unchanged, to a table by day; return that table."""
-    rejected = derive(normalize.rejected_responses(screened), dt=clock.utc_date("ts_ingest_ms"))
-    partitioned_writer(rejected, "dt").mode("append").parquet(path)
-    return screened.sparkSession.read.schema(rejected.schema).parquet(path)
+    def _rejected(self) -> DataFrame:
+        return derive(normalize.rejected_responses(self._screened), dt=clock.utc_date("ts_ingest_ms"))

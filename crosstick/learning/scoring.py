@@ -25,11 +25,12 @@ def fit_classifier(training: DataFrame, label: str, features: Sequence[str]) ->
     Without examples of both outcomes nothing can be learned, and the model answers that share.
     """
     labelled = derive(training, label=f"double({label})")
-    share = labelled.selectExpr("coalesce(avg(label), 0.5D)", "min(label) < max(label)").first()
-    if not share[1]:
-        return PipelineModel([SQLTransformer(statement=f"SELECT *, {double(share[0])} AS score FROM __THIS__")]), share[0]
+    share, both_outcomes = labelled.selectExpr("coalesce(avg(label), 0.5D)", "min(label) < max(label)").first()
+    if not both_outcomes:
+        constant = SQLTransformer(statement=f"SELECT *, {double(share)} AS score FROM __THIS__")
+        return PipelineModel([constant]), share
     assemble = VectorAssembler(inputCols=list(features), outputCol="features")
-    return Pipeline(stages=[assemble, LogisticRegression(regParam=0.01, tol=1e-4)]).fit(labelled), share[0]
+    return Pipeline(stages=[assemble, LogisticRegression(regParam=0.01, tol=1e-4)]).fit(labelled), share
 
 
 def score(model: PipelineModel, examples: DataFrame) -> DataFrame:

@@ -10,11 +10,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from crosstick.frames import derive, summarize
-from crosstick.functions import routes
+from crosstick.functions import clock, routes
 from crosstick.functions.values import NOISE, each_of, total
 from crosstick.operators.books import LEEWAY, walk_routes
 from crosstick.operators.confirmation import confirmation_delays
-from crosstick.operators.quotes import asof_signals, sound_quotes
+from crosstick.operators.quotes import asof_signals, interval_pairs, sound_quotes, storable_signals
 from crosstick.operators.timeline import BLOCK_MS, BLOCK_SEC, in_blocks
 from crosstick.settings import DEFAULTS, Settings
 
@@ -93,6 +93,20 @@ def delay_sweep(quotes: DataFrame, delays_ms: tuple[int, ...], settings: Setting
     )
 
 
+def lateness_sweep(quotes: DataFrame, limits_ms: tuple[int, ...], settings: Settings = DEFAULTS) -> DataFrame:
+    """Per symbol and lateness limit, how many of the keys that the live job could have stored it would."""
+    arrived = quotes.where(f"{clock.delay_ms('ts_ms')} >= 0")
+    signals = storable_signals(interval_pairs(arrived, settings, merge_resent=True), settings)
+    keys = summarize(signals, ["symbol", "band", "a.ts_ms"], needed_ms="min(greatest(a.delay_ms, b.delay_ms))")
+    return summarize(
+        keys.selectExpr("*", f"{each_of(limits_ms)} AS lateness_ms"),
+        ["symbol", "lateness_ms"],
+        possible_signals="count(*)",
+        kept_signals="count_if(needed_ms <= lateness_ms)",
+        kept_share="count_if(needed_ms <= lateness_ms) / count(*)",
+    )
+
+
 def count_below(values: np.ndarray, start: np.ndarray, stop: np.ndarray, limits: np.ndarray) -> np.ndarray:
     """For many slices at once, how many of ``values[start:stop]`` lie below the slice's limit.
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from crosstick.frames import all_present, derive, derive_once, struct_of, summarize
 from crosstick.functions import clock, routes
 from crosstick.functions.books import add_up, buy_walk, is_usable, match_ladders, sell_walk, usable
-from crosstick.functions.values import NOISE, double, each_of
+from crosstick.functions.values import NOISE, double
 from crosstick.settings import DEFAULTS, Settings
 from crosstick.sources.events import market_events, parse_lines
 

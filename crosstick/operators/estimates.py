@@ -5,8 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crosstick.frames import all_present, summarize, union_all
+from crosstick.frames import all_present, derive, summarize, union_all
 from crosstick.functions import clock, routes
+from crosstick.functions.values import quoted
 from crosstick.operators.timeline import SO_FAR, over
 from crosstick.settings import DEFAULTS, Settings
 from crosstick.sources.events import parse_lines
@@ -32,7 +33,7 @@ def roi_quantiles(results: DataFrame) -> DataFrame:
 
 def feed_latency(feeds: Mapping[str, DataFrame], settings: Settings = DEFAULTS) -> DataFrame:
     """Per dataset and venue, quantiles of the delay from venue to broker, by day and overall."""
-    lines = union_all(feed.selectExpr(f"'{name}' AS dataset", "dt", "arrived_at", "line") for name, feed in feeds.items())
+    lines = union_all(derive(feed, dataset=quoted(name)) for name, feed in feeds.items())
     timed = parse_lines(lines, ["exchange", "ts_event_ms"])
     timed = timed.where(f"{routes.on_either(settings)} AND ts_event_ms IS NOT NULL")
     delays = timed.selectExpr("dataset", "exchange", "dt", f"{clock.delay_ms('ts_event_ms')} AS delay")

@@ -5,8 +5,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from crosstick.frames import derive, summarize
-from crosstick.functions import routes
-from crosstick.functions.values import NOISE, whole_number
+from crosstick.functions import clock, routes
+from crosstick.functions.values import NOISE, total, whole_number
+from crosstick.operators.gap import BAD_TICK_BPS
 from crosstick.operators.market import MARKET
 from crosstick.operators.timeline import BLOCK_MS, asof_join, holes, in_blocks, running, runs
 from crosstick.settings import DEFAULTS, Settings
@@ -37,6 +38,37 @@ def quote_gaps(quotes: DataFrame, settings: Settings = DEFAULTS, longer_than_ms:
     )
 
 
+def coverage(sound: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Per symbol and date, the seconds in which both venues had a sound quote, or only one."""
+    seconds = summarize(
+        sound.where(routes.on_either(settings)),
+        ["symbol", "time_sec"],
+        a=f"bool_or({routes.on_first(settings)})",
+        b=f"bool_or({routes.on_second(settings)})",
+    )
+    return summarize(
+        seconds,
+        ["symbol", f"{clock.DATE_OF_SECOND} AS dt"],
+        both_seconds="count_if(a AND b)",
+        a_only_seconds="count_if(NOT b)",
+        b_only_seconds="count_if(NOT a)",
+        comparable_share="count_if(a AND b) / count(*)",
+    )
+
+
+def opportunity_causes(opportunities: DataFrame) -> DataFrame:
+    """Quote opportunities per symbol and ``cause``: an ``unsound_quote``, a ``bad_tick`` or else the ``market``."""
+    cause = f"""CASE WHEN NOT (a.sound AND b.sound) THEN 'unsound_quote'
+        WHEN abs({routes.gap_bps("a", "b")}) >= {BAD_TICK_BPS} THEN 'bad_tick' ELSE 'market' END"""
+    return summarize(
+        opportunities,
+        ["symbol", f"{cause} AS cause"],
+        opportunities="count(*)",
+        total_profit_usdt=total("profit_usdt"),
+        max_roi_pct="max(roi_pct)",
+    )
+
+
 def frozen_stretches(sound: DataFrame, min_length_ms: int = 3_000, max_step_ms: int = 5_000) -> DataFrame:
     """Stretches of at least ``min_length_ms`` in which a venue kept sending the very same quote."""
     found = runs(

@@ -7,9 +7,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from crosstick.frames import best_per_key, derive, struct_of, summarize
+from crosstick.frames import best_per_key, derive, repeated, struct_of, summarize
 from crosstick.functions import clock, routes
-from crosstick.functions.values import NOISE, denoised, double
+from crosstick.functions.values import NOISE, denoised, double, quoted
 from crosstick.operators.timeline import BLOCK_MS, band_join, in_blocks, over
 from crosstick.settings import DEFAULTS, Settings
 from crosstick.sources.events import market_events
@@ -70,15 +70,22 @@ def second_opportunities(quotes: DataFrame, settings: Settings = DEFAULTS, per_d
     often they were sent. A pair's ``input_dt`` is the archive day on which it became complete.
     """
     distinct = distinct_quotes(quotes.where(routes.on_either(settings)), per_day)
-    quote = struct_of(["input_dt", "ts_ms", *QUOTE_FIELDS])
+    quote = struct_of(["input_dt", "ts_ms", "sound", *QUOTE_FIELDS])
+    on_first, on_second = (f"FILTER (WHERE {on(settings)})" for on in (routes.on_first, routes.on_second))
     seconds = summarize(
         distinct,
         ["symbol", "time_sec", *(["input_dt"] if per_day else [])],
-        firsts=f"collect_list({quote}) FILTER (WHERE {routes.on_first(settings)})",
-        seconds=f"collect_list({quote}) FILTER (WHERE {routes.on_second(settings)})",
+        a_quotes=f"collect_list({quote}) {on_first}",
+        b_quotes=f"collect_list({quote}) {on_second}",
+        b_best_bid=f"max(bid_price) {on_second}",
+        b_best_ask=f"min(ask_price) {on_second}",
     )
-    halves = seconds.selectExpr("symbol", "time_sec", "seconds", "explode(firsts) AS a")
-    pairs = halves.selectExpr("symbol", "time_sec", "a", "explode(seconds) AS b")
+    # A quote gets partners only if it crosses the other venue's best prices of the second. A
+    # negative ask turns a return's sign around, so it rules nothing out.
+    promising = seconds.selectExpr("*", "explode(a_quotes) AS a").where(
+        "a.ask_price < b_best_bid OR a.bid_price > b_best_ask OR least(a.ask_price, b_best_ask) < 0"
+    )
+    pairs = promising.selectExpr("symbol", "time_sec", "a", "explode(b_quotes) AS b")
     found = better_route(pairs, settings).where("roi_pct > 0")
     return found.selectExpr(
         "*",
@@ -86,27 +93,30 @@ def second_opportunities(quotes: DataFrame, settings: Settings = DEFAULTS, per_d
         "a.ts_ms AS a_ts_ms",
         "b.ts_ms AS b_ts_ms",
         "greatest(a.input_dt, b.input_dt) AS input_dt",
-    ).drop("a", "b")
+    )
 
 
 def interval_pairs(quotes: DataFrame, settings: Settings = DEFAULTS, merge_resent: bool = False) -> DataFrame:
     """Pairs of messages at most ``window_ms`` apart, as the live job matches them.
 
-    Copies of a message are counted instead of joined; ``copies`` says how often the pair occurs.
-    With ``merge_resent``, an equal quote under a later message number counts as a copy too.
+    Copies of a message are counted instead of joined: each side has its number of ``copies``
+    and, where the arrival is known, its least ``delay_ms``. With ``merge_resent``, an equal quote
+    under a later message number counts as a copy too.
     """
-    # The venue is an aggregate here, so that both sides of the join share one parse and shuffle.
+    merged = {"msg_id": "min(msg_id)", "copies": "count(*)"}
+    if "arrived_at" in quotes.columns:
+        merged["delay_ms"] = f"min({clock.delay_ms('ts_ms')})"
+    # The sides are told apart by an aggregate, so that they share one parse and shuffle.
     messages = summarize(
         quotes.where(routes.on_either(settings)),
         ["exchange", "symbol", "ts_ms", *QUOTE_FIELDS, *([] if merge_resent else ["msg_id AS message"])],
-        msg_id="min(msg_id)",
         on_first=f"bool_or({routes.on_first(settings)})",
-        copies="count(*)",
+        **merged,
     )
-    first = messages.where("on_first").selectExpr("symbol", f"{NUMBERED_QUOTE} AS a", "copies AS a_copies")
-    second = messages.where("NOT on_first").selectExpr("symbol", f"{NUMBERED_QUOTE} AS b", "copies AS b_copies")
-    pairs = band_join(first, second, ["symbol"], ("a.ts_ms", "b.ts_ms"), (-settings.window_ms, settings.window_ms))
-    return pairs.selectExpr("symbol", "a", "b", "a_copies * b_copies AS copies")
+    quote = struct_of(["ts_ms", *QUOTE_FIELDS, *merged])
+    first = messages.where("on_first").selectExpr("symbol", f"{quote} AS a")
+    second = messages.where("NOT on_first").selectExpr("symbol", f"{quote} AS b")
+    return band_join(first, second, ["symbol"], ("a.ts_ms", "b.ts_ms"), (-settings.window_ms, settings.window_ms))
 
 
 def pair_signals(pairs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -123,17 +133,28 @@ def pair_signals(pairs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return priced.where(f"profit_usdt > {NOISE}")
 
 
-def repeated(rows: DataFrame, times: str = "copies", chunk: int = 4096) -> DataFrame:
-    """Each row as often as its column ``times`` says, without building one huge array."""
-    chunks = rows.selectExpr("*", f"explode(sequence(0L, {times} - 1, {chunk}L)) AS given")
-    copies = chunks.selectExpr("*", f"explode(sequence(1L, least({times} - given, {chunk}L))) AS copy")
-    return copies.drop(times, "given", "copy")
+def interval_signals(quotes: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The live rule over all quotes, whenever they arrived. Every copy of a message signals again."""
+    signals = pair_signals(interval_pairs(quotes.drop("arrived_at"), settings), settings).selectExpr(
+        "symbol",
+        *(f"{venue}.{field} AS {venue}_{field}" for field in ("msg_id", "ts_ms") for venue in "ab"),
+        "direction",
+        "exec_volume",
+        "profit_usdt",
+        "roi_pct",
+        "a.copies * b.copies AS copies",
+    )
+    return repeated(signals, "copies")
+
+
+def storable_signals(pairs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The signals that can be shown, which one without a return cannot."""
+    return pair_signals(pairs, settings).where("roi_pct IS NOT NULL")
 
 
 def keyed_signals(pairs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Live signals that can be stored, keyed by symbol and the time of the first venue's quote."""
-    storable = pair_signals(pairs, settings).where("roi_pct IS NOT NULL")
-    return storable.selectExpr(
+    """Storable signals, keyed by symbol and the time of the first venue's quote."""
+    return storable_signals(pairs, settings).selectExpr(
         f"{clock.rowkey('symbol', 'a.ts_ms')} AS rowkey",
         "symbol",
         "a.ts_ms AS ts_ms",
@@ -173,14 +194,13 @@ def second_spreads(quotes: DataFrame, settings: Settings = DEFAULTS) -> DataFram
         "time_sec",
         *(f"{struct_of(f'{venue}_{name} AS {name}' for name in QUOTE_FIELDS)} AS {venue}" for venue in venues),
     )
-    a_mid, b_mid = routes.mid("a"), routes.mid("b")
     return derive(
         better_route(pairs, settings),
-        a_mid=a_mid,
-        b_mid=b_mid,
+        a_mid=routes.mid("a"),
+        b_mid=routes.mid("b"),
         a_spread="a.ask_price - a.bid_price",
         b_spread="b.ask_price - b.bid_price",
-        gap_bps=denoised(f"10000 * ({b_mid} - {a_mid}) / {a_mid}"),
+        gap_bps=denoised(routes.gap_bps("a", "b")),
         cross_spread="sell_price - buy_price",
     ).drop("a", "b")
 
@@ -223,7 +243,7 @@ def best_routes(quotes: DataFrame, venues: Sequence[str]) -> DataFrame:
     ranked = sorted(venues)
     sound = sound_quotes(quotes.where(quotes["exchange"].isin(ranked)))
     offer = struct_of(["exchange", *QUOTE_FIELDS])
-    latest = ", ".join(f"max_by({offer}, ts_ms) FILTER (WHERE exchange = {venue!r})" for venue in ranked)
+    latest = ", ".join(f"max_by({offer}, ts_ms) FILTER (WHERE exchange = {quoted(venue)})" for venue in ranked)
     seconds = summarize(sound, ["symbol", "time_sec"], offers=f"array_compact(array({latest}))")
     best = derive(
         seconds,

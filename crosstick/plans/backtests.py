@@ -32,6 +32,11 @@ def backtest_execution_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtests.delay_sweep(Inputs(spark, data_dir).quotes(), (100, 500, 1_000, 5_000))
 
 
+def backtest_lateness_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol, the share of live signals that lateness limits from half a second to ten minutes keep."""
+    return backtests.lateness_sweep(Inputs(spark, data_dir).quotes(), (500, 2_000, 5_000, 20_000, 60_000, 600_000))
+
+
 def backtest_position_limit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which depth opportunities are taken when holdings may shift by at most three lots either way."""
     return backtests.position_limited(Inputs(spark, data_dir).opportunities())

@@ -4,20 +4,26 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crosstick.jobs import ingest, upkeep
+from crosstick.jobs import upkeep
 from crosstick.jobs.daily import QuoteJob
+from crosstick.jobs.ingest import Ingest
 from crosstick.operators import reports
-from crosstick.plans.inputs import Inputs
-from crosstick.session import for_each, side_by_side, work_folder
+from crosstick.session import for_each, work_folder
 from crosstick.sources.archive import CaptureArchive, TextArchive
 from crosstick.sources.catalog import CatalogArchive
 from crosstick.sources.days import ALL_DAYS, Days
 from crosstick.sources.schemas import BOOKS, DATASETS, QUOTES, TRADES, Dataset
 
 
+def _ingest(spark: SparkSession, data_dir: str) -> Ingest:
+    output = work_folder(spark, "ingest")
+    return Ingest(data_dir, TextArchive(spark, f"{output}/archive", id_field="response_id"), output)
+
+
 def _normalized(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
-    archive = TextArchive(spark, work_folder(spark, "archive"))
-    return ingest.archive_events(Inputs(spark, data_dir).screened_responses(), dataset, archive)
+    ingest = _ingest(spark, data_dir)
+    ingest.archive_events(dataset)
+    return ingest.archived_events(dataset)
 
 
 def normalize_bbo(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,23 +43,18 @@ def normalize_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def response_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the answers that cannot be normalized, and return each one's reason."""
-    stored = ingest.store_dead_letters(Inputs(spark, data_dir).screened_responses(), work_folder(spark, "rejects"))
-    return stored.selectExpr("response_id", "venue", "endpoint", "reason")
+    ingest = _ingest(spark, data_dir)
+    ingest.store_dead_letters()
+    return ingest.dead_letters().selectExpr("response_id", "venue", "endpoint", "reason")
 
 
 def responses_to_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take quotes from the venues' answers through the archive and the quote job; sum up by symbol and day."""
-    output = work_folder(spark, "quote-flow")
-    screened = Inputs(spark, data_dir).screened_responses()
-    archive = TextArchive(spark, f"{output}/archive", id_field="response_id")
-    job = QuoteJob(archive, output)
-
-    def find_opportunities() -> DataFrame:
-        events = ingest.archive_events(screened, QUOTES, archive)
-        job.record(job.compute(ALL_DAYS), ALL_DAYS)
-        return reports.daily_yield(events, job.recorded())
-
-    return side_by_side(spark, find_opportunities, lambda: ingest.store_dead_letters(screened, f"{output}/rejects"))[0]
+    ingest = _ingest(spark, data_dir)
+    ingest.run((QUOTES,))
+    job = QuoteJob(ingest.archive, work_folder(spark, "batch"))
+    job.record(job.compute(ALL_DAYS), ALL_DAYS)
+    return reports.daily_yield(ingest.archived_events(QUOTES), job.recorded())
 
 
 def register_raw_partitions(spark: SparkSession, data_dir: str) -> DataFrame:

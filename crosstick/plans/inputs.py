@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crosstick.operators import books, normalize, quotes, trades
+from crosstick.operators import books, quotes, trades
 from crosstick.session import spread
 from crosstick.settings import DEFAULTS, Settings
 from crosstick.sources.captures import read_capture
@@ -44,9 +44,6 @@ class Inputs:
     def distinct_trades(self) -> DataFrame:
         return trades.distinct_trades(trades.read_trades(self.lines(TRADES)))
 
-    def screened_responses(self) -> DataFrame:
-        return normalize.screen_responses(spread(self.table("venue_responses")), self.table("symbol_map"))
-
 
 def with_venue_names(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Spell out the prefixes ``a_`` and ``b_``, so that ``a_mid`` becomes ``binance_mid``."""

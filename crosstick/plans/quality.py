@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from crosstick.jobs.upkeep import TradeSketches
-from crosstick.operators import books, estimates, feed_quality
-from crosstick.plans.inputs import Inputs
+from crosstick.operators import books, estimates, feed_quality, quotes
+from crosstick.plans.inputs import Inputs, with_venue_names
 from crosstick.session import work_folder
 from crosstick.sources.archive import CaptureArchive
 from crosstick.sources.schemas import BOOKS, DATASETS
@@ -15,6 +15,16 @@ def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_quality.quote_gaps(Inputs(spark, data_dir).quotes())
 
 
+def venue_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol and date, in how many of the quoted seconds the two venues could be compared at all."""
+    return with_venue_names(feed_quality.coverage(Inputs(spark, data_dir).sound_quotes()))
+
+
+def false_signal_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol, how much of what the quote job reports comes from faulty quotes rather than the market."""
+    return feed_quality.opportunity_causes(quotes.second_opportunities(Inputs(spark, data_dir).quotes(), per_day=True))
+
+
 def frozen_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches of three seconds or more in which a venue repeated one quote."""
     return feed_quality.frozen_stretches(Inputs(spark, data_dir).sound_quotes())

@@ -50,18 +50,7 @@ def venue_spreads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bbo_interval_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live rule applied to the whole archive at a fee of 0.1 % a leg; a re-sent quote signals again."""
-    settings = Settings(fee_rate=TAKER_FEE)
-    signals = quotes.pair_signals(quotes.interval_pairs(Inputs(spark, data_dir).quotes(), settings), settings)
-    shown = signals.selectExpr(
-        "symbol",
-        *(f"{venue}.{field} AS {venue}_{field}" for field in ("msg_id", "ts_ms") for venue in "ab"),
-        "direction",
-        "exec_volume",
-        "profit_usdt",
-        "roi_pct",
-        "copies",
-    )
-    return with_venue_names(quotes.repeated(shown))
+    return with_venue_names(quotes.interval_signals(Inputs(spark, data_dir).quotes(), Settings(fee_rate=TAKER_FEE)))
 
 
 def bbo_asof_signals(spark: SparkSession, data_dir: str) -> DataFrame:

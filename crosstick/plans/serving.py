@@ -3,22 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from crosstick.jobs.cell_store import CellStore
+from crosstick.jobs.rollup import Rollup
 from crosstick.operators import books, quotes, reports, serving
 from crosstick.plans.inputs import Inputs
 from crosstick.plans.quotes import TAKER_FEE
 from crosstick.session import stage, work_folder
-from crosstick.sinks.keyed import KeyedTable
 from crosstick.sources.archive import CaptureArchive
 from crosstick.sources.captures import read_optional_capture
 from crosstick.sources.days import Days
 from crosstick.sources.schemas import QUOTE_FIELDS, QUOTES
 
-_ROLLUP_KEY = ("kind", "symbol", "direction", "grain", "period")
-_ROLLUP_SCHEMA = (
-    "kind string, symbol string, direction string, grain string, period string, opportunities bigint,"
-    " active_seconds bigint, total_profit double, max_profit double, mean_roi_pct double, max_roi_pct double"
-)
-
 
 def _writes(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.logged_writes(read_optional_capture(spark, data_dir, "store_puts"))
@@ -56,9 +50,9 @@ def opportunity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     quote_results = quotes.second_opportunities(inputs.quotes(), per_day=True)
     depth_results = books.depth_opportunities(inputs.books(), per_day=True)
-    table = KeyedTable(spark, work_folder(spark, "rollup"), _ROLLUP_SCHEMA, _ROLLUP_KEY, part="left(period, 7)")
-    table.put(reports.period_totals(quote_results, depth_results))
-    return table.read()
+    rollup = Rollup(spark, work_folder(spark, "rollup"))
+    rollup.refresh(quote_results, depth_results)
+    return rollup.table.read()
 
 
 def merged_serving_view(spark: SparkSession, data_dir: str) -> DataFrame:

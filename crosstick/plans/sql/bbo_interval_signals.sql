@@ -1,2 +1,2 @@
 -- uses: interval_signals
-SELECT * EXCLUDE (fee, timely) FROM interval_signals WHERE fee > 0
+SELECT * EXCLUDE (fee, delay_ms) FROM interval_signals WHERE fee > 0

@@ -1,10 +1,12 @@
 -- Pairs of quote lines within two seconds that pay, at no fee and at 0.1 %.
+-- delay_ms is how late the later line was, or null if either arrived before its own time.
 -- uses: quote_lines
 WITH lines AS (
-    SELECT *, ts_ingest_ms // 2000 AS slot, epoch_ms(arrived_at) - ts_ingest_ms BETWEEN 0 AND 20000 AS timely
+    SELECT *, ts_ingest_ms // 2000 AS slot, epoch_ms(arrived_at) - ts_ingest_ms AS delay
     FROM quote_lines
 ), pairs AS (
-    SELECT symbol, fee, b.timely AND k.timely AS timely, b.msg_id AS binance_msg_id, k.msg_id AS kraken_msg_id,
+    SELECT symbol, fee, if(least(b.delay, k.delay) >= 0, greatest(b.delay, k.delay), NULL) AS delay_ms,
+           b.msg_id AS binance_msg_id, k.msg_id AS kraken_msg_id,
            b.ts_ingest_ms AS binance_ts_ms, k.ts_ingest_ms AS kraken_ts_ms,
            least(b.ask_qty, k.bid_qty) AS binance_volume, least(k.ask_qty, b.bid_qty) AS kraken_volume,
            binance_volume * (k.bid_price * (1 - fee) - b.ask_price * (1 + fee)) AS binance_profit,
@@ -16,7 +18,7 @@ WITH lines AS (
          USING (symbol, slot)
     WHERE abs(b.ts_ingest_ms - k.ts_ingest_ms) <= 2000
 )
-SELECT fee, timely, symbol, binance_msg_id, kraken_msg_id, binance_ts_ms, kraken_ts_ms,
+SELECT fee, delay_ms, symbol, binance_msg_id, kraken_msg_id, binance_ts_ms, kraken_ts_ms,
        if(binance_roi > kraken_roi, 'Binance->Kraken', 'Kraken->Binance') AS direction,
        if(binance_roi > kraken_roi, binance_volume, kraken_volume) AS exec_volume,
        if(binance_profit > kraken_profit, binance_profit, kraken_profit) AS profit_usdt,

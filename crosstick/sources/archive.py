@@ -109,4 +109,5 @@ class TextArchive(Archive):
 
 
 def _write_days(lines: DataFrame, folder: str) -> None:
-    partitioned_writer(lines.selectExpr("coalesce(line, '') AS line", "dt"), "dt").mode("append").text(folder)
+    text = lines.selectExpr("coalesce(line, '') AS line", "dt")
+    partitioned_writer(text, "dt", writers=2).mode("append").text(folder)

@@ -81,7 +81,7 @@ class SignalAlerts(KeyedJob):
     quiet_ms = 20_000
 
     def transform(self, messages: DataFrame) -> DataFrame:
-        signals = quotes.pair_signals(quote_pairs(self, messages), self.settings).where("roi_pct IS NOT NULL")
+        signals = quotes.storable_signals(quote_pairs(self, messages), self.settings)
         moments = condense(
             derive(signals, ts_ms="a.ts_ms"), ["symbol", "direction", "ts_ms", "a_time"], {"profit_usdt": "max"}
         )

@@ -130,8 +130,8 @@ def _responses() -> Iterator[dict]:
     asked = itertools.product(_VENUES[:2], ("bbo", "depth", "trade", "ticker"), bodies)
     outcomes = (("ODD/USDT", 200), ("odd/usdt", 200), ("ODD/USDT", 429), ("ODD/USDT", None))
     for number, ((venue, endpoint, body), (spelling, status)) in enumerate(itertools.product(asked, outcomes)):
-        poll = {"response_id": number, "ingest_id": "made-up", "venue": venue, "endpoint": endpoint}
-        yield poll | {"source_symbol": spelling, "ts_ingest_ms": MONDAY_MS + number, "http_status": status, "body": body}
+        poll = {"response_id": number, "ingest_id": "made-up", "ts_ingest_ms": MONDAY_MS + number, "venue": venue}
+        yield poll | {"endpoint": endpoint, "source_symbol": spelling, "http_status": status, "body": body}
 
 
 def _puts(chance: random.Random) -> Iterator[dict]:

@@ -5,8 +5,8 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from crosstick.jobs import ingest, upkeep
-from crosstick.plans.inputs import Inputs
+from crosstick.jobs import upkeep
+from crosstick.jobs.ingest import Ingest
 from crosstick.sinks.broker import as_records
 from crosstick.sources import broker
 from crosstick.sources.archive import CaptureArchive, TextArchive
@@ -70,25 +70,30 @@ def test_quarantine_keeps_lines_unchanged_and_counts_repeats(spark, tmp_path, ou
     for _ in range(2):
         quarantine.run()
 
-    assert_rows(quarantine.messages.read().select("line", "reason"), [(negative["line"], "value"), ("{cut", "unreadable")])
+    kept = quarantine.messages.read().select("line", "reason")
+    assert_rows(kept, [(negative["line"], "value"), ("{cut", "unreadable")])
     assert_rows(quarantine.counts.read(), [("bbo", MONDAY, 1, 3)])
 
 
 @pytest.mark.parametrize("dataset", DATASETS, ids=lambda dataset: dataset.name)
 def test_jobs_read_normalized_events_back_unchanged(spark, mixed_dir, output, dataset):
     archive = TextArchive(spark, output, id_field="response_id")
+    ingest = Ingest(mixed_dir, archive, output)
 
-    events = ingest.archive_events(Inputs(spark, mixed_dir).screened_responses(), dataset, archive)
+    ingest.archive_events(dataset)
 
+    events = ingest.archived_events(dataset)
     read_by_jobs = parse_lines(archive.scan(dataset), dataset.fields)
     assert_rows(read_by_jobs.select("msg_id", *dataset.fields), events.select("response_id", *dataset.fields))
 
 
 def test_dead_letters_keep_their_bodies(spark, odd_dir, output):
     sent = pq.read_table(f"{odd_dir}/venue_responses.parquet")["body"].to_pylist()
+    ingest = Ingest(odd_dir, TextArchive(spark, output), output)
 
-    stored = ingest.store_dead_letters(Inputs(spark, odd_dir).screened_responses(), output).collect()
+    ingest.store_dead_letters()
 
+    stored = ingest.dead_letters().collect()
     assert {row.reason for row in stored} == {"http", "unreadable", "venue_error", "unmapped", "shape"}
     assert all(row.body == sent[row.response_id] for row in stored)
 
@@ -96,9 +101,9 @@ def test_dead_letters_keep_their_bodies(spark, odd_dir, output):
 def test_broker_records_become_messages(spark):
     schema = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
     last_ms = NOON_MS + 43_199_999
-    records = frame(spark, schema, [(b"k", "é".encode(), 0, 7, instant(last_ms)), (None, b"\xff", 1, 7, instant(last_ms + 1))])
+    records = [(b"k", "é".encode(), 0, 7, instant(last_ms)), (None, b"\xff", 1, 7, instant(last_ms + 1))]
 
-    found = broker.as_messages(records)
+    found = broker.as_messages(frame(spark, schema, records))
 
     assert_rows(found.select("msg_key", "dt", "line"), [("k", MONDAY, "é"), (None, TUESDAY, None)])
     assert found.select("msg_id").distinct().count() == 2

@@ -52,7 +52,8 @@ def test_the_notional_is_spent_over_the_usable_levels(spark):
 
 def test_what_a_thin_book_cannot_take_earns_nothing(spark):
     def profits(bid_qty: float):
-        found = opportunities(spark, book("kraken", NOON_MS, [], [(100, 2)]), book("binance", NOON_MS, [(150, bid_qty)], []))
+        thin = book("binance", NOON_MS, [(150, bid_qty)], [])
+        found = opportunities(spark, book("kraken", NOON_MS, [], [(100, 2)]), thin)
         return found.select("direction", "cost_used_usdt", "unsold_qty", "profit_depth_500_usdt")
 
     assert_rows(profits(1.5), [(BACKWARD, 200.0, 0.5, 25.0)])

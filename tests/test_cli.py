@@ -37,6 +37,7 @@ def test_batch_layer_over_a_registered_text_archive(spark, run, captures, tmp_pa
     assert run(f"catch-up --archive {tmp_path}/raw --output {output} --from {MONDAY}").count("written") == 3
     assert f"{SYMBOL}|{NOON_MS}" in run(f"serve confirmed --output {output}")
     assert run(f"serve overview --output {output}").count(SYMBOL) == 3
+    assert run(f"rollup --output {output}").count(SYMBOL) == 2
 
 
 def test_live_signals_reach_the_serving_view(run, captures, output):
@@ -77,4 +78,5 @@ def test_help_lists_the_queries(capsys):
     with pytest.raises(SystemExit):
         cli.main(["query", "--help"])
 
-    assert "bbo_interval_signals\n    The live rule applied to the whole archive at a fee of 0.1 % a leg" in capsys.readouterr().out
+    listed = capsys.readouterr().out
+    assert "bbo_interval_signals\n    The live rule applied to the whole archive at a fee of 0.1 % a leg" in listed

@@ -46,7 +46,8 @@ def profits(rows):
 
 def test_the_default_day_is_today_and_results_become_cells(spark, tmp_path, output):
     now_ms = int(datetime.now(UTC).timestamp()) * 1_000
-    events = [quote(venue, ms, bid, bid + 5) for ms in (now_ms, NOON_MS) for venue, bid in (("binance", 1995), ("kraken", 2010))]
+    bids = {"binance": 1995, "kraken": 2010}
+    events = [quote(venue, ms, bid, bid + 5) for ms in (now_ms, NOON_MS) for venue, bid in bids.items()]
     archive = TextArchive(spark, str(tmp_path / "raw"))
     archive.append(QUOTES, lines_of(spark, *events))
     job = QuoteJob(archive, output)

@@ -42,7 +42,8 @@ def test_roi_quantiles(spark, mixed_dir):
 
 def test_quantiles_stay_close_once_the_sketch_has_to_compress(spark):
     size = 300_007
-    results = spark.range(size).selectExpr("'S' AS symbol", "'d' AS direction", f"double(id * 7919 % {size}) AS roi_pct")
+    shuffled = f"double(id * 7919 % {size}) AS roi_pct"
+    results = spark.range(size).selectExpr("'S' AS symbol", "'d' AS direction", shuffled)
 
     [row] = estimates.roi_quantiles(results).collect()
 

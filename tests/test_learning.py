@@ -64,7 +64,8 @@ def test_confirmation(spark, mixed_dir):
 
     scored = research.learn_confirmation(spark, mixed_dir)
 
-    held_out = [row for row in defined("pooled_depth_results", mixed_dir).to_pylist() if row["time_sec"] >= HELD_OUT_SEC]
+    opportunities = defined("pooled_depth_results", mixed_dir).to_pylist()
+    held_out = [row for row in opportunities if row["time_sec"] >= HELD_OUT_SEC]
     expected = [(row["rowkey"], row["symbol"], recent(row), row["rowkey"] in confirmed) for row in held_out]
     assert_rows(scored.drop("score"), expected)
     found = scored.toPandas()
@@ -111,7 +112,8 @@ def test_a_saved_model_gives_the_reported_scores(spark, output, training_rows):
 def test_regimes(spark, mixed_dir):
     minutes = defaultdict(list)
     for row in defined("venue_spreads", mixed_dir).to_pylist():
-        measures = 10_000 * row["binance_spread"] / row["binance_mid"], min(abs(row["gap_bps"]), 100), row["roi_pct"] > 0
+        spread_bps = 10_000 * row["binance_spread"] / row["binance_mid"]
+        measures = spread_bps, min(abs(row["gap_bps"]), 100), row["roi_pct"] > 0
         minutes[row["symbol"], row["time_sec"] // 60 * 60].append(measures)
     means = {key: np.mean(seconds, axis=0) for key, seconds in minutes.items() if len(seconds) >= 10}
 

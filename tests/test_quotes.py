@@ -2,6 +2,7 @@
 
 import pytest
 
+from crosstick.frames import repeated
 from crosstick.operators import quotes
 from crosstick.settings import DEFAULTS, Settings
 from tests.builders import NOON_MS, SYMBOL, frame, lines_of, quote
@@ -72,14 +73,22 @@ def test_every_pair_within_a_second_is_an_opportunity(spark):
     assert_rows(shown, [(*labels, profit) for profit in (1.0, 1.0, 2.0, 2.0)])
 
 
+def test_negative_prices_are_priced_like_any_others(spark):
+    events = [quote("binance", NOON_MS, -30, -10), quote("kraken", NOON_MS, -20, 5)]
+
+    found = quotes.second_opportunities(typed(spark, *events))
+
+    assert_rows(found.select("direction", "roi_pct", "profit_usdt"), [(FORWARD, 100.0, -10.0)])
+
+
 def test_copies_are_multiplied_instead_of_joined(spark):
     lines = lines_of(spark, quote("binance", NOON_MS, 99, 100), quote("kraken", NOON_MS + 2_000, 101, 102))
     copied = lines.selectExpr("*", "explode(sequence(1, 5000)) AS copy").drop("copy")
 
     pairs = quotes.interval_pairs(quotes.read_quotes(copied))
 
-    assert_rows(pairs.select("copies"), [(5_000**2,)])
-    assert quotes.repeated(frame(spark, "copies bigint", [(1,), (4,), (9,)]), chunk=4).count() == 14
+    assert_rows(pairs.selectExpr("a.copies * b.copies"), [(5_000**2,)])
+    assert repeated(frame(spark, "copies bigint", [(1,), (4,), (9,)]), "copies", chunk=4).count() == 14
 
 
 @pytest.mark.parametrize(

@@ -147,7 +147,9 @@ def test_state_is_forgotten_once_nothing_can_match_it(spark, tmp_path, kind):
     assert feed.state_rows < busy / 20
 
 
-@pytest.mark.parametrize(("kind", "found"), [(signals.NewestClockSignals, []), (signals.SlowestClockSignals, [(50_000,)])])
+@pytest.mark.parametrize(
+    ("kind", "found"), [(signals.NewestClockSignals, []), (signals.SlowestClockSignals, [(50_000,)])]
+)
 def test_only_the_slowest_clock_waits_for_a_lagging_venue(spark, tmp_path, kind, found):
     feed = Feed(spark, tmp_path, kind)
 

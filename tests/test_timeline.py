@@ -112,8 +112,8 @@ def test_positions_carry_over_from_hour_to_hour(spark):
 
 
 def test_smoothing_reaches_across_blocks_and_long_pauses(spark):
-    rows = [(key, time, 1e4 if value == 2 else -3.0) for key, time, value in series(10, step=45) + series(11, step=7_001)]
-    rows = list({(key, time): (key, time, value) for key, time, value in rows}.values())
+    values = {(key, time): value for key, time, value in series(10, step=45) + series(11, step=7_001)}
+    rows = [(key, time, 1e4 if value == 2 else -3.0) for (key, time), value in values.items()]
 
     found = gap.smoothed(frame(spark, "symbol string, time_sec bigint, gap_bps double", rows))
 
