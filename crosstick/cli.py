@@ -26,7 +26,7 @@ from crosstick.sources import broker
 from crosstick.sources.archive import Archive, CaptureArchive, TextArchive
 from crosstick.sources.captures import read_capture, stream_capture
 from crosstick.sources.catalog import CatalogArchive
-from crosstick.sources.days import Days
+from crosstick.sources.days import Days, calendar_day
 from crosstick.sources.schemas import DATASETS
 from crosstick.streaming.catalog import LIVE_JOBS
 from crosstick.streaming.job import CONTINUOUS, LiveJob, StreamOptions
@@ -163,7 +163,9 @@ def _archive(spark: SparkSession, args: Arguments) -> Archive:
 
 
 def _store(args: Arguments) -> Callable[[], keyed_server.StoreClient] | None:
-    return partial(keyed_server.HBaseClient, args.hbase, args.hbase_port, args.table_prefix) if args.hbase else None
+    if not args.hbase:
+        return None
+    return partial(keyed_server.HBaseClient, args.hbase, args.hbase_port, dict(args.hbase_table or ()))
 
 
 def _distribute(jobs: Sequence[DailyJob], days: Days, args: Arguments) -> None:
@@ -203,14 +205,14 @@ def _add_output(parser: Parser) -> None:
 
 
 def _add_days(parser: Parser) -> None:
-    parser.add_argument("--from", dest="first", metavar="DAY", help="first day, yyyy-MM-dd; open if left out")
-    parser.add_argument("--to", dest="last", metavar="DAY", help="last day, inclusive; open if left out")
+    parser.add_argument("--from", dest="first", metavar="DAY", type=calendar_day, help="yyyy-MM-dd; open if left out")
+    parser.add_argument("--to", dest="last", metavar="DAY", type=calendar_day, help="inclusive; open if left out")
 
 
 def _add_store(parser: Parser) -> None:
     parser.add_argument("--hbase", metavar="HOST", help="also send keyed results to this Thrift gateway")
     parser.add_argument("--hbase-port", type=int, default=keyed_server.THRIFT_PORT)
-    parser.add_argument("--table-prefix", default="", help="put before each store's name to get its HBase table")
+    parser.add_argument("--hbase-table", nargs=2, action="append", metavar=("STORE", "TABLE"), help="rename a store")
 
 
 def _add_catalog(parser: Parser) -> None:
@@ -267,7 +269,7 @@ def build_parser() -> Parser:
 
     batch = (_add_source, _add_output, _add_settings)
     one_day = choose(DAILY_JOBS, "job", command(daily, *batch, _add_catalog, _add_store))
-    one_day.add_argument("day", nargs="?", metavar="DAY", help="yyyy-MM-dd; today in UTC if left out")
+    one_day.add_argument("day", nargs="?", metavar="DAY", type=calendar_day, help="yyyy-MM-dd; today in UTC by default")
     command(catch_up, *batch, _add_days, _add_catalog, _add_store)
     command(reprocess, *batch, _add_days, _add_catalog, _add_store)
     command(merge_late, *batch, _add_days)

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from crosstick.frames import derive
+from crosstick.functions.values import is_one_of
 
 
 @dataclass(frozen=True)
@@ -23,7 +24,7 @@ class CellLayout:
 
     def read_back(self, keyed: DataFrame) -> DataFrame:
         """One row per key and cell, with number cells turned from text into numbers again."""
-        is_number = f"cell IN ({', '.join(map(repr, self.numbers))})"
+        is_number = is_one_of("cell", self.numbers)
         return keyed.selectExpr("rowkey", "explode(cells) AS (cell, val)").selectExpr(
             f"'{self.store}' AS store_name",
             "rowkey",

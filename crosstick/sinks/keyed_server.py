@@ -1,7 +1,7 @@
 """Sending keyed results to an external wide-column store."""
 
 import logging
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import closing
 from itertools import batched
 from typing import Protocol
@@ -40,18 +40,21 @@ class DryRunClient:
 
 
 class HBaseClient:
-    """Writes through HBase's Thrift gateway. Needs the ``happybase`` package on the executors."""
+    """Writes through HBase's Thrift gateway. Needs the ``happybase`` package on the executors.
 
-    def __init__(self, host: str, port: int = THRIFT_PORT, table_prefix: str = ""):
+    A store goes to the table of its own name, unless ``tables`` gives it another.
+    """
+
+    def __init__(self, host: str, port: int = THRIFT_PORT, tables: Mapping[str, str] | None = None):
         try:
             import happybase
         except ImportError as error:
             raise RuntimeError("publishing to HBase needs the happybase package") from error
         self._connection = happybase.Connection(host, port)
-        self._table_prefix = table_prefix
+        self._tables = tables or {}
 
     def send(self, store: str, puts: Sequence[Put]) -> None:
-        batch = self._connection.table(self._table_prefix + store).batch()
+        batch = self._connection.table(self._tables.get(store, store)).batch()
         for key, cells in puts:
             batch.put(key, cells)
         batch.send()

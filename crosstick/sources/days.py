@@ -5,6 +5,15 @@ from dataclasses import dataclass
 from datetime import UTC, date, datetime
 from typing import Self
 
+from crosstick.functions.values import is_one_of
+
+
+def calendar_day(text: str) -> str:
+    """``text``, if it is a real day in the one spelling under which days sort as text."""
+    if date.fromisoformat(text).isoformat() != text:
+        raise ValueError(f"write days as yyyy-MM-dd, not {text!r}")
+    return text
+
 
 @dataclass(frozen=True)
 class Days:
@@ -18,9 +27,9 @@ class Days:
     chosen: frozenset[str] | None = None
 
     def __post_init__(self) -> None:
-        for day in (self.first, self.last, *(self.chosen or ())):
-            if day is not None and date.fromisoformat(day).isoformat() != day:
-                raise ValueError(f"write days as yyyy-MM-dd, not {day!r}")
+        for text in (self.first, self.last, *(self.chosen or ())):
+            if text is not None:
+                calendar_day(text)
         if self.first and self.last and self.first > self.last:
             raise ValueError(f"{self.first} lies after {self.last}")
 
@@ -42,7 +51,7 @@ class Days:
     def condition(self, column: str) -> str:
         """The days as a predicate that Spark can push into a scan."""
         if self.chosen:
-            return f"{column} IN ({', '.join(map(repr, sorted(self.chosen)))})"
+            return is_one_of(column, sorted(self.chosen))
         bounds = [f"{column} {sign} '{day}'" for sign, day in ((">=", self.first), ("<=", self.last)) if day]
         return " AND ".join(bounds) or "true"
 

@@ -20,7 +20,7 @@ from crosstick.streaming.job import KeyedJob, LiveJob
 _REJECT_SCHEMA = f"{CAPTURE_SCHEMAS[MIXED_FEED]}, reason string"
 
 
-class _SideOutput:
+class SideOutput:
     """A plain Parquet folder that each micro-batch of a job adds its rows to, exactly once."""
 
     def __init__(self, job: LiveJob, name: str, schema: str):
@@ -42,24 +42,29 @@ class _SideOutput:
 class EventRouter(LiveJob):
     """Validates a mixed stream and sends each payload on to its topic or to the dead letters.
 
-    Topics are the folders ``topics/topic=NAME``, written exactly once. With a ``broker`` among
-    the options they are Kafka topics, where a restart may repeat a micro-batch.
+    Topics are the folders ``topics/CHECKPOINT/topic=NAME``, written exactly once. With a ``broker``
+    among the options they are Kafka topics, where a restart may repeat a micro-batch.
     """
 
     name = "router"
     inputs = (MIXED_FEED,)
     needs_order = False
 
+    @property
+    def _topics(self) -> str:
+        """Spark's file sink skips batch numbers that its folder has seen, so no two checkpoints share one."""
+        return f"{self.folder}/topics/{self.options.checkpoint}"
+
     def transform(self, messages: DataFrame) -> DataFrame:
         return validation.route_messages(messages, self.settings)
 
     def sink(self, changes: DataFrame) -> DataStreamWriter:
         if self.options.broker:
             return broker.topic_writer(changes, self.options.broker)
-        return changes.writeStream.format("parquet").partitionBy("topic").option("path", f"{self.folder}/topics")
+        return changes.writeStream.format("parquet").partitionBy("topic").option("path", self._topics)
 
     def result(self) -> DataFrame:
-        return read_if_present(self.spark, f"{self.folder}/topics", f"{_REJECT_SCHEMA}, topic string")
+        return read_if_present(self.spark, self._topics, f"{_REJECT_SCHEMA}, topic string")
 
 
 class EventArchiver(LiveJob):
@@ -77,8 +82,8 @@ class EventArchiver(LiveJob):
         return TextArchive(self.spark, f"{self.folder}/archive")
 
     @cached_property
-    def dead_letters(self) -> _SideOutput:
-        return _SideOutput(self, "dead_letters", _REJECT_SCHEMA)
+    def dead_letters(self) -> SideOutput:
+        return SideOutput(self, "dead_letters", _REJECT_SCHEMA)
 
     @cached_property
     def _lines(self) -> BatchFiles:
@@ -120,9 +125,9 @@ class LateReport(KeyedJob):
     _VERDICTS = ("timely", "late", "early", "untimed")
 
     @cached_property
-    def not_timely(self) -> _SideOutput:
+    def not_timely(self) -> SideOutput:
         """The messages that the other live jobs leave out, unchanged, for the batch layer."""
-        return _SideOutput(self, "not_timely", f"{MESSAGE_SCHEMA}, venue string, delay_ms bigint, verdict string")
+        return SideOutput(self, "not_timely", f"{MESSAGE_SCHEMA}, venue string, delay_ms bigint, verdict string")
 
     def transform(self, messages: DataFrame) -> DataFrame:
         delay = clock.delay_ms(self.settings.clock)

@@ -1,5 +1,6 @@
 """What all live jobs share: folders, triggers, checkpoints and the handling of time."""
 
+import json
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -103,7 +104,7 @@ class LiveJob(ABC):
 
     def batch_name(self, batch_id: int) -> str:
         """Names a micro-batch uniquely, although every new checkpoint counts from 0 again."""
-        return f"{self.options.checkpoint}-{batch_id}"
+        return f"{self._query_id}-{batch_id}"
 
     @property
     def watermark_delay_ms(self) -> int:
@@ -119,6 +120,11 @@ class LiveJob(ABC):
         stamped = derive(events, **{name: f"timestamp_millis({ms})"})
         return stamped.withWatermark(name, f"{self.watermark_delay_ms} milliseconds")
 
+    @cached_property
+    def _query_id(self) -> str:
+        """Spark draws it when it creates the checkpoint, and keeps it for as long as that exists."""
+        return json.loads(Files(self.spark, self.folder).read_text(f"{self.checkpoint_folder}/metadata"))["id"]
+
     def _query_options(self) -> dict[str, str]:
         # State is never coalesced, so without an explicit choice it gets one partition per core.
         partitions = self.spark.conf.get("spark.sql.shuffle.partitions", None)

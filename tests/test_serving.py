@@ -83,7 +83,8 @@ def test_the_hbase_client_sends_one_batch_per_call(monkeypatch):
     connection = MagicMock()
     monkeypatch.setitem(sys.modules, "happybase", SimpleNamespace(Connection=lambda host, port: connection))
 
-    keyed_server.HBaseClient("made-up-host", table_prefix="test_").send("results", [(b"key", {b"a:b": b"1"})])
+    client = keyed_server.HBaseClient("made-up-host", tables={"results": "test_results"})
+    client.send("results", [(b"key", {b"a:b": b"1"})])
 
     connection.table.assert_called_once_with("test_results")
     batch = connection.table.return_value.batch.return_value

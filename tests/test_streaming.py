@@ -209,6 +209,17 @@ def test_the_router_keeps_every_payload_once(spark, odd_dir, tmp_path):
     assert routed.where("(topic = 'crypto.deadletter') != (reason IS NOT NULL)").isEmpty()
 
 
+@pytest.mark.parametrize("kind", [delivery.EventRouter, delivery.EventArchiver])
+def test_a_new_checkpoint_does_not_take_its_batches_for_earlier_ones(spark, tmp_path, kind):
+    [row] = messages(low(0))
+    Feed(spark, tmp_path, kind).deliver(event_feed=[row | {"payload": b"{}"}])
+    afresh = Feed(spark, tmp_path, kind, checkpoint="afresh")
+
+    afresh.deliver(event_feed=[row | {"payload": row["line"].encode()}] * 2)
+
+    assert afresh.job.result().count() == 2
+
+
 def test_what_is_not_archived_is_a_dead_letter(spark, odd_dir):
     job = replay(spark, odd_dir, delivery.EventArchiver)
 
