@@ -17,7 +17,7 @@ from crosstick.jobs.daily import DAILY_JOBS, DailyJob, DepthJob, QuoteJob
 from crosstick.jobs.ingest import Ingest
 from crosstick.jobs.late_merge import LateBookMerge
 from crosstick.jobs.rollup import Rollup
-from crosstick.operators import serving
+from crosstick.operators import reports, serving
 from crosstick.plans.catalog import QUERIES
 from crosstick.settings import CLOCKS, DEFAULTS, Settings
 from crosstick.sinks import keyed_server
@@ -132,9 +132,17 @@ def replay_captures(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def serve(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Show the newest signals, the confirmed trades or an overview from the jobs' keyed tables."""
+    """Show a serving view of the tables that the daily and live jobs have written."""
+    signals = LIVE_JOBS[args.signals_of](spark, args.output).table
+    history = QuoteJob.history_table(spark, args.output)
+    if args.view == "merged":
+        merged = reports.merged_view(history.read(), signals.read(), args.open_day or Days.today().last)
+        return merged.orderBy("time_sec", "symbol", ascending=False)
+    if args.view == "agreement":
+        return reports.layer_agreement(history.read(), signals.read()).orderBy("dt", "symbol")
+
     tables = {kind.layout.store: kind.keyed_table(spark, args.output) for kind in DAILY_JOBS.values()}
-    tables[SIGNAL_CELLS.store] = LIVE_JOBS[args.signals_of](spark, args.output).table
+    tables[SIGNAL_CELLS.store] = signals
     writes = union_all(serving.table_writes(table.read(), store) for store, table in tables.items())
     if args.view == "overview":
         return serving.symbol_overview(writes).orderBy("store_name", "symbol")
@@ -286,7 +294,8 @@ def build_parser() -> Parser:
 
     command(apply_puts, _add_captures, _add_output).add_argument("--batches", type=int, default=1)
     views = command(serve, _add_output)
-    views.add_argument("view", choices=("signals", "confirmed", "overview"))
+    views.add_argument("view", choices=("signals", "confirmed", "overview", "merged", "agreement"))
+    views.add_argument("--open-day", type=calendar_day, help="where the merged view turns live; today by default")
     views.add_argument("--limit", type=int, default=5)
     views.add_argument("--per-symbol", action="store_true", help="apply the limit to each symbol")
     views.add_argument("--by-time", action="store_true", help="newest first by the time in the key, not in key order")

@@ -19,6 +19,11 @@ def utc_date(ms: str) -> str:
     return f"date_from_unix_date(try_cast({floor_to(ms, DAY_MS)} div {DAY_MS} AS int))"
 
 
+def start_of(day: str) -> str:
+    """The first millisecond of a day that is given as ``yyyy-MM-dd``."""
+    return f"(unix_date(DATE'{day}') * {DAY_MS}L)"
+
+
 def utc_text(ms: str) -> str:
     """``yyyy-MM-dd HH:mm:ss``, followed by the fraction of the second if there is one."""
     return f"string(timestampadd(MILLISECOND, {ms}, TIMESTAMP_NTZ'1970-01-01 00:00:00'))"

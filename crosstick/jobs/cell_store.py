@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crosstick.frames import derive
 from crosstick.functions import clock
 from crosstick.operators import serving
-from crosstick.session import side_by_side
+from crosstick.session import side_by_side, spread
 from crosstick.sinks.keyed import KeyedTable
 from crosstick.sinks.table import Table, having
 from crosstick.sources.captures import CAPTURE_SCHEMAS
@@ -32,7 +32,7 @@ class CellStore:
     def apply(self, puts: DataFrame, batch: int) -> None:
         """Merge one batch of puts, and set aside those that have no key or no valid cell."""
         rejected = derive(serving.rejected_puts(puts), batch=f"{batch}L")
-        writes = serving.logged_writes(puts)
+        writes = serving.logged_writes(spread(puts))
         side_by_side(
             self.spark,
             lambda: self.rejects.replace(rejected, having("batch", [str(batch)])),

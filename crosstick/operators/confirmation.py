@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from crosstick.frames import derive, summarize
 from crosstick.functions import routes
 from crosstick.functions.values import NOISE
-from crosstick.operators.timeline import BLOCK_SEC, band_join, running
+from crosstick.operators.timeline import BLOCK_SEC, SO_FAR, band_join, over, running
 from crosstick.settings import DEFAULTS, Settings
 
 LEGS = ("buy", "sell")
@@ -23,13 +23,15 @@ def by_route(trades: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return derive(relevant, forward=f"{routes.on_first(settings)} = (side = 'buy')")
 
 
-def _over_horizon(
-    opportunities: DataFrame, seconds: DataFrame, horizon_sec: int, how: str = "inner", /, **aggregates: str
-) -> DataFrame:
-    """Aggregate, for each opportunity, the per-second rows of its route within the horizon."""
-    keys = [key for key in (*ROUTE, "input_dt") if key in seconds.columns]
-    seconds = seconds.withColumnRenamed("time_sec", "trade_sec")
-    joined = band_join(opportunities, seconds, keys, ("time_sec", "trade_sec"), (0, horizon_sec), how)
+def _within_horizon(opportunities: DataFrame, traded: DataFrame, horizon_sec: int, how: str = "inner") -> DataFrame:
+    """Each opportunity with what was ``traded`` on its route within the horizon, at ``trade_sec``."""
+    keys = [key for key in (*ROUTE, "input_dt") if key in traded.columns]
+    traded = traded.withColumnRenamed("time_sec", "trade_sec")
+    return band_join(opportunities, traded, keys, ("time_sec", "trade_sec"), (0, horizon_sec), how)
+
+
+def _per_opportunity(joined: DataFrame, opportunities: DataFrame, /, **aggregates: str) -> DataFrame:
+    """Fold that join back to one row per opportunity. With its band among the keys, nothing is shuffled."""
     return summarize(joined, [*opportunities.columns, "band"], **aggregates).drop("band")
 
 
@@ -48,9 +50,8 @@ def bucket_combinations(opportunities: DataFrame, buckets: DataFrame, settings:
     join. Buckets that were made per day confirm opportunities of their own archive day only.
     """
     bucket = "struct(trade_sec, trade_count, coalesce(qty, 0D) AS trade_qty, coalesce(vwap, 0D) AS trade_vwap)"
-    legs = _over_horizon(
-        opportunities, by_route(buckets, settings), settings.horizon_sec, **_per_leg(buckets=f"collect_list({bucket})")
-    )
+    joined = _within_horizon(opportunities, by_route(buckets, settings), settings.horizon_sec)
+    legs = _per_opportunity(joined, opportunities, **_per_leg(buckets=f"collect_list({bucket})"))
     for leg in LEGS:
         names = ", ".join(f"{leg}_trade_{name}" for name in ("sec", "count", "qty", "vwap"))
         legs = legs.selectExpr("*", f"inline({leg}_buckets) AS ({names})").drop(f"{leg}_buckets")
@@ -71,7 +72,7 @@ def confirmed_activity(opportunities: DataFrame, distinct: DataFrame, settings:
     """The opportunities with distinct trades on both legs, and each leg's count, size and price."""
     seconds = _route_seconds(distinct, settings, qty="sum(qty)", turnover="sum(price * qty)")
     totals = _per_leg(trade_count="sum(trades)", trade_qty="sum(qty)", turnover="sum(turnover)")
-    legs = _over_horizon(opportunities, seconds, settings.horizon_sec, **totals)
+    legs = _per_opportunity(_within_horizon(opportunities, seconds, settings.horizon_sec), opportunities, **totals)
     prices = {f"{leg}_trade_vwap": f"{leg}_turnover / {leg}_trade_qty" for leg in LEGS}
     return derive(legs.where("buy_trade_count > 0 AND sell_trade_count > 0"), **prices)
 
@@ -79,7 +80,8 @@ def confirmed_activity(opportunities: DataFrame, distinct: DataFrame, settings:
 def confirmation_delays(opportunities: DataFrame, distinct: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Add ``confirmed_after_sec``: when both legs had traded, or null if not within the horizon."""
     waits = _per_leg(wait="min(trade_sec - time_sec)")
-    legs = _over_horizon(opportunities, _route_seconds(distinct, settings), settings.horizon_sec, "left", **waits)
+    joined = _within_horizon(opportunities, _route_seconds(distinct, settings), settings.horizon_sec, "left")
+    legs = _per_opportunity(joined, opportunities, **waits)
     both = "if(buy_wait IS NULL OR sell_wait IS NULL, NULL, greatest(buy_wait, sell_wait))"
     return derive(legs, confirmed_after_sec=both).drop(*waits)
 
@@ -97,37 +99,20 @@ def unconfirmed(opportunities: DataFrame, distinct: DataFrame, settings: Setting
     return derive(waits, missing_leg=missing).where("missing_leg IS NOT NULL")
 
 
-def _fill(seconds: str) -> str:
-    """Fold a leg's seconds into ``struct<qty, ts_ms>``: its volume, and when that reached ``base_qty``.
+def fill_times(opportunities: DataFrame, distinct: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """For confirmed opportunities, how soon the volume on each leg reached their ``base_qty``.
 
-    Whole seconds are added at once; only the one that reaches the size is gone through by tick.
+    Trades are first merged by millisecond, which bounds the rows that one opportunity can meet.
     """
-    enough = f"base_qty - {NOISE}"
-    within = f"""aggregate(
-        second.ticks,
-        so_far,
-        (upto, tick) -> named_struct(
-            'qty', upto.qty + tick.qty,
-            'ts_ms', if(upto.ts_ms IS NULL OR upto.qty < {enough}, tick.ts_ms, upto.ts_ms))).ts_ms"""
-    return f"""aggregate(
-        sort_array({seconds}),
-        named_struct('qty', 0D, 'ts_ms', bigint(NULL)),
-        (so_far, second) -> named_struct(
-            'qty', so_far.qty + second.qty,
-            'ts_ms', coalesce(so_far.ts_ms, if(so_far.qty + second.qty >= {enough}, {within}, NULL))))"""
-
-
-def fill_times(opportunities: DataFrame, distinct: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """For confirmed opportunities, how soon the volume on each leg reached their ``base_qty``."""
-    keys = [*ROUTE, "side", "time_sec"]
-    ticks = summarize(by_route(distinct, settings), [*keys, "ts_ms"], qty="sum(qty)")
-    seconds = summarize(ticks, keys, ticks="sort_array(collect_list(struct(ts_ms, qty)))", qty="sum(qty)")
-    lists = _per_leg(seconds="collect_list(struct(trade_sec, qty, ticks))")
-    legs = _over_horizon(opportunities, seconds, settings.horizon_sec, **lists)
-    confirmed = legs.where("size(buy_seconds) > 0 AND size(sell_seconds) > 0")
-    return derive(confirmed, **{leg: _fill(f"{leg}_seconds") for leg in LEGS}).selectExpr(
+    ticks = summarize(by_route(distinct, settings), [*ROUTE, "side", "time_sec", "ts_ms"], qty="sum(qty)")
+    same_leg = over([*ROUTE, "band", "time_sec", "side"], "ts_ms", SO_FAR)
+    traded = derive(_within_horizon(opportunities, ticks, settings.horizon_sec), so_far=f"sum(qty) {same_leg}")
+    fills = _per_leg(fill_ms=f"min(if(so_far >= base_qty - {NOISE}, ts_ms - time_sec * 1000, NULL))", qty="sum(qty)")
+    legs = _per_opportunity(traded, opportunities, **fills).where("buy_qty > 0 AND sell_qty > 0")
+    return legs.selectExpr(
         *opportunities.columns,
-        *(f"{leg}.ts_ms - time_sec * 1000 AS {leg}_fill_ms" for leg in LEGS),
-        "buy.ts_ms IS NOT NULL AND sell.ts_ms IS NOT NULL AS filled",
-        "least(1D, buy.qty / base_qty, sell.qty / base_qty) AS fill_share",
+        "buy_fill_ms",
+        "sell_fill_ms",
+        "buy_fill_ms IS NOT NULL AND sell_fill_ms IS NOT NULL AS filled",
+        "least(1D, buy_qty / base_qty, sell_qty / base_qty) AS fill_share",
     )

@@ -71,21 +71,14 @@ def second_opportunities(quotes: DataFrame, settings: Settings = DEFAULTS, per_d
     """
     distinct = distinct_quotes(quotes.where(routes.on_either(settings)), per_day)
     quote = struct_of(["input_dt", "ts_ms", "sound", *QUOTE_FIELDS])
-    on_first, on_second = (f"FILTER (WHERE {on(settings)})" for on in (routes.on_first, routes.on_second))
-    seconds = summarize(
-        distinct,
-        ["symbol", "time_sec", *(["input_dt"] if per_day else [])],
-        a_quotes=f"collect_list({quote}) {on_first}",
-        b_quotes=f"collect_list({quote}) {on_second}",
-        b_best_bid=f"max(bid_price) {on_second}",
-        b_best_ask=f"min(ask_price) {on_second}",
-    )
+    same_second = f"OVER (PARTITION BY symbol, time_sec{', input_dt' if per_day else ''})"
+    others = f"collect_list(if({routes.on_second(settings)}, {quote}, NULL)) {same_second}"
+    firsts = derive(distinct, others=others).where(routes.on_first(settings))
     # A quote gets partners only if it crosses the other venue's best prices of the second. A
     # negative ask turns a return's sign around, so it rules nothing out.
-    promising = seconds.selectExpr("*", "explode(a_quotes) AS a").where(
-        "a.ask_price < b_best_bid OR a.bid_price > b_best_ask OR least(a.ask_price, b_best_ask) < 0"
-    )
-    pairs = promising.selectExpr("symbol", "time_sec", "a", "explode(b_quotes) AS b")
+    best_bid, best_ask = "array_max(others.bid_price)", "array_min(others.ask_price)"
+    promising = firsts.where(f"ask_price < {best_bid} OR bid_price > {best_ask} OR least(ask_price, {best_ask}) < 0")
+    pairs = promising.selectExpr("symbol", "time_sec", f"{quote} AS a", "explode(others) AS b")
     found = better_route(pairs, settings).where("roi_pct > 0")
     return found.selectExpr(
         "*",
@@ -152,13 +145,11 @@ def storable_signals(pairs: DataFrame, settings: Settings = DEFAULTS) -> DataFra
     return pair_signals(pairs, settings).where("roi_pct IS NOT NULL")
 
 
-def keyed_signals(pairs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Storable signals, keyed by symbol and the time of the first venue's quote."""
+def signal_candidates(pairs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Storable signals, timed by the first venue's quote. Those with one symbol and time compete for a key."""
     return storable_signals(pairs, settings).selectExpr(
-        f"{clock.rowkey('symbol', 'a.ts_ms')} AS rowkey",
         "symbol",
         "a.ts_ms AS ts_ms",
-        f"{clock.utc_text('a.ts_ms')} AS readable_time",
         "direction",
         "exec_volume",
         "profit_usdt",
@@ -168,15 +159,16 @@ def keyed_signals(pairs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     )
 
 
-def best_signals(signals: DataFrame) -> DataFrame:
-    """For each rowkey the most profitable signal; among equals, that of the earliest messages."""
-    return best_per_key(signals, ["rowkey"], ["profit_usdt", "~a_msg_id", "~b_msg_id"])
+def best_signals(candidates: DataFrame) -> DataFrame:
+    """For each rowkey the most profitable candidate; among equals, that of the earliest messages."""
+    best = best_per_key(candidates, ["symbol", "ts_ms"], ["profit_usdt", "~a_msg_id", "~b_msg_id"])
+    return derive(best, rowkey=clock.rowkey("symbol", "ts_ms"), readable_time=clock.utc_text("ts_ms"))
 
 
 def replayed_signals(quotes: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """What the live job's keyed table holds after it has seen these quotes, computed in batch."""
     timely = quotes.where(clock.timely("ts_ms", settings.lateness_ms))
-    return best_signals(keyed_signals(interval_pairs(timely, settings, merge_resent=True), settings))
+    return best_signals(signal_candidates(interval_pairs(timely, settings, merge_resent=True), settings))
 
 
 def second_spreads(quotes: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

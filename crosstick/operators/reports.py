@@ -7,7 +7,6 @@ from crosstick.functions import clock, routes
 from crosstick.functions.values import NOISE, total
 from crosstick.operators.books import crosses, walk_routes
 from crosstick.operators.confirmation import confirmation_delays
-from crosstick.operators.quotes import read_quotes, replayed_signals, second_opportunities
 from crosstick.operators.timeline import BLOCK_SEC, over, runs
 from crosstick.settings import DEFAULTS, Settings
 
@@ -50,17 +49,10 @@ def _layers(batch_results: DataFrame, live_signals: DataFrame) -> DataFrame:
     return batch.union(live_signals.selectExpr("symbol", clock.second_of("ts_ms"), "'speed'", "profit_usdt", "roi_pct"))
 
 
-def merged_view(lines: DataFrame, open_day: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each second from one layer: batch results before ``open_day``, live signals from then on.
-
-    Either layer parses only the quote lines that it can use. A timely quote never arrives before
-    its own time, so the live side needs nothing that arrived over a window before the cutoff.
-    """
-    cutoff_ms = f"unix_date(DATE'{open_day}') * {clock.DAY_MS}L"
-    earlier = read_quotes(lines.where(f"dt < '{open_day}'"), settings)
-    recent = read_quotes(lines.where(f"arrived_at >= timestamp_millis({cutoff_ms} - {settings.window_ms})"), settings)
-    closed = second_opportunities(earlier.where(f"ts_ms < {cutoff_ms}"), settings, per_day=True)
-    live = replayed_signals(recent, settings).where(f"ts_ms >= {cutoff_ms}")
+def merged_view(batch_results: DataFrame, live_signals: DataFrame, open_day: str) -> DataFrame:
+    """Each second from one layer: the results of closed days before ``open_day``, live signals from then on."""
+    closed = batch_results.where(f"dt < DATE'{open_day}' AND input_dt < DATE'{open_day}'")
+    live = live_signals.where(f"ts_ms >= {clock.start_of(open_day)}")
     return summarize(
         _layers(closed, live),
         ["symbol", "time_sec", "layer"],

@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crosstick.functions import clock
 from crosstick.jobs.cell_store import CellStore
 from crosstick.jobs.rollup import Rollup
 from crosstick.operators import books, quotes, reports, serving
 from crosstick.plans.inputs import Inputs
 from crosstick.plans.quotes import TAKER_FEE
-from crosstick.session import stage, work_folder
+from crosstick.session import spread, stage, work_folder
+from crosstick.settings import DEFAULTS
 from crosstick.sources.archive import CaptureArchive
 from crosstick.sources.captures import read_optional_capture
 from crosstick.sources.days import Days
@@ -15,7 +17,7 @@ from crosstick.sources.schemas import QUOTE_FIELDS, QUOTES
 
 
 def _writes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return serving.logged_writes(read_optional_capture(spark, data_dir, "store_puts"))
+    return serving.logged_writes(spread(read_optional_capture(spark, data_dir, "store_puts")))
 
 
 def store_upsert(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
@@ -59,7 +61,13 @@ def merged_serving_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Opportunities by second: batch results for the closed days, live signals for the newest one."""
     archive = CaptureArchive(spark, data_dir)
     open_day = max(archive.stored_days(QUOTES), default=Days.today().last)
-    return reports.merged_view(archive.read(QUOTES), open_day)
+    # Either layer parses only the lines that it can use. A timely quote never arrives before its
+    # own time, so the live side needs nothing that arrived over a window before the open day.
+    lines = archive.read(QUOTES)
+    earlier = lines.where(f"dt < '{open_day}'")
+    recent = lines.where(f"arrived_at >= timestamp_millis({clock.start_of(open_day)} - {DEFAULTS.window_ms})")
+    batch_results = quotes.second_opportunities(quotes.read_quotes(earlier), per_day=True)
+    return reports.merged_view(batch_results, quotes.replayed_signals(quotes.read_quotes(recent)), open_day)
 
 
 def speed_batch_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:

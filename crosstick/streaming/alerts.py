@@ -1,14 +1,17 @@
 """Live alerts: throttled signals, and feeds that have gone silent.
 
-Both are raised at once, from what has arrived so far. Until the watermark has passed an alert,
-a straggler can still prove it wrong; it is then corrected or withdrawn in the keyed table.
+Both are raised at once, from what has arrived so far. For as long as a straggler may still come,
+it can prove an alert wrong; the alert is then corrected or withdrawn in the keyed table. The state
+of a key covers only those last few seconds, however large a micro-batch is.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import astuple, dataclass, replace
 from functools import partial
+from itertools import pairwise
 
-import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -17,78 +20,92 @@ from crosstick.functions import routes
 from crosstick.operators import quotes
 from crosstick.sources.events import market_events
 from crosstick.sources.schemas import QUOTES
-from crosstick.streaming.job import KeyedJob, condense
+from crosstick.streaming.job import KeyedJob
 from crosstick.streaming.signals import quote_pairs
+from crosstick.streaming.thinning import condense
 
+_ROUTE = ["symbol", "direction"]
+_FEED = ["exchange", "symbol"]
 
-def _alert_positions(times: np.ndarray, quiet_ms: int) -> np.ndarray:
-    """Which of the ascending ``times`` raise an alert. It leaps from one alert to the next."""
-    positions, position = [], 0
-    while position < len(times):
-        positions.append(position)
-        position = times.searchsorted(times[position] + quiet_ms)
-    return np.array(positions, dtype=np.int64)
 
+@dataclass
+class Alert:
+    alert_ms: int
+    profit_usdt: float
+    muted_times: int = 0
 
-def throttle(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState, quiet_ms: int) -> Iterator[pd.DataFrame]:
-    """Update one symbol and direction's alerts with new signal times.
 
-    The state lists the times that the watermark has not passed. Ahead of them stands the last
-    settled alert, with a weight of one plus the number of times that it has muted.
+def _alerts(settled: Sequence[Alert], moments: Mapping[int, float], quiet_ms: int) -> list[Alert]:
+    """Continue the ``settled`` alerts over later signal times, each given with its best profit."""
+    alerts = [replace(alert) for alert in settled]
+    for ts_ms in sorted(moments):
+        if alerts and ts_ms - alerts[-1].alert_ms < quiet_ms:
+            alerts[-1].muted_times += 1
+        else:
+            alerts.append(Alert(ts_ms, moments[ts_ms]))
+    return alerts
+
+
+def throttle(
+    route: tuple, chunks: Iterator[pd.DataFrame], state: GroupState, quiet_ms: int, straggle_ms: int
+) -> Iterator[pd.DataFrame]:
+    """Update one route's alerts with new signals, none of which is over ``straggle_ms`` behind an earlier batch.
+
+    The state has the last alert before ``open_from`` and the signal times from then on.
     """
-    times, profits, weights, settled_until = state.get if state.exists else ([], [], [], -1)
-    times, profits, weights = np.array(times, np.int64), np.array(profits, float), np.array(weights, np.int64)
-    announced = times[_alert_positions(times, quiet_ms)]
-
-    fresh = pd.concat(chunk.loc[chunk["ts_ms"] > settled_until, ["ts_ms", "profit_usdt"]] for chunk in chunks)
-    if fresh.empty:
-        return
-    times, profits = np.append(times, fresh["ts_ms"]), np.append(profits, fresh["profit_usdt"])
-    weights = np.append(weights, np.ones(len(fresh), np.int64))
-    order = np.lexsort((-profits, times))
-    best = order[np.unique(times[order], return_index=True)[1]]
-    times, profits, weights = times[best], profits[best], weights[best]
-
-    raised = _alert_positions(times, quiet_ms)
-    withdrawn = np.setdiff1d(announced, times[raised])
-    changes = {
-        "alert_ms": np.append(times[raised], withdrawn),
-        "profit_usdt": np.pad(profits[raised], (0, len(withdrawn))),
-        "muted_times": np.pad(np.add.reduceat(weights, raised) - 1, (0, len(withdrawn))),
-        "withdrawn": np.arange(len(raised) + len(withdrawn)) >= len(raised),
-    }
-
-    settled = times.searchsorted(state.getCurrentWatermarkMs())
-    if settled:
-        anchor = raised[raised < settled][-1]
-        weights[anchor] = weights[anchor:settled].sum()
-        settled_until = int(times[settled - 1])
-        remembered = np.append(anchor, np.arange(settled, len(times)))
-        times, profits, weights = times[remembered], profits[remembered], weights[remembered]
-    state.update((times.tolist(), profits.tolist(), weights.tolist(), settled_until))
-    yield pd.DataFrame({"symbol": key[0], "direction": key[1], **changes})
+    open_from, last, times, profits = state.get if state.exists else (0, [], [], [])
+    settled, moments = [Alert(*alert) for alert in last], dict(zip(times, profits, strict=True))
+    announced = _alerts(settled, moments, quiet_ms)
+
+    for chunk in chunks:
+        for packet in chunk.itertuples():
+            for ts_ms, profit in zip(packet.times.tolist(), packet.profits.tolist(), strict=True):
+                if ts_ms >= open_from:
+                    moments[ts_ms] = max(profit, moments.get(ts_ms, profit))
+    changes = {alert.alert_ms: (*route, *astuple(alert), True) for alert in announced}
+    changes |= {alert.alert_ms: (*route, *astuple(alert), False) for alert in _alerts(settled, moments, quiet_ms)}
+
+    open_from = max(open_from, max(moments) - straggle_ms)
+    closed = {ts_ms: moments.pop(ts_ms) for ts_ms in list(moments) if ts_ms < open_from}
+    last = [astuple(alert) for alert in _alerts(settled, closed, quiet_ms)[-1:]]
+    state.update((open_from, last, list(moments), list(moments.values())))
+    yield pd.DataFrame(changes.values(), columns=[*_ROUTE, "alert_ms", "profit_usdt", "muted_times", "withdrawn"])
+
+
+def _packets(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Thousands of signals become one row per route, so that a busy route's task gets few rows."""
+    for chunk in chunks:
+        best = pa.table(chunk).group_by([*_ROUTE, "ts_ms"], use_threads=False).aggregate([("profit_usdt", "max")])
+        packed = best.group_by(_ROUTE, use_threads=False).aggregate([("ts_ms", "list"), ("profit_usdt_max", "list")])
+        yield from packed.rename_columns({"ts_ms_list": "times", "profit_usdt_max_list": "profits"}).to_batches()
 
 
 class SignalAlerts(KeyedJob):
-    """At most one alert per symbol and direction every ``quiet_ms``, by signal time."""
+    """At most one alert per symbol and direction every 20 seconds, by signal time."""
 
     name = "signal_alerts"
     inputs = (QUOTES.capture,)
     schema = "symbol string, direction string, alert_ms bigint, profit_usdt double, muted_times bigint"
-    key = ("symbol", "direction", "alert_ms")
+    key = (*_ROUTE, "alert_ms")
     time_column = "alert_ms"
 
     quiet_ms = 20_000
 
+    _STATE = """
+        open_from bigint, last array<struct<alert_ms: bigint, profit_usdt: double, muted_times: bigint>>,
+        times array<bigint>, profits array<double>"""
+
     def transform(self, messages: DataFrame) -> DataFrame:
-        signals = quotes.storable_signals(quote_pairs(self, messages), self.settings)
-        moments = condense(
-            derive(signals, ts_ms="a.ts_ms"), ["symbol", "direction", "ts_ms", "a_time"], {"profit_usdt": "max"}
+        signals = quotes.signal_candidates(quote_pairs(self, messages), self.settings)
+        packets = signals.selectExpr(*_ROUTE, "ts_ms", "profit_usdt").mapInArrow(
+            _packets, "symbol string, direction string, times array<bigint>, profits array<double>"
         )
-        return moments.groupBy("symbol", "direction").applyInPandasWithState(
-            partial(throttle, quiet_ms=self.quiet_ms),
+        # A signal can come as late as its second quote, which may be a window younger than its time.
+        straggle_ms = self.watermark_delay_ms + self.settings.window_ms
+        return packets.groupBy(*_ROUTE).applyInPandasWithState(
+            partial(throttle, quiet_ms=self.quiet_ms, straggle_ms=straggle_ms),
             f"{self.schema}, withdrawn boolean",
-            "times array<bigint>, profits array<double>, weights array<bigint>, settled_until bigint",
+            self._STATE,
             self.output_mode,
             GroupStateTimeout.NoTimeout,
         )
@@ -97,53 +114,47 @@ class SignalAlerts(KeyedJob):
         self.table.put(changes, delete_when="withdrawn")
 
 
+def _silences(times: Sequence[int], limit_ms: int) -> dict[int, int | None]:
+    """The end of each silence by its start. The last of the ascending ``times`` starts one without an end."""
+    return {start: end for start, end in pairwise([*times, None]) if end is None or end - start > limit_ms}
+
+
 def watch_feed(
-    key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState, limit_ms: int, watermark_delay_ms: int
+    feed: tuple, chunks: Iterator[pd.DataFrame], state: GroupState, limit_ms: int, watermark_delay_ms: int
 ) -> Iterator[pd.DataFrame]:
     """Update one feed's silences with new spans of activity, or because its timer has fired.
 
-    The state lists the last settled time and all later ones. The feed's newest time is always
-    written, as a silence without an end; ``raised`` tells whether it has lasted long enough.
+    The state lists the times that a straggler could still come between. The silence after the
+    newest time is always written; ``raised`` tells whether it has lasted long enough yet.
     """
+    known = state.get[0] if state.exists else []
+    arrivals = {ms for chunk in chunks for edge in ("first_ms", "last_ms") for ms in chunk[edge].tolist()}
+    times = sorted({*known, *(ms for ms in arrivals if not known or ms >= known[-1] - watermark_delay_ms)})
+    open_from = times[-1] - watermark_delay_ms
+    state.update(([start for start, end in pairwise([*times, None]) if end is None or end >= open_from],))
 
-    def silence_starts(times: np.ndarray) -> np.ndarray:
-        return np.flatnonzero(np.diff(times, append=np.inf) > limit_ms)
-
-    known = np.array(state.get[0] if state.exists else [], np.int64)
-    arrivals = (chunk[edge].to_numpy(np.int64) for chunk in chunks for edge in ("first_ms", "last_ms"))
-    times = np.unique(np.concatenate([known, *arrivals]))
-    starts = silence_starts(times)
-    withdrawn = np.setdiff1d(known[silence_starts(known)], times[starts])
-
-    watermark = state.getCurrentWatermarkMs()
-    state.update((times[max(times.searchsorted(watermark) - 1, 0) :].tolist(),))
     # The watermark trails the newest quote of any feed by a fixed delay, which makes it a clock.
-    due = max(int(times[-1]) + limit_ms - watermark_delay_ms, 1)
-    if watermark <= due:
+    due = max(times[-1] + limit_ms - watermark_delay_ms, 1)
+    overdue = state.getCurrentWatermarkMs() > due
+    if not overdue:
         state.setTimeoutTimestamp(due)
 
-    position = np.arange(len(starts) + len(withdrawn))
-    yield pd.DataFrame(
-        {
-            "exchange": key[0],
-            "symbol": key[1],
-            "last_seen_ms": np.append(times[starts], withdrawn),
-            "resumed_ms": pd.array([*times[starts[:-1] + 1], *[None] * (1 + len(withdrawn))], "Int64"),
-            "raised": (position < len(starts) - 1) | (watermark > due),
-            "withdrawn": position >= len(starts),
-        }
-    )
+    changes = {start: (*feed, start, None, False, True) for start in _silences(known, limit_ms)}
+    for start, end in _silences(times, limit_ms).items():
+        changes[start] = (*feed, start, end, overdue or end is not None, False)
+    columns = [*_FEED, "last_seen_ms", "resumed_ms", "raised", "withdrawn"]
+    yield pd.DataFrame(changes.values(), columns=columns).astype({"resumed_ms": "Int64"})
 
 
 class SilenceAlerts(KeyedJob):
-    """Raises an alert when a venue has not quoted a symbol for over ``limit_ms``; closes it on return."""
+    """Raises an alert when a venue has not quoted a symbol for over 20 seconds; closes it on return."""
 
     name = "silence_alerts"
     inputs = (QUOTES.capture,)
     output_mode = "update"
     has_timers = True
     schema = "exchange string, symbol string, last_seen_ms bigint, resumed_ms bigint, raised boolean"
-    key = ("exchange", "symbol", "last_seen_ms")
+    key = (*_FEED, "last_seen_ms")
     time_column = "last_seen_ms"
 
     limit_ms = 20_000
@@ -152,8 +163,8 @@ class SilenceAlerts(KeyedJob):
         seen = self.admit(market_events(messages, [], self.settings)).where(routes.on_either(self.settings))
         # No silence fits inside a slot as long as the limit, so its first and last quote suffice.
         slots = derive(seen, slot=f"ts_ms div {self.limit_ms}", first_ms="ts_ms", last_ms="ts_ms")
-        spans = condense(slots, ["exchange", "symbol", "slot"], {"first_ms": "min", "last_ms": "max"})
-        feeds = self.watermarked(spans, "last_ms").groupBy("exchange", "symbol")
+        spans = condense(slots, [*_FEED, "slot"], {"first_ms": "min", "last_ms": "max"})
+        feeds = self.watermarked(spans, "last_ms").groupBy(*_FEED)
         return feeds.applyInPandasWithState(
             partial(watch_feed, limit_ms=self.limit_ms, watermark_delay_ms=self.watermark_delay_ms),
             f"{self.schema}, withdrawn boolean",

@@ -8,8 +8,9 @@ from crosstick.operators import books
 from crosstick.operators.confirmation import LEGS, ROUTE, by_route
 from crosstick.sources.events import market_events
 from crosstick.sources.schemas import BOOKS, TRADES
-from crosstick.streaming.job import KeyedJob, LiveJob, condense
+from crosstick.streaming.job import KeyedJob, LiveJob
 from crosstick.streaming.pairing import interval_join, venue_pairs
+from crosstick.streaming.thinning import condense
 
 _PAIR = ("a_msg_id", "b_msg_id")
 
@@ -35,6 +36,9 @@ class DepthSignals(KeyedJob):
     def transform(self, messages: DataFrame) -> DataFrame:
         return _depth_signals(self, messages).selectExpr(*self.table.columns)
 
+    def write_batch(self, changes: DataFrame, batch_id: int) -> None:
+        self.table.put(changes.distinct())
+
 
 class ConfirmedSignals(KeyedJob):
     """Records the first trade on each leg of a depth signal; with both, the signal is confirmed.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from crosstick.operators.timeline import band_keys
 from crosstick.settings import Settings
 from crosstick.streaming.job import LiveJob
+from crosstick.streaming.thinning import drop_copies
 
 
 def interval_join(
@@ -30,12 +31,16 @@ def interval_join(
 
 
 def venue_pairs(
-    job: LiveJob, messages: DataFrame, read: Callable[[DataFrame, Settings], DataFrame], content: str
+    job: LiveJob,
+    messages: DataFrame,
+    read: Callable[[DataFrame, Settings], DataFrame],
+    content: str,
+    each_once: bool = False,
 ) -> DataFrame:
-    """Pairs of the two venues' messages for one symbol at most ``window_ms`` apart, each once.
+    """Pairs of the two venues' messages for one symbol at most ``window_ms`` apart.
 
     Rows have ``symbol``, the ``content`` of both messages as ``a`` and ``b``, and the watermarked
-    ``a_time``.
+    ``a_time``. Without ``each_once``, a message that was delivered twice may pair twice.
     """
 
     def side(name: str, venue: str) -> DataFrame:
@@ -45,7 +50,7 @@ def venue_pairs(
         events = job.admit(read(likely, job.settings).where(f"exchange = '{venue}'"))
         stamped = job.watermarked(events, name=f"{name}_time")
         slim = stamped.selectExpr("symbol", "msg_id", f"{name}_time", f"{content} AS {name}")
-        return slim.dropDuplicates(["msg_id", f"{name}_time"]).drop("msg_id")
+        return drop_copies(slim, ["msg_id", f"{name}_time"], exact=each_once).drop("msg_id")
 
     window = job.settings.window_ms
     first, second = (side(name, venue) for name, venue in zip("ab", job.settings.venues, strict=True))

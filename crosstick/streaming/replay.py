@@ -18,7 +18,7 @@ from crosstick.streaming.job import CONTINUOUS, LiveJob, StreamOptions
 
 # Compressed input that one core takes on in a micro-batch. This bounds the state, since a join
 # holds on to a whole batch before the watermark lets it forget.
-BATCH_BYTES_PER_CORE = 8 * 2**20
+BATCH_BYTES_PER_CORE = 16 * 2**20
 
 
 def replay[Job: LiveJob](

@@ -18,8 +18,8 @@ log = logging.getLogger(__name__)
 PREVIEW_ROWS = 5
 
 
-def quote_pairs(job: LiveJob, messages: DataFrame) -> DataFrame:
-    return venue_pairs(job, messages, quotes.read_quotes, quotes.NUMBERED_QUOTE)
+def quote_pairs(job: LiveJob, messages: DataFrame, each_once: bool = False) -> DataFrame:
+    return venue_pairs(job, messages, quotes.read_quotes, quotes.NUMBERED_QUOTE, each_once)
 
 
 class QuoteSignals(KeyedJob):
@@ -38,7 +38,7 @@ class QuoteSignals(KeyedJob):
     time_column = "ts_ms"
 
     def transform(self, messages: DataFrame) -> DataFrame:
-        return quotes.keyed_signals(quote_pairs(self, messages), self.settings)
+        return quotes.signal_candidates(quote_pairs(self, messages), self.settings)
 
     def write_batch(self, changes: DataFrame, batch_id: int) -> None:
         with cached(changes):
@@ -49,7 +49,7 @@ class QuoteSignals(KeyedJob):
             _log_preview(changes)
             self.table.merge(changes, lambda both: SIGNAL_CELLS.attach(quotes.best_signals(both)), parts=found)
             if self.options.store:
-                winners = self.table.read(found).join(changes, "rowkey", "left_semi")
+                winners = self.table.read(found).join(changes, ["symbol", "ts_ms"], "left_semi")
                 keyed_server.publish(winners, SIGNAL_CELLS.store, self.options.store)
 
     def result(self) -> DataFrame:
@@ -58,7 +58,8 @@ class QuoteSignals(KeyedJob):
 
 def _log_preview(signals: DataFrame) -> None:
     if log.isEnabledFor(logging.INFO):
-        for row in signals.select("readable_time", "symbol", "direction", "profit_usdt", "roi_pct").take(PREVIEW_ROWS):
+        shown = signals.selectExpr(clock.utc_text("ts_ms"), "symbol", "direction", "profit_usdt", "roi_pct")
+        for row in shown.take(PREVIEW_ROWS):
             log.info("  %s %s %s profit %.2f roi %.4f %%", *row)
 
 
@@ -105,7 +106,7 @@ class SignalRollup(KeyedJob):
     slide_ms = clock.MINUTE_MS
 
     def transform(self, messages: DataFrame) -> DataFrame:
-        signals = quotes.keyed_signals(quote_pairs(self, messages), self.settings)
+        signals = quotes.signal_candidates(quote_pairs(self, messages, each_once=True), self.settings)
         return signals.selectExpr("symbol", "direction", "ts_ms", "profit_usdt", "roi_pct")
 
     def write_batch(self, changes: DataFrame, batch_id: int) -> None:

@@ -11,6 +11,7 @@ from crosstick.operators import trades
 from crosstick.sources.events import market_events
 from crosstick.sources.schemas import QUOTES, TRADE_FIELDS, TRADES
 from crosstick.streaming.job import KeyedJob
+from crosstick.streaming.thinning import drop_copies
 
 
 class TradeWindows(KeyedJob):
@@ -30,9 +31,9 @@ class TradeWindows(KeyedJob):
     def transform(self, messages: DataFrame) -> DataFrame:
         lines = trades.read_trades(messages, replace(self.settings, clock="ts_event_ms"))
         identity = ["exchange", "symbol", "event_time", *TRADE_FIELDS]
-        distinct = self.watermarked(self.admit(lines.where(trades.VALID))).selectExpr(*identity).dropDuplicates()
+        valid = self.watermarked(self.admit(lines.where(trades.VALID))).selectExpr(*identity)
         minutes = summarize(
-            distinct,
+            drop_copies(valid, identity, exact=True),
             ["exchange", "symbol", "window(event_time, '1 minute')"],
             trades="count(*)",
             buy_qty=total("qty", "side = 'buy'"),

@@ -44,6 +44,8 @@ def test_live_signals_reach_the_serving_view(run, captures, output):
     run(f"live bbo_signals --captures {captures} --output {output} --fee-rate 0.01 --window-ms 500 --once")
 
     assert "|Binance->Kraken|7.9 " in run(f"serve signals --output {output} --limit 1")
+    assert "|speed|" in run(f"serve merged --output {output} --open-day {MONDAY}")
+    assert SYMBOL in run(f"serve agreement --output {output}")
 
 
 @pytest.mark.parametrize(

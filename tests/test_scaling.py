@@ -12,7 +12,7 @@ from crosstick.session import configured
 from crosstick.sources.archive import CaptureArchive
 from crosstick.sources.days import Days
 from crosstick.sources.schemas import QUOTES
-from tests.builders import MONDAY, MONDAY_MS, flat_book, messages, quote, trade, write_captures
+from tests.builders import MONDAY, MONDAY_MS, flat_book, lines_of, messages, quote, trade, write_captures
 from tests.comparing import plan_of
 
 PARTITIONS = 16
@@ -56,6 +56,21 @@ def test_one_symbol_is_shared_among_the_tasks(spark, lopsided_dir, name):
     assert tasks.value_counts(normalize=True).max() < 3 / PARTITIONS
 
 
+def test_a_quote_sent_again_under_many_numbers_is_split_among_join_tasks(spark):
+    lines = lines_of(spark, quote("binance", MONDAY_MS, 99, 100), quote("kraken", MONDAY_MS, 101, 102))
+    resent = lines.selectExpr("* EXCEPT (msg_id)", "explode(sequence(msg_id * 2, if(msg_id = 1, 2, 20003))) AS msg_id")
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10kb",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10kb",
+    }
+    with configured(spark, as_if_large):
+        signals = quotes.interval_signals(quotes.read_quotes(resent.repartition(4)))
+
+        assert len(signals.collect()) == 20_000
+        assert "skew=true" in plan_of(signals)
+
+
 @pytest.mark.parametrize("name", ["bbo_dedup", "bbo_interval_signals", "backtest_lateness_sweep", "venue_lead_lag"])
 def test_quotes_are_scanned_and_parsed_once(spark, odd_dir, name):
     result = QUERIES[name](spark, odd_dir)
