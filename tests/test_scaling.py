@@ -17,6 +17,15 @@ from tests.comparing import plan_of
 
 PARTITIONS = 16
 
+# Under these options Spark treats a few thousand rows as it would treat terabytes.
+AS_IF_LARGE = {
+    "spark.sql.shuffle.partitions": str(PARTITIONS),
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10kb",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10kb",
+}
+
 
 @pytest.fixture(scope="module")
 def lopsided_dir(tmp_path_factory) -> str:
@@ -45,12 +54,7 @@ def lopsided_dir(tmp_path_factory) -> str:
     ],
 )
 def test_one_symbol_is_shared_among_the_tasks(spark, lopsided_dir, name):
-    as_if_large = {
-        "spark.sql.shuffle.partitions": str(PARTITIONS),
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    with configured(spark, as_if_large):
+    with configured(spark, AS_IF_LARGE):
         tasks = QUERIES[name](spark, lopsided_dir).selectExpr("*", "spark_partition_id() AS task").toPandas().task
 
     assert tasks.value_counts(normalize=True).max() < 3 / PARTITIONS
@@ -59,12 +63,7 @@ def test_one_symbol_is_shared_among_the_tasks(spark, lopsided_dir, name):
 def test_a_quote_sent_again_under_many_numbers_is_split_among_join_tasks(spark):
     lines = lines_of(spark, quote("binance", MONDAY_MS, 99, 100), quote("kraken", MONDAY_MS, 101, 102))
     resent = lines.selectExpr("* EXCEPT (msg_id)", "explode(sequence(msg_id * 2, if(msg_id = 1, 2, 20003))) AS msg_id")
-    as_if_large = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10kb",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10kb",
-    }
-    with configured(spark, as_if_large):
+    with configured(spark, AS_IF_LARGE):
         signals = quotes.interval_signals(quotes.read_quotes(resent.repartition(4)))
 
         assert len(signals.collect()) == 20_000
