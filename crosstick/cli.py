@@ -26,7 +26,7 @@ from crosstick.sources import broker
 from crosstick.sources.archive import Archive, CaptureArchive, TextArchive
 from crosstick.sources.captures import read_capture, stream_capture
 from crosstick.sources.catalog import CatalogArchive
-from crosstick.sources.days import Days, calendar_day
+from crosstick.sources.days import Days, calendar_day, today, yesterday
 from crosstick.sources.schemas import DATASETS
 from crosstick.streaming.catalog import LIVE_JOBS
 from crosstick.streaming.job import CONTINUOUS, LiveJob, StreamOptions
@@ -136,14 +136,17 @@ def serve(spark: SparkSession, args: Arguments) -> DataFrame:
     signals = LIVE_JOBS[args.signals_of](spark, args.output).table
     history = QuoteJob.history_table(spark, args.output)
     if args.view == "merged":
-        merged = reports.merged_view(history.read(), signals.read(), args.open_day or Days.today().last)
+        merged = reports.merged_view(history.read(), signals.read(), args.open_day)
         return merged.orderBy("time_sec", "symbol", ascending=False)
     if args.view == "agreement":
         return reports.layer_agreement(history.read(), signals.read()).orderBy("dt", "symbol")
 
-    tables = {kind.layout.store: kind.keyed_table(spark, args.output) for kind in DAILY_JOBS.values()}
-    tables[SIGNAL_CELLS.store] = signals
-    writes = union_all(serving.table_writes(table.read(), store) for store, table in tables.items())
+    if args.from_puts:
+        writes = CellStore(spark, args.output).cells.read()
+    else:
+        tables = {kind.layout.store: kind.keyed_table(spark, args.output) for kind in DAILY_JOBS.values()}
+        tables[SIGNAL_CELLS.store] = signals
+        writes = union_all(serving.table_writes(table.read(), store) for store, table in tables.items())
     if args.view == "overview":
         return serving.symbol_overview(writes).orderBy("store_name", "symbol")
     scan = serving.latest_signals if args.view == "signals" else serving.confirmed_trades
@@ -214,7 +217,10 @@ def _add_output(parser: Parser) -> None:
 
 def _add_days(parser: Parser) -> None:
     parser.add_argument("--from", dest="first", metavar="DAY", type=calendar_day, help="yyyy-MM-dd; open if left out")
-    parser.add_argument("--to", dest="last", metavar="DAY", type=calendar_day, help="inclusive; open if left out")
+    # Several commands never look at a day again, so the one that is still growing must be asked for.
+    parser.add_argument(
+        "--to", dest="last", metavar="DAY", type=calendar_day, default=yesterday(), help="inclusive; default: yesterday"
+    )
 
 
 def _add_store(parser: Parser) -> None:
@@ -295,10 +301,11 @@ def build_parser() -> Parser:
     command(apply_puts, _add_captures, _add_output).add_argument("--batches", type=int, default=1)
     views = command(serve, _add_output)
     views.add_argument("view", choices=("signals", "confirmed", "overview", "merged", "agreement"))
-    views.add_argument("--open-day", type=calendar_day, help="where the merged view turns live; today by default")
+    views.add_argument("--open-day", type=calendar_day, default=today(), help="where the merged view turns live")
     views.add_argument("--limit", type=int, default=5)
     views.add_argument("--per-symbol", action="store_true", help="apply the limit to each symbol")
     views.add_argument("--by-time", action="store_true", help="newest first by the time in the key, not in key order")
+    views.add_argument("--from-puts", action="store_true", help="read the cells that apply-puts has merged")
     signal_jobs = [name for name, kind in LIVE_JOBS.items() if issubclass(kind, QuoteSignals)]
     views.add_argument("--signals-of", choices=signal_jobs, default=QuoteSignals.name, help="the live job to read")
 

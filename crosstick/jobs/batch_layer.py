@@ -13,7 +13,7 @@ from crosstick.settings import DEFAULTS, Settings
 from crosstick.sinks.table import Table, having
 from crosstick.sources.archive import Archive
 from crosstick.sources.days import ALL_DAYS, Days
-from crosstick.sources.schemas import DATASETS
+from crosstick.sources.schemas import DATASETS, Dataset
 
 log = logging.getLogger(__name__)
 
@@ -37,8 +37,9 @@ class BatchLayer:
 
         The days of one step share their Spark jobs and enter the ledger together, after their
         tables. A stop therefore costs one step at most, and repeating that step doubles nothing.
+        A day in the ledger is not looked at again, so ``days`` should end before today.
         """
-        stored = for_each(self.spark, DATASETS, lambda dataset: set(self.archive.stored_days(dataset, days)))
+        stored = self._stored_days(days)
         pending = set.union(*stored.values()) - self.ledger.partitions("dt")
         for step in batched(sorted(pending), days_per_step):
             ready = {job: set(step).intersection(*(stored[dataset] for dataset in job.datasets)) for job in self.jobs}
@@ -49,7 +50,7 @@ class BatchLayer:
 
     def run(self, days: Days = ALL_DAYS, serve: bool = True) -> None:
         """Run the jobs on ``days`` whatever the ledger says. Without ``serve``, write only history."""
-        self._run(dict.fromkeys(self.jobs, days), serve=serve)
+        self._run(self._all_jobs_on(days), serve=serve)
 
     def reprocess(self, days: Days = ALL_DAYS) -> DataFrame:
         """Replace the results of ``days`` by those of all their lines pooled; report the change.
@@ -58,7 +59,7 @@ class BatchLayer:
         report compares rows and rowkeys before and after, per job and result date.
         """
         before = derive(self._history_keys(days), pooled="false")
-        self._run(dict.fromkeys(self.jobs, days), per_day=False)
+        self._run(self._all_jobs_on(days), per_day=False)
         both = before.union(derive(self._history_keys(days), pooled="true"))
         keys = summarize(both, ["job", "dt", "rowkey"], old="count_if(NOT pooled)", new="count_if(pooled)")
         return summarize(
@@ -71,6 +72,14 @@ class BatchLayer:
             keys_kept="count_if(old > 0 AND new > 0)",
         )
 
+    def _stored_days(self, days: Days) -> dict[Dataset, set[str]]:
+        return for_each(self.spark, DATASETS, lambda dataset: set(self.archive.stored_days(dataset, days)))
+
+    def _all_jobs_on(self, days: Days) -> dict[DailyJob, Days]:
+        """Days that the archive no longer has are left out, so that their results are not lost as well."""
+        archived = set.union(*self._stored_days(days).values())
+        return dict.fromkeys(self.jobs, Days.listed(archived)) if archived else {}
+
     def _run(self, work: Mapping[DailyJob, Days], per_day: bool = True, serve: bool = True) -> None:
         """Run the jobs side by side. Confirmation starts from the depth history, so books are read once."""
 

@@ -15,7 +15,7 @@ from crosstick.settings import DEFAULTS, Settings
 from crosstick.sinks.cells import CONFIRMATION_CELLS, DEPTH_RESULT_CELLS, QUOTE_RESULT_CELLS, CellLayout
 from crosstick.sinks.table import Table, having
 from crosstick.sources.archive import Archive
-from crosstick.sources.days import ALL_DAYS, Days
+from crosstick.sources.days import ALL_DAYS, Days, today
 from crosstick.sources.schemas import BOOKS, QUOTES, TRADES, Dataset
 
 log = logging.getLogger(__name__)
@@ -68,11 +68,14 @@ class DailyJob(ABC):
 
         A day without input writes nothing and leaves earlier results alone.
         """
-        present = self.days_with_input(days or Days.today())
-        if present:
-            self.record(self.compute(Days.listed(present)), present)
-            self.publish(present)
-        log.info("%s job processed %s", self.name, ", ".join(present) or "no day: there is no input")
+        present = self.days_with_input(days or Days.only(today()))
+        if not present:
+            log.info("%s job: there is no input", self.name)
+            return []
+        self.record(self.compute(Days.listed(present)), present)
+        self.publish(present)
+        if log.isEnabledFor(logging.INFO):
+            log.info("%s job: %d results for %s", self.name, self.recorded(present).count(), ", ".join(present))
         return present
 
     def days_with_input(self, days: Days) -> list[str]:

@@ -72,12 +72,19 @@ def second_opportunities(quotes: DataFrame, settings: Settings = DEFAULTS, per_d
     distinct = distinct_quotes(quotes.where(routes.on_either(settings)), per_day)
     quote = struct_of(["input_dt", "ts_ms", "sound", *QUOTE_FIELDS])
     same_second = f"OVER (PARTITION BY symbol, time_sec{', input_dt' if per_day else ''})"
-    others = f"collect_list(if({routes.on_second(settings)}, {quote}, NULL)) {same_second}"
-    firsts = derive(distinct, others=others).where(routes.on_first(settings))
+
+    def of_others(aggregate: str, value: str) -> str:
+        return f"{aggregate}(if({routes.on_second(settings)}, {value}, NULL)) {same_second}"
+
+    firsts = derive(
+        distinct,
+        others=of_others("collect_list", quote),
+        best_bid=of_others("max", "bid_price"),
+        best_ask=of_others("min", "ask_price"),
+    ).where(routes.on_first(settings))
     # A quote gets partners only if it crosses the other venue's best prices of the second. A
     # negative ask turns a return's sign around, so it rules nothing out.
-    best_bid, best_ask = "array_max(others.bid_price)", "array_min(others.ask_price)"
-    promising = firsts.where(f"ask_price < {best_bid} OR bid_price > {best_ask} OR least(ask_price, {best_ask}) < 0")
+    promising = firsts.where("ask_price < best_bid OR bid_price > best_ask OR least(ask_price, best_ask) < 0")
     pairs = promising.selectExpr("symbol", "time_sec", f"{quote} AS a", "explode(others) AS b")
     found = better_route(pairs, settings).where("roi_pct > 0")
     return found.selectExpr(

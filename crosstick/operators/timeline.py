@@ -146,6 +146,8 @@ def holes(
     are compared further.
     """
     is_hole = f"after.{position} - before.{position} > {wider_than}"
+    # Each row is an ``after`` that looks for its ``before``. It is unsettled while it is the first
+    # of its block and has found none, or the last and may be that of a later block's first row.
     rows = rows.selectExpr(*keys, position, f"{struct_of([position, *carry])} AS after", "true AS unsettled")
     rows = derive(rows, before="if(false, after, NULL)")
     for block in (*(f"{position} div {width}" for width in widths), "0"):

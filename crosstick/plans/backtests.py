@@ -7,17 +7,28 @@ from crosstick.plans.inputs import Inputs, with_venue_names
 
 
 def backtest_fee_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per symbol, the signals and profit that remain at fees from 0 to 10 basis points a leg."""
+    """Per symbol, the signals and profit that remain at fees from 0 to 10 basis points a leg.
+
+    Every second of ``venue_spreads`` is priced at each fee. ``outlay_usdt`` is what the signals' buys
+    cost, fee included.
+    """
     return backtests.fee_sweep(Inputs(spark, data_dir).spreads(), (0, 1, 2, 5, 10))
 
 
 def backtest_notional_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per symbol, depth opportunities and their profit at order sizes from 100 to 10,000."""
+    """Per symbol, depth opportunities and their profit at order sizes from 100 to 10,000.
+
+    ``short_fills`` counts the opportunities whose asks ran out before the notional was spent.
+    """
     return backtests.notional_sweep(Inputs(spark, data_dir).book_pairs(), (100, 500, 2_500, 10_000))
 
 
 def backtest_window_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per symbol, matched and crossed quotes at matching windows from 250 ms to 5 s."""
+    """Per symbol, matched and crossed quotes at matching windows from 250 ms to 5 s.
+
+    The three ``_quotes`` columns count the first venue's sound quotes: all, those with a partner, and
+    those with a partner that they cross.
+    """
     return with_venue_names(backtests.window_sweep(Inputs(spark, data_dir).quotes(), (250, 500, 1_000, 2_000, 5_000)))
 
 
@@ -28,15 +39,26 @@ def backtest_horizon_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backtest_execution_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per symbol, the signalled profit that is left when orders arrive 100 ms to 5 s later."""
+    """Per symbol, the signalled profit that is left when orders arrive 100 ms to 5 s later.
+
+    The signals are those of ``bbo_asof_signals``. One is ``priced`` if both venues have a fresh quote
+    after the delay; only those enter the expected profit, the gains and the losses.
+    """
     return backtests.delay_sweep(Inputs(spark, data_dir).quotes(), (100, 500, 1_000, 5_000))
 
 
 def backtest_lateness_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per symbol, the share of live signals that lateness limits from half a second to ten minutes keep."""
+    """Per symbol, the share of live signals that lateness limits from half a second to ten minutes keep.
+
+    ``possible_signals`` counts the keys that the live job would store with no limit at all.
+    """
     return backtests.lateness_sweep(Inputs(spark, data_dir).quotes(), (500, 2_000, 5_000, 20_000, 60_000, 600_000))
 
 
 def backtest_position_limit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which depth opportunities are taken when holdings may shift by at most three lots either way."""
+    """Which depth opportunities are taken when holdings may shift by at most three lots either way.
+
+    Buying on the first venue adds a lot and buying on the second takes one away. ``net_lots`` and
+    ``running_profit_usdt`` are the symbol's figures after the decision.
+    """
     return backtests.position_limited(Inputs(spark, data_dir).opportunities())

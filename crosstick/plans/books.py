@@ -29,7 +29,11 @@ GROUP BY exchange, symbol
 
 
 def depth_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every listed level of every book message, in its original order and marked as usable or not."""
+    """Every listed level of every book message, in its original order and marked as usable or not.
+
+    A level is usable if its price and size are both positive. A message that was delivered twice is
+    listed once.
+    """
     return books.listed_levels(Inputs(spark, data_dir).lines(BOOKS))
 
 
@@ -41,32 +45,52 @@ def depth_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def book_buy_walk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quantity and average price that a budget of 500 gets from each book's asks."""
+    """The quantity and average price that a budget of 500 gets from each book's asks.
+
+    Levels are taken as listed. A ``cost_used`` below 500 means that the book was too thin.
+    """
     return books.buy_fills(Inputs(spark, data_dir).books(sides=("asks",)))
 
 
 def book_sell_walk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What selling 500 worth into each book's bids earns, and how much of it stays unsold."""
+    """What selling 500 worth into each book's bids earns, and how much of it stays unsold.
+
+    ``offered_qty`` is what 500 is worth at the first listed bid.
+    """
     return books.sell_fills(Inputs(spark, data_dir).books(sides=("bids",)))
 
 
 def book_round_trip_sql(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per market, how much of 500 comes back from buying and selling at once; the walks are called from SQL."""
+    """Per market, how much of 500 comes back from buying and selling at once; the walks are called from SQL.
+
+    Recovery is revenue over cost, so 1 means that the round trip was free. One-sided books are left
+    out.
+    """
     register_walks(spark)
     distinct = books.distinct_books(Inputs(spark, data_dir).books())
     return spark.sql(ROUND_TRIP_SQL, books=distinct, notional=DEFAULTS.notional)
 
 
 def depth_best_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order size that earns most on each crossed pair of books, in place of a fixed notional."""
+    """The order size that earns most on each crossed pair of books, in place of a fixed notional.
+
+    Cheapest asks meet highest bids for as long as the bid is the higher of the two. Each direction that
+    crosses gets a row.
+    """
     return books.best_sizes(Inputs(spark, data_dir).book_pairs())
 
 
 def depth_breakeven_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The largest order that each crossed pair of books takes before the trade as a whole loses money."""
+    """The largest order that each crossed pair of books takes before the trade as a whole loses money.
+
+    ``book_qty`` is all that the thinner side holds, and so the upper limit of ``breakeven_qty``.
+    """
     return books.breakeven_sizes(Inputs(spark, data_dir).book_pairs())
 
 
 def book_liquidity_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per market, the value resting within 5 to 100 basis points of the mid, to help choose a notional."""
+    """Per market, the value resting within 5 to 100 basis points of the mid, to help choose a notional.
+
+    ``deep_books`` counts the books that hold at least 500 within the band on both sides.
+    """
     return books.liquidity_bands(Inputs(spark, data_dir).books(), (5, 10, 25, 100))

@@ -31,12 +31,20 @@ def _cells_merged_daily(job: DailyJob) -> DataFrame:
 
 
 def bbo_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the quote job and return its history: each same-second pair of quotes with a positive return."""
+    """Run the quote job and return its history: each same-second pair of quotes with a positive return.
+
+    Each archive day is taken by itself. Quotes are not checked for soundness, so faulty ones show up as
+    opportunities too; ``false_signal_causes`` tells how many. All pairs of a second share one rowkey.
+    """
     return _history(_fresh(QuoteJob, spark, data_dir))
 
 
 def depth_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the depth job and return its history: each second in which 500 could be turned at a profit."""
+    """Run the depth job and return its history: each second in which 500 could be turned at a profit.
+
+    Each archive day is taken by itself, and a venue's first book stands for its second. What is bought
+    on one venue is sold into the other's bids; whatever they cannot take is written off.
+    """
     return _history(_fresh(DepthJob, spark, data_dir))
 
 
@@ -50,26 +58,42 @@ def trade_confirm_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run all three jobs and return the ledger: status and rows read and written, per job and day."""
+    """Run all three jobs and return the ledger: status and rows read and written, per job and day.
+
+    The status is ``no_input`` where one of a job's datasets has no lines, ``no_result`` where it found
+    nothing, and otherwise ``written``.
+    """
     return _fresh(BatchLayer, spark, data_dir).catch_up()
 
 
 def reprocess_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the history day by day, rebuild it from all days pooled, and report the keys gained and lost."""
+    """Build the history day by day, rebuild it from all days pooled, and report the keys gained and lost.
+
+    One row per job and result date. Keys are gained where a late line or a trade after midnight
+    completes a result, and lost where a late line displaces the one that made it.
+    """
     layer = _fresh(BatchLayer, spark, data_dir)
     layer.run(serve=False)
     return layer.reprocess()
 
 
 def bbo_keyed_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the quote job's results into its keyed table one day at a time, and list the stored cells."""
+    """Merge the quote job's results into its keyed table one day at a time, and list the stored cells.
+
+    A key shows its latest archive day's most profitable pair. Cells are stored as text; ``num_val`` is
+    a number cell read back and ``text_val`` any other.
+    """
     job = _fresh(QuoteJob, spark, data_dir)
     job.record(job.compute(ALL_DAYS), ALL_DAYS)
     return _cells_merged_daily(job).drop("store_name")
 
 
 def depth_keyed_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge depth results and confirmations into their keyed tables one day at a time, and list the cells."""
+    """Merge depth results and confirmations into their keyed tables one day at a time, and list the cells.
+
+    A key shows the result of its latest archive day, and a confirmation its last seconds of buys and of
+    sells. ``num_val`` is a number cell read back and ``text_val`` any other.
+    """
     layer = _fresh(BatchLayer, spark, data_dir)
     depth, confirm = layer.depth, layer.confirm
     depth.record(depth.compute(ALL_DAYS), ALL_DAYS)
@@ -82,7 +106,11 @@ def depth_keyed_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def depth_late_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feed the book archive into a result table day after day, and return the table as it ends up."""
+    """Feed the book archive into a result table day after day, and return the table as it ends up.
+
+    It equals the depth job's results over all days pooled. A row names the two books behind it, and
+    ``last_input_dt`` is the archive day that brought the later one.
+    """
     merge = _fresh(LateBookMerge, spark, data_dir)
     merge.catch_up()
     return with_venue_names(merge.results.read())

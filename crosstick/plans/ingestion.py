@@ -27,29 +27,47 @@ def _normalized(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFra
 
 
 def normalize_bbo(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the venues' best-quote answers as canonical lines, and return the events read back."""
+    """Archive the venues' best-quote answers as canonical lines, and return the events read back.
+
+    The venues send no time with a quote, so the end of the poll serves as both of its times.
+    """
     return _normalized(spark, data_dir, QUOTES)
 
 
 def normalize_depth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the venues' order-book answers as canonical lines, and return the events read back."""
+    """Archive the venues' order-book answers as canonical lines, and return the events read back.
+
+    Every listed level is kept in its place, with nulls for bad numbers. ``depth`` is the longer side's
+    length.
+    """
     return _normalized(spark, data_dir, BOOKS)
 
 
 def normalize_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive each trade in the venues' answers as a canonical line, and return the events read back."""
+    """Archive each trade in the venues' answers as a canonical line, and return the events read back.
+
+    ``side`` is always the taker's, however the venue puts it. ``item_no`` is a trade's place in its
+    answer; a trade that several polls return appears for each.
+    """
     return _normalized(spark, data_dir, TRADES)
 
 
 def response_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the answers that cannot be normalized, and return each one's reason."""
+    """Store the answers that cannot be normalized, and return each one's reason.
+
+    In the order checked: ``http``, ``unreadable``, ``venue_error``, ``unmapped`` (symbol) and
+    ``shape``.
+    """
     ingest = _ingest(spark, data_dir)
     ingest.store_dead_letters()
     return ingest.dead_letters().selectExpr("response_id", "venue", "endpoint", "reason")
 
 
 def responses_to_signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take quotes from the venues' answers through the archive and the quote job; sum up by symbol and day."""
+    """Take quotes from the venues' answers through the archive and the quote job; sum up by symbol and day.
+
+    A symbol that was quoted but gave no opportunity is listed with zeros.
+    """
     ingest = _ingest(spark, data_dir)
     ingest.run((QUOTES,))
     job = QuoteJob(ingest.archive, work_folder(spark, "batch"))
@@ -89,7 +107,11 @@ def _quarantine(spark: SparkSession, data_dir: str) -> upkeep.Quarantine:
 
 
 def archive_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the archived messages that break the event schemas, and return each one's reason."""
+    """Quarantine the archived messages that break the event schemas, and return each one's reason.
+
+    In the order checked: ``unreadable``, ``event_type``, ``exchange``, ``identity``, ``time`` and
+    ``value``.
+    """
     return _quarantine(spark, data_dir).messages.read().selectExpr("dataset", "msg_id", "dt", "reason")
 
 
@@ -99,5 +121,9 @@ def archive_acceptance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compact_raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write a copy of the archive in few files, without blank or re-sent lines, and account for the lines."""
+    """Write a copy of the archive in few files, without blank or re-sent lines, and account for the lines.
+
+    Per dataset and day, ``rows_in`` is the sum of ``blank_rows``, ``repeats_removed`` and
+    ``lines_out``, which is counted in the copy.
+    """
     return upkeep.compact(CaptureArchive(spark, data_dir), TextArchive(spark, work_folder(spark, "compacted")))

@@ -3,6 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from crosstick.plans.inputs import with_venue_names
+from crosstick.session import work_folder
+from crosstick.sources import broker
+from crosstick.sources.schemas import QUOTES
 from crosstick.streaming import alerts, delivery, depth, signals, views
 from crosstick.streaming.replay import replay
 
@@ -11,16 +14,29 @@ _SLICES_TO_SHOW_LATENESS = 3
 
 
 def bbo_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live signal table: the best match within two seconds for each timely quote of the first venue."""
+    """The live signal table: the best match within two seconds for each timely quote of the first venue.
+
+    A quote is timely if the broker received it within 20 seconds of its own time. The most profitable
+    match wins.
+    """
     return replay(spark, data_dir, signals.QuoteSignals).result()
 
 
-def bbo_stream_from_broker(spark: SparkSession, data_dir: str) -> DataFrame:
+def bbo_stream_from_broker(
+    spark: SparkSession, data_dir: str, servers: str | None = None, seconds: float = 60
+) -> DataFrame:
     """The live signal table when quotes over 20 seconds behind the newest one seen are dropped.
 
-    The capture stands in for the topic here; ``crosstick live`` runs the same job on a broker.
+    Given the broker's ``servers``, it listens to the quote topic for some ``seconds``, from its latest
+    offsets. Otherwise the capture stands in for the topic. Only earlier micro-batches count as seen, so
+    a replay with its few, long batches drops less than a live run does.
     """
-    return replay(spark, data_dir, signals.NewestClockSignals, min_slices=_SLICES_TO_SHOW_LATENESS).result()
+    if not servers:
+        return replay(spark, data_dir, signals.NewestClockSignals, min_slices=_SLICES_TO_SHOW_LATENESS).result()
+    job = signals.NewestClockSignals(spark, work_folder(spark, "broker"))
+    with job.running(broker.subscribe(spark, servers, QUOTES.topic)) as query:
+        query.awaitTermination(seconds)
+    return job.result()
 
 
 def stream_per_venue_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,17 +50,29 @@ def stream_signal_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_signal_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Signals thinned to one alert per symbol and direction every 20 seconds, with the number muted."""
+    """Signals thinned to one alert per symbol and direction every 20 seconds, with the number muted.
+
+    A muted signal does not extend the quiet time. Signals count in the order of their own times, not of
+    their arrival.
+    """
     return replay(spark, data_dir, alerts.SignalAlerts).result()
 
 
 def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each time that a venue stopped quoting a symbol for over 20 seconds, and when it resumed."""
+    """Each time that a venue stopped quoting a symbol for over 20 seconds, and when it resumed.
+
+    ``resumed_ms`` is null while the silence lasts; ``silent_ms`` then runs up to the newest quote of
+    any feed.
+    """
     return replay(spark, data_dir, alerts.SilenceAlerts).result()
 
 
 def stream_depth_signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each pair of timely books within two seconds on which a notional of 500 makes a profit."""
+    """Each pair of timely books within two seconds on which a notional of 500 makes a profit.
+
+    Unlike in the daily job, every book counts and not just the first of its second. ``ts_ms`` is the
+    later book's time.
+    """
     return with_venue_names(replay(spark, data_dir, depth.DepthSignals).result())
 
 
@@ -54,7 +82,10 @@ def stream_confirm_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_trade_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trade count, volume by side and average price per market and minute, each trade counted once."""
+    """Trade count, volume by side and average price per market and minute, each trade counted once.
+
+    Minutes and lateness go by the venue's clock, which stays the same when a trade is fetched again.
+    """
     return replay(spark, data_dir, views.TradeWindows).result()
 
 
@@ -64,16 +95,27 @@ def stream_latest_spread(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_late_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per venue and hour, how many quotes arrived in time, late, early or without a time."""
+    """Per venue and hour, how many quotes arrived in time, late, early or without a time.
+
+    Every line counts once in one of the four columns. Lines of any other venue, or of none, fall under
+    ``other``.
+    """
     return replay(spark, data_dir, delivery.LateReport).result()
 
 
 def stream_route_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every message of the mixed feed with the topic that it reached, and why if that is the dead letters."""
+    """Every message of the mixed feed with the topic that it reached, and why if that is the dead letters.
+
+    The reasons are those of ``archive_validation``, and ``encoding`` for bytes that are not UTF-8.
+    """
     routed = replay(spark, data_dir, delivery.EventRouter).result()
     return routed.selectExpr("msg_id", "msg_key", "topic", "reason", "bigint(length(payload)) AS payload_bytes")
 
 
 def stream_archive_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The text archive, by dataset and day of arrival, that the mixed feed leaves behind."""
+    """The text archive, by dataset and day of arrival, that the mixed feed leaves behind.
+
+    Any JSON object of a known event type is archived, with its line breaks removed. Values are not
+    checked.
+    """
     return replay(spark, data_dir, delivery.EventArchiver).result()

@@ -11,7 +11,11 @@ from crosstick.sources.schemas import BOOKS, DATASETS
 
 
 def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pauses of over five seconds in a venue's quotes; quotes from the other venue reveal an outage."""
+    """Pauses of over five seconds in a venue's quotes; quotes from the other venue reveal an outage.
+
+    ``other_quotes`` counts those sent during the pause. Where it is 0, the symbol was not being polled
+    at all.
+    """
     return feed_quality.quote_gaps(Inputs(spark, data_dir).quotes())
 
 
@@ -21,44 +25,72 @@ def venue_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def false_signal_causes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per symbol, how much of what the quote job reports comes from faulty quotes rather than the market."""
+    """Per symbol, how much of what the quote job reports comes from faulty quotes rather than the market.
+
+    The ``cause`` is an ``unsound_quote``, a ``bad_tick`` (mids 1 % or more apart) or else the
+    ``market``.
+    """
     return feed_quality.opportunity_causes(quotes.second_opportunities(Inputs(spark, data_dir).quotes(), per_day=True))
 
 
 def frozen_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stretches of three seconds or more in which a venue repeated one quote."""
+    """Stretches of three seconds or more in which a venue repeated one quote.
+
+    Prices and sizes must all stay the same, with at most five seconds from one sound quote to the next.
+    """
     return feed_quality.frozen_stretches(Inputs(spark, data_dir).sound_quotes())
 
 
 def price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quotes more than 2 % away from their market's median of the last 30 seconds."""
+    """Quotes more than 2 % away from their market's median of the last 30 seconds.
+
+    The median is exact, and needs at least five earlier sound quotes, the ``neighbours``.
+    """
     return feed_quality.spikes(Inputs(spark, data_dir).sound_quotes()).withColumnRenamed("ts_ms", "ts_ingest_ms")
 
 
 def book_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per market, the books that are one-sided, broken, unsorted, crossed or too thin for the notional."""
+    """Per market, the books that are one-sided, broken, unsorted, crossed or too thin for the notional.
+
+    A book may count under several faults.
+    """
     return books.book_faults(books.read_listed_books(Inputs(spark, data_dir).lines(BOOKS)))
 
 
 def bbo_depth_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each book's best prices against its market's nearest quote within a second."""
+    """Each book's best prices against its market's nearest quote within a second.
+
+    ``offset_ms`` is positive where the quote came after the book. The differences are book minus quote,
+    null without one.
+    """
     inputs = Inputs(spark, data_dir)
     return feed_quality.book_quote_agreement(books.book_tops(inputs.books()), inputs.sound_quotes())
 
 
 def missed_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ranges of trade ids that polling missed or damaged, so that they can be fetched again."""
+    """The ranges of trade ids that polling missed or damaged, so that they can be fetched again.
+
+    Venues number each market's trades consecutively, so a hole between two valid trades is such a
+    range.
+    """
     return feed_quality.missing_trade_ids(Inputs(spark, data_dir).distinct_trades())
 
 
 def approx_feed_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated percentiles of each feed's delay from venue to broker, for choosing lateness limits."""
+    """Estimated percentiles of each feed's delay from venue to broker, for choosing lateness limits.
+
+    ``period`` is an archive day or ``all``. Counts and maxima are exact.
+    """
     inputs = Inputs(spark, data_dir)
     return estimates.feed_latency({dataset.name: inputs.lines(dataset) for dataset in DATASETS})
 
 
 def approx_distinct_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a sketch per venue and day, and estimate from those the distinct trades by day and to date."""
+    """Store a sketch per venue and day, and estimate from those the distinct trades by day and to date.
+
+    Against the exact number of ``messages``, the estimates show how much the polls overlap. They are
+    good to about 1 %.
+    """
     sketches = TradeSketches(CaptureArchive(spark, data_dir), work_folder(spark, "sketches"))
     sketches.run()
     return sketches.distinct_trades()

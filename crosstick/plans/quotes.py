@@ -35,36 +35,58 @@ def bbo_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bbo_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One quote per venue, symbol and millisecond, with its number of copies and whether it is sound."""
+    """One quote per venue, symbol and millisecond, with its number of copies and whether it is sound.
+
+    The lowest message number with a bid wins. A sound quote has positive prices and sizes, and a bid
+    that is not above its ask; most other queries use only those.
+    """
     return quotes.distinct_quotes(Inputs(spark, data_dir).quotes()).selectExpr(
         "exchange", "symbol", "ts_ms AS ts_ingest_ms", "msg_id", *QUOTE_FIELDS, "copies", "sound"
     )
 
 
 def venue_spreads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both venues side by side for each second: mids, spreads, their gap and the better route."""
+    """Both venues side by side for each second: mids, spreads, their gap and the better route.
+
+    Each venue is represented by its last sound quote of the second. ``gap_bps`` is positive where the
+    second venue is dearer. The route is shown even where it loses money.
+    """
     sides = ("a_mid", "b_mid", "a_spread", "b_spread", "gap_bps")
     route = ("direction", "buy_price", "sell_price", "cross_spread", "trade_qty", "roi_pct")
     return with_venue_names(Inputs(spark, data_dir).spreads().selectExpr("symbol", "time_sec", *sides, *route))
 
 
 def bbo_interval_signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live rule applied to the whole archive at a fee of 0.1 % a leg; a re-sent quote signals again."""
+    """The live rule applied to the whole archive at a fee of 0.1 % a leg; a re-sent quote signals again.
+
+    One row per pair of lines within two seconds that earns something after fees. ``roi_pct`` is before
+    fees.
+    """
     return with_venue_names(quotes.interval_signals(Inputs(spark, data_dir).quotes(), Settings(fee_rate=TAKER_FEE)))
 
 
 def bbo_asof_signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Signals without hindsight: each moment at which the latest known quotes of the two venues cross."""
+    """Signals without hindsight: each moment at which the latest known quotes of the two venues cross.
+
+    Neither quote may be over two seconds old; ``age_ms`` is the age of the older one.
+    """
     return quotes.asof_signals(Inputs(spark, data_dir).quotes()).selectExpr(
         "symbol", "ts_ms", "direction", "buy_price", "sell_price", "trade_qty", "profit_usdt", "roi_pct", "age_ms"
     )
 
 
 def multi_venue_best_route(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cheapest ask and highest bid among all four venues, for each second in which they cross."""
+    """The cheapest ask and highest bid among all four venues, for each second in which they cross.
+
+    ``venues`` counts those with a sound quote in that second.
+    """
     return quotes.best_routes(Inputs(spark, data_dir).quotes(), ALL_VENUES)
 
 
 def time_weighted_spread(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mid price and spread per market and minute, weighted by standing time rather than by polls."""
+    """Mid price and spread per market and minute, weighted by standing time rather than by polls.
+
+    A sound quote stands until the next one, for five seconds at most. ``covered_ms`` is how much of the
+    minute had a standing quote.
+    """
     return market.time_weighted_spreads(Inputs(spark, data_dir).sound_quotes())

@@ -19,7 +19,10 @@ def approx_roi_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gap_zscore_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seconds in which the gap between the venues breaks out of its range of the last minute."""
+    """Seconds in which the gap between the venues breaks out of its range of the last minute.
+
+    An alert needs ten seconds in its baseline and a gap over three standard deviations from their mean.
+    """
     return gap.breakouts(Inputs(spark, data_dir).spreads())
 
 
@@ -29,22 +32,37 @@ def gap_smoothed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gap_robust_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's normal gap and its deviation, once outliers beyond three deviations are all trimmed."""
+    """Each symbol's normal gap and its deviation, once outliers beyond three deviations are all trimmed.
+
+    Trimming is repeated until it drops nothing; ``kept_values`` of the ``total_values`` are left.
+    """
     return gap.robust_baseline(Inputs(spark, data_dir).spreads())
 
 
 def gap_reversion_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per symbol, a linear model of how fast the gap closes."""
+    """Per symbol, a linear model of how fast the gap closes.
+
+    It predicts a second's gap from that of the second before. ``half_life_sec`` is null unless the
+    slope lies between 0 and 1.
+    """
     return gap.reversion(Inputs(spark, data_dir).spreads())
 
 
 def venue_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per symbol and lag, how alike the venues' price moves are. A peak at a positive lag: the first leads."""
+    """Per symbol and lag, how alike the venues' price moves are. A peak at a positive lag: the first leads.
+
+    Moves are one-second log returns of the mid; those of 1 % or more are taken for bad ticks and left
+    out.
+    """
     return gap.lead_lag(Inputs(spark, data_dir).spreads())
 
 
 def learn_signal_persistence(spark: SparkSession, data_dir: str, held_out_from: datetime = HELD_OUT_FROM) -> DataFrame:
-    """Score held-out quote opportunities by their chance of still being open two seconds later."""
+    """Score held-out quote opportunities by their chance of still being open two seconds later.
+
+    A logistic regression learns from the seconds before ``held_out_from``. ``persisted`` is what really
+    happened.
+    """
     scored = scoring.learn_and_score(
         examples.persistence_examples(Inputs(spark, data_dir).spreads()),
         "persisted",
@@ -56,7 +74,12 @@ def learn_signal_persistence(spark: SparkSession, data_dir: str, held_out_from:
 
 
 def learn_confirmation(spark: SparkSession, data_dir: str, held_out_from: datetime = HELD_OUT_FROM) -> DataFrame:
-    """Score held-out depth opportunities by their chance of being confirmed, without the 20-second wait."""
+    """Score held-out depth opportunities by their chance of being confirmed, without the 20-second wait.
+
+    A logistic regression learns from how busily both legs had been trading before ``held_out_from``.
+    ``confirmed`` is what really happened, and ``recent_trades`` counts the symbol's trades of the
+    minute before.
+    """
     inputs = Inputs(spark, data_dir)
     scored = scoring.learn_and_score(
         examples.confirmation_examples(inputs.opportunities(), inputs.distinct_trades()),
@@ -69,6 +92,10 @@ def learn_confirmation(spark: SparkSession, data_dir: str, held_out_from: dateti
 
 
 def learn_market_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Symbol-minutes grouped into four market conditions by spread, gap and share of open seconds."""
+    """Symbol-minutes grouped into four market conditions by spread, gap and share of open seconds.
+
+    The groups come from k-means over the standardised features; their numbers mean nothing by
+    themselves.
+    """
     conditions = regimes.minute_conditions(Inputs(spark, data_dir).spreads())
     return regimes.learn_regimes(conditions, work_folder(spark, "regime-model"))

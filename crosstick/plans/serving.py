@@ -12,7 +12,7 @@ from crosstick.session import spread, stage, work_folder
 from crosstick.settings import DEFAULTS
 from crosstick.sources.archive import CaptureArchive
 from crosstick.sources.captures import read_optional_capture
-from crosstick.sources.days import Days
+from crosstick.sources.days import today
 from crosstick.sources.schemas import QUOTE_FIELDS, QUOTES
 
 
@@ -21,14 +21,20 @@ def _writes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_upsert(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
-    """Merge the write log into empty stores in several batches, and return the winning write of each cell."""
+    """Merge the write log into empty stores in several batches, and return the winning write of each cell.
+
+    The latest clock wins, then the highest put number. A put changes only the cells that it names.
+    """
     store = CellStore(spark, work_folder(spark, "store"))
     store.apply_log(Inputs(spark, data_dir).table("store_puts"), batches)
     return store.cells.read().selectExpr(*serving.CELL_KEY, "val", "version.put_id")
 
 
 def serve_latest_signals(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:
-    """Each symbol's last live signals in key order, with placeholders for missing cells."""
+    """Each symbol's last live signals in key order, with placeholders for missing cells.
+
+    ``place`` 1 is the greatest key. Values are the stored texts.
+    """
     return serving.latest_signals(_writes(spark, data_dir), limit)
 
 
@@ -38,17 +44,27 @@ def serve_newest_signals(spark: SparkSession, data_dir: str, limit: int = 5) ->
 
 
 def serve_confirmed_trades(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:
-    """Each symbol's first trade-confirmed opportunities in key order."""
+    """Each symbol's first trade-confirmed opportunities in key order.
+
+    ``place`` 1 is the smallest key. Values are the stored texts, null where a cell is missing.
+    """
     return serving.confirmed_trades(_writes(spark, data_dir), limit)
 
 
 def serve_symbol_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per store and symbol, the newest entry and the totals."""
+    """Per store and symbol, the newest entry and the totals.
+
+    Only keys of the form ``symbol|epoch_ms`` count, and their time decides which is the newest.
+    """
     return serving.symbol_overview(_writes(spark, data_dir))
 
 
 def opportunity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store hourly, daily and overall totals of the quote and depth jobs' results, and return that table."""
+    """Store hourly, daily and overall totals of the quote and depth jobs' results, and return that table.
+
+    ``grain`` is ``hour``, ``day`` or ``all``. ``active_seconds`` counts the seconds with at least one
+    opportunity.
+    """
     inputs = Inputs(spark, data_dir)
     quote_results = quotes.second_opportunities(inputs.quotes(), per_day=True)
     depth_results = books.depth_opportunities(inputs.books(), per_day=True)
@@ -58,9 +74,12 @@ def opportunity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merged_serving_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Opportunities by second: batch results for the closed days, live signals for the newest one."""
+    """Opportunities by second: batch results for the closed days, live signals for the newest one.
+
+    ``layer`` says which of the two serves a second; none is served by both.
+    """
     archive = CaptureArchive(spark, data_dir)
-    open_day = max(archive.stored_days(QUOTES), default=Days.today().last)
+    open_day = max(archive.stored_days(QUOTES), default=today())
     # Either layer parses only the lines that it can use. A timely quote never arrives before its
     # own time, so the live side needs nothing that arrived over a window before the open day.
     lines = archive.read(QUOTES)
@@ -71,14 +90,21 @@ def merged_serving_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def speed_batch_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per symbol and date, the seconds that the batch job and the live rule each found and the other missed."""
+    """Per symbol and date, the seconds that the batch job and the live rule each found and the other missed.
+
+    ``recall`` is the share of the batch job's seconds that were also signalled live, and
+    ``missed_profit_usdt`` sums the best profit of each of the others.
+    """
     needed = ("msg_id", "arrived_at", "input_dt", "exchange", "symbol", "ts_ms", *QUOTE_FIELDS)
     typed = stage(Inputs(spark, data_dir).quotes().selectExpr(*needed), "quotes")
     return reports.layer_agreement(quotes.second_opportunities(typed, per_day=True), quotes.replayed_signals(typed))
 
 
 def opportunity_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per symbol and date, how many book pairs cross, pay at depth, are confirmed and survive fees."""
+    """Per symbol and date, how many book pairs cross, pay at depth, are confirmed and survive fees.
+
+    Each stage counts only what passed the ones before. The fee is 0.1 % a leg.
+    """
     inputs = Inputs(spark, data_dir)
     return reports.funnel(inputs.book_pairs(), inputs.distinct_trades(), TAKER_FEE)
 
@@ -91,5 +117,8 @@ def top_opportunities(spark: SparkSession, data_dir: str, limit: int = 10) -> Da
 
 
 def opportunity_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Neighbouring profitable seconds merged into episodes: how often a route opens, and for how long."""
+    """Neighbouring profitable seconds merged into episodes: how often a route opens, and for how long.
+
+    An episode bridges one missing second, and runs on through midnight.
+    """
     return reports.episodes(Inputs(spark, data_dir).spreads())

@@ -10,7 +10,10 @@ _OPPORTUNITY = ("rowkey", "symbol", "time_sec", "direction", "profit_depth_500_u
 
 
 def trades_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each valid trade once, although polls overlap and messages are sent again."""
+    """Each valid trade once, although polls overlap and messages are sent again.
+
+    A trade is known by its venue, symbol and id. Its first valid message gives the other columns.
+    """
     distinct = Inputs(spark, data_dir).distinct_trades()
     return distinct.selectExpr(
         "exchange", "symbol", "trade_id", "msg_id", "ts_event_ms", "ts_ingest_ms", "price", "qty", "side", "copies"
@@ -18,23 +21,37 @@ def trades_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trade_second_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, volume and average price of the trade lines per symbol, venue, second and side."""
+    """Count, volume and average price of the trade lines per symbol, venue, second and side.
+
+    Nothing is deduplicated or checked: these are the buckets by which the daily confirmation job goes.
+    """
     return trades.second_buckets(Inputs(spark, data_dir).lines(TRADES))
 
 
 def trade_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Minute, hour and day price bars for each market."""
+    """Minute, hour and day price bars for each market.
+
+    Each trade counts once, at its ingest time. A period without trades has no bar.
+    """
     return trades.price_bars(Inputs(spark, data_dir).distinct_trades(), (60, 3_600, 86_400))
 
 
 def trade_effective_spread(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per market and date, trade prices against the quote in force: can quoted prices really be had?"""
+    """Per market and date, trade prices against the quote in force: can quoted prices really be had?
+
+    ``effective_bps`` is twice the distance of trades from the mid and ``quoted_bps`` the spread on
+    offer, both weighted by size. A trade is ``matched`` if a sound quote came at most two seconds
+    before it.
+    """
     inputs = Inputs(spark, data_dir)
     return market.effective_spreads(inputs.distinct_trades(), inputs.sound_quotes())
 
 
 def confirm_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per depth opportunity whose legs both traded within 20 seconds, with that activity."""
+    """One row per depth opportunity whose legs both traded within 20 seconds, with that activity.
+
+    Unlike the daily job, this pools all archive days and counts each trade once.
+    """
     inputs = Inputs(spark, data_dir)
     opportunities = inputs.opportunities().selectExpr(*_OPPORTUNITY, "forward")
     activity = (f"{leg}_trade_{measure}" for leg in confirmation.LEGS for measure in ("count", "qty", "vwap"))
@@ -42,7 +59,11 @@ def confirm_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unconfirmed_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The other depth opportunities: which leg was missing, and how long each took to trade at all."""
+    """The other depth opportunities: which leg was missing, and how long each took to trade at all.
+
+    A wait is null if the leg never traded again. Together with ``confirm_summary`` this covers every
+    opportunity.
+    """
     inputs = Inputs(spark, data_dir)
     opportunities = inputs.opportunities().selectExpr(*_OPPORTUNITY, "forward")
     missed = confirmation.unconfirmed(opportunities, inputs.distinct_trades())
@@ -50,7 +71,11 @@ def unconfirmed_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def confirm_fill_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For confirmed opportunities, whether and how soon each leg traded their whole size."""
+    """For confirmed opportunities, whether and how soon each leg traded their whole size.
+
+    Fill times count from the start of the opportunity's second. ``fill_share`` is the part of the size
+    that the weaker leg reached within the horizon.
+    """
     inputs = Inputs(spark, data_dir)
     opportunities = inputs.opportunities().selectExpr("rowkey", "symbol", "base_qty", "time_sec", "forward")
     return confirmation.fill_times(opportunities, inputs.distinct_trades()).drop("time_sec", "forward")

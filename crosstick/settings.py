@@ -15,7 +15,8 @@ class Settings:
 
     Attributes:
         first_venue, second_venue: the ``exchange`` values to compare.
-        notional: quote currency spent on each walk through an order book.
+        notional: quote currency spent on each walk through an order book. Result columns such as
+            ``profit_depth_500_usdt`` keep their names whatever it is.
         fee_rate: fee on each leg, as a fraction (0.001 is 0.1 %).
         window_ms: how far apart two live quotes or books may be and still match.
         horizon_sec: how long after an opportunity trades may confirm it.

@@ -2,7 +2,7 @@
 
 from collections.abc import Collection
 from dataclasses import dataclass
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 from typing import Self
 
 from crosstick.functions.values import is_one_of
@@ -15,6 +15,15 @@ def calendar_day(text: str) -> str:
     return text
 
 
+def today() -> str:
+    return datetime.now(UTC).date().isoformat()
+
+
+def yesterday() -> str:
+    """The last day whose archive folder is complete."""
+    return (datetime.now(UTC).date() - timedelta(days=1)).isoformat()
+
+
 @dataclass(frozen=True)
 class Days:
     """An inclusive range of ``yyyy-MM-dd`` days, or only the ``chosen`` days within it.
@@ -41,10 +50,6 @@ class Days:
     def listed(cls, days: Collection[str]) -> Self:
         return cls(min(days), max(days), frozenset(days))
 
-    @classmethod
-    def today(cls) -> Self:
-        return cls.only(datetime.now(UTC).date().isoformat())
-
     def __contains__(self, day: str) -> bool:
         return (self.first or day) <= day <= (self.last or day) and (not self.chosen or day in self.chosen)
 

@@ -2,7 +2,8 @@
 
 import json
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 from typing import ClassVar
@@ -97,6 +98,15 @@ class LiveJob(ABC):
         with configured(self.spark, self._query_options()):
             return writer.start()
 
+    @contextmanager
+    def running(self, *messages: DataFrame) -> Iterator[StreamingQuery]:
+        """Run the query for the length of a ``with`` block."""
+        query = self.start(*messages)
+        try:
+            yield query
+        finally:
+            query.stop()
+
     @property
     def checkpoint_folder(self) -> str:
         return f"{self.folder}/_checkpoints/{self.options.checkpoint}"

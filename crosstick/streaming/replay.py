@@ -1,12 +1,9 @@
 """Running a live job over captured messages, in the order in which the broker received them."""
 
 import math
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from crosstick.files import Files
 from crosstick.frames import derive, union_all
@@ -37,6 +34,8 @@ def replay[Job: LiveJob](
     table's parts itself, so ``output`` must not have been used for this job before.
     """
     output = output or work_folder(spark, kind.name)
+    if Files(spark, output).exists(used := kind(spark, output).folder):
+        raise FileExistsError(f"a replay starts from nothing, but {used} exists")
     batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     size = sum(Files(spark, data_dir).size(capture_path(data_dir, name)) for name in kind.inputs)
     slices = max(min_slices, math.ceil(size / batch_bytes) if kind.needs_order else 1)
@@ -59,7 +58,7 @@ def _feed_in_place(job: LiveJob, data_dir: str, batch_bytes: int) -> None:
     for name in job.inputs:
         stream = stream_capture(job.spark, data_dir, name, batch_bytes)
         streams.append(deal_out(stream) if is_narrow(read_capture(job.spark, data_dir, name)) else stream)
-    with _running(job, streams) as query:
+    with job.running(*streams) as query:
         query.awaitTermination()
 
 
@@ -82,19 +81,8 @@ def _feed_in_slices(job: LiveJob, messages: DataFrame, slices: int) -> None:
         reader = spark.readStream.schema(CAPTURE_SCHEMAS[name]).option("cleanSource", "delete")
         return reader.parquet(f"{scratch}/delivered/*/capture={name}")
 
-    with _running(job, [delivered(name) for name in job.inputs]) as query:
+    with job.running(*map(delivered, job.inputs)) as query:
         for number in range(slices):
             if files.exists(waiting := f"{scratch}/waiting/slice={number}"):
                 files.rename(waiting, f"{scratch}/delivered/{number}")
                 query.processAllAvailable()
-
-
-@contextmanager
-def _running(job: LiveJob, streams: list[DataFrame]) -> Iterator[StreamingQuery]:
-    if Files(job.spark, job.folder).exists(job.folder):
-        raise FileExistsError(f"a replay starts from nothing, but {job.folder} exists")
-    query = job.start(*streams)
-    try:
-        yield query
-    finally:
-        query.stop()

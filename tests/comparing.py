@@ -66,10 +66,10 @@ def assert_rows(actual, expected) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
 
 
-def assert_matches_definition(result: DataFrame, name: str, data_dir: str) -> None:
+def assert_matches_definition(result: pa.Table, name: str, data_dir: str) -> None:
     expected = defined(name, data_dir)
     assert expected.num_rows, "the test data gives this query nothing to find"
-    assert result.columns == expected.column_names
+    assert result.column_names == expected.column_names
     assert_rows(result, expected)
 
 

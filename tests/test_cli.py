@@ -1,8 +1,11 @@
 """The command line, from the venues' answers to what a dashboard shows."""
 
+import time
+
 import pytest
 
 from crosstick import cli
+from crosstick.sources.days import today
 from tests.builders import MONDAY, NOON_MS, SYMBOL, flat_book, messages, put, quote, trade, write_captures
 
 
@@ -55,7 +58,6 @@ def test_live_signals_reach_the_serving_view(run, captures, output):
         ("merge-late", ""),
         ("validate", "accepted_rows"),
         ("sketch-trades", "trades_to_date"),
-        ("apply-puts", ""),
         ("replay-captures latest_spread", SYMBOL),
     ],
 )
@@ -64,6 +66,20 @@ def test_other_jobs_write_to_the_output_folder(run, captures, tmp_path, command,
     assert list(tmp_path.glob("tables/**/*.parquet"))
 
 
+def test_the_day_that_is_still_growing_is_not_entered_as_done(run, tmp_path, output):
+    quotes = [quote("kraken", ms, 1, 2) for ms in (NOON_MS, int(time.time() * 1_000))]
+
+    ledger = run(f"catch-up --captures {write_captures(tmp_path, raw_bbo=messages(*quotes))} --output {output}")
+
+    assert MONDAY in ledger and today() not in ledger
+
+
+def test_applied_puts_can_be_served(run, captures, output):
+    run(f"apply-puts --captures {captures} --output {output}")
+
+    assert "K|1" in run(f"serve signals --output {output} --from-puts")
+
+
 def test_normalize_fills_the_archive(run, odd_dir, tmp_path):
     run(f"normalize --captures {odd_dir} --archive {tmp_path}/raw --output {tmp_path}/tables")
 

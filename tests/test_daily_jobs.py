@@ -11,7 +11,7 @@ from crosstick.jobs.daily import ConfirmJob, DepthJob, QuoteJob
 from crosstick.jobs.late_merge import LateBookMerge
 from crosstick.settings import Settings
 from crosstick.sources.archive import CaptureArchive, TextArchive
-from crosstick.sources.days import ALL_DAYS, Days
+from crosstick.sources.days import ALL_DAYS, Days, today
 from crosstick.sources.schemas import QUOTES
 from tests.builders import (
     MONDAY,
@@ -52,7 +52,7 @@ def test_the_default_day_is_today_and_results_become_cells(spark, tmp_path, outp
     archive.append(QUOTES, lines_of(spark, *events))
     job = QuoteJob(archive, output)
 
-    assert job.run() == [Days.today().first]
+    assert job.run() == [today()]
 
     [result], [served] = job.recorded().collect(), job.served().collect()
     assert result.processed_at is not None and served.rowkey == result.rowkey == f"{SYMBOL}|{now_ms}"
@@ -148,6 +148,16 @@ def test_reprocessing_gains_and_loses_keys(spark, tmp_path, output):
     assert layer.depth.history.partitions("dt") == layer.depth.keyed.partitions("dt") == {TUESDAY}
 
 
+def test_reprocessing_keeps_the_results_of_days_that_the_archive_has_lost(spark, tmp_path, output):
+    BatchLayer(archive_of(spark, tmp_path, [*crossing(NOON_MS, 5), *crossing(TUESDAY_MS, 6)]), output).run()
+    layer = BatchLayer(archive_of(spark, tmp_path, crossing(TUESDAY_MS, 7)), output)
+
+    layer.reprocess()
+    BatchLayer(TextArchive(spark, str(tmp_path / "nowhere")), output).reprocess()
+
+    assert_rows(profits(layer.depth.results()), [(MONDAY, 5.0), (TUESDAY, 7.0)])
+
+
 def test_late_books_add_change_and_remove_results(spark, tmp_path, output):
     added, changed, removed = (NOON_MS + 1_000 * n for n in range(3))
     on_time = [flat_book("binance", added, 99), *crossing(changed + 1, 5), *crossing(removed + 1, 6)]

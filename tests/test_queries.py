@@ -7,6 +7,7 @@ import pytest
 from crosstick.plans.catalog import QUERIES
 from crosstick.plans.definitions import has_definition
 from tests.comparing import assert_matches_definition, plan_of
+from tests.overlap import started_ahead
 
 DEFINED = [name for name in QUERIES if has_definition(name)]
 
@@ -24,12 +25,21 @@ UNDEFINED = {
 }
 
 
+@pytest.fixture(scope="module")
+def query_runs(request, spark, mixed_dir):
+    def run(name: str):
+        result = QUERIES[name](spark, mixed_dir)
+        return result, result.toArrow()
+
+    yield from started_ahead(request, "name", run)
+
+
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_definition(spark, mixed_dir, name):
-    result = QUERIES[name](spark, mixed_dir)
+def test_query_matches_its_definition(query_runs, mixed_dir, name):
+    result, rows = query_runs[name].result()
 
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython|ExistingRDD", plan_of(result))
-    assert_matches_definition(result, name, mixed_dir)
+    assert_matches_definition(rows, name, mixed_dir)
 
 
 def test_only_queries_without_a_fixed_result_lack_a_definition():

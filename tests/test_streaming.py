@@ -1,10 +1,12 @@
 """Live jobs, fed in small batches and stopped at the worst moments."""
 
 import logging
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from crosstick.plans import live
 from crosstick.plans.inputs import with_venue_names
@@ -13,8 +15,20 @@ from crosstick.sources.captures import stream_capture
 from crosstick.streaming import alerts, delivery, depth, signals, views
 from crosstick.streaming.job import LiveJob, StreamOptions
 from crosstick.streaming.replay import replay
-from tests.builders import NOON_MS, SYMBOL, capture_table, flat_book, message, messages, quote, trade, write_captures
+from tests.builders import (
+    NOON_MS,
+    SYMBOL,
+    capture_table,
+    flat_book,
+    frame,
+    message,
+    messages,
+    quote,
+    trade,
+    write_captures,
+)
 from tests.comparing import assert_matches_definition, assert_rows
+from tests.overlap import started_ahead
 from tests.recording import RecordingStore
 
 
@@ -76,26 +90,34 @@ DEFINITIONS = {
 }
 
 
-@pytest.mark.parametrize("kind", DEFINITIONS, ids=lambda kind: kind.name)
-def test_cuts_restarts_and_repeated_batches_change_nothing(spark, odd_dir, tmp_path, kind):
-    tables = {name: pq.read_table(f"{odd_dir}/{name}.parquet").to_pylist() for name in kind.inputs}
-    arrivals = sorted(((name, row) for name in tables for row in tables[name]), key=lambda item: item[1]["arrived_at"])
-    feed = Feed(spark, tmp_path, kind, partition_ms=60_000)
+@pytest.fixture(scope="module")
+def interrupted_runs(request, spark, odd_dir, tmp_path_factory):
+    """Each job's result after four deliveries, a restart before each, and one batch processed twice."""
+
+    def run(kind: type[LiveJob]):
+        rows = [(name, row) for name in kind.inputs for row in pq.read_table(f"{odd_dir}/{name}.parquet").to_pylist()]
+        rows.sort(key=lambda item: item[1]["arrived_at"])
+        feed = Feed(spark, tmp_path_factory.mktemp(kind.name), kind, partition_ms=60_000)
+        for number, (start, end) in enumerate(pairwise((0, 0.3, 0.45, 0.7, 1))):
+            batch = rows[int(start * len(rows)) : int(end * len(rows))]
+            feed.deliver(**{name: [row for source, row in batch if source == name] for name in kind.inputs})
+            if number == 1:
+                feed.lose_last_commit()
+        return with_venue_names(feed.job.result()).toArrow()
 
-    for number, (start, end) in enumerate(((0, 0.3), (0.3, 0.45), (0.45, 0.7), (0.7, 1))):
-        batch = arrivals[int(start * len(arrivals)) : int(end * len(arrivals))]
-        feed.deliver(**{name: [row for source, row in batch if source == name] for name in tables})
-        if number == 1:
-            feed.lose_last_commit()
+    yield from started_ahead(request, "kind", run)
 
-    assert_matches_definition(with_venue_names(feed.job.result()), DEFINITIONS[kind], odd_dir)
+
+@pytest.mark.parametrize("kind", DEFINITIONS, ids=lambda kind: kind.name)
+def test_cuts_restarts_and_repeated_batches_change_nothing(interrupted_runs, odd_dir, kind):
+    assert_matches_definition(interrupted_runs[kind].result(), DEFINITIONS[kind], odd_dir)
 
 
 def test_a_replay_in_slices_gives_the_same_result(spark, odd_dir):
     job = replay(spark, odd_dir, depth.ConfirmedSignals, min_slices=4)
 
     assert len(list(Path(job.checkpoint_folder, "commits").glob("[0-9]*"))) == 4
-    assert_matches_definition(with_venue_names(job.result()), "stream_confirm_signals", odd_dir)
+    assert_matches_definition(with_venue_names(job.result()).toArrow(), "stream_confirm_signals", odd_dir)
 
 
 def test_signals_match_within_the_window_and_the_best_one_stays(spark, tmp_path, caplog):
@@ -172,6 +194,20 @@ def test_replays_by_the_newest_and_by_the_slowest_clock(spark, tmp_path):
     assert set(hasty) < set(times[:30]) and times[29] not in hasty
 
 
+def test_listening_to_the_broker_for_a_while(spark, tmp_path, monkeypatch):
+    """A folder of made-up records takes the place of Spark's Kafka source."""
+    schema = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
+    records = [(None, row["line"].encode(), 0, row["msg_id"], row["arrived_at"]) for row in messages(low(0), high(1))]
+    frame(spark, schema, records).write.parquet(f"{tmp_path}/topic")
+    stream = spark.readStream.schema(schema).parquet(f"{tmp_path}/topic")
+    monkeypatch.setattr(DataStreamReader, "load", lambda reader: stream)
+    monkeypatch.setattr(StreamingQuery, "awaitTermination", lambda query, seconds: query.processAllAvailable())
+
+    found = live.bbo_stream_from_broker(spark, "unused", servers="made-up-host:9092")
+
+    assert_rows(since_noon(found, "ts_ms", "profit_usdt"), [(0, 1.0)])
+
+
 def test_a_straggler_moves_an_alert_that_was_already_written(spark, tmp_path):
     feed = Feed(spark, tmp_path, alerts.SignalAlerts)
 
