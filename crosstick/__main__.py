@@ -1,3 +1,6 @@
+"""Starts the command line."""
+
 from crosstick.cli import main
 
-main()
+if __name__ == "__main__":
+    main()

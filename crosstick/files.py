@@ -18,6 +18,7 @@ class Files:
 
     @property
     def is_local(self) -> bool:
+        """Whether this is the machine's own disk."""
         return self._fs.getUri().getScheme() == "file"
 
     def exists(self, path: str) -> bool:

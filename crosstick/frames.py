@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 
 def struct_of(columns: Iterable[str]) -> str:
+    """SQL for a struct of columns, or of ``expression AS name``."""
     return f"struct({', '.join(columns)})"
 
 
 def all_present(*columns: str) -> str:
+    """SQL for: none of the columns is null."""
     return " AND ".join(f"{column} IS NOT NULL" for column in columns)
 
 

@@ -14,6 +14,7 @@ DUST = "1e-12"
 
 
 def is_usable(level: str) -> str:
+    """Whether price and size are both positive; never null."""
     return f"coalesce({level}.price > 0 AND {level}.qty > 0, false)"
 
 

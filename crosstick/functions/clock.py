@@ -7,6 +7,7 @@ DAY_MS = 86_400_000
 
 
 def second_of(ms: str) -> str:
+    """The epoch second that holds a non-negative instant."""
     return f"({ms} div {SECOND_MS})"
 
 
@@ -16,6 +17,7 @@ def floor_to(value: str, step: int | str) -> str:
 
 
 def utc_date(ms: str) -> str:
+    """The calendar date of an instant."""
     return f"date_from_unix_date(try_cast({floor_to(ms, DAY_MS)} div {DAY_MS} AS int))"
 
 

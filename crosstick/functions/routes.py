@@ -12,14 +12,17 @@ BOOK_ARROW = " -> "
 
 
 def on_first(settings: Settings) -> str:
+    """Whether a row's ``exchange`` is the first venue."""
     return f"(exchange = '{settings.first_venue}')"
 
 
 def on_second(settings: Settings) -> str:
+    """Whether a row's ``exchange`` is the second venue."""
     return f"(exchange = '{settings.second_venue}')"
 
 
 def on_either(settings: Settings) -> str:
+    """Whether a row's ``exchange`` is one of the two compared venues."""
     return f"(exchange IN ('{settings.first_venue}', '{settings.second_venue}'))"
 
 
@@ -41,6 +44,7 @@ def net_of_fees(revenue: str, cost: str, fee: float | str) -> str:
 
 
 def mid(quote: str) -> str:
+    """The price halfway between bid and ask."""
     return f"(({quote}.bid_price + {quote}.ask_price) / 2)"
 
 
@@ -60,5 +64,6 @@ def volume(buy: str, sell: str) -> str:
 
 
 def profit(buy: str, sell: str, fee_rate: float) -> str:
+    """What trading the whole ``volume`` earns after fees."""
     margin = net_of_fees(f"{sell}.bid_price", f"{buy}.ask_price", fee_rate)
     return f"({volume(buy, sell)} * {margin})"

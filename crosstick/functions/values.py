@@ -24,6 +24,7 @@ def identifier(name: str) -> str:
 
 
 def is_one_of(value: str, texts: Iterable[str]) -> str:
+    """``value IN (texts)``, for any number of texts."""
     choices = ", ".join(map(quoted, texts))
     return f"({value} IN ({choices}))" if choices else "false"
 

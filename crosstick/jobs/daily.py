@@ -52,10 +52,12 @@ class DailyJob(ABC):
 
     @classmethod
     def history_table(cls, spark: SparkSession, output: str) -> Table:
+        """The job's history under ``output``. Readers need no archive to open it."""
         return Table(spark, f"{output}/history/{cls.name}", f"{cls.shown}, {cls.traced}, {_AUDIT}", _PARTITIONS)
 
     @classmethod
     def keyed_table(cls, spark: SparkSession, output: str) -> Table:
+        """The job's keyed table under ``output``."""
         schema = f"{cls.shown}, {cls.traced}, {_AUDIT}, cells map<string, string>"
         return Table(spark, f"{output}/keyed/{cls.layout.store}", schema, _PARTITIONS)
 

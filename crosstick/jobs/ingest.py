@@ -29,9 +29,11 @@ class Ingest:
         side_by_side(self.spark, lambda: for_each(self.spark, datasets, self.archive_events), self.store_dead_letters)
 
     def archive_events(self, dataset: Dataset) -> None:
+        """Append one dataset's accepted responses to the archive, by the day of their poll."""
         self.archive.append(dataset, normalize.canonical_lines(self._events(dataset)))
 
     def store_dead_letters(self) -> None:
+        """Append the rejected responses to their table, by the day of their poll."""
         partitioned_writer(self._rejected(), "dt").mode("append").parquet(self._dead_letter_path)
 
     def archived_events(self, dataset: Dataset) -> DataFrame:

@@ -97,8 +97,9 @@ class TradeSketches:
         self.table = Table(archive.spark, f"{output}/trade_sketches", schema, ["dt"])
 
     def run(self, days: Days = ALL_DAYS) -> None:
+        """Sketch those of ``days`` that are archived. Sketches of other days stay, and so outlive their lines."""
         sketches = estimates.daily_trade_sketches(self.archive.read(TRADES, days), self.settings)
-        self.table.replace(sketches, having("dt", days))
+        self.table.replace(sketches, having("dt", self.archive.stored_days(TRADES, days)))
 
     def distinct_trades(self, days: Days = ALL_DAYS) -> DataFrame:
         """Estimates for each of ``days`` and from the first of them to it, without reading a trade."""

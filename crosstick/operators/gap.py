@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from crosstick.frames import derive, summarize
+from crosstick.frames import derive, summarize, union_all
 from crosstick.functions.values import NOISE, denoised, double
 from crosstick.operators.timeline import BLOCK_SEC, SO_FAR, in_blocks, over, within
 from crosstick.session import deal_out, stage
@@ -136,6 +136,20 @@ def _trim_bins(bins: pa.Table, deviations: float) -> pa.Table:
     return pa.Table.from_pylist([outcome])
 
 
+def _trim_pass(gaps: DataFrame, deviations: float, resolution: int) -> DataFrame:
+    """One row per symbol. A histogram's size depends on the range of the gaps, not on their number."""
+    bins = summarize(
+        gaps,
+        ["symbol", "total_values", "rounds", f"floor(asinh(gap_bps) * {resolution}) AS bin"],
+        count="count(*)",
+        centre="avg(gap_bps)",
+        scatter="var_pop(gap_bps)",
+        least="min(gap_bps)",
+        greatest="max(gap_bps)",
+    )
+    return bins.groupBy("symbol").applyInArrow(lambda table: _trim_bins(table, deviations), _TRIM_SCHEMA)
+
+
 def robust_baseline(spreads: DataFrame, deviations: float = 3.0, resolution: int = 4096) -> DataFrame:
     """Per symbol, mean and deviation of the gap after trimming outliers until none is left.
 
@@ -148,25 +162,15 @@ def robust_baseline(spreads: DataFrame, deviations: float = 3.0, resolution: int
         raise ValueError("trimming at less than one deviation could drop every value")
     gaps = stage(spreads.selectExpr("symbol", "gap_bps"), "gaps")
     remaining = derive(gaps, total_values="0L", rounds="0L")
-    finished = None
+    finished = []
     while True:
-        bins = summarize(
-            remaining,
-            ["symbol", "total_values", "rounds", f"floor(asinh(gap_bps) * {resolution}) AS bin"],
-            count="count(*)",
-            centre="avg(gap_bps)",
-            scatter="var_pop(gap_bps)",
-            least="min(gap_bps)",
-            greatest="max(gap_bps)",
-        )
-        trimmed = bins.groupBy("symbol").applyInArrow(lambda table: _trim_bins(table, deviations), _TRIM_SCHEMA)
-        outcome = stage(trimmed, "trimming")
-        finished = outcome.where("done") if finished is None else finished.union(outcome.where("done"))
+        outcome = stage(_trim_pass(remaining, deviations, resolution), "trimming")
+        finished.append(outcome.where("done"))
         pending = outcome.where("NOT done")
         if pending.isEmpty():
             break
         remaining = gaps.join(pending, "symbol").where("gap_bps >= low AND gap_bps <= high")
-    return finished.selectExpr(
+    return union_all(finished).selectExpr(
         "symbol",
         "total_values",
         "kept_values",

@@ -12,6 +12,7 @@ _FOLDER = files(__package__) / "sql"
 
 
 def has_definition(name: str) -> bool:
+    """Whether SQL can state the result of the query with this name."""
     return (_FOLDER / f"{name}.sql").is_file()
 
 

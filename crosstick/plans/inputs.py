@@ -20,6 +20,7 @@ class Inputs:
         return read_capture(self.spark, self.data_dir, name)
 
     def lines(self, dataset: Dataset) -> DataFrame:
+        """A dataset's messages, with enough partitions to parse them on all cores."""
         return spread(self.table(dataset.capture))
 
     def quotes(self) -> DataFrame:
@@ -29,12 +30,14 @@ class Inputs:
         return quotes.sound_quotes(self.quotes())
 
     def spreads(self) -> DataFrame:
+        """Both venues' last sound quotes of each second, priced."""
         return quotes.second_spreads(self.quotes())
 
     def books(self, sides: tuple[str, ...] = books.SIDES) -> DataFrame:
         return books.read_books(self.lines(BOOKS), sides=sides)
 
     def book_pairs(self) -> DataFrame:
+        """Both venues' first books of each second, over all archive days pooled."""
         return books.book_pairs(self.books())
 
     def opportunities(self) -> DataFrame:

@@ -23,6 +23,7 @@ class BatchFiles:
         self._last_sealed: str | None = None
 
     def publish(self, batch: str, writer: DataFrameWriter) -> None:
+        """Save ``writer`` under the name ``batch``, unless that was done before, and move its files into place."""
         sealed = f"{self._staging}/batch-{batch}"
         if not self._files.exists(sealed):
             attempt = self._files.fresh(f"{self._staging}/attempt-")

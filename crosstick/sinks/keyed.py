@@ -25,6 +25,7 @@ class KeyedTable:
         self._part = f"string({part})"
 
     def read(self, parts: Parts | None = None) -> DataFrame:
+        """The rows of the given parts, or of all, as they are now."""
         return self.table.read(everything if parts is None else having("part", parts)).drop("part")
 
     def rows_by_part(self, rows: DataFrame) -> dict[str, int]:

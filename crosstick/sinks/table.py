@@ -21,6 +21,7 @@ KEPT_VERSIONS = 100
 
 
 def everything(partition: Mapping[str, str]) -> bool:
+    """The filter that chooses all partitions."""
     return True
 
 

@@ -20,6 +20,7 @@ class CatalogArchive(Archive):
         return f"{self._database}.raw_{dataset.name}_json"
 
     def create_database(self, location: str) -> None:
+        """Create the database unless it exists. The archive's files do not go to its ``location``."""
         absolute = Files(self.spark, location).absolute(location)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._database} LOCATION {quoted(absolute)}")
 
@@ -39,6 +40,7 @@ class CatalogArchive(Archive):
         self.spark.catalog.recoverPartitions(self.table_name(dataset))
 
     def preview(self, dataset: Dataset, rows: int = 5) -> DataFrame:
+        """Any few lines, to see what a table holds."""
         return self.spark.table(self.table_name(dataset)).limit(rows)
 
     def stored_days(self, dataset: Dataset, days: Days = ALL_DAYS) -> list[str]:

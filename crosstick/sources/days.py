@@ -16,6 +16,7 @@ def calendar_day(text: str) -> str:
 
 
 def today() -> str:
+    """The current day in UTC."""
     return datetime.now(UTC).date().isoformat()
 
 
@@ -48,6 +49,7 @@ class Days:
 
     @classmethod
     def listed(cls, days: Collection[str]) -> Self:
+        """Exactly these days, of which there must be at least one."""
         return cls(min(days), max(days), frozenset(days))
 
     def __contains__(self, day: str) -> bool:

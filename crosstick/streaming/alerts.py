@@ -30,6 +30,8 @@ _FEED = ["exchange", "symbol"]
 
 @dataclass
 class Alert:
+    """A signal that was let through, and the number of later signal times that it has muted."""
+
     alert_ms: int
     profit_usdt: float
     muted_times: int = 0

@@ -79,10 +79,12 @@ class EventArchiver(LiveJob):
 
     @cached_property
     def archive(self) -> TextArchive:
+        """Where the lines go. Its ``root`` is what the batch jobs take as their archive."""
         return TextArchive(self.spark, f"{self.folder}/archive")
 
     @cached_property
     def dead_letters(self) -> SideOutput:
+        """The messages that were not archived, with their unchanged payload and the reason."""
         return SideOutput(self, "dead_letters", _REJECT_SCHEMA)
 
     @cached_property

@@ -19,6 +19,7 @@ PREVIEW_ROWS = 5
 
 
 def quote_pairs(job: LiveJob, messages: DataFrame, each_once: bool = False) -> DataFrame:
+    """The two venues' quotes, paired as in ``venue_pairs``."""
     return venue_pairs(job, messages, quotes.read_quotes, quotes.NUMBERED_QUOTE, each_once)
 
 

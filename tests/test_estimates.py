@@ -90,6 +90,7 @@ def test_ranges_of_days_need_only_the_stored_sketches(spark, mixed_dir, tmp_path
     TradeSketches(CaptureArchive(spark, mixed_dir), output).run()
 
     without_archive = TradeSketches(CaptureArchive(spark, str(tmp_path / "nowhere")), output)
+    without_archive.run()
     found = without_archive.distinct_trades(Days(first=TUESDAY)).collect()
 
     lines = defined("trade_lines", mixed_dir).to_pylist()
