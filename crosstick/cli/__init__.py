@@ -3,13 +3,17 @@
 import logging
 from collections.abc import Sequence
 
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 from crosstick.cli.arguments import build_parser
 
-# Join state outgrows the heap on a busy stream, so it is kept in RocksDB unless configured otherwise.
-_SESSION_DEFAULTS = {
+# What a session of these jobs should have, unless it was configured otherwise.
+SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
+    # Each job generates some 70 classes. With the usual 100 entries, jobs that take turns keep recompiling.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Join state outgrows the heap on a busy stream.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -28,8 +32,6 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _new_session(name: str) -> SparkSession:
-    spark = SparkSession.builder.appName(f"crosstick {name}").getOrCreate()
-    for option, value in _SESSION_DEFAULTS.items():
-        if not spark.sparkContext.getConf().contains(option):
-            spark.conf.set(option, value)
-    return spark
+    given = SparkContext.getOrCreate(SparkConf().setAppName(f"crosstick {name}")).getConf()
+    options = {option: given.get(option, value) for option, value in SESSION_DEFAULTS.items()}
+    return SparkSession.builder.config(map=options).getOrCreate()
