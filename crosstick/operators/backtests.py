@@ -16,6 +16,7 @@ from crosstick.operators.books import LEEWAY, walk_routes
 from crosstick.operators.confirmation import confirmation_delays
 from crosstick.operators.quotes import asof_signals, interval_pairs, sound_quotes, storable_signals
 from crosstick.operators.timeline import BLOCK_MS, BLOCK_SEC, in_blocks
+from crosstick.session import stage
 from crosstick.settings import DEFAULTS, Settings
 
 
@@ -179,9 +180,8 @@ def position_limited(opportunities: DataFrame, max_lots: int = 3) -> DataFrame:
     outcomes, one per hour, gives each hour's true opening position, from which it is played again.
     """
     move = "struct(time_sec, direction, if(forward, 1, -1) AS lots, profit_depth_500_usdt AS profit)"
-    hours = summarize(
-        opportunities, ["symbol", f"time_sec div {BLOCK_SEC} AS block"], moves=f"sort_array(collect_list({move}))"
-    )
+    hour = ["symbol", f"time_sec div {BLOCK_SEC} AS block"]
+    hours = stage(summarize(opportunities, hour, moves=f"sort_array(collect_list({move}))"), "moves")
     taken = _position("state.net_lots + item.lots", "state.profit + item.profit")
     after_move = f"if(abs(state.net_lots + item.lots) <= {max_lots}, {taken}, state)"
 

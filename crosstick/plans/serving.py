@@ -86,7 +86,9 @@ def merged_serving_view(spark: SparkSession, data_dir: str) -> DataFrame:
     earlier = lines.where(f"dt < '{open_day}'")
     recent = lines.where(f"arrived_at >= timestamp_millis({clock.start_of(open_day)} - {DEFAULTS.window_ms})")
     batch_results = quotes.second_opportunities(quotes.read_quotes(earlier), per_day=True)
-    return reports.merged_view(batch_results, quotes.replayed_signals(quotes.read_quotes(recent)), open_day)
+    # Unstaged, the view's cutoff would reach one side of the join alone, and each side would parse for itself.
+    live_signals = stage(quotes.replayed_signals(quotes.read_quotes(recent)), "signals")
+    return reports.merged_view(batch_results, live_signals, open_day)
 
 
 def speed_batch_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:

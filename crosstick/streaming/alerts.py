@@ -11,7 +11,6 @@ from functools import partial
 from itertools import pairwise
 
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -60,8 +59,8 @@ def throttle(
     announced = _alerts(settled, moments, quiet_ms)
 
     for chunk in chunks:
-        for packet in chunk.itertuples():
-            for ts_ms, profit in zip(packet.times.tolist(), packet.profits.tolist(), strict=True):
+        for bundle in chunk.itertuples():
+            for ts_ms, profit in zip(bundle.ts_ms.tolist(), bundle.profit_usdt.tolist(), strict=True):
                 if ts_ms >= open_from:
                     moments[ts_ms] = max(profit, moments.get(ts_ms, profit))
     changes = {alert.alert_ms: (*route, *astuple(alert), True) for alert in announced}
@@ -74,14 +73,6 @@ def throttle(
     yield pd.DataFrame(changes.values(), columns=[*_ROUTE, "alert_ms", "profit_usdt", "muted_times", "withdrawn"])
 
 
-def _packets(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Thousands of signals become one row per route, so that a busy route's task gets few rows."""
-    for chunk in chunks:
-        best = pa.table(chunk).group_by([*_ROUTE, "ts_ms"], use_threads=False).aggregate([("profit_usdt", "max")])
-        packed = best.group_by(_ROUTE, use_threads=False).aggregate([("ts_ms", "list"), ("profit_usdt_max", "list")])
-        yield from packed.rename_columns({"ts_ms_list": "times", "profit_usdt_max_list": "profits"}).to_batches()
-
-
 class SignalAlerts(KeyedJob):
     """At most one alert per symbol and direction every 20 seconds, by signal time."""
 
@@ -99,12 +90,10 @@ class SignalAlerts(KeyedJob):
 
     def transform(self, messages: DataFrame) -> DataFrame:
         signals = quotes.signal_candidates(quote_pairs(self, messages), self.settings)
-        packets = signals.selectExpr(*_ROUTE, "ts_ms", "profit_usdt").mapInArrow(
-            _packets, "symbol string, direction string, times array<bigint>, profits array<double>"
-        )
+        bundles = condense(signals, [*_ROUTE, "ts_ms"], {"profit_usdt": "max"}, bundle_by=_ROUTE)
         # A signal can come as late as its second quote, which may be a window younger than its time.
         straggle_ms = self.watermark_delay_ms + self.settings.window_ms
-        return packets.groupBy(*_ROUTE).applyInPandasWithState(
+        return bundles.groupBy(*_ROUTE).applyInPandasWithState(
             partial(throttle, quiet_ms=self.quiet_ms, straggle_ms=straggle_ms),
             f"{self.schema}, withdrawn boolean",
             self._STATE,
@@ -130,7 +119,8 @@ def watch_feed(
     newest time is always written; ``raised`` tells whether it has lasted long enough yet.
     """
     known = state.get[0] if state.exists else []
-    arrivals = {ms for chunk in chunks for edge in ("first_ms", "last_ms") for ms in chunk[edge].tolist()}
+    bundles = (bundle for chunk in chunks for edge in ("first_ms", "last_ms") for bundle in chunk[edge])
+    arrivals = {ms for bundle in bundles for ms in bundle.tolist()}
     times = sorted({*known, *(ms for ms in arrivals if not known or ms >= known[-1] - watermark_delay_ms)})
     open_from = times[-1] - watermark_delay_ms
     state.update(([start for start, end in pairwise([*times, None]) if end is None or end >= open_from],))
@@ -165,8 +155,8 @@ class SilenceAlerts(KeyedJob):
         seen = self.admit(market_events(messages, [], self.settings)).where(routes.on_either(self.settings))
         # No silence fits inside a slot as long as the limit, so its first and last quote suffice.
         slots = derive(seen, slot=f"ts_ms div {self.limit_ms}", first_ms="ts_ms", last_ms="ts_ms")
-        spans = condense(slots, [*_FEED, "slot"], {"first_ms": "min", "last_ms": "max"})
-        feeds = self.watermarked(spans, "last_ms").groupBy(*_FEED)
+        spans = condense(slots, [*_FEED, "slot"], {"first_ms": "min", "last_ms": "max"}, bundle_by=_FEED)
+        feeds = self.watermarked(spans, "array_max(last_ms)").groupBy(*_FEED)
         return feeds.applyInPandasWithState(
             partial(watch_feed, limit_ms=self.limit_ms, watermark_delay_ms=self.watermark_delay_ms),
             f"{self.schema}, withdrawn boolean",

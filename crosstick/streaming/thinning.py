@@ -5,12 +5,16 @@ busy key would meet in the one task that holds its join, deduplication or custom
 """
 
 from collections.abc import Iterator, Mapping, Sequence
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from crosstick.frames import derive
 
+# At Spark's usual 10,000 rows per Arrow batch, a task holds 200,000 narrow rows at most.
+_BATCHES_AT_ONCE = 20
+
 
 def drop_copies(events: DataFrame, keys: Sequence[str], exact: bool) -> DataFrame:
     """Drop repeats of ``keys``, one of which must carry a watermark.
@@ -23,15 +27,26 @@ def drop_copies(events: DataFrame, keys: Sequence[str], exact: bool) -> DataFram
     return thinned.dropDuplicates(list(keys)) if exact else thinned
 
 
-def condense(rows: DataFrame, keys: Sequence[str], aggregates: Mapping[str, str]) -> DataFrame:
-    """Take ``min`` or ``max`` of columns per key within each Arrow batch, without a shuffle or state."""
+def condense(
+    rows: DataFrame, keys: Sequence[str], aggregates: Mapping[str, str], bundle_by: Sequence[str] = ()
+) -> DataFrame:
+    """Take ``min`` or ``max`` of columns per key over a few Arrow batches at a time, without a shuffle or state.
+
+    With ``bundle_by``, which are some of the keys, the outcome is packed into one row for each of
+    their values, and all other columns become arrays.
+    """
     narrow = rows.selectExpr(*keys, *aggregates)
     names = narrow.columns
+    lists = {name: "list" for name in names if bundle_by and name not in bundle_by}
 
     def combine(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks:
-            grouped = pa.table(chunk).group_by(keys, use_threads=False).aggregate(list(aggregates.items()))
-            ordered = grouped.select([*keys, *(f"{column}_{how}" for column, how in aggregates.items())])
-            yield from ordered.rename_columns(names).to_batches()
+        for some in batched(chunks, _BATCHES_AT_ONCE):
+            table = _grouped(pa.Table.from_batches(some), keys, aggregates)
+            yield from (_grouped(table, bundle_by, lists) if lists else table).select(names).to_batches()
+
+    return narrow.mapInArrow(combine, derive(narrow, **{name: f"array({name})" for name in lists}).schema.toNullable())
+
 
-    return narrow.mapInArrow(combine, narrow.schema)
+def _grouped(table: pa.Table, keys: Sequence[str], aggregates: Mapping[str, str]) -> pa.Table:
+    grouped = table.group_by(list(keys), use_threads=False).aggregate(list(aggregates.items()))
+    return grouped.rename_columns({f"{column}_{how}": column for column, how in aggregates.items()})

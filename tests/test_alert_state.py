@@ -44,7 +44,7 @@ def batches(events: list[tuple]) -> Iterator[np.ndarray]:
 def test_throttling(events):
     state, table = State(), {}
     for times, profits in batches(events):
-        chunk = pd.DataFrame({"times": [times], "profits": [profits]})
+        chunk = pd.DataFrame({"ts_ms": [times], "profit_usdt": [profits]})
         for change in next(throttle(("S", "d"), iter([chunk]), state, LIMIT, LATENESS)).itertuples():
             table[change.alert_ms] = change
         assert len(state.get[2]) <= LATENESS + 1
@@ -63,8 +63,8 @@ def test_throttling(events):
 def test_silences(events, quiet_since):
     state, table = State(), {}
 
-    def call(times) -> None:
-        chunk = pd.DataFrame({"first_ms": times, "last_ms": times})
+    def call(*bundles: np.ndarray) -> None:
+        chunk = pd.DataFrame({"first_ms": list(bundles), "last_ms": list(bundles)})
         for change in next(watch_feed(("v", "S"), iter([chunk]), state, LIMIT, LATENESS + 1)).itertuples():
             table[change.last_seen_ms] = change
 
@@ -73,7 +73,7 @@ def test_silences(events, quiet_since):
     seen = sorted({event[0] for event in events})
     state.watermark = seen[-1] + quiet_since - (LATENESS + 1)
     if state.watermark > state.timeout:
-        call([])
+        call()
 
     raised = {ms: row.resumed_ms for ms, row in table.items() if row.raised and not row.withdrawn}
     assert (raised.pop(seen[-1], None) is pd.NA) == (quiet_since > LIMIT)

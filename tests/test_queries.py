@@ -36,12 +36,21 @@ def query_runs(request, spark, mixed_dir):
 
 @pytest.mark.parametrize("name", DEFINED)
 def test_query_matches_its_definition(query_runs, mixed_dir, name):
-    result, rows = query_runs[name].result()
+    _, rows = query_runs[name].result()
 
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython|ExistingRDD", plan_of(result))
     assert_matches_definition(rows, name, mixed_dir)
 
 
+@pytest.mark.parametrize("name", DEFINED)
+def test_query_plan_has_nothing_wasteful(query_runs, name):
+    result, _ = query_runs[name].result()
+
+    executed = plan_of(result).partition("== Initial Plan ==")[0]
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython|ExistingRDD", executed)
+    for field in ("bid_price", "bids", "side"):
+        assert len(re.findall(rf"from_json\(.*StructField\({field},.*", executed)) <= 1, "lines are parsed twice"
+
+
 def test_only_queries_without_a_fixed_result_lack_a_definition():
     assert set(QUERIES) - set(DEFINED) == UNDEFINED
 
