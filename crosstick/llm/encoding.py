@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from crosstick.llm.arrays import as_binaries, bytes_of
 from crosstick.llm.batches import by_bytes, ids_and_texts, map_batches
-from crosstick.llm.tokenizer import Tokenizer
+from crosstick.llm.tokenizer import load_tokenizer
 
 # Each call goes through the tokenizer's whole memo, so calls are larger than elsewhere.
 IN_LARGE_CHUNKS = by_bytes(limit=4 << 20)
@@ -22,7 +22,7 @@ IN_LARGE_CHUNKS = by_bytes(limit=4 << 20)
 
 def encode(docs: DataFrame, tokenizer_path: str, decoded: bool = False) -> DataFrame:
     """``doc_id, n_tokens, ids``. With ``decoded``, a column of that name has the text that the ids stand for."""
-    tokenizer = Tokenizer(docs.sparkSession, tokenizer_path)
+    tokenizer = load_tokenizer(docs.sparkSession, tokenizer_path)
 
     def run(batch: pa.RecordBatch):
         ids, bounds = tokenizer.encode(batch["text"])
@@ -36,7 +36,7 @@ def encode(docs: DataFrame, tokenizer_path: str, decoded: bool = False) -> DataF
 
 def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     """``doc_id, text`` from ``doc_id, ids``. Unknown ids are skipped, and broken characters become U+FFFD."""
-    tokenizer = Tokenizer(encoded.sparkSession, tokenizer_path)
+    tokenizer = load_tokenizer(encoded.sparkSession, tokenizer_path)
 
     def run(batch: pa.RecordBatch):
         data, bounds = bytes_of(batch["ids"])

@@ -5,7 +5,7 @@ smallest distance on a sphere. Queries and candidates fall into the cells of the
 A summary of each cell bounds how far its queries' answers can lie; a candidate is sent only to the
 groups of cells that it could serve, and each group is solved exactly, in blocks of bounded size.
 
-Pivots and summaries are all that reaches the driver; their size follows from ``n_pivots``, ``k`` and
+Pivots and summaries are all that is collected; their size follows from ``n_pivots``, ``k`` and
 the number of components. They affect the work, never the result.
 """
 

@@ -18,7 +18,7 @@ from crosstick.llm.arrays import as_binaries, bounds_of, owners
 from crosstick.llm.batches import ids_and_texts, map_batches
 from crosstick.llm.encoding import IN_LARGE_CHUNKS
 from crosstick.llm.scratch import keep
-from crosstick.llm.tokenizer import Tokenizer
+from crosstick.llm.tokenizer import load_tokenizer
 
 _PLACES = ("length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset")
 _MIN_LANES, _LANE_ROWS = 64, 1_000_000
@@ -31,7 +31,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_i
     the remainder. A null or empty text is the end id alone. Rows with a null or repeated id are
     documents like any other. ``ids`` is as in ``encoding``.
     """
-    tokenizer = Tokenizer(docs.sparkSession, tokenizer_path)
+    tokenizer = load_tokenizer(docs.sparkSession, tokenizer_path)
 
     def run(batch: pa.RecordBatch):
         ids, bounds = tokenizer.encode(batch["text"])

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from crosstick.llm.arrays import as_lists, bounds_of, list_bounds, owners, sums
 from crosstick.llm.batches import ids_and_texts, map_batches
 from crosstick.llm.encoding import IN_LARGE_CHUNKS
-from crosstick.llm.tokenizer import Tokenizer, segments
+from crosstick.llm.tokenizer import Tokenizer, load_tokenizer, segments
 
 _COUNTED = "doc_id long, text string, n_tokens long, char_tree array<int>, token_tree array<int>"
 _ORDERED_EDITS = """
@@ -36,7 +36,7 @@ Edit = tuple[int, int, str]
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, leaf_size: int = 16) -> DataFrame:
     """``doc_id, text, n_tokens, char_tree, token_tree``: the table to store until edits arrive."""
-    tokenizer = Tokenizer(docs.sparkSession, tokenizer_path)
+    tokenizer = load_tokenizer(docs.sparkSession, tokenizer_path)
 
     def run(batch: pa.RecordBatch):
         chars, tokens, bounds = _leaves(tokenizer, batch["text"], np.ones(len(batch), np.int64), leaf_size)
@@ -54,7 +54,7 @@ def apply_edits(counted: DataFrame, tokenizer_path: str, leaf_size: int = 16) ->
     remove a character twice. One without a start is ignored; other nulls are zero or empty.
     ``n_tokens_before`` and ``n_chars_encoded`` tell what the edits changed and cost.
     """
-    tokenizer = Tokenizer(counted.sparkSession, tokenizer_path)
+    tokenizer = load_tokenizer(counted.sparkSession, tokenizer_path)
 
     def run(batch: pa.RecordBatch):
         trees = list(map(SegmentTree, _split(batch["char_tree"]), _split(batch["token_tree"])))

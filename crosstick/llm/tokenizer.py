@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 import tokenizers
+from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
 from crosstick.llm.arrays import as_lists, as_strings, bounds_of, bytes_of, ranges
@@ -40,6 +41,11 @@ def tokenizer_file(name: str) -> str:
     return str(Path(os.environ["TOKENIZER_DIR"], name))
 
 
+def load_tokenizer(spark: SparkSession, path: str) -> "Tokenizer":
+    """Compile a file in the JSON format of the ``tokenizers`` library. Executors need no copy of it."""
+    return Tokenizer(spark.sparkContext.broadcast(_compile(Path(path).read_text(encoding="utf-8"))))
+
+
 def segments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Texts cut where white space begins, and the bounds of each text's segments.
 
@@ -64,8 +70,8 @@ class Tokenizer:
     ids of the segments that it has met, up to a fixed number of bytes.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._shared = spark.sparkContext.broadcast(_compile(Path(path).read_text(encoding="utf-8")))
+    def __init__(self, shared: Broadcast):
+        self._shared = shared
         self._known = pa.array([], pa.string())
         self._ids, self._bounds = np.zeros(0, "<u4"), bounds_of([])
 
