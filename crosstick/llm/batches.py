@@ -48,15 +48,15 @@ def by_groups(key: str, limit: int, weigh: str | None = None) -> Recut:
     def recut(batches: Batches) -> Batches:
         held, load = [], 0
         for batch in filter(len, batches):
-            runs = run_bounds(batch[key].to_numpy())
-            weights = np.diff(bounds_of(_sizes(batch[weigh]))[runs] if weigh else runs)
-            for groups in _slices(weights, limit):
-                part = batch[runs[groups.start] : runs[groups.stop]]
-                if 2 * load >= limit and held[-1][key][-1] != part[key][0]:
-                    yield pa.concat_batches(held)
-                    held, load = [], 0
-                held.append(part)
-                load += weights[groups].sum()
+            starts = run_bounds(batch[key].to_numpy())[:-1]
+            if held and held[-1][key][-1] == batch[key][0]:
+                starts = starts[1:]
+            before, done = bounds_of(_sizes(batch[weigh]) if weigh else np.ones(len(batch), int)), 0
+            while (group := np.searchsorted(before[starts], before[done] + limit - load)) < len(starts):
+                yield pa.concat_batches([*held, batch[done : starts[group]]])
+                held, load, done = [], 0, starts[group]
+            held.append(batch[done:])
+            load += before[-1] - before[done]
         if held:
             yield pa.concat_batches(held)
 
@@ -64,10 +64,10 @@ def by_groups(key: str, limit: int, weigh: str | None = None) -> Recut:
 
 
 def map_batches(
-    rows: DataFrame, function: Callable[[pa.RecordBatch], Sequence], schema: str, recut: Recut = iter
+    rows: DataFrame, function: Callable[[pa.RecordBatch], Sequence], schema: StructType | str, recut: Recut = iter
 ) -> DataFrame:
     """Apply a function that gives the columns of ``schema``, in order, for a batch that is not empty."""
-    target = to_arrow_schema(StructType.fromDDL(schema))
+    target = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
     def run(batches: Batches) -> Batches:
         for batch in filter(len, recut(batches)):

@@ -1,9 +1,10 @@
 """A linear classifier over character n-grams with naive Bayes features (Wang and Manning, 2012).
 
-A feature is the presence of a hashed n-gram, scaled by the logarithm of how much more often toxic
-texts have it than others. Logistic regression then weighs the features. The scaling lets telling
-n-grams have large effects at little cost to the penalty, and n-grams within words carry over to
-inflections and spellings that no labelled text has.
+A feature is how often a hashed n-gram occurs per thousand characters, scaled by the logarithm of
+how much more often toxic texts have it than others. Logistic regression then weighs the features.
+The scaling lets telling n-grams have large effects at little cost to the penalty, and n-grams
+within words carry over to spellings that no labelled text has. Going by density keeps chance hits
+in a long text from adding up to a verdict.
 
 Every input row is scored on its own, from its whole text alone, whether its id is null or repeated.
 A null or empty text has no features and gets the score of the intercept. A score that ties with
@@ -18,9 +19,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from crosstick.frames import summarize
 from crosstick.llm.arrays import as_lists, bounds_of, owners, sorted_set
@@ -29,6 +31,8 @@ from crosstick.llm.scratch import scratch
 
 _BUCKET_BITS = 23
 _HASH_FACTOR = np.uint32(0x9E3779B1)
+# Densities are per this many characters, and a shorter text counts as this long.
+_UNIT_CHARS = 1000
 
 
 @dataclass(frozen=True)
@@ -45,7 +49,7 @@ class ToxicityModel:
         cls,
         docs: DataFrame,
         labels: DataFrame,
-        sizes: tuple[int, ...] = (4, 5),
+        sizes: tuple[int, ...] = (4, 6, 8),
         max_labels: int = 500_000,
         max_features: int = 30_000,
         penalty: float = 1.0,
@@ -76,8 +80,8 @@ class ToxicityModel:
         features, weights, intercept = _Features(self.sizes, self.buckets), self.weights, self.intercept
 
         def run(texts: pa.Array):
-            row, feature = features.present(texts)
-            return [0.5 + 0.5 * np.tanh(0.5 * (intercept + np.bincount(row, weights[feature], len(texts))))]
+            row, feature, density = features.densities(texts)
+            return [0.5 + 0.5 * np.tanh(0.5 * (intercept + np.bincount(row, density * weights[feature], len(texts))))]
 
         return text_function(run, "score double")(text)["score"]
 
@@ -98,13 +102,15 @@ class _Features:
     sizes: tuple[int, ...]
     buckets: np.ndarray
 
-    def present(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Sorted pairs of a text's row and the number of a feature that it has."""
+    def densities(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Sorted pairs of a text's row and the number of a feature that it has, with its density there."""
         pairs = []
         for rows, buckets in _n_grams(texts, self.sizes):
             hits = np.flatnonzero(self._is_feature[buckets])
             pairs.append(rows[hits] << 32 | np.searchsorted(self.buckets, buckets[hits]))
-        return np.divmod(sorted_set(np.concatenate(pairs)), 1 << 32)
+        pairs, times = np.unique(np.concatenate(pairs), return_counts=True)
+        row, feature = np.divmod(pairs, 1 << 32)
+        return row, feature, times / np.maximum(pc.utf8_length(texts).fill_null(0).to_numpy() / _UNIT_CHARS, 1)[row]
 
     @cached_property
     def _is_feature(self) -> np.ndarray:
@@ -161,10 +167,9 @@ def _log_count_ratios(
 
 def _scaled_features(examples: DataFrame, features: _Features, ratios: np.ndarray) -> DataFrame:
     def run(batch: pa.RecordBatch):
-        row, feature = features.present(batch["text"])
-        return batch["label"], as_lists(feature, np.searchsorted(row, np.arange(len(batch) + 1)))
+        row, feature, density = features.densities(batch["text"])
+        bounds, sparse = np.searchsorted(row, np.arange(len(batch) + 1)), np.zeros(len(batch), np.int8)
+        parts = sparse, [len(ratios)] * len(batch), as_lists(feature, bounds), as_lists(density * ratios[feature], bounds)
+        return batch["label"], pa.StructArray.from_arrays(parts, VectorUDT.sqlType().names)
 
-    present = map_batches(examples, run, "label double, present array<string>", by_bytes())
-    vectors = CountVectorizerModel.from_vocabulary(list(map(str, range(len(ratios)))), "present", "ones")
-    scale = ElementwiseProduct(scalingVec=ratios, inputCol="ones", outputCol="features")
-    return scale.transform(vectors.transform(present)).select("label", "features")
+    return map_batches(examples, run, StructType().add("label", "double").add("features", VectorUDT()), by_bytes())
