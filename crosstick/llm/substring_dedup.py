@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crosstick.frames import summarize
+from crosstick.functions.values import identifier
 from crosstick.llm.arrays import as_strings, bounds_of, list_bounds, mix, owners, ranges, run_bounds, sums
 from crosstick.llm.batches import by_bytes, map_batches, map_groups, text_function, text_of
 from crosstick.llm.scratch import Stage, keep, scratch
@@ -48,7 +49,7 @@ def remove_repeats(docs: DataFrame, window: int = 35, group_size: int = 2000) ->
     rows, spans = _with_spans(docs, window, group_size)
     cut = _cutter()(F.when(spans.isNotNull(), text_of(docs["text"])), spans)
     text = F.when(spans.isNull(), docs["text"]).otherwise(cut["text"]).alias("text")
-    return rows.select(*(text if name == "text" else docs[place] for place, name in enumerate(docs.columns)))
+    return rows.select(*(text if name == "text" else docs[identifier(name)] for name in docs.columns))
 
 
 def _with_spans(docs: DataFrame, window: int, group_size: int) -> tuple[DataFrame, Column]:

@@ -104,8 +104,7 @@ class SegmentTree:
         width = len(self.chars) // 2
         if len(chars) > end - first:
             old = np.array([self.chars[width:], self.tokens[width:]])
-            leaves = np.hstack([old[:, :first], [chars, tokens], old[:, end:]])
-            leaves = leaves[:, leaves[0] > 0]
+            leaves = np.hstack([old[:, :first], [chars, tokens], old[:, end:][:, old[0, end:] > 0]])
             self.chars, self.tokens = (_heaps(row, bounds_of([len(row)]))[0].tolist() for row in leaves)
             return
         for tree, leaves in ((self.chars, chars), (self.tokens, tokens)):
