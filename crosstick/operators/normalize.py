@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from crosstick.frames import derive, derive_once, struct_of
 from crosstick.functions import clock, values
-from crosstick.sources.events import enveloped
+from crosstick.sources.events import SEAL, enveloped
 from crosstick.sources.schemas import BOOKS, QUOTES, TRADES, Dataset
 
 _OBJECT = "map<string, variant>"
@@ -52,11 +52,15 @@ def screen_responses(responses: DataFrame, symbol_map: DataFrame) -> DataFrame:
 
     The reasons are ``http``, ``unreadable``, ``venue_error``, ``unmapped`` and ``shape``. Bad
     values inside a payload of the right shape reject nothing.
+
+    A name may occur twice in an object, and its last value counts. Spark allows that only for a
+    whole session, so this turns on ``spark.sql.variant.allowDuplicateKeys`` and leaves it on.
     """
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     mapped = responses.join(symbol_map, ["venue", "source_symbol"], "left")
     opened = derive_once(mapped, envelope=f"try_parse_json({enveloped('body')})")
-    alone = f"{_get('envelope', '$.sealed', 'boolean')} AND {_get('envelope', '$.content[1]', 'variant')} IS NULL"
-    answered = derive_once(opened, answer=f"if({alone}, {_get('envelope', '$.content[0]', 'variant')}, NULL)")
+    alone = _get("envelope", f"$.{SEAL}[1].{SEAL}", "boolean")
+    answered = derive_once(opened, answer=f"if({alone}, {_get('envelope', f'$.{SEAL}[0]', 'variant')}, NULL)")
     member = f"try_element_at({_get('answer', '$.result', _OBJECT)}, source_symbol)"
     unwrapped = derive_once(answered, payload=f"if({_KRAKEN}, {member}, answer)")
     reason = f"""CASE

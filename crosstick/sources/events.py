@@ -1,5 +1,6 @@
 """JSON lines to typed columns, in one pass, for batch and streaming alike."""
 
+import secrets
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,9 @@ from crosstick.sources.schemas import FIELDS, Kind
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'damage')"
 _LEVELS_AS_TEXT = "array<struct<price: string, qty: string>>"
 
+# A name that no input can know.
+SEAL = f"k{secrets.token_hex(8)}"
+
 
 def parse_lines(lines: DataFrame, fields: Iterable[str]) -> DataFrame:
     """Add ``readable`` and the wanted event ``fields`` to rows that have a JSON ``line``.
@@ -43,18 +47,19 @@ def market_events(lines: DataFrame, fields: Iterable[str], settings: Settings) -
 
 
 def enveloped(text: str) -> str:
-    """``{"content": [text], "sealed": true}``.
+    """``{SEAL: [text, {SEAL: true}]}``.
 
-    Spark's JSON readers stop after the first value and ignore whatever follows it. Inside this
-    envelope, trailing text breaks the syntax, lengthens the list or hides the seal.
+    Spark's JSON readers stop after the first value and ignore whatever follows it. Here the seal is
+    the list's second item only if the text is exactly one value: anything more breaks the syntax,
+    ends the list early or pushes the seal on, and the text can forge neither list nor seal.
     """
-    return f"""concat('{{"content":[', {text}, '],"sealed":true}}')"""
+    return f"""concat('{{"{SEAL}":[', {text}, ',{{"{SEAL}":true}}]}}')"""
 
 
 def _envelope(fields: Sequence[str]) -> str:
     """The enveloped line as a struct, with the text of each field and any ``damage``."""
     layout = ", ".join(f"{field}: {_LEVELS_AS_TEXT if FIELDS[field] is Kind.LEVELS else 'string'}" for field in fields)
-    schema = f"content array<struct<{layout}>>, sealed boolean, damage string"
+    schema = f"{SEAL} array<struct<{layout}, {SEAL}: boolean>>, damage string"
     return f"from_json({enveloped('line')}, '{schema}', {_STRICT})"
 
 
@@ -65,7 +70,7 @@ def _event(fields: Sequence[str]) -> str:
         # A side of another shape is reported as damage too. Only those few lines are read a
         # second time, without their sides, to tell them from broken JSON.
         intact += f" OR exists(array({_envelope(['symbol'])}), header -> header.damage IS NULL)"
-    return f"if(envelope.sealed AND size(envelope.content) = 1 AND ({intact}), get(envelope.content, 0), NULL)"
+    return f"if(get(envelope.{SEAL}, 1).{SEAL} AND ({intact}), get(envelope.{SEAL}, 0), NULL)"
 
 
 def _typed(field: str) -> str:

@@ -21,7 +21,7 @@ def parsed(spark, lines: list[str | None], *fields: str) -> list[tuple]:
 def test_only_one_well_formed_object_is_readable(spark):
     good = ['{"symbol":"X"}', ' {\r\n"symbol" : "\\u0058" }\n', '{"relay":{"symbol":"Y"},"symbol":"X","more":[1]}']
     bad = [None, "", " ", "null", "5", '"X"', "[]", '[{"symbol":"X"}]', "<html>", '{"symbol":"X"', '{"symbol":"X",}']
-    bad += ['{"symbol":"X"}' + tail for tail in ("x", "{}", ",{}", "]", "]}", "}")]
+    bad += ['{"symbol":"X"}' + tail for tail in ("x", "{}", ",{}", "]", "]}", "}", '],"x":[1', '],"sealed":true}')]
     bad += ["{'symbol':'X'}", '{"symbol":"X","qty":NaN}', '{"symbol":"X","qty":01}', '{"symbol":"X\t"}']
 
     assert parsed(spark, good, "symbol") == [(True, "X")] * len(good)
