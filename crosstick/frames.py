@@ -56,10 +56,9 @@ def best_per_key(rows: DataFrame, keys: Iterable[str], rank: Iterable[str]) -> D
     return winners.selectExpr(*keys, "winner.*")
 
 
-def repeated(rows: DataFrame, times: str, chunk: int = 4096) -> DataFrame:
-    """Each row as often as its column ``times`` says. The copies of one row are made in chunks, on all cores."""
-    chunks = rows.selectExpr("*", f"explode(sequence(0L, {times} - 1, {chunk}L)) AS given")
-    chunks = chunks.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+def repeated(rows: DataFrame, times: str, chunk: int = 256) -> DataFrame:
+    """Each row as often as its column ``times`` says. The copies of one row are made in chunks, by several tasks."""
+    chunks = rows.selectExpr("*", f"explode(sequence(0L, {times} - 1, {chunk}L)) AS given").hint("rebalance")
     copies = chunks.selectExpr("*", f"explode(sequence(1L, least({times} - given, {chunk}L))) AS copy")
     return copies.drop(times, "given", "copy")
 

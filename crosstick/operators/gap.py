@@ -3,6 +3,9 @@
 Every function takes ``spreads``, with at most one row per symbol and second.
 """
 
+import math
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -10,7 +13,7 @@ from pyspark.sql import DataFrame
 from crosstick.frames import derive, summarize, union_all
 from crosstick.functions.values import NOISE, denoised, double
 from crosstick.operators.timeline import BLOCK_SEC, SO_FAR, in_blocks, over, within
-from crosstick.session import deal_out, stage
+from crosstick.session import stage
 
 # A gap of this size or more comes from a wrong price, not from the market.
 BAD_TICK_BPS = 100
@@ -30,7 +33,7 @@ def breakouts(spreads: DataFrame, look_back_sec: int = 60, min_rows: int = 10, t
     blocks = in_blocks(spreads.selectExpr("symbol", "time_sec", "gap_bps"), "time_sec", BLOCK_SEC, look_back_sec)
     recent = _seconds(-look_back_sec, -1)
     measured = derive(
-        deal_out(blocks, *_BLOCK),
+        blocks,
         baseline_rows=f"count(*) {recent}",
         mean=f"avg(gap_bps) {recent}",
         sd_bps=f"stddev_samp(gap_bps) {recent}",
@@ -41,25 +44,46 @@ def breakouts(spreads: DataFrame, look_back_sec: int = 60, min_rows: int = 10, t
     )
 
 
+# A block for smoothing lasts this many half-lives, which keeps its weights within the range of a double.
+_HALVINGS = 360
+
+
+def _carry(blocks: pa.Table) -> pa.Table:
+    """For each block of one symbol, the two sums of all earlier blocks, decayed to its end."""
+    rows, carried = blocks.sort_by("block").to_pylist(), {"gaps": 0.0, "weights": 0.0}
+    previous = rows[0]["block"]
+    for row in rows:
+        for name, earlier in carried.items():
+            decayed = math.ldexp(earlier, _HALVINGS * (previous - row["block"]))
+            carried[name], row[name] = decayed + row[name], decayed
+        previous = row["block"]
+    return pa.Table.from_pylist(rows, blocks.schema)
+
+
 def smoothed(spreads: DataFrame, half_life_sec: int = 10) -> DataFrame:
     """Add ``smoothed_bps``: the mean of all gaps so far, a gap's weight halving every ``half_life_sec``.
 
-    Weights are taken relative to the middle of a block, which turns the mean into two running
-    sums that stay within the range of a double. A block looks back 180 half-lives; older rows
-    weigh under 1e-54, far below the last bit of the sums.
+    Weights are taken relative to the end of a block, which turns the mean into two running sums.
+    Each block's sums are carried into all later ones, so no row is ever cut off.
     """
-    width = 720 * half_life_sec
-    blocks = in_blocks(spreads.selectExpr("symbol", "time_sec", "gap_bps"), "time_sec", width, 180 * half_life_sec)
-    weighted = derive(blocks, weight=f"pow(2, (time_sec - block * {width} - {width // 2}) / {half_life_sec})")
-    so_far = over(_BLOCK, "time_sec", SO_FAR)
-    averaged = derive(weighted, smoothed_bps=f"sum(weight * gap_bps) {so_far} / sum(weight) {so_far}")
-    return averaged.where("own").selectExpr("symbol", "time_sec", "gap_bps", "smoothed_bps")
+    width = _HALVINGS * half_life_sec
+    weighted = derive(
+        stage(spreads.selectExpr("symbol", "time_sec", "gap_bps"), "gaps"),
+        block=f"time_sec div {width}",
+        weight=f"pow(2, (time_sec % {width} - {width}) / {half_life_sec})",
+    )
+    sums = {"gaps": "sum(weight * gap_bps)", "weights": "sum(weight)"}
+    blocks = summarize(weighted, _BLOCK, **sums)
+    carried = blocks.groupBy("symbol").applyInArrow(_carry, blocks.schema)
+    gaps, weights = (f"({name} + {sql} {over(_BLOCK, 'time_sec', SO_FAR)})" for name, sql in sums.items())
+    averaged = derive(weighted.join(carried, _BLOCK), smoothed_bps=f"{gaps} / {weights}")
+    return averaged.selectExpr("symbol", "time_sec", "gap_bps", "smoothed_bps")
 
 
 def lead_lag(spreads: DataFrame, max_lag_sec: int = 5, bad_tick: float = 0.01, min_samples: int = 10) -> DataFrame:
     """Correlation of the first venue's one-second returns with the second venue's, ``lag_sec`` later."""
     mids = spreads.selectExpr("symbol", "time_sec", "a_mid", "b_mid")
-    blocks = deal_out(in_blocks(mids, "time_sec", BLOCK_SEC, back=max_lag_sec + 1, ahead=max_lag_sec), *_BLOCK)
+    blocks = in_blocks(mids, "time_sec", BLOCK_SEC, back=max_lag_sec + 1, ahead=max_lag_sec)
     changes = derive(blocks, **{venue: f"ln({venue}_mid / max({venue}_mid) {_seconds(-1, -1)})" for venue in "ab"})
     returns = derive(changes, **{venue: f"if(abs({venue}) < {double(bad_tick)}, {venue}, NULL)" for venue in "ab"})
     nearby = f"collect_list(if(b IS NULL, NULL, struct(time_sec AS b_sec, b))) {_seconds(-max_lag_sec, max_lag_sec)}"
@@ -98,70 +122,76 @@ def reversion(spreads: DataFrame, bad_tick_bps: float = BAD_TICK_BPS, min_exampl
 
 
 _TRIM_SCHEMA = (
-    "symbol string, total_values bigint, kept_values bigint, rounds bigint,"
-    " mean double, sd double, low double, high double, done boolean"
+    "symbol string, total_values bigint, rounds bigint, kept_values bigint,"
+    " mean double, sd double, low double, high double, done boolean, zones array<bigint>"
 )
+# Bins are resolved into their values in runs of this many.
+_ZONE_BINS = 8
 
 
-def _trim_bins(bins: pa.Table, deviations: float) -> pa.Table:
-    """Trim one symbol's histogram until it is stable or a cut falls inside a bin."""
+def _trimming_steps(bins: pa.Table, deviations: float) -> Iterator[tuple[dict, bool]]:
+    """Each step's figures, and whether it cut through a bin. The steps after such a one are estimates."""
     count, centre, scatter, least, greatest = (
         bins[name].to_numpy() for name in ("count", "centre", "scatter", "least", "greatest")
     )
-    symbol, total_values, rounds = (bins[name][0].as_py() for name in ("symbol", "total_values", "rounds"))
-    low, high = least.min(), greatest.max()
-    kept = np.ones(len(count), bool)
-    while True:
+    low, high, kept = least.min(), greatest.max(), np.ones(len(count), bool)
+    while kept.any():
         size = count[kept].sum()
         mean = (count * centre)[kept].sum() / size
         sd = np.sqrt((count * (scatter + (centre - mean) ** 2))[kept].sum() / size)
         reach = deviations * sd + float(NOISE)
         low, high = max(low, mean - reach), min(high, mean + reach)
         cut = kept & ((least < low) | (greatest > high))
-        rounds += int(cut.any())
-        kept &= (greatest >= low) & (least <= high)
-        if not cut.any() or (cut & kept).any():
+        figures = {"kept_values": size, "mean": mean, "sd": sd, "low": low, "high": high, "done": not cut.any()}
+        yield figures, (cut & (greatest >= low) & (least <= high)).any()
+        dropped = cut & ((centre.clip(least, greatest) < low) | (centre.clip(least, greatest) > high))
+        if not dropped.any():
+            return
+        kept &= ~dropped
+
+
+def _trim_bins(bins: pa.Table, deviations: float, resolution: int) -> pa.Table:
+    """Trim one symbol's histogram as far as that is exact, and name the ``zones`` where further cuts should fall."""
+    symbol, total_values, rounds = (bins[name][0].as_py() for name in ("symbol", "total_values", "rounds"))
+    steps = _trimming_steps(bins, deviations)
+    for figures, through_a_bin in steps:
+        rounds += not figures["done"]
+        if through_a_bin:
             break
-    outcome = {
-        "symbol": symbol,
-        "total_values": max(total_values, count.sum()),
-        "kept_values": size,
-        "rounds": rounds,
-        "mean": mean,
-        "sd": sd,
-        "low": low,
-        "high": high,
-        "done": not cut.any(),
-    }
-    return pa.Table.from_pylist([outcome])
+    cuts = [(later["low"], later["high"]) for later, _ in [(figures, True), *steps]]
+    zones = np.unique(np.floor(np.arcsinh(cuts).reshape(-1, 1) * resolution / _ZONE_BINS) + [-1, 0, 1])
+    outcome = {"symbol": symbol, "total_values": max(total_values, bins["count"].to_numpy().sum()), "rounds": rounds}
+    return pa.Table.from_pylist([outcome | figures | {"zones": zones.astype(np.int64)}])
 
 
 def _trim_pass(gaps: DataFrame, deviations: float, resolution: int) -> DataFrame:
-    """One row per symbol. A histogram's size depends on the range of the gaps, not on their number."""
+    """One row per symbol. Outside the ``zones``, a histogram's size depends only on the range of the gaps."""
+    place = f"asinh(gap_bps) * {resolution}"
+    value = f"if(array_contains(zones, floor({place} / {_ZONE_BINS})), gap_bps, NULL) AS value"
     bins = summarize(
         gaps,
-        ["symbol", "total_values", "rounds", f"floor(asinh(gap_bps) * {resolution}) AS bin"],
+        ["symbol", "total_values", "rounds", f"floor({place}) AS bin", value],
         count="count(*)",
         centre="avg(gap_bps)",
         scatter="var_pop(gap_bps)",
         least="min(gap_bps)",
         greatest="max(gap_bps)",
     )
-    return bins.groupBy("symbol").applyInArrow(lambda table: _trim_bins(table, deviations), _TRIM_SCHEMA)
+    return bins.groupBy("symbol").applyInArrow(lambda table: _trim_bins(table, deviations, resolution), _TRIM_SCHEMA)
 
 
 def robust_baseline(spreads: DataFrame, deviations: float = 3.0, resolution: int = 4096) -> DataFrame:
     """Per symbol, mean and deviation of the gap after trimming outliers until none is left.
 
-    Each pass sums the remaining gaps up in a fine histogram, with ``resolution`` bins per factor
-    of e, and trims that for as long as every cut falls between bins. A cut inside a bin is
-    applied to the gaps themselves by another pass. The result is exact, yet usually takes a
-    single pass rather than one for each trimming step.
+    A pass sums the remaining gaps up in a fine histogram, with ``resolution`` bins per factor of e,
+    and trims that for as long as every cut falls between bins. From there it estimates where all
+    further cuts will fall, and the next pass keeps single values around those places. The result
+    is exact and takes one or two passes; only a cut that misses its estimate costs another.
     """
     if deviations < 1:
         raise ValueError("trimming at less than one deviation could drop every value")
     gaps = stage(spreads.selectExpr("symbol", "gap_bps"), "gaps")
-    remaining = derive(gaps, total_values="0L", rounds="0L")
+    remaining = derive(gaps, total_values="0L", rounds="0L", zones="CAST(array() AS array<bigint>)")
     finished = []
     while True:
         outcome = stage(_trim_pass(remaining, deviations, resolution), "trimming")

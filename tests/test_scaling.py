@@ -5,12 +5,14 @@ import re
 import pytest
 
 from crosstick.functions.clock import DAY_MS
+from crosstick.jobs.daily import DAILY_JOBS
+from crosstick.learning import examples
 from crosstick.operators import books, quotes
 from crosstick.plans.catalog import QUERIES
 from crosstick.plans.inputs import Inputs
 from crosstick.session import configured
 from crosstick.sources.archive import CaptureArchive
-from crosstick.sources.days import Days
+from crosstick.sources.days import ALL_DAYS, Days
 from crosstick.sources.schemas import QUOTES
 from tests.builders import MONDAY, MONDAY_MS, flat_book, lines_of, messages, quote, trade, write_captures
 from tests.comparing import plan_of
@@ -79,6 +81,30 @@ def test_quotes_are_scanned_and_parsed_once(spark, odd_dir, name):
     assert final_plan.count("FileScan") == final_plan.count("from_json(") == 1
 
 
+@pytest.mark.parametrize("name", ["gap_zscore_alerts", "venue_lead_lag", "bbo_interval_signals", "examples"])
+def test_no_shuffle_after_the_parse_has_a_fixed_number_of_tasks(spark, odd_dir, monkeypatch, name):
+    monkeypatch.setattr("crosstick.session.is_narrow", lambda scan: False)
+    if name in QUERIES:
+        result = QUERIES[name](spark, odd_dir)
+    else:
+        inputs = Inputs(spark, odd_dir)
+        result = examples.confirmation_examples(inputs.opportunities(), inputs.distinct_trades())
+
+    assert "Exchange" in plan_of(result) and "REPARTITION_BY_NUM" not in plan_of(result)
+
+
+@pytest.mark.parametrize("kind", DAILY_JOBS.values(), ids=DAILY_JOBS)
+def test_a_daily_job_parses_each_dataset_once_and_stays_in_the_jvm(spark, odd_dir, output, kind):
+    results = kind(CaptureArchive(spark, odd_dir), output).compute(ALL_DAYS)
+    results.collect()
+
+    executed = plan_of(results).partition("== Initial Plan ==")[0]
+    assert not re.search("CartesianProduct|NestedLoopJoin|Python|Arrow|ExistingRDD|SinglePartition", executed)
+    for field in ("bid_price", "bids", "side"):
+        assert len(re.findall(rf"from_json\(.*StructField\({field},.*", executed)) <= 1
+    assert executed.count("FileScan") == len(kind.datasets)
+
+
 def test_each_side_of_a_pair_of_books_is_walked_once(spark, odd_dir):
     assert plan_of(books.depth_opportunities(Inputs(spark, odd_dir).books())).count(" aggregate(") == 4
 

@@ -4,6 +4,7 @@ import random
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -124,6 +125,21 @@ def test_smoothing_reaches_across_blocks_and_long_pauses(spark):
     assert_rows(found, [(key, time, value, mean(key, time)) for key, time, value in rows])
 
 
+def test_smoothing_forgets_nothing_that_still_has_weight(spark):
+    rows = [("S", 5_399, 1e60), ("S", 7_200, 1.0), ("T", 0, 1e300), ("T", 9_000, 1.0)]
+
+    found = gap.smoothed(frame(spark, "symbol string, time_sec bigint, gap_bps double", rows))
+
+    assert_rows(found.select("smoothed_bps"), [(1e60,), (1 + 1e60 * 0.5**180.1,), (1e300,), (1e300 * 0.5**900,)])
+
+
+def trimmed(values: np.ndarray) -> tuple:
+    kept, trims = values, 0
+    while (outside := abs(kept - kept.mean()) > 3 * kept.std() + 1e-9).any():
+        kept, trims = kept[~outside], trims + 1
+    return len(values), len(kept), trims, float(kept.mean()), float(kept.std())
+
+
 @pytest.mark.parametrize("resolution", [8, 4_096])
 def test_trimming_is_exact_however_coarse_its_histogram(spark, resolution):
     samples = {"heavy": np.random.default_rng(12).standard_t(2, 600), "flat": np.full(20, 0.1), "single": np.ones(1)}
@@ -131,13 +147,17 @@ def test_trimming_is_exact_however_coarse_its_histogram(spark, resolution):
 
     found = gap.robust_baseline(frame(spark, "symbol string, gap_bps double", rows), resolution=resolution)
 
-    expected = []
-    for symbol, values in samples.items():
-        kept, trims = values, 0
-        while (outside := abs(kept - kept.mean()) > 3 * kept.std() + 1e-9).any():
-            kept, trims = kept[~outside], trims + 1
-        expected.append((symbol, len(values), len(kept), trims, float(kept.mean()), float(kept.std())))
-    assert_rows(found, expected)
+    assert_rows(found, [(symbol, *trimmed(values)) for symbol, values in samples.items()])
+
+
+def test_a_week_of_heavy_tailed_seconds_is_trimmed_in_two_passes(spark, monkeypatch):
+    values, passes, trim_pass = np.random.default_rng(13).standard_t(2, 600_000), [], gap._trim_pass
+    monkeypatch.setattr(gap, "_trim_pass", lambda *arguments: passes.append(1) or trim_pass(*arguments))
+
+    found = gap.robust_baseline(spark.createDataFrame(pa.table({"gap_bps": values})).selectExpr("*", "'S' AS symbol"))
+
+    assert_rows(found, [("S", *trimmed(values))])
+    assert len(passes) == 2 and trimmed(values)[2] > 8
 
 
 @settings(database=None, derandomize=True)
