@@ -13,11 +13,6 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Each job generates some 70 classes. With the usual 100 entries, jobs that take turns keep recompiling.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Join state outgrows the heap on a busy stream.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

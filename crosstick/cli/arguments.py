@@ -26,7 +26,7 @@ def build_parser() -> Parser:
         commands.catch_up: (*batch, _add_days, _add_catalog, _add_store),
         commands.reprocess: (*batch, _add_days, _add_catalog, _add_store),
         commands.merge_late: (*batch, _add_days),
-        commands.rollup: (_add_output,),
+        commands.rollup: (_add_output, _add_days),
         commands.normalize: (_add_captures, _add_text_archive, _add_output),
         commands.register: (_add_text_archive, _add_database),
         commands.validate: (*batch, _add_days),
@@ -104,7 +104,7 @@ def _add_store(parser: Parser) -> None:
 
 
 def _add_catalog(parser: Parser) -> None:
-    parser.add_argument("--expose", metavar="DATABASE", help="keep views of the result tables in this database")
+    parser.add_argument("--expose", metavar="DATABASE", help="from now on, keep the results as tables there")
 
 
 def _add_settings(parser: Parser) -> None:
@@ -128,7 +128,7 @@ def _add_stream(parser: Parser) -> None:
     parser.add_argument("--trigger", default=CONTINUOUS.trigger, help="pause between micro-batches")
     parser.add_argument("--once", action="store_true", help="process what is there, then stop")
     parser.add_argument("--checkpoint", default=CONTINUOUS.checkpoint, help="a new name starts afresh")
-    parser.add_argument("--partition-ms", type=int, default=CONTINUOUS.partition_ms, help="span of a table's parts")
+    parser.add_argument("--partition-ms", type=int, default=CONTINUOUS.partition_ms, help="least span of a part")
     parser.add_argument("--disorder-ms", type=int, default=5_000, help="how far the source's partitions may drift")
     parser.add_argument("--route-to", metavar="SERVERS", help="let the router publish to Kafka instead of files")
 

@@ -7,7 +7,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crosstick.frames import union_all
 from crosstick.jobs import upkeep
 from crosstick.jobs.batch_layer import BatchLayer
 from crosstick.jobs.cell_store import CellStore
@@ -15,11 +14,11 @@ from crosstick.jobs.daily import DAILY_JOBS, DailyJob, DepthJob, QuoteJob
 from crosstick.jobs.ingest import Ingest
 from crosstick.jobs.late_merge import LateBookMerge
 from crosstick.jobs.rollup import Rollup
+from crosstick.jobs.stores import Stores
 from crosstick.operators import reports, serving
 from crosstick.plans.catalog import QUERIES
 from crosstick.settings import Settings
 from crosstick.sinks import keyed_server
-from crosstick.sinks.cells import SIGNAL_CELLS
 from crosstick.sources import broker
 from crosstick.sources.archive import Archive, CaptureArchive, TextArchive
 from crosstick.sources.captures import read_capture, stream_capture
@@ -35,25 +34,19 @@ Arguments = argparse.Namespace
 
 def daily(spark: SparkSession, args: Arguments) -> None:
     """Run one daily job for one day, today by default."""
-    job = DAILY_JOBS[args.job](_archive(spark, args), args.output, _settings(args))
-    if done := job.run(Days.only(args.day) if args.day else None):
-        _distribute([job], Days.listed(done), args)
+    job = DAILY_JOBS[args.job](_archive(spark, args), args.output, _settings(args), _store(args))
+    _expose([job], args)
+    job.run(Days.only(args.day) if args.day else None)
 
 
 def catch_up(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run all daily jobs for the archived days that the ledger lacks, and show the ledger."""
-    layer = BatchLayer(_archive(spark, args), args.output, _settings(args))
-    ledger = layer.catch_up(_days(args))
-    _distribute(layer.jobs, _days(args), args)
-    return ledger.orderBy("dt", "job")
+    return _batch_layer(spark, args).catch_up(_days(args)).orderBy("dt", "job")
 
 
 def reprocess(spark: SparkSession, args: Arguments) -> DataFrame:
     """Rebuild the results of a range of days from their pooled lines, and show what changed."""
-    layer = BatchLayer(_archive(spark, args), args.output, _settings(args))
-    changes = layer.reprocess(_days(args))
-    _distribute(layer.jobs, _days(args), args)
-    return changes.orderBy("dt", "job")
+    return _batch_layer(spark, args).reprocess(_days(args)).orderBy("dt", "job")
 
 
 def merge_late(spark: SparkSession, args: Arguments) -> None:
@@ -62,10 +55,10 @@ def merge_late(spark: SparkSession, args: Arguments) -> None:
 
 
 def rollup(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Refresh the hourly, daily and overall totals from the history tables, and show the overall ones."""
+    """Refresh the totals of a range of result dates from the history tables, and show the overall ones."""
     totals = Rollup(spark, args.output)
-    totals.refresh(*(kind.history_table(spark, args.output).read() for kind in (QuoteJob, DepthJob)))
-    return totals.table.read().where("grain = 'all'").orderBy("kind", "symbol", "direction")
+    totals.refresh(*(kind.history_table(spark, args.output).read() for kind in (QuoteJob, DepthJob)), _days(args))
+    return totals.read().where("grain = 'all'").orderBy("kind", "symbol", "direction")
 
 
 def normalize(spark: SparkSession, args: Arguments) -> None:
@@ -116,7 +109,8 @@ def live(spark: SparkSession, args: Arguments) -> None:
         broker=args.route_to,
     )
     job = LIVE_JOBS[args.job](spark, args.output, _settings(args), options)
-    job.start(*_streams(job, args)).awaitTermination()
+    with job.running(*_streams(job, args)) as running:
+        running.awaitTermination()
 
 
 def replay_captures(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -126,20 +120,19 @@ def replay_captures(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def serve(spark: SparkSession, args: Arguments) -> DataFrame:
     """Show a serving view of the tables that the daily and live jobs have written."""
-    signals = LIVE_JOBS[args.signals_of](spark, args.output).table
-    history = QuoteJob.history_table(spark, args.output)
+    stores = Stores(spark, args.output, LIVE_JOBS[args.signals_of])
+    signals, history = stores.signals, QuoteJob.history_table(spark, args.output)
     if args.view == "merged":
         merged = reports.merged_view(history.read(), signals.read(), args.open_day)
         return merged.orderBy("time_sec", "symbol", ascending=False)
     if args.view == "agreement":
         return reports.layer_agreement(history.read(), signals.read()).orderBy("dt", "symbol")
 
-    if args.from_puts:
-        writes = CellStore(spark, args.output).cells.read()
-    else:
-        tables = {kind.layout.store: kind.keyed_table(spark, args.output) for kind in DAILY_JOBS.values()}
-        tables[SIGNAL_CELLS.store] = signals
-        writes = union_all(serving.table_writes(table.read(), store) for store, table in tables.items())
+    if args.view != "overview" and not args.from_puts and not args.per_symbol:
+        look_up = stores.latest_signals if args.view == "signals" else stores.confirmed_trades
+        return look_up(args.limit, args.by_time).orderBy("place")
+
+    writes = CellStore(spark, args.output).cells.read() if args.from_puts else stores.writes()
     if args.view == "overview":
         return serving.symbol_overview(writes).orderBy("store_name", "symbol")
     scan = serving.latest_signals if args.view == "signals" else serving.confirmed_trades
@@ -175,12 +168,15 @@ def _store(args: Arguments) -> Callable[[], keyed_server.StoreClient] | None:
     return partial(keyed_server.HBaseClient, args.hbase, args.hbase_port, dict(args.hbase_table or ()))
 
 
-def _distribute(jobs: Sequence[DailyJob], days: Days, args: Arguments) -> None:
-    for job in jobs:
-        if args.expose:
-            job.expose(args.expose)
-        if connect := _store(args):
-            keyed_server.publish(job.served(days), job.layout.store, connect)
+def _expose(jobs: Sequence[DailyJob], args: Arguments) -> None:
+    for job in jobs if args.expose else ():
+        job.expose(args.expose)
+
+
+def _batch_layer(spark: SparkSession, args: Arguments) -> BatchLayer:
+    layer = BatchLayer(_archive(spark, args), args.output, _settings(args), _store(args))
+    _expose(layer.jobs, args)
+    return layer
 
 
 def _streams(job: LiveJob, args: Arguments) -> list[DataFrame]:

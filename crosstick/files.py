@@ -2,6 +2,7 @@
 
 import uuid
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -16,11 +17,6 @@ class Files:
         self._fs = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
         self._own: set[str] = set()
 
-    @property
-    def is_local(self) -> bool:
-        """Whether this is the machine's own disk."""
-        return self._fs.getUri().getScheme() == "file"
-
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
@@ -43,6 +39,13 @@ class Files:
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 
+    def set_time(self, path: str, modified_ms: int) -> None:
+        """Some file systems ignore this without a word; here that is an error."""
+        file = self._path(path)
+        self._fs.setTimes(file, modified_ms, -1)
+        if self._fs.getFileStatus(file).getModificationTime() != modified_ms:
+            raise OSError(f"could not set the time of {path}")
+
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:
@@ -95,6 +98,14 @@ class Files:
         return self._fs.globStatus(self._path(f"{folder}/{pattern}")) or []
 
 
+def open_file_system(absolute: str) -> tuple[fs.FileSystem, str]:
+    """For Python code in tasks: Arrow's file system and path for a result of ``Files.absolute``."""
+    scheme, _, rest = absolute.partition(":")
+    if scheme == "file":
+        return fs.LocalFileSystem(), rest
+    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")
+
+
 def _relative(status, pattern: str) -> str:
     depth = pattern.count("/") + 1
     return "/".join(status.getPath().toString().split("/")[-depth:])

@@ -7,8 +7,8 @@ from itertools import batched
 from pyspark.sql import DataFrame
 
 from crosstick.frames import derive, summarize, union_all
-from crosstick.jobs.daily import ConfirmJob, DailyJob, DepthJob, QuoteJob
-from crosstick.session import for_each, side_by_side
+from crosstick.jobs.daily import ConfirmJob, Connect, DailyJob, DepthJob, QuoteJob
+from crosstick.session import for_each, side_by_side, stage
 from crosstick.settings import DEFAULTS, Settings
 from crosstick.sinks.table import Table, having
 from crosstick.sources.archive import Archive
@@ -23,12 +23,12 @@ _LEDGER_SCHEMA = "job string, dt string, status string, input_rows bigint, histo
 class BatchLayer:
     """Runs the jobs over shared input and keeps a ledger with the outcome of each job and day."""
 
-    def __init__(self, archive: Archive, output: str, settings: Settings = DEFAULTS):
+    def __init__(self, archive: Archive, output: str, settings: Settings = DEFAULTS, store: Connect | None = None):
         self.spark = archive.spark
         self.archive = archive
-        self.quotes = QuoteJob(archive, output, settings)
-        self.depth = DepthJob(archive, output, settings)
-        self.confirm = ConfirmJob(archive, output, settings)
+        self.quotes = QuoteJob(archive, output, settings, store)
+        self.depth = DepthJob(archive, output, settings, store)
+        self.confirm = ConfirmJob(archive, output, settings, store)
         self.jobs = (self.quotes, self.depth, self.confirm)
         self.ledger = Table(self.spark, f"{output}/ledger", _LEDGER_SCHEMA, ["dt"])
 
@@ -37,20 +37,24 @@ class BatchLayer:
 
         The days of one step share their Spark jobs and enter the ledger together, after their
         tables. A stop therefore costs one step at most, and repeating that step doubles nothing.
-        A day in the ledger is not looked at again, so ``days`` should end before today.
+        A day in the ledger is looked at again only once a job that lacked input has all of it, so
+        ``days`` should end before today.
         """
         stored = self._stored_days(days)
+        complete = {job.name: set.intersection(*(stored[dataset] for dataset in job.datasets)) for job in self.jobs}
+        lacking = self.ledger.read(having("dt", days)).where("status = 'no_input'").collect()
         pending = set.union(*stored.values()) - self.ledger.partitions("dt")
+        pending |= {entry.dt for entry in lacking if entry.dt in complete[entry.job]}
         for step in batched(sorted(pending), days_per_step):
-            ready = {job: set(step).intersection(*(stored[dataset] for dataset in job.datasets)) for job in self.jobs}
+            ready = {job: complete[job.name].intersection(step) for job in self.jobs}
             self._run({job: Days.listed(found) for job, found in ready.items() if found})
             self.ledger.replace(self._outcomes(Days.listed(step)), having("dt", step))
             log.info("batch layer finished %s", ", ".join(step))
         return self.ledger.read(having("dt", days))
 
-    def run(self, days: Days = ALL_DAYS, serve: bool = True) -> None:
+    def run(self, days: Days = ALL_DAYS, per_day: bool = True, serve: bool = True) -> None:
         """Run the jobs on ``days`` whatever the ledger says. Without ``serve``, write only history."""
-        self._run(self._all_jobs_on(days), serve=serve)
+        self._run(self._all_jobs_on(days), per_day, serve)
 
     def reprocess(self, days: Days = ALL_DAYS) -> DataFrame:
         """Replace the results of ``days`` by those of all their lines pooled; report the change.
@@ -58,8 +62,8 @@ class BatchLayer:
         Pooling lets late lines meet their partners and lets trades after midnight confirm. The
         report compares rows and rowkeys before and after, per job and result date.
         """
-        before = derive(self._history_keys(days), pooled="false")
-        self._run(self._all_jobs_on(days), per_day=False)
+        before = derive(stage(self._history_keys(days), "history-keys"), pooled="false")
+        self.run(days, per_day=False)
         both = before.union(derive(self._history_keys(days), pooled="true"))
         keys = summarize(both, ["job", "dt", "rowkey"], old="count_if(NOT pooled)", new="count_if(pooled)")
         return summarize(
@@ -72,12 +76,16 @@ class BatchLayer:
             keys_kept="count_if(old > 0 AND new > 0)",
         )
 
+    def archived_days(self, days: Days = ALL_DAYS) -> list[str]:
+        """Those of ``days`` on which any dataset has lines, in calendar order."""
+        return sorted(set.union(*self._stored_days(days).values()))
+
     def _stored_days(self, days: Days) -> dict[Dataset, set[str]]:
         return for_each(self.spark, DATASETS, lambda dataset: set(self.archive.stored_days(dataset, days)))
 
     def _all_jobs_on(self, days: Days) -> dict[DailyJob, Days]:
         """Days that the archive no longer has are left out, so that their results are not lost as well."""
-        archived = set.union(*self._stored_days(days).values())
+        archived = self.archived_days(days)
         return dict.fromkeys(self.jobs, Days.listed(archived)) if archived else {}
 
     def _run(self, work: Mapping[DailyJob, Days], per_day: bool = True, serve: bool = True) -> None:
@@ -105,7 +113,6 @@ class BatchLayer:
         side_by_side(self.spark, depth_branch, quote_branch)
 
     def _history_keys(self, days: Days) -> DataFrame:
-        """The keys in the three history tables as they are now; later writes do not change them."""
         return union_all(
             job.recorded(days).selectExpr(f"'{job.name}' AS job", "dt", "input_dt", "rowkey") for job in self.jobs
         )

@@ -2,17 +2,20 @@
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Container
+from collections.abc import Callable, Container
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from crosstick.frames import best_per_key, derive
+from crosstick.functions.values import is_one_of
 from crosstick.operators import books, confirmation, quotes, trades
 from crosstick.session import for_each
 from crosstick.settings import DEFAULTS, Settings
+from crosstick.sinks import keyed_server
 from crosstick.sinks.cells import CONFIRMATION_CELLS, DEPTH_RESULT_CELLS, QUOTE_RESULT_CELLS, CellLayout
+from crosstick.sinks.history import PARTITIONS, History
 from crosstick.sinks.table import Table, having
 from crosstick.sources.archive import Archive
 from crosstick.sources.days import ALL_DAYS, Days, today
@@ -21,7 +24,8 @@ from crosstick.sources.schemas import BOOKS, QUOTES, TRADES, Dataset
 log = logging.getLogger(__name__)
 
 _AUDIT = "time_sec bigint, processed_at timestamp, input_dt date"
-_PARTITIONS = ("dt", "input_dt")
+
+Connect = Callable[[], keyed_server.StoreClient]
 
 
 class DailyJob(ABC):
@@ -32,9 +36,12 @@ class DailyJob(ABC):
     A late line yields a result for an earlier date than that of its archive day. Both tables are
     therefore partitioned by the result's date ``dt`` and, below that, by the archive day
     ``input_dt``: running a day again replaces exactly what it wrote before.
+
+    With a ``store`` to connect to, every change of the keyed table is made there as well.
     """
 
     name: ClassVar[str]
+    history_name: ClassVar[str]
     datasets: ClassVar[tuple[Dataset, ...]]
     layout: ClassVar[CellLayout]
     # The columns that users see of a result, and those that history keeps to trace and rank it.
@@ -43,23 +50,24 @@ class DailyJob(ABC):
     # Of the results that share a rowkey and an archive day, the greatest in this order is served.
     preference: ClassVar[tuple[str, ...]] = ()
 
-    def __init__(self, archive: Archive, output: str, settings: Settings = DEFAULTS):
+    def __init__(self, archive: Archive, output: str, settings: Settings = DEFAULTS, store: Connect | None = None):
         self.spark = archive.spark
         self.archive = archive
         self.settings = settings
+        self.store = store
         self.history = self.history_table(self.spark, output)
         self.keyed = self.keyed_table(self.spark, output)
 
     @classmethod
-    def history_table(cls, spark: SparkSession, output: str) -> Table:
+    def history_table(cls, spark: SparkSession, output: str) -> History:
         """The job's history under ``output``. Readers need no archive to open it."""
-        return Table(spark, f"{output}/history/{cls.name}", f"{cls.shown}, {cls.traced}, {_AUDIT}", _PARTITIONS)
+        return History(spark, f"{output}/history", cls.history_name, f"{cls.shown}, {cls.traced}, {_AUDIT}")
 
     @classmethod
     def keyed_table(cls, spark: SparkSession, output: str) -> Table:
         """The job's keyed table under ``output``."""
         schema = f"{cls.shown}, {cls.traced}, {_AUDIT}, cells map<string, string>"
-        return Table(spark, f"{output}/keyed/{cls.layout.store}", schema, _PARTITIONS)
+        return Table(spark, f"{output}/keyed/{cls.layout.store}", schema, PARTITIONS)
 
     @abstractmethod
     def compute(self, days: Days, per_day: bool = True) -> DataFrame:
@@ -102,12 +110,24 @@ class DailyJob(ABC):
             return
         results = self.history.read(lambda partition: partition["dt"] in rebuilt or partition["input_dt"] in days)
         served = self.keyed.read(having("dt", merged)).drop("cells")
-        winners = best_per_key(results.union(served), ["rowkey"], ["input_dt", *self.preference])
-        self.keyed.replace(self.layout.attach(winners), having("dt", rebuilt | merged))
+        winners = self.layout.attach(best_per_key(results.union(served), ["rowkey"], ["input_dt", *self.preference]))
+        if self.store:
+            # Before the table changes, so that a run which is repeated still knows what to withdraw.
+            self._send_changes(self.keyed.read(having("dt", rebuilt | merged)), winners, days)
+        self.keyed.replace(winners, having("dt", rebuilt | merged))
+        for database in self.history.databases():
+            self.keyed.expose(database, self.layout.store)
+
+    def _send_changes(self, before: DataFrame, after: DataFrame, days: Container[str]) -> None:
+        """Send the keys that these days win or hand back to another day, and delete those that nobody wins."""
+        unaffected = [day for day in self.keyed.partitions("input_dt") if day not in days]
+        kept = before.where(is_one_of("string(input_dt)", unaffected))
+        keyed_server.publish(after.join(kept, ["rowkey", "input_dt"], "left_anti"), self.layout.store, self.store)
+        keyed_server.withdraw(before.join(after, "rowkey", "left_anti"), self.layout.store, self.store)
 
     def expose(self, database: str) -> None:
-        """Make both tables available to SQL, as ``JOB_history`` and under the name of the store."""
-        self.history.expose(database, f"{self.name}_history")
+        """Make the history a catalog table and the keyed table a view. From then on every run keeps both current."""
+        self.history.register(database)
         self.keyed.expose(database, self.layout.store)
 
     def recorded(self, days: Container[str] = ALL_DAYS) -> DataFrame:
@@ -127,6 +147,7 @@ class QuoteJob(DailyJob):
     """Pairs the two venues' best quotes within each second and keeps those that cross."""
 
     name = "bbo"
+    history_name = "arbitrage_bbo_batch"
     datasets = (QUOTES,)
     layout = QUOTE_RESULT_CELLS
     shown = """
@@ -144,6 +165,7 @@ class DepthJob(DailyJob):
     """Walks the two venues' books of each second for the notional and keeps what pays."""
 
     name = "depth"
+    history_name = "arbitrage_depth_batch"
     datasets = (BOOKS,)
     layout = DEPTH_RESULT_CELLS
     shown = """
@@ -161,6 +183,7 @@ class ConfirmJob(DailyJob):
     """Lists, for each depth opportunity, the seconds in which both its legs then really traded."""
 
     name = "confirm"
+    history_name = "arbitrage_trades_confirmed_batch"
     datasets = (BOOKS, TRADES)
     layout = CONFIRMATION_CELLS
     shown = """

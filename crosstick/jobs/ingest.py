@@ -6,23 +6,28 @@ from crosstick.frames import derive, partitioned_writer
 from crosstick.functions import clock
 from crosstick.operators import normalize
 from crosstick.session import for_each, side_by_side, spread
+from crosstick.sinks.batch_files import BatchFiles
 from crosstick.sources.archive import TextArchive
 from crosstick.sources.captures import read_capture
 from crosstick.sources.schemas import DATASETS, Dataset
 
+_FINGERPRINT = "concat_ws('-', count(*), hex(bit_xor(xxhash64(response_id, ingest_id, ts_ingest_ms))))"
+
 
 class Ingest:
     """Normalizes the captured ``venue_responses`` of a folder, with the help of its ``symbol_map``.
 
-    The archive and the dead letters are appended to, so each capture is to be ingested once.
+    The archive and the dead letters are appended to, under a fingerprint of the responses. Ingesting
+    the same ones again finishes what a stop has left undone, and otherwise adds nothing.
     """
 
     def __init__(self, data_dir: str, archive: TextArchive, output: str):
         self.spark = archive.spark
         self.archive = archive
         self._dead_letter_path = f"{output}/rejected_responses"
-        responses = spread(read_capture(self.spark, data_dir, "venue_responses"))
-        self._screened = normalize.screen_responses(responses, read_capture(self.spark, data_dir, "symbol_map"))
+        responses, symbols = (read_capture(self.spark, data_dir, name) for name in ("venue_responses", "symbol_map"))
+        self._screened = normalize.screen_responses(spread(responses), symbols)
+        self._batch = responses.selectExpr(_FINGERPRINT).first()[0]
 
     def run(self, datasets: tuple[Dataset, ...] = DATASETS) -> None:
         """Archive the events of ``datasets``, and set aside every response that cannot be normalized."""
@@ -30,11 +35,13 @@ class Ingest:
 
     def archive_events(self, dataset: Dataset) -> None:
         """Append one dataset's accepted responses to the archive, by the day of their poll."""
-        self.archive.append(dataset, normalize.canonical_lines(self._events(dataset)))
+        self.archive.append(dataset, normalize.canonical_lines(self._events(dataset)), self._batch)
 
     def store_dead_letters(self) -> None:
         """Append the rejected responses to their table, by the day of their poll."""
-        partitioned_writer(self._rejected(), "dt").mode("append").parquet(self._dead_letter_path)
+        folder = self._dead_letter_path
+        files = BatchFiles(self.spark, f"{folder}/_batches", "dt=*/part-*", lambda name: f"{folder}/{name}")
+        files.publish(self._batch, partitioned_writer(self._rejected(), "dt").format("parquet"))
 
     def archived_events(self, dataset: Dataset) -> DataFrame:
         """The events as they stand in the archive's files, with the response that each came from."""

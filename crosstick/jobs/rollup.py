@@ -1,9 +1,13 @@
 """Dashboard totals over the daily jobs' results."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
+from crosstick.frames import derive
 from crosstick.operators import reports
-from crosstick.sinks.table import Table, everything
+from crosstick.sinks.table import Table
+from crosstick.sources.days import ALL_DAYS, Days
 
 _SCHEMA = """
     kind string, symbol string, direction string, grain string, period string, opportunities bigint,
@@ -14,8 +18,20 @@ class Rollup:
     """A serving table with one row per kind of result, symbol, direction, grain and period."""
 
     def __init__(self, spark: SparkSession, output: str):
-        self.table = Table(spark, f"{output}/keyed/rollup", _SCHEMA, ["grain"])
+        self.table = Table(spark, f"{output}/keyed/rollup", f"{_SCHEMA}, day string", ["day"])
+
+    def read(self) -> DataFrame:
+        return self.table.read().drop("day")
+
+    def refresh(self, quote_results: DataFrame, depth_results: DataFrame, days: Days = ALL_DAYS) -> None:
+        """Work out the hours and days of some result dates anew. Other dates count by their stored totals.
+
+        All is replaced at once, so that hours always add up to their day and days to the whole.
+        """
+
+        def replaced(partition: Mapping[str, str]) -> bool:
+            return partition["day"] == "all" or partition["day"] in days
 
-    def refresh(self, quote_results: DataFrame, depth_results: DataFrame) -> None:
-        """Replace all totals at once, so that hours always add up to their day and days to the whole."""
-        self.table.replace(reports.period_totals(quote_results, depth_results), everything)
+        other_days = self.table.read(lambda partition: not replaced(partition)).where("grain = 'day'")
+        results = (rows.where(days.condition("dt")) for rows in (quote_results, depth_results))
+        self.table.replace(derive(reports.period_totals(*results, other_days), day="left(period, 10)"), replaced)

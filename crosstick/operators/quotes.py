@@ -18,7 +18,6 @@ from crosstick.sources.schemas import QUOTE_FIELDS
 SOUND = "coalesce(bid_price > 0 AND bid_qty > 0 AND ask_qty > 0 AND bid_price <= ask_price, false)"
 
 QUOTE = struct_of(["ts_ms", *QUOTE_FIELDS])
-NUMBERED_QUOTE = struct_of(["msg_id", "ts_ms", *QUOTE_FIELDS])
 
 
 def read_quotes(lines: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -166,9 +165,9 @@ def signal_candidates(pairs: DataFrame, settings: Settings = DEFAULTS) -> DataFr
     )
 
 
-def best_signals(candidates: DataFrame) -> DataFrame:
+def best_signals(candidates: DataFrame, profit: str = "profit_usdt") -> DataFrame:
     """For each rowkey the most profitable candidate; among equals, that of the earliest messages."""
-    best = best_per_key(candidates, ["symbol", "ts_ms"], ["profit_usdt", "~a_msg_id", "~b_msg_id"])
+    best = best_per_key(candidates, ["symbol", "ts_ms"], [profit, "~a_msg_id", "~b_msg_id"])
     return derive(best, rowkey=clock.rowkey("symbol", "ts_ms"), readable_time=clock.utc_text("ts_ms"))
 
 

@@ -11,8 +11,11 @@ from crosstick.operators.timeline import BLOCK_SEC, over, runs
 from crosstick.settings import DEFAULTS, Settings
 
 
-def period_totals(quote_results: DataFrame, depth_results: DataFrame) -> DataFrame:
-    """Totals per kind of result, symbol and direction for each hour, each day and all time."""
+def period_totals(quote_results: DataFrame, depth_results: DataFrame, other_days: DataFrame) -> DataFrame:
+    """Totals per kind of result, symbol and direction for each hour, each day and all time.
+
+    ``other_days`` has day totals from earlier calls, which only count towards all time.
+    """
     shared = ("symbol", "direction", "time_sec")
     results = quote_results.selectExpr("'bbo' AS kind", *shared, "profit_usdt AS profit", "roi_pct AS roi").union(
         depth_results.selectExpr("'depth'", *shared, "profit_depth_500_usdt", "roi_depth_500_pct")
@@ -32,8 +35,19 @@ def period_totals(quote_results: DataFrame, depth_results: DataFrame) -> DataFra
     periods = derive(hours, start=clock.utc_text("hour_ms")).selectExpr(
         "*", "stack(3, 'hour', left(start, 13), 'day', left(start, 10), 'all', 'all') AS (grain, period)"
     )
+    earlier = other_days.selectExpr(
+        *series,
+        "'all' AS grain",
+        "'all' AS period",
+        "opportunities AS results",
+        "active_seconds AS seconds",
+        "total_profit AS profit",
+        "max_profit AS best_profit",
+        "mean_roi_pct * opportunities AS roi",
+        "max_roi_pct AS best_roi",
+    )
     return summarize(
-        periods,
+        periods.select(earlier.columns).union(earlier),
         [*series, "grain", "period"],
         opportunities="sum(results)",
         active_seconds="sum(seconds)",

@@ -18,6 +18,10 @@ _VALUE_RULES = {
 }
 
 _NOT_UTF8 = "payload IS NOT NULL AND line IS NULL"
+_AS_ARCHIVED = (
+    f"string({clock.utc_date('unix_millis(arrived_at)')}) AS dt",
+    r"replace(replace(line, '\r', ''), '\n', '') AS line",
+)
 
 
 def _by_event_type(outcomes: dict[Dataset, str]) -> str:
@@ -58,6 +62,19 @@ def route_messages(messages: DataFrame, settings: Settings = DEFAULTS) -> DataFr
     )
 
 
+def sort_messages(messages: DataFrame, allowed: Sequence[Dataset], settings: Settings = DEFAULTS) -> DataFrame:
+    """Validate as ``route_messages`` does, and give each message its ``capture``, ``dt`` and single ``line``."""
+    return check_lines(_decoded(messages), allowed, settings).selectExpr(
+        "msg_id",
+        "msg_key",
+        "arrived_at",
+        "payload",
+        _by_event_type({dataset: f"'{dataset.capture}'" for dataset in allowed}) + " AS capture",
+        *_AS_ARCHIVED,
+        f"if({_NOT_UTF8}, 'encoding', reason) AS reason",
+    )
+
+
 def file_messages(messages: DataFrame) -> DataFrame:
     """Give each message its archive ``dataset``, ``dt`` and single ``line``, or a ``reason`` for none.
 
@@ -71,8 +88,7 @@ def file_messages(messages: DataFrame) -> DataFrame:
         "arrived_at",
         "payload",
         "dataset",
-        f"string({clock.utc_date('unix_millis(arrived_at)')}) AS dt",
-        r"replace(replace(line, '\r', ''), '\n', '') AS line",
+        *_AS_ARCHIVED,
         f"""CASE WHEN {_NOT_UTF8} THEN 'encoding' WHEN NOT readable THEN 'unreadable'
             WHEN dataset IS NULL THEN 'event_type' END AS reason""",
     )

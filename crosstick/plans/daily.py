@@ -1,18 +1,18 @@
 """The batch layer, run over every archived day."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
-from crosstick.frames import union_all
+from crosstick.frames import summarize, union_all
+from crosstick.functions.values import total
 from crosstick.jobs.batch_layer import BatchLayer
-from crosstick.jobs.daily import ConfirmJob, DailyJob, DepthJob, QuoteJob
+from crosstick.jobs.daily import ConfirmJob, Connect, DailyJob, DepthJob, QuoteJob
 from crosstick.jobs.late_merge import LateBookMerge
 from crosstick.plans.inputs import with_venue_names
-from crosstick.session import side_by_side, stage, work_folder
-from crosstick.sinks.keyed_server import DryRunClient, StoreClient, transmission
+from crosstick.session import side_by_side, stage, temporary_database, work_folder
+from crosstick.sinks.keyed_server import transmission
+from crosstick.sinks.put_log import PutLog
 from crosstick.sources.archive import CaptureArchive
-from crosstick.sources.days import ALL_DAYS
+from crosstick.sources.days import ALL_DAYS, Days
 
 
 def _fresh[Job](kind: type[Job], spark: SparkSession, data_dir: str) -> Job:
@@ -77,6 +77,36 @@ def reprocess_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return layer.reprocess()
 
 
+def history_sql_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the three histories as catalog tables, and report what SQL sees in them, by date, as they change.
+
+    They are ``loaded`` with all days but the newest and ``extended`` by that one. Then it is ``rerun``,
+    which changes nothing, and finally all days are ``reprocessed`` pooled.
+    """
+    layer = _fresh(BatchLayer, spark, data_dir)
+    days, reports = layer.archived_days(), []
+    stages = {"loaded": days[:-1], "extended": days[-1:], "rerun": days[-1:], "reprocessed": days}
+    with temporary_database(spark) as database:
+        for job in layer.jobs:
+            job.history.register(database)
+        for name, chosen in stages.items():
+            if chosen:
+                layer.run(Days.listed(chosen), per_day=name != "reprocessed", serve=False)
+            reports.append(stage(union_all(_table_totals(job, database, name) for job in layer.jobs), "totals"))
+    return union_all(reports)
+
+
+def _table_totals(job: DailyJob, database: str, stage_name: str) -> DataFrame:
+    table = job.spark.table(f"{database}.{job.history_name}")
+    return summarize(
+        table,
+        [f"'{stage_name}' AS stage", f"'{job.history_name}' AS table_name", "dt"],
+        row_count="count(*)",
+        opportunity_seconds="count(DISTINCT symbol, readable_time)",
+        total_profit_usdt=total("profit_usdt" if "profit_usdt" in table.columns else "profit_depth_500_usdt"),
+    )
+
+
 def bbo_keyed_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the quote job's results into its keyed table one day at a time, and list the stored cells.
 
@@ -116,13 +146,13 @@ def depth_late_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_venue_names(merge.results.read())
 
 
-def publish_to_keyed_server(
-    spark: SparkSession, data_dir: str, connect: Callable[[], StoreClient] = DryRunClient
-) -> DataFrame:
+def publish_to_keyed_server(spark: SparkSession, data_dir: str, connect: Connect | None = None) -> DataFrame:
     """Send the three keyed tables to an external store as byte cells, and return a receipt for each.
 
-    The default client makes it a dry run, which does all but transmit.
+    Without a client to ``connect``, the puts go to a log in the shared folder. With ``DryRunClient`` they go
+    nowhere, and the receipt says so in ``dry_run``.
     """
+    connect = connect or PutLog(spark, work_folder(spark, "puts")).connect
     layer = _fresh(BatchLayer, spark, data_dir)
     layer.run()
     receipts = union_all(transmission(job.served(), job.layout.store, connect) for job in layer.jobs)

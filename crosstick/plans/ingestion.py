@@ -1,6 +1,6 @@
 """Getting data into the archive and keeping it in order there."""
 
-import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,7 +8,7 @@ from crosstick.jobs import upkeep
 from crosstick.jobs.daily import QuoteJob
 from crosstick.jobs.ingest import Ingest
 from crosstick.operators import reports
-from crosstick.session import for_each, work_folder
+from crosstick.session import for_each, stage, temporary_database, work_folder
 from crosstick.sources.archive import CaptureArchive, TextArchive
 from crosstick.sources.catalog import CatalogArchive
 from crosstick.sources.days import ALL_DAYS, Days
@@ -81,12 +81,9 @@ def register_raw_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     Closed days are exported before a table is created. The newest day follows afterwards and is
     picked up by discovery, as every later day will be.
     """
-    root = work_folder(spark, "raw")
-    captures, files = CaptureArchive(spark, data_dir), TextArchive(spark, root)
-    tables = CatalogArchive(spark, f"crosstick_{uuid.uuid4().hex}")
-    tables.create_database(f"{root}/_database")
+    captures, files = CaptureArchive(spark, data_dir), TextArchive(spark, work_folder(spark, "raw"))
 
-    def expose(dataset: Dataset) -> None:
+    def expose(tables: CatalogArchive, dataset: Dataset) -> None:
         days = captures.stored_days(dataset)
         if closed := days[:-1]:
             files.add_days(dataset, captures.scan(dataset, Days.listed(closed)))
@@ -96,8 +93,10 @@ def register_raw_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
         tables.discover(dataset)
         upkeep.log_contents(tables, dataset)
 
-    for_each(spark, DATASETS, expose)
-    return upkeep.inventory(tables)
+    with temporary_database(spark) as database:
+        tables = CatalogArchive(spark, database)
+        for_each(spark, DATASETS, partial(expose, tables))
+        return stage(upkeep.inventory(tables), "inventory")
 
 
 def _quarantine(spark: SparkSession, data_dir: str) -> upkeep.Quarantine:

@@ -1,16 +1,22 @@
 """The live jobs, each run as a stream over the captured messages until they are used up."""
 
+import logging
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from crosstick.jobs.batch_layer import BatchLayer
+from crosstick.jobs.stores import Stores
 from crosstick.plans.inputs import with_venue_names
-from crosstick.session import work_folder
+from crosstick.session import side_by_side, work_folder
+from crosstick.sinks.put_log import PutLog
 from crosstick.sources import broker
 from crosstick.sources.schemas import QUOTES
-from crosstick.streaming import alerts, delivery, depth, signals, views
+from crosstick.streaming import alerts, delivery, depth, feed, lateness, signals, views
+from crosstick.streaming.job import StreamOptions
 from crosstick.streaming.replay import replay
 
-# Spark drops a row by the watermark of two batches earlier, so fewer slices would drop nothing.
-_SLICES_TO_SHOW_LATENESS = 3
+log = logging.getLogger(__name__)
 
 
 def bbo_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,20 +34,24 @@ def bbo_stream_from_broker(
     """The live signal table when quotes over 20 seconds behind the newest one seen are dropped.
 
     Given the broker's ``servers``, it listens to the quote topic for some ``seconds``, from its latest
-    offsets. Otherwise the capture stands in for the topic. Only earlier micro-batches count as seen, so
-    a replay with its few, long batches drops less than a live run does.
+    offsets. Otherwise the capture stands in for the topic. Each quote is held against those that
+    arrived before it, so the table does not depend on how micro-batches are cut.
     """
     if not servers:
-        return replay(spark, data_dir, signals.NewestClockSignals, min_slices=_SLICES_TO_SHOW_LATENESS).result()
-    job = signals.NewestClockSignals(spark, work_folder(spark, "broker"))
+        return replay(spark, data_dir, lateness.NewestClockSignals).result()
+    job = lateness.NewestClockSignals(spark, work_folder(spark, "broker"))
     with job.running(broker.subscribe(spark, servers, QUOTES.topic)) as query:
         query.awaitTermination(seconds)
     return job.result()
 
 
 def stream_per_venue_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live signal table when lateness is measured against the slower venue, which thus loses nothing."""
-    return replay(spark, data_dir, signals.SlowestClockSignals, min_slices=_SLICES_TO_SHOW_LATENESS).result()
+    """The live signal table when lateness is measured against the slower venue, which thus loses nothing.
+
+    A quote is dropped if it lies over 20 seconds behind the newest earlier quotes of both venues. A venue
+    that is silent, or lags the other by more than 15 minutes, counts as lagging by just that much.
+    """
+    return replay(spark, data_dir, lateness.SlowestClockSignals).result()
 
 
 def stream_signal_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,6 +86,17 @@ def stream_depth_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_venue_names(replay(spark, data_dir, depth.DepthSignals).result())
 
 
+def stream_depth_to_keyed_server(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Send the best live depth signal of each symbol and time to a store, and list the cells that it ends up with.
+
+    The client is one that logs its writes; ``live depth_realtime --hbase`` runs the same job against a
+    server. ``num_val`` is a number cell read back and ``text_val`` any other.
+    """
+    store = PutLog(spark, work_folder(spark, "puts"))
+    job = replay(spark, data_dir, depth.BestDepthSignals, options=StreamOptions(store=store.connect))
+    return job.layout.read_back(store.contents(spark, job.layout.store)).drop("store_name")
+
+
 def stream_confirm_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live depth signals whose legs both traded within 20 seconds, with the first trade on each."""
     return with_venue_names(replay(spark, data_dir, depth.ConfirmedSignals).result())
@@ -119,3 +140,22 @@ def stream_archive_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     checked.
     """
     return replay(spark, data_dir, delivery.EventArchiver).result()
+
+
+def feed_to_serving(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Run both layers on the valid events of the mixed feed, and return the entries of their four stores.
+
+    Live signals follow the stream while it is archived, and the daily jobs then work through the archive.
+    What a dashboard would show first is logged. After a stop, the same ``output`` resumes every step.
+    """
+    output = output or work_folder(spark, "feed")
+
+    def batch_layer() -> None:
+        BatchLayer(replay(spark, data_dir, feed.FeedArchiver, output).archive, output).catch_up()
+
+    side_by_side(spark, batch_layer, partial(replay, spark, data_dir, feed.FeedSignals, output))
+    stores = Stores(spark, output, feed.FeedSignals)
+    for view in (stores.latest_signals(), stores.confirmed_trades()):
+        for row in view.orderBy("place").collect():
+            log.info("%s", row)
+    return stores.entries()

@@ -70,7 +70,7 @@ def opportunity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     depth_results = books.depth_opportunities(inputs.books(), per_day=True)
     rollup = Rollup(spark, work_folder(spark, "rollup"))
     rollup.refresh(quote_results, depth_results)
-    return rollup.table.read()
+    return rollup.read()
 
 
 def merged_serving_view(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crosstick.files import Files
 from crosstick.frames import partitioned_writer
+from crosstick.functions.values import quoted
 
 _CONF_LOCK = threading.RLock()
 
@@ -57,12 +58,12 @@ def is_narrow(scan: DataFrame) -> bool:
     return 0 < scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism
 
 
-def deal_out(rows: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle rows to all cores, by ``keys`` or else evenly, ahead of work that is costly for their size.
+def deal_out(rows: DataFrame) -> DataFrame:
+    """Shuffle a few rows evenly to all cores, ahead of work that is costly for their size.
 
     Adaptive execution goes by bytes, and would leave such work to a few tasks.
     """
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
 
 
 def spread(scan: DataFrame) -> DataFrame:
@@ -97,6 +98,17 @@ def configured(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None
                     spark.conf.set(name, value)
 
 
+@contextmanager
+def temporary_database(spark: SparkSession) -> Iterator[str]:
+    """The name of a new database that lasts for a ``with`` block. The files of its external tables stay."""
+    name, folder = f"crosstick_{uuid.uuid4().hex}", work_folder(spark, "database")
+    spark.sql(f"CREATE DATABASE {name} LOCATION {quoted(Files(spark, folder).absolute(folder))}")
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP DATABASE {name} CASCADE")
+
+
 def side_by_side[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Submit independent Spark actions at once, so that one fills the cores another leaves idle."""
     with ThreadPoolExecutor(len(actions)) as pool:

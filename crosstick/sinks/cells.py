@@ -1,7 +1,7 @@
 """How results are shown in the serving stores: text cells named ``family:qualifier``."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -34,7 +34,7 @@ class CellLayout:
         )
 
 
-# The cell names that dashboards read from the four stores, and the columns behind them.
+# The cell names that dashboards read from the stores, and the columns behind them.
 _IDENTITY = {"time:val": "readable_time", "info:sym": "symbol", "info:dir": "direction"}
 
 QUOTE_RESULT_CELLS = CellLayout(
@@ -62,6 +62,7 @@ DEPTH_RESULT_CELLS = CellLayout(
         "profit_metrics:profit_depth_500_usdt": "profit_depth_500_usdt",
     },
 )
+LIVE_DEPTH_CELLS = replace(DEPTH_RESULT_CELLS, store="depth_realtime")
 CONFIRMATION_CELLS = CellLayout(
     "trade_confirmed",
     _IDENTITY | {"confirm:both_sides_traded": "if(both_sides_traded, 'True', 'False')"},

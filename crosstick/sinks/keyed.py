@@ -1,14 +1,20 @@
 """A table with one row per key, changed by upserts."""
 
+import math
+from bisect import bisect_right
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from crosstick.frames import cached, derive, summarize
-from crosstick.sinks.table import PartitionFilter, Table, everything, having
+from crosstick.functions import clock
+from crosstick.sinks.table import Table, everything, having
 
 Parts = Collection[str]
 
+_BEGINNING = -(2**62)
+
 
 class KeyedTable:
     """Rows are filed under ``part``, an expression that is fixed for each key.
@@ -76,15 +82,45 @@ class KeyedTable:
     def _change(
         self, rows: DataFrame, apply: Callable[[DataFrame], DataFrame], progress: str | None, parts: Parts | None
     ) -> None:
-        if parts is not None:
-            if parts or progress:
-                self._rewrite(having("part", parts), apply, progress)
-        elif not self.table.partitions("part"):
-            self._rewrite(everything, apply, progress)
-        else:
+        if parts is None:
             with cached(rows):
                 self._change(rows, apply, progress, self.rows_by_part(rows))
+        elif parts or progress:
+            changed = derive(apply(self.read(parts)), part=self._part_among(parts))
+            self.table.replace(changed, having("part", parts), progress)
+
+    def _part_among(self, parts: Parts) -> str:
+        """The part of a row that is known to lie in one of these."""
+        return self._part
+
+
+class TimedTable(KeyedTable):
+    """A keyed table for a stream. A part is named after its first millisecond and lasts until the next begins.
 
-    def _rewrite(self, where: PartitionFilter, apply: Callable[[DataFrame], DataFrame], progress: str | None) -> None:
-        changed = apply(self.table.read(where).drop("part"))
-        self.table.replace(derive(changed, part=self._part), where, progress)
+    Rows more than ``open_ms`` behind the newest ``time`` are not expected to change, so a new part is
+    begun there, at a multiple of ``step_ms``. An upsert thus rewrites its own rows and a few seconds
+    of earlier ones, whether a batch spans a second or a week. Changing older rows merely costs more.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], time: str, step_ms: int, open_ms: int
+    ):
+        super().__init__(spark, path, schema, key, time)
+        self._time, self._step_ms, self._open_ms = time, step_ms, open_ms
+
+    def rows_by_part(self, rows: DataFrame) -> dict[str, int]:
+        """A part that is about to be cut short is among them, even if it gets no row."""
+        starts = sorted(set(map(int, self.table.partitions("part"))) - {_BEGINNING})
+        step = clock.floor_to(self._time, math.gcd(self._step_ms, *starts))
+        steps = dict(summarize(rows, [f"{step} AS step"], found="count(*)").collect())
+        starts, found = [_BEGINNING, *starts], Counter()
+        if steps and (cut := (max(steps) - self._open_ms) // self._step_ms * self._step_ms) > starts[-1]:
+            found[str(starts[-1])] = 0
+            starts.append(cut)
+        for first, count in steps.items():
+            found[str(starts[bisect_right(starts, first) - 1])] += count
+        return found
+
+    def _part_among(self, parts: Parts) -> str:
+        starts = sorted({_BEGINNING, *map(int, parts)}, reverse=True)
+        return "CASE " + " ".join(f"WHEN {self._time} >= {start} THEN '{start}'" for start in starts) + " END"

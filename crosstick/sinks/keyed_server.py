@@ -26,6 +26,8 @@ class StoreClient(Protocol):
 
     def send(self, store: str, puts: Sequence[Put]) -> None: ...
 
+    def delete(self, store: str, keys: Sequence[bytes]) -> None: ...
+
     def close(self) -> None: ...
 
 
@@ -35,6 +37,9 @@ class DryRunClient:
     def send(self, store: str, puts: Sequence[Put]) -> None:
         pass
 
+    def delete(self, store: str, keys: Sequence[bytes]) -> None:
+        pass
+
     def close(self) -> None:
         pass
 
@@ -59,6 +64,12 @@ class HBaseClient:
             batch.put(key, cells)
         batch.send()
 
+    def delete(self, store: str, keys: Sequence[bytes]) -> None:
+        batch = self._connection.table(self._tables.get(store, store)).batch()
+        for key in keys:
+            batch.delete(key)
+        batch.send()
+
     def close(self) -> None:
         self._connection.close()
 
@@ -82,7 +93,8 @@ def transmission(
     """A one-row receipt whose evaluation sends a keyed table, over one connection per task.
 
     Rows that cannot be mapped are counted and skipped. Each key occurs once and a put
-    overwrites, so a task that is run again leaves the store as one run would.
+    overwrites, so a task that is run again leaves the store as one run would. If ``dry_run`` is
+    set, the figures say what would have been sent.
     """
 
     def send_partition(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,7 +116,8 @@ def transmission(
         yield pa.RecordBatch.from_pylist([receipt])
 
     receipts = byte_cells(keyed).mapInArrow(send_partition, ", ".join(f"{name} bigint" for name in _COUNTERS))
-    return receipts.selectExpr(f"{quoted(store)} AS store_name", *(f"{total(name)} AS {name}" for name in _COUNTERS))
+    totals = (f"{total(name)} AS {name}" for name in _COUNTERS)
+    return receipts.selectExpr(f"{quoted(store)} AS store_name", *totals, f"{connect is DryRunClient} AS dry_run")
 
 
 def publish(keyed: DataFrame, store: str, connect: Callable[[], StoreClient], batch_rows: int = BATCH_ROWS) -> Row:
@@ -112,3 +125,18 @@ def publish(keyed: DataFrame, store: str, connect: Callable[[], StoreClient], ba
     [receipt] = transmission(keyed, store, connect, batch_rows).collect()
     log.info("sent %d rows to %s and skipped %d", receipt.rows_sent, store, receipt.rows_skipped)
     return receipt
+
+
+def withdraw(keyed: DataFrame, store: str, connect: Callable[[], StoreClient], batch_rows: int = BATCH_ROWS) -> int:
+    """Delete each ``rowkey`` from a store, and return how many there were."""
+
+    def delete_partition(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with closing(connect()) as client:
+            for chunk in chunks:
+                for keys in batched(chunk["rowkey"].to_pylist(), batch_rows):
+                    client.delete(store, keys)
+                yield chunk
+
+    deleted = keyed.selectExpr("binary(rowkey) AS rowkey").mapInArrow(delete_partition, "rowkey binary").count()
+    log.info("withdrew %d rows from %s", deleted, store)
+    return deleted

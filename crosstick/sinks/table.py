@@ -61,6 +61,7 @@ class Table:
         self._folder_pattern = "/".join(f"{column}=*" for column in partition_by)
         self._written: set[str] = set()
         self._superseded: deque[set[str]] = deque()
+        self._pointer, self._version = None, _Version()
 
     @property
     def progress(self) -> str | None:
@@ -118,7 +119,10 @@ class Table:
 
     def _current(self) -> _Version:
         pointer = self._files.find_last(self.path, "_versions/*.json")
-        return _Version(**json.loads(self._files.read_text(f"{self.path}/{pointer}"))) if pointer else _Version()
+        if pointer != self._pointer:
+            self._version = _Version(**json.loads(self._files.read_text(f"{self.path}/{pointer}")))
+            self._pointer = pointer
+        return self._version
 
     def _commit(self, version: _Version) -> None:
         draft = self._files.fresh(f"{self.path}/_versions/draft-")

@@ -5,11 +5,12 @@ it can prove an alert wrong; the alert is then corrected or withdrawn in the key
 of a key covers only those last few seconds, however large a micro-batch is.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import astuple, dataclass, replace
 from functools import partial
 from itertools import pairwise
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -20,7 +21,7 @@ from crosstick.operators import quotes
 from crosstick.sources.events import market_events
 from crosstick.sources.schemas import QUOTES
 from crosstick.streaming.job import KeyedJob
-from crosstick.streaming.signals import quote_pairs
+from crosstick.streaming.pairing import quote_pairs
 from crosstick.streaming.thinning import condense
 
 _ROUTE = ["symbol", "direction"]
@@ -36,40 +37,49 @@ class Alert:
     muted_times: int = 0
 
 
-def _alerts(settled: Sequence[Alert], moments: Mapping[int, float], quiet_ms: int) -> list[Alert]:
-    """Continue the ``settled`` alerts over later signal times, each given with its best profit."""
-    alerts = [replace(alert) for alert in settled]
-    for ts_ms in sorted(moments):
-        if alerts and ts_ms - alerts[-1].alert_ms < quiet_ms:
-            alerts[-1].muted_times += 1
-        else:
-            alerts.append(Alert(ts_ms, moments[ts_ms]))
+def _alerts(settled: Sequence[Alert], times: np.ndarray, profits: np.ndarray, quiet_ms: int) -> list[Alert]:
+    """Continue the ``settled`` alerts over later, ascending signal times. It jumps from alert to alert."""
+    alerts, at = [replace(alert) for alert in settled], 0
+    while at < len(times):
+        if not alerts or times[at] - alerts[-1].alert_ms >= quiet_ms:
+            alerts.append(Alert(int(times[at]), float(profits[at])))
+            at += 1
+        end = int(times.searchsorted(alerts[-1].alert_ms + quiet_ms))
+        alerts[-1].muted_times += end - at
+        at = end
     return alerts
 
 
 def throttle(
-    route: tuple, chunks: Iterator[pd.DataFrame], state: GroupState, quiet_ms: int, straggle_ms: int
+    route: tuple,
+    chunks: Iterator[pd.DataFrame],
+    state: GroupState,
+    quiet_ms: int,
+    straggle_ms: int,
+    count_lost: Callable[[int], None],
 ) -> Iterator[pd.DataFrame]:
-    """Update one route's alerts with new signals, none of which is over ``straggle_ms`` behind an earlier batch.
+    """Update one route's alerts with new signals. Any that are over ``straggle_ms`` behind an earlier batch are lost.
 
-    The state has the last alert before ``open_from`` and the signal times from then on.
+    The state has the last alert before ``open_from`` and the signal times from then on, each with its best profit.
     """
     open_from, last, times, profits = state.get if state.exists else (0, [], [], [])
-    settled, moments = [Alert(*alert) for alert in last], dict(zip(times, profits, strict=True))
-    announced = _alerts(settled, moments, quiet_ms)
+    settled, times, profits = [Alert(*alert) for alert in last], [np.array(times, np.int64)], [np.array(profits)]
+    announced = _alerts(settled, *times, *profits, quiet_ms)
 
     for chunk in chunks:
-        for bundle in chunk.itertuples():
-            for ts_ms, profit in zip(bundle.ts_ms.tolist(), bundle.profit_usdt.tolist(), strict=True):
-                if ts_ms >= open_from:
-                    moments[ts_ms] = max(profit, moments.get(ts_ms, profit))
+        times.extend(chunk["ts_ms"])
+        profits.extend(chunk["profit_usdt"])
+    best = pd.Series(np.concatenate(profits)).groupby(np.concatenate(times)).max()
+    count_lost(lost := int(best.index.searchsorted(open_from)))
+    times, profits = best.index.to_numpy()[lost:], best.to_numpy()[lost:]
+    current = _alerts(settled, times, profits, quiet_ms)
     changes = {alert.alert_ms: (*route, *astuple(alert), True) for alert in announced}
-    changes |= {alert.alert_ms: (*route, *astuple(alert), False) for alert in _alerts(settled, moments, quiet_ms)}
+    changes |= {alert.alert_ms: (*route, *astuple(alert), False) for alert in current}
 
-    open_from = max(open_from, max(moments) - straggle_ms)
-    closed = {ts_ms: moments.pop(ts_ms) for ts_ms in list(moments) if ts_ms < open_from}
-    last = [astuple(alert) for alert in _alerts(settled, closed, quiet_ms)[-1:]]
-    state.update((open_from, last, list(moments), list(moments.values())))
+    open_from = max(open_from, int(times[-1]) - straggle_ms)
+    closed = times.searchsorted(open_from)
+    last = [astuple(alert) for alert in _alerts(settled, times[:closed], profits[:closed], quiet_ms)[-1:]]
+    state.update((open_from, last, times[closed:].tolist(), profits[closed:].tolist()))
     yield pd.DataFrame(changes.values(), columns=[*_ROUTE, "alert_ms", "profit_usdt", "muted_times", "withdrawn"])
 
 
@@ -82,7 +92,7 @@ class SignalAlerts(KeyedJob):
     key = (*_ROUTE, "alert_ms")
     time_column = "alert_ms"
 
-    quiet_ms = 20_000
+    quiet_ms = settles_ms = 20_000
 
     _STATE = """
         open_from bigint, last array<struct<alert_ms: bigint, profit_usdt: double, muted_times: bigint>>,
@@ -94,7 +104,7 @@ class SignalAlerts(KeyedJob):
         # A signal can come as late as its second quote, which may be a window younger than its time.
         straggle_ms = self.watermark_delay_ms + self.settings.window_ms
         return bundles.groupBy(*_ROUTE).applyInPandasWithState(
-            partial(throttle, quiet_ms=self.quiet_ms, straggle_ms=straggle_ms),
+            partial(throttle, quiet_ms=self.quiet_ms, straggle_ms=straggle_ms, count_lost=self.stragglers.add),
             f"{self.schema}, withdrawn boolean",
             self._STATE,
             self.output_mode,
@@ -111,7 +121,12 @@ def _silences(times: Sequence[int], limit_ms: int) -> dict[int, int | None]:
 
 
 def watch_feed(
-    feed: tuple, chunks: Iterator[pd.DataFrame], state: GroupState, limit_ms: int, watermark_delay_ms: int
+    feed: tuple,
+    chunks: Iterator[pd.DataFrame],
+    state: GroupState,
+    limit_ms: int,
+    watermark_delay_ms: int,
+    count_lost: Callable[[int], None],
 ) -> Iterator[pd.DataFrame]:
     """Update one feed's silences with new spans of activity, or because its timer has fired.
 
@@ -122,6 +137,7 @@ def watch_feed(
     bundles = (bundle for chunk in chunks for edge in ("first_ms", "last_ms") for bundle in chunk[edge])
     arrivals = {ms for bundle in bundles for ms in bundle.tolist()}
     times = sorted({*known, *(ms for ms in arrivals if not known or ms >= known[-1] - watermark_delay_ms)})
+    count_lost(len(arrivals.difference(times)))
     open_from = times[-1] - watermark_delay_ms
     state.update(([start for start, end in pairwise([*times, None]) if end is None or end >= open_from],))
 
@@ -149,7 +165,7 @@ class SilenceAlerts(KeyedJob):
     key = (*_FEED, "last_seen_ms")
     time_column = "last_seen_ms"
 
-    limit_ms = 20_000
+    limit_ms = settles_ms = 20_000
 
     def transform(self, messages: DataFrame) -> DataFrame:
         seen = self.admit(market_events(messages, [], self.settings)).where(routes.on_either(self.settings))
@@ -157,8 +173,9 @@ class SilenceAlerts(KeyedJob):
         slots = derive(seen, slot=f"ts_ms div {self.limit_ms}", first_ms="ts_ms", last_ms="ts_ms")
         spans = condense(slots, [*_FEED, "slot"], {"first_ms": "min", "last_ms": "max"}, bundle_by=_FEED)
         feeds = self.watermarked(spans, "array_max(last_ms)").groupBy(*_FEED)
+        limits = {"limit_ms": self.limit_ms, "watermark_delay_ms": self.watermark_delay_ms}
         return feeds.applyInPandasWithState(
-            partial(watch_feed, limit_ms=self.limit_ms, watermark_delay_ms=self.watermark_delay_ms),
+            partial(watch_feed, **limits, count_lost=self.stragglers.add),
             f"{self.schema}, withdrawn boolean",
             "times array<bigint>",
             self.output_mode,

@@ -1,23 +1,26 @@
 """All live jobs by name."""
 
-from crosstick.streaming import alerts, delivery, depth, signals, views
+from crosstick.streaming import alerts, delivery, depth, feed, lateness, signals, views
 from crosstick.streaming.job import LiveJob
 
 LIVE_JOBS: dict[str, type[LiveJob]] = {
     kind.name: kind
     for kind in (
         signals.QuoteSignals,
-        signals.NewestClockSignals,
-        signals.SlowestClockSignals,
+        lateness.NewestClockSignals,
+        lateness.SlowestClockSignals,
         signals.SignalRollup,
         alerts.SignalAlerts,
         alerts.SilenceAlerts,
         depth.DepthSignals,
+        depth.BestDepthSignals,
         depth.ConfirmedSignals,
         views.TradeWindows,
         views.LatestSpread,
         delivery.LateReport,
         delivery.EventRouter,
         delivery.EventArchiver,
+        feed.FeedArchiver,
+        feed.FeedSignals,
     )
 }

@@ -17,7 +17,7 @@ from crosstick.sources.events import parse_lines
 from crosstick.sources.schemas import QUOTES
 from crosstick.streaming.job import KeyedJob, LiveJob
 
-_REJECT_SCHEMA = f"{CAPTURE_SCHEMAS[MIXED_FEED]}, reason string"
+REJECT_SCHEMA = f"{CAPTURE_SCHEMAS[MIXED_FEED]}, reason string"
 
 
 class SideOutput:
@@ -64,7 +64,7 @@ class EventRouter(LiveJob):
         return changes.writeStream.format("parquet").partitionBy("topic").option("path", self._topics)
 
     def result(self) -> DataFrame:
-        return read_if_present(self.spark, self._topics, f"{_REJECT_SCHEMA}, topic string")
+        return read_if_present(self.spark, self._topics, f"{REJECT_SCHEMA}, topic string")
 
 
 class EventArchiver(LiveJob):
@@ -85,7 +85,7 @@ class EventArchiver(LiveJob):
     @cached_property
     def dead_letters(self) -> SideOutput:
         """The messages that were not archived, with their unchanged payload and the reason."""
-        return SideOutput(self, "dead_letters", _REJECT_SCHEMA)
+        return SideOutput(self, "dead_letters", REJECT_SCHEMA)
 
     @cached_property
     def _lines(self) -> BatchFiles:

@@ -2,23 +2,25 @@
 
 from pyspark.sql import DataFrame
 
-from crosstick.frames import summarize
+from crosstick.frames import derive, summarize
 from crosstick.functions import clock
-from crosstick.operators import books
+from crosstick.operators import books, quotes
 from crosstick.operators.confirmation import LEGS, ROUTE, by_route
+from crosstick.sinks.cells import LIVE_DEPTH_CELLS
 from crosstick.sources.events import market_events
 from crosstick.sources.schemas import BOOKS, TRADES
 from crosstick.streaming.job import KeyedJob, LiveJob
-from crosstick.streaming.pairing import interval_join, venue_pairs
+from crosstick.streaming.pairing import book_pairs, each_pair, interval_join
+from crosstick.streaming.signals import BestSignals
 from crosstick.streaming.thinning import condense
 
 _PAIR = ("a_msg_id", "b_msg_id")
 
 
 def _depth_signals(job: LiveJob, messages: DataFrame) -> DataFrame:
-    pairs = venue_pairs(job, messages, books.read_books, books.BOOK)
-    return books.profitable_routes(pairs, job.settings).selectExpr(
-        "*", "a.msg_id AS a_msg_id", "b.msg_id AS b_msg_id", "greatest(a.ts_ms, b.ts_ms) AS ts_ms"
+    """One row for each pair of bundles of equal books, which is walked once."""
+    return books.profitable_routes(book_pairs(job, messages), job.settings).selectExpr(
+        "* EXCEPT (a, b)", "a.msg_ids AS a_msg_ids", "b.msg_ids AS b_msg_ids", "greatest(a.ts_ms, b.ts_ms) AS ts_ms"
     )
 
 
@@ -34,16 +36,38 @@ class DepthSignals(KeyedJob):
     time_column = "ts_ms"
 
     def transform(self, messages: DataFrame) -> DataFrame:
-        return _depth_signals(self, messages).selectExpr(*self.table.columns)
+        return each_pair(_depth_signals(self, messages)).selectExpr(*self.table.columns)
 
     def write_batch(self, changes: DataFrame, batch_id: int) -> None:
         self.table.put(changes.distinct())
 
 
+class BestDepthSignals(BestSignals):
+    """Keeps the most profitable depth signal for each symbol and time, as cells for the external store."""
+
+    name = "depth_realtime"
+    inputs = (BOOKS.capture,)
+    schema = """
+        rowkey string, readable_time string, symbol string, ts_ms bigint, direction string, cost_used_usdt double,
+        base_qty double, vwap_buy double, vwap_sell double, levels_buy bigint, levels_sell bigint,
+        roi_depth_500_pct double, profit_depth_500_usdt double, a_msg_id bigint, b_msg_id bigint,
+        cells map<string, string>"""
+    layout = LIVE_DEPTH_CELLS
+    figures = ("profit_depth_500_usdt", "roi_depth_500_pct")
+
+    def transform(self, messages: DataFrame) -> DataFrame:
+        signals = derive(_depth_signals(self, messages), **{name: f"array_min({name}s)" for name in _PAIR})
+        return signals.select([column for column in self.table.columns if column in signals.columns])
+
+    def best(self, signals: DataFrame) -> DataFrame:
+        return quotes.best_signals(signals, "profit_depth_500_usdt")
+
+
 class ConfirmedSignals(KeyedJob):
     """Records the first trade on each leg of a depth signal; with both, the signal is confirmed.
 
     Books and trades are separate streams that may drift apart, so state follows the slower one.
+    While one is silent state grows, and each micro-batch warns of it.
     """
 
     name = "confirmed_signals"
@@ -55,10 +79,15 @@ class ConfirmedSignals(KeyedJob):
     key = _PAIR
     time_column = "ts_ms"
 
-    _SIGNAL = (*_PAIR, "symbol", "ts_ms", "direction", "profit_depth_500_usdt")
+    _SIGNAL = ("symbol", "ts_ms", "direction", "profit_depth_500_usdt")
+
+    @property
+    def settles_ms(self) -> int:
+        return (self.settings.horizon_sec + 1) * clock.SECOND_MS
 
     def transform(self, book_messages: DataFrame, trade_messages: DataFrame) -> DataFrame:
-        signals = _depth_signals(self, book_messages).selectExpr(*self._SIGNAL, "forward", "a_time")
+        bundled = (*self._SIGNAL, "a_msg_ids", "b_msg_ids")
+        signals = _depth_signals(self, book_messages).selectExpr(*bundled, "forward", "a_time")
         trades = by_route(self.admit(market_events(trade_messages, ["side"], self.settings)), self.settings)
         # The horizon is in whole seconds, so only the first trade of a second can matter.
         firsts = self.watermarked(condense(trades, [*ROUTE, "side", "time_sec"], {"ts_ms": "min"}), name="trade_time")
@@ -69,13 +98,12 @@ class ConfirmedSignals(KeyedJob):
         reach = (-clock.SECOND_MS, self.settings.window_ms + (horizon + 1) * clock.SECOND_MS)
         near = interval_join(signals, firsts, ROUTE, ("a_time", "trade_time"), reach)
         wait = f"trade_sec - {clock.second_of('ts_ms')}"
-        return near.where(f"{wait} >= 0 AND {wait} <= {horizon}").selectExpr(
-            *self._SIGNAL, *(f"if(side = '{leg}', trade_ms, NULL) AS first_{leg}_ms" for leg in LEGS)
-        )
+        legs = (f"if(side = '{leg}', trade_ms, NULL) AS first_{leg}_ms" for leg in LEGS)
+        return each_pair(near.where(f"{wait} >= 0 AND {wait} <= {horizon}").selectExpr(*bundled, *legs))
 
     def write_batch(self, changes: DataFrame, batch_id: int) -> None:
         earliest = {f"first_{leg}_ms": f"min(first_{leg}_ms)" for leg in LEGS}
-        self.table.merge(changes, lambda legs: summarize(legs, self._SIGNAL, **earliest))
+        self.table.merge(changes, lambda legs: summarize(legs, [*_PAIR, *self._SIGNAL], **earliest))
 
     def result(self) -> DataFrame:
         return self.table.read().where("first_buy_ms IS NOT NULL AND first_sell_ms IS NOT NULL")

@@ -1,13 +1,16 @@
 """What all live jobs share: folders, triggers, checkpoints and the handling of time."""
 
 import json
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import datetime, timedelta
 from functools import cached_property
 from typing import ClassVar
 
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -16,18 +19,22 @@ from crosstick.frames import derive
 from crosstick.functions import clock
 from crosstick.session import configured
 from crosstick.settings import DEFAULTS, Settings
-from crosstick.sinks.keyed import KeyedTable
+from crosstick.sinks.keyed import KeyedTable, TimedTable
 from crosstick.sinks.keyed_server import StoreClient
 
-# On a local disk Hadoop checksums every file already, and Spark's default way of renaming a
-# checkpoint file starts several processes for what one system call does atomically.
-_LOCAL_CHECKPOINTS = {
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+log = logging.getLogger(__name__)
+
+# Join state outgrows the heap on a busy stream. Each of these holds unless the session says otherwise.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A watermark this far behind all of a batch is held back by a silent input.
+_STALLED = timedelta(minutes=10)
+
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -36,17 +43,17 @@ class StreamOptions:
     Attributes:
         trigger: the pause between micro-batches; ``None`` processes what is there and stops.
         checkpoint: the checkpoint's name. A job resumes from it; a new name starts afresh.
-        partition_ms: the span of time in one part of a keyed table. A micro-batch rewrites the
-            parts that it touches, so keep it short on busy streams. It is fixed once a table exists.
+        partition_ms: the least span of time in one part of a keyed table. A micro-batch rewrites
+            the newest part, so a shorter span means less writing, but more folders.
         disorder_ms: how far the source may deliver messages out of their order of arrival, as
             happens between the partitions of a topic. State is kept that much longer.
-        store: connects to an external keyed store that best-quote signals are also sent to.
+        store: connects to an external keyed store that the best signal of each key is also sent to.
         broker: the Kafka servers that the router publishes to, instead of writing files.
     """
 
     trigger: str | None = "0 seconds"
     checkpoint: str = "main"
-    partition_ms: int = 10 * clock.MINUTE_MS
+    partition_ms: int = 20_000
     disorder_ms: int = 0
     store: Callable[[], StoreClient] | None = None
     broker: str | None = None
@@ -68,14 +75,19 @@ class LiveJob(ABC):
     watermark_policy: ClassVar[str] = "max"
     # Whether the mere passing of time can change the output.
     has_timers: ClassVar[bool] = False
+    # Whether the job can keep an external store current.
+    publishes: ClassVar[bool] = False
 
     def __init__(
         self, spark: SparkSession, output: str, settings: Settings = DEFAULTS, options: StreamOptions = CONTINUOUS
     ):
+        if options.store and not self.publishes:
+            raise ValueError(f"{self.name} sends nothing to an external store")
         self.spark = spark
         self.folder = f"{output}/live/{self.name}"
         self.settings = settings
         self.options = options
+        self._query: StreamingQuery | None = None
 
     @abstractmethod
     def transform(self, *messages: DataFrame) -> DataFrame:
@@ -96,7 +108,8 @@ class LiveJob(ABC):
         pause = self.options.trigger
         writer = writer.trigger(availableNow=True) if pause is None else writer.trigger(processingTime=pause)
         with configured(self.spark, self._query_options()):
-            return writer.start()
+            self._query = writer.start()
+        return self._query
 
     @contextmanager
     def running(self, *messages: DataFrame) -> Iterator[StreamingQuery]:
@@ -106,6 +119,25 @@ class LiveJob(ABC):
             yield query
         finally:
             query.stop()
+            self.report_losses()
+
+    @cached_property
+    def stragglers(self) -> Accumulator:
+        """Counts what custom state could no longer take, because the source was further out of order than allowed."""
+        return self.spark.sparkContext.accumulator(0)
+
+    def report_losses(self) -> None:
+        """Warn if the last micro-batch dropped rows, or if state cannot be forgotten."""
+        if not (progress := self._query and self._query.lastProgress):
+            return
+        lost = self.stragglers.value + sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
+        self.stragglers.value = 0
+        if lost:
+            log.warning("%s dropped %d rows that came out of order; raise disorder_ms", self.name, lost)
+        times = {name: datetime.fromisoformat(text) for name, text in progress.eventTime.items()}
+        if self.watermark_policy == "min" and progress.batchId and "min" in times:
+            if times["min"] - times["watermark"] > _STALLED:
+                log.warning("%s holds all state since %s for an input that is silent", self.name, times["watermark"])
 
     @property
     def checkpoint_folder(self) -> str:
@@ -136,13 +168,11 @@ class LiveJob(ABC):
 
     def _query_options(self) -> dict[str, str]:
         # State is never coalesced, so without an explicit choice it gets one partition per core.
-        partitions = self.spark.conf.get("spark.sql.shuffle.partitions", None)
-        options = {
-            "spark.sql.shuffle.partitions": partitions or str(self.spark.sparkContext.defaultParallelism),
+        defaults = STATE_DEFAULTS | {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
+        return {name: self.spark.conf.get(name, None) or value for name, value in defaults.items()} | {
             "spark.sql.streaming.multipleWatermarkPolicy": self.watermark_policy,
             "spark.sql.streaming.noDataMicroBatches.enabled": str(self.has_timers).lower(),
         }
-        return options | _LOCAL_CHECKPOINTS if Files(self.spark, self.folder).is_local else options
 
 
 class KeyedJob(LiveJob):
@@ -152,15 +182,23 @@ class KeyedJob(LiveJob):
     key: ClassVar[tuple[str, ...]]
     # The column of epoch milliseconds by which the table is cut into parts, if it grows with time.
     time_column: ClassVar[str | None]
+    # How long after the time in its key a row goes on changing, lateness aside.
+    settles_ms: ClassVar[int] = 0
 
     @cached_property
     def table(self) -> KeyedTable:
-        part = clock.floor_to(self.time_column, self.options.partition_ms) if self.time_column else "'all'"
-        return KeyedTable(self.spark, f"{self.folder}/table", self.schema, self.key, part)
+        layout = self.spark, f"{self.folder}/table", self.schema, self.key
+        if not self.time_column:
+            return KeyedTable(*layout, "'all'")
+        open_ms = self.watermark_delay_ms + self.settings.window_ms + self.settles_ms
+        return TimedTable(*layout, self.time_column, self.options.partition_ms, open_ms)
 
     def sink(self, changes: DataFrame) -> DataStreamWriter:
-        self._pin_partition_span()
-        return changes.writeStream.foreachBatch(self.write_batch)
+        def write(batch: DataFrame, batch_id: int) -> None:
+            self.report_losses()
+            self.write_batch(batch, batch_id)
+
+        return changes.writeStream.foreachBatch(write)
 
     def write_batch(self, changes: DataFrame, batch_id: int) -> None:
         """Store one micro-batch. It may be delivered again after a stop."""
@@ -168,13 +206,3 @@ class KeyedJob(LiveJob):
 
     def result(self) -> DataFrame:
         return self.table.read()
-
-    def _pin_partition_span(self) -> None:
-        """Under another span an upsert would look for a key in the wrong part and store it twice."""
-        files, path = Files(self.spark, self.folder), f"{self.folder}/table/_partition_ms"
-        if not files.exists(path):
-            draft = files.fresh(f"{path}-")
-            files.write_text(draft, str(self.options.partition_ms))
-            files.rename(draft, path)
-        elif (span := int(files.read_text(path))) != self.options.partition_ms:
-            raise ValueError(f"the table of {self.name} was made with partition_ms={span}")

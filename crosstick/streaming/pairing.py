@@ -5,10 +5,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crosstick.frames import derive, struct_of
+from crosstick.operators import books, quotes
 from crosstick.operators.timeline import band_keys
 from crosstick.settings import Settings
+from crosstick.sources.schemas import QUOTE_FIELDS
 from crosstick.streaming.job import LiveJob
-from crosstick.streaming.thinning import drop_copies
+from crosstick.streaming.thinning import bundle_messages, drop_copies, merge_equal
 
 
 def interval_join(
@@ -30,28 +33,55 @@ def interval_join(
     return joined.drop("band", times[1], *mirrored.values())
 
 
-def venue_pairs(
-    job: LiveJob,
-    messages: DataFrame,
-    read: Callable[[DataFrame, Settings], DataFrame],
-    content: str,
-    each_once: bool = False,
-) -> DataFrame:
-    """Pairs of the two venues' messages for one symbol at most ``window_ms`` apart.
+def quote_pairs(job: LiveJob, messages: DataFrame, counted: bool = False) -> DataFrame:
+    """The two venues' quotes for one ``symbol`` at most ``window_ms`` apart, as ``a`` and ``b``.
 
-    Rows have ``symbol``, the ``content`` of both messages as ``a`` and ``b``, and the watermarked
-    ``a_time``. Without ``each_once``, a message that was delivered twice may pair twice.
+    Equal quotes of a micro-batch enter the join as one, with their smallest ``msg_id`` and their
+    number of ``copies``, so re-sent lines do not multiply. Only if ``counted`` is a message that was
+    delivered twice sure to count once.
     """
 
     def side(name: str, venue: str) -> DataFrame:
-        # Each side scans the stream itself. A line without escapes spells its venue out, so the
-        # other venue's lines can be skipped unparsed.
-        likely = messages.where(rf"contains(line, '{venue}') OR contains(line, '\\')")
-        events = job.admit(read(likely, job.settings).where(f"exchange = '{venue}'"))
-        stamped = job.watermarked(events, name=f"{name}_time")
-        slim = stamped.selectExpr("symbol", "msg_id", f"{name}_time", f"{content} AS {name}")
-        return drop_copies(slim, ["msg_id", f"{name}_time"], exact=each_once).drop("msg_id")
+        time, content = f"{name}_time", ["ts_ms", *QUOTE_FIELDS]
+        events = job.watermarked(_timely(job, messages, quotes.read_quotes, venue), name=time)
+        slim = events.select("symbol", time, *content, "msg_id")
+        if counted:
+            slim = drop_copies(slim, ["msg_id", time])
+        merged = merge_equal(derive(slim, copies="1L"), ["symbol", time, *content], {"msg_id": "min", "copies": "sum"})
+        return merged.selectExpr("symbol", time, f"{struct_of([*content, 'msg_id', 'copies'])} AS {name}")
+
+    return _paired(job, side)
+
+
+def book_pairs(job: LiveJob, messages: DataFrame) -> DataFrame:
+    """Like ``quote_pairs``, with the watermarked ``a_time``. Equal books are joined once and list their ``msg_ids``."""
+
+    def side(name: str, venue: str) -> DataFrame:
+        time, content = f"{name}_time", ["ts_ms", *books.SIDES]
+        events = _timely(job, messages, books.read_books, venue)
+        slim = events.selectExpr("symbol", *content, "xxhash64(size(bids), bids, asks) AS digest", "msg_id")
+        bundles = job.watermarked(bundle_messages(slim, ["symbol", "ts_ms", "digest"]), name=time)
+        once = bundles.dropDuplicates(["msg_ids", time])
+        return once.selectExpr("symbol", time, f"{struct_of([*content, 'msg_ids'])} AS {name}")
+
+    return _paired(job, side)
+
+
+def each_pair(bundles: DataFrame) -> DataFrame:
+    """One row for each of ``a_msg_ids`` with each of ``b_msg_ids``. A large product is made on all cores."""
+    firsts = bundles.selectExpr("* EXCEPT (a_msg_ids)", "explode(a_msg_ids) AS a_msg_id").repartition("a_msg_id")
+    return firsts.selectExpr("* EXCEPT (b_msg_ids)", "explode(b_msg_ids) AS b_msg_id")
+
+
+def _timely(
+    job: LiveJob, messages: DataFrame, read: Callable[[DataFrame, Settings], DataFrame], venue: str
+) -> DataFrame:
+    # Each side scans the stream itself. A line without escapes spells its venue out, so the
+    # other venue's lines can be skipped unparsed.
+    likely = messages.where(rf"contains(line, '{venue}') OR contains(line, '\\')")
+    return job.admit(read(likely, job.settings).where(f"exchange = '{venue}'"))
+
 
+def _paired(job: LiveJob, side: Callable[[str, str], DataFrame]) -> DataFrame:
     window = job.settings.window_ms
-    first, second = (side(name, venue) for name, venue in zip("ab", job.settings.venues, strict=True))
-    return interval_join(first, second, ["symbol"], ("a_time", "b_time"), (-window, window))
+    return interval_join(*map(side, "ab", job.settings.venues), ["symbol"], ("a_time", "b_time"), (-window, window))

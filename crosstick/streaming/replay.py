@@ -1,16 +1,16 @@
 """Running a live job over captured messages, in the order in which the broker received them."""
 
 import math
+import time
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from crosstick.files import Files
 from crosstick.frames import derive, union_all
-from crosstick.functions import clock
-from crosstick.session import deal_out, is_narrow, shared_folder, work_folder
+from crosstick.session import deal_out, is_narrow, work_folder
 from crosstick.settings import DEFAULTS, Settings
-from crosstick.sources.captures import CAPTURE_SCHEMAS, capture_path, read_capture, stream_capture
+from crosstick.sources.captures import capture_path, read_capture, stream_capture
 from crosstick.streaming.job import CONTINUOUS, LiveJob, StreamOptions
 
 # Compressed input that one core takes on in a micro-batch. This bounds the state, since a join
@@ -25,64 +25,61 @@ def replay[Job: LiveJob](
     output: str | None = None,
     settings: Settings = DEFAULTS,
     options: StreamOptions = CONTINUOUS,
-    min_slices: int = 1,
+    batches: int | None = None,
 ) -> Job:
-    """Run a new job of this kind over all its captured messages, and return it once it has stopped.
+    """Run a job of this kind over all its captured messages, and return it once it has stopped.
 
-    Captures that are too large for one micro-batch are first sorted into slices of consecutive
-    arrival times, if the job needs that order. The replay chooses the trigger and the span of a
-    table's parts itself, so ``output`` must not have been used for this job before.
+    Spark's file source cuts them into about ``batches`` micro-batches, by default as many as their
+    size calls for; that never changes the result. A replay that was stopped resumes when it is
+    given the same ``output``, which must not have been used for this job in any other way.
     """
-    output = output or work_folder(spark, kind.name)
-    if Files(spark, output).exists(used := kind(spark, output).folder):
-        raise FileExistsError(f"a replay starts from nothing, but {used} exists")
-    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    job = kind(spark, output or work_folder(spark, kind.name), settings, replace(options, trigger=None))
     size = sum(Files(spark, data_dir).size(capture_path(data_dir, name)) for name in kind.inputs)
-    slices = max(min_slices, math.ceil(size / batch_bytes) if kind.needs_order else 1)
-    if slices == 1:
-        job = kind(spark, output, settings, replace(options, trigger=None, partition_ms=clock.DAY_MS))
-        _feed_in_place(job, data_dir, batch_bytes)
-        return job
-
-    messages = union_all(derive(read_capture(spark, data_dir, name), capture=f"'{name}'") for name in kind.inputs)
-    # With parts as long as a slice, a micro-batch rewrites about as much of a table as it adds.
-    span_ms = messages.selectExpr("unix_millis(max(arrived_at)) - unix_millis(min(arrived_at))").first()[0] or 0
-    part_ms = min(max(span_ms // slices, clock.MINUTE_MS), clock.DAY_MS)
-    job = kind(spark, output, settings, replace(options, trigger=CONTINUOUS.trigger, partition_ms=part_ms))
-    _feed_in_slices(job, messages, slices)
+    batches = batches or math.ceil(max(size, 1) / (BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism))
+    if kind.needs_order:
+        _run_by_arrival(job, data_dir, batches)
+    else:
+        _run(job, [_as_stored(spark, data_dir, name, math.ceil(size / batches)) for name in kind.inputs])
     return job
 
 
-def _feed_in_place(job: LiveJob, data_dir: str, batch_bytes: int) -> None:
-    streams = []
-    for name in job.inputs:
-        stream = stream_capture(job.spark, data_dir, name, batch_bytes)
-        streams.append(deal_out(stream) if is_narrow(read_capture(job.spark, data_dir, name)) else stream)
+def _run(job: LiveJob, streams: list[DataFrame]) -> None:
     with job.running(*streams) as query:
         query.awaitTermination()
 
 
-def _feed_in_slices(job: LiveJob, messages: DataFrame, slices: int) -> None:
-    """Copy the messages into slices with one file per core, and hand them over one at a time."""
-    spark = job.spark
-    cores = spark.sparkContext.defaultParallelism
-    shared = shared_folder(spark)
-    files = Files(spark, shared)
-    scratch = files.fresh(f"{shared}/crosstick-replay-")
-    # The row number splits up an instant at which very many messages arrived.
-    numbered = derive(messages, row_no="monotonically_increasing_id()")
-    ordered = numbered.repartitionByRange(slices * cores, "arrived_at", "row_no").drop("row_no")
-    sliced = derive(ordered, slice=f"spark_partition_id() div {cores}")
-    sliced.write.partitionBy("slice", "capture").parquet(f"{scratch}/waiting")
-    files.discard_on_exit(scratch)
+def _as_stored(spark: SparkSession, data_dir: str, name: str, batch_bytes: int) -> DataFrame:
+    stream = stream_capture(spark, data_dir, name, batch_bytes)
+    return deal_out(stream) if is_narrow(read_capture(spark, data_dir, name)) else stream
+
 
-    def delivered(name: str) -> DataFrame:
-        # Spark drops each copy once it is processed, which keeps its listings short.
-        reader = spark.readStream.schema(CAPTURE_SCHEMAS[name]).option("cleanSource", "delete")
-        return reader.parquet(f"{scratch}/delivered/*/capture={name}")
+def _run_by_arrival(job: LiveJob, data_dir: str, batches: int) -> None:
+    """Captures are in no order, so they are first copied into files that each hold one span of arrival times.
+
+    All inputs share those files, which keeps them in step.
+    """
+    spark, folder, done = job.spark, f"{job.folder}/_arrivals", f"{job.folder}/_replayed"
+    files, cores = Files(spark, folder), spark.sparkContext.defaultParallelism
+    messages = union_all(derive(read_capture(spark, data_dir, name), capture=f"'{name}'") for name in job.inputs)
+    resumed = files.exists(folder)
+    if not resumed:
+        if files.exists(done) and files.read_text(done) == data_dir:
+            return
+        if files.exists(job.checkpoint_folder):
+            raise FileExistsError(f"{job.folder} holds a job that has read other messages")
+        draft = files.fresh(f"{folder}-")
+        # The row number splits up a message that was captured very often.
+        numbered = derive(messages, row_no="monotonically_increasing_id()")
+        spans = numbered.repartitionByRange(batches * cores, "arrived_at", "msg_id", "row_no")
+        spans.drop("row_no").write.parquet(f"{draft}/spans")
+        # The file source takes files in the order of their times.
+        first_second = int(time.time()) - batches * cores
+        for name in files.find(draft, "spans/part-*"):
+            files.set_time(f"{draft}/{name}", 1_000 * (first_second + int(name.split("-")[1])))
+        files.rename(draft, folder)
 
-    with job.running(*map(delivered, job.inputs)) as query:
-        for number in range(slices):
-            if files.exists(waiting := f"{scratch}/waiting/slice={number}"):
-                files.rename(waiting, f"{scratch}/delivered/{number}")
-                query.processAllAvailable()
+    stream = spark.readStream.schema(messages.schema).option("maxFilesPerTrigger", cores).parquet(f"{folder}/spans")
+    _run(job, [stream.where(f"capture = '{name}'").drop("capture") for name in job.inputs])
+    if not resumed:
+        files.write_text(done, data_dir)
+        files.discard(folder)

@@ -1,6 +1,8 @@
 """Live best-quote signals, and the dashboard totals over them."""
 
 import logging
+from abc import abstractmethod
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 
@@ -8,84 +10,69 @@ from crosstick.frames import cached, derive, summarize
 from crosstick.functions import clock
 from crosstick.operators import quotes
 from crosstick.sinks import keyed_server
-from crosstick.sinks.cells import SIGNAL_CELLS
+from crosstick.sinks.cells import SIGNAL_CELLS, CellLayout
 from crosstick.sources.schemas import QUOTES
-from crosstick.streaming.job import KeyedJob, LiveJob
-from crosstick.streaming.pairing import venue_pairs
+from crosstick.streaming.job import KeyedJob
+from crosstick.streaming.pairing import quote_pairs
 
 log = logging.getLogger(__name__)
 
 PREVIEW_ROWS = 5
 
 
-def quote_pairs(job: LiveJob, messages: DataFrame, each_once: bool = False) -> DataFrame:
-    """The two venues' quotes, paired as in ``venue_pairs``."""
-    return venue_pairs(job, messages, quotes.read_quotes, quotes.NUMBERED_QUOTE, each_once)
+class BestSignals(KeyedJob):
+    """Keeps the best signal of each rowkey with its cells, and sends new winners to the external store, if any.
 
-
-class QuoteSignals(KeyedJob):
-    """Keeps the best signal for each symbol and time at which the first venue quoted.
-
-    The better signal wins whichever came first, so repeats and restarts change nothing. A
-    signal without a return cannot be shown and is left out; the rest of its batch is stored.
+    The better signal wins whichever came first, so repeats and restarts change nothing.
     """
 
-    name = "bbo_signals"
-    inputs = (QUOTES.capture,)
-    schema = """
-        rowkey string, symbol string, ts_ms bigint, readable_time string, direction string, exec_volume double,
-        profit_usdt double, roi_pct double, a_msg_id bigint, b_msg_id bigint, cells map<string, string>"""
     key = ("rowkey",)
     time_column = "ts_ms"
+    publishes = True
+    layout: ClassVar[CellLayout]
+    # The columns with a signal's profit and return.
+    figures: ClassVar[tuple[str, str]]
 
-    def transform(self, messages: DataFrame) -> DataFrame:
-        return quotes.signal_candidates(quote_pairs(self, messages), self.settings)
+    @abstractmethod
+    def best(self, signals: DataFrame) -> DataFrame:
+        """One signal for each key, with its ``rowkey`` and ``readable_time``."""
 
     def write_batch(self, changes: DataFrame, batch_id: int) -> None:
-        with cached(changes):
-            found = self.table.rows_by_part(changes)
+        with cached(self.best(changes)) as signals:
+            found = self.table.rows_by_part(signals)
             log.info("%s batch %d: %d signals", self.name, batch_id, sum(found.values()))
             if not found:
                 return
-            _log_preview(changes)
-            self.table.merge(changes, lambda both: SIGNAL_CELLS.attach(quotes.best_signals(both)), parts=found)
+            for row in signals.select("readable_time", "symbol", "direction", *self.figures).take(PREVIEW_ROWS):
+                log.info("  %s %s %s profit %.2f roi %.4f %%", *row)
+            self.table.merge(signals, lambda both: self.layout.attach(self.best(both)), parts=found)
             if self.options.store:
-                winners = self.table.read(found).join(changes, ["symbol", "ts_ms"], "left_semi")
-                keyed_server.publish(winners, SIGNAL_CELLS.store, self.options.store)
+                winners = self.table.read(found).join(signals, ["rowkey", "a_msg_id", "b_msg_id"], "left_semi")
+                keyed_server.publish(winners, self.layout.store, self.options.store)
 
     def result(self) -> DataFrame:
         return self.table.read().drop("a_msg_id", "b_msg_id", "cells")
 
 
-def _log_preview(signals: DataFrame) -> None:
-    if log.isEnabledFor(logging.INFO):
-        shown = signals.selectExpr(clock.utc_text("ts_ms"), "symbol", "direction", "profit_usdt", "roi_pct")
-        for row in shown.take(PREVIEW_ROWS):
-            log.info("  %s %s %s profit %.2f roi %.4f %%", *row)
-
-
-class NewestClockSignals(QuoteSignals):
-    """Best-quote signals for which a quote is late when it lags the newest one of either venue.
+class QuoteSignals(BestSignals):
+    """Keeps the best signal for each symbol and time at which the first venue quoted.
 
-    That needs no trust in the broker's clock beyond a sanity check, but what is dropped depends
-    on where micro-batches are cut.
+    A signal without a return cannot be shown and is left out; the rest of its batch is stored.
     """
 
-    name = "bbo_signals_newest_clock"
-
-    def admit(self, events: DataFrame) -> DataFrame:
-        """One quote stamped far in the future would make all later ones look late, so it is refused."""
-        return events.where(f"{clock.delay_ms('ts_ms')} >= {-self.settings.lateness_ms}")
-
-
-class SlowestClockSignals(NewestClockSignals):
-    """Best-quote signals that wait for the slower venue, so that a feed that lags as a whole loses nothing.
+    name = "bbo_signals"
+    inputs = (QUOTES.capture,)
+    schema = """
+        rowkey string, symbol string, ts_ms bigint, readable_time string, direction string, exec_volume double,
+        profit_usdt double, roi_pct double, a_msg_id bigint, b_msg_id bigint, cells map<string, string>"""
+    layout = SIGNAL_CELLS
+    figures = ("profit_usdt", "roi_pct")
 
-    The price is state: the faster venue's quotes are kept until the slower one has caught up.
-    """
+    def transform(self, messages: DataFrame) -> DataFrame:
+        return quotes.signal_candidates(quote_pairs(self, messages), self.settings)
 
-    name = "bbo_signals_slowest_clock"
-    watermark_policy = "min"
+    def best(self, signals: DataFrame) -> DataFrame:
+        return quotes.best_signals(signals)
 
 
 class SignalRollup(KeyedJob):
@@ -105,17 +92,19 @@ class SignalRollup(KeyedJob):
 
     length_ms = 5 * clock.MINUTE_MS
     slide_ms = clock.MINUTE_MS
+    settles_ms = length_ms
 
     def transform(self, messages: DataFrame) -> DataFrame:
-        signals = quotes.signal_candidates(quote_pairs(self, messages, each_once=True), self.settings)
-        return signals.selectExpr("symbol", "direction", "ts_ms", "profit_usdt", "roi_pct")
+        signals = quotes.storable_signals(quote_pairs(self, messages, counted=True), self.settings)
+        weighted = derive(signals, pairs="a.copies * b.copies")
+        return weighted.select("symbol", "direction", "a.ts_ms", "profit_usdt", "roi_pct", "pairs")
 
     def write_batch(self, changes: DataFrame, batch_id: int) -> None:
         slides = summarize(
             changes,
             ["symbol", "direction", f"{clock.floor_to('ts_ms', self.slide_ms)} AS slide_ms"],
-            signals="count(*)",
-            total_profit_usdt="sum(profit_usdt)",
+            signals="sum(pairs)",
+            total_profit_usdt="sum(pairs * profit_usdt)",
             max_profit_usdt="max(profit_usdt)",
             max_roi_pct="max(roi_pct)",
         )

@@ -16,21 +16,39 @@ from crosstick.frames import derive
 _BATCHES_AT_ONCE = 20
 
 
-def drop_copies(events: DataFrame, keys: Sequence[str], exact: bool) -> DataFrame:
+def drop_copies(events: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop repeats of ``keys``, one of which must carry a watermark.
 
-    The state is salted by the task that a row comes from, so the copies of one message are dealt
-    with on all cores and at most one per task is left. That is enough for a job to which a repeat
-    makes no difference. One that counts asks for an ``exact`` second pass.
+    The first pass is salted by the task that a row comes from, so the copies of one message are
+    dealt with on all cores and at most one per task reaches the second.
     """
     thinned = derive(events, origin="spark_partition_id()").dropDuplicates([*keys, "origin"]).drop("origin")
-    return thinned.dropDuplicates(list(keys)) if exact else thinned
+    return thinned.dropDuplicates(list(keys))
+
+
+def merge_equal(rows: DataFrame, keys: Sequence[str], aggregates: Mapping[str, str]) -> DataFrame:
+    """``condense`` on both sides of a shuffle, which leaves about one row for each key and micro-batch."""
+    return condense(condense(rows, keys, aggregates).repartition(*keys), keys, aggregates)
+
+
+def bundle_messages(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Make one of the rows of an Arrow batch that agree in ``keys``, with all their ``msg_ids``."""
+
+    def combine(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            table = pa.Table.from_batches([chunk])
+            numbered = table.append_column("row", pa.array(range(len(table)), pa.int64()))
+            groups = _grouped(numbered.select([*keys, "row", "msg_id"]), keys, {"row": "min", "msg_id": "distinct"})
+            firsts = table.drop_columns("msg_id").take(groups["row"])
+            yield from firsts.append_column("msg_ids", groups["msg_id"]).to_batches()
+
+    return rows.mapInArrow(combine, derive(rows, msg_ids="array(msg_id)").drop("msg_id").schema.toNullable())
 
 
 def condense(
     rows: DataFrame, keys: Sequence[str], aggregates: Mapping[str, str], bundle_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Take ``min`` or ``max`` of columns per key over a few Arrow batches at a time, without a shuffle or state.
+    """Take ``min``, ``max`` or ``sum`` per key over a few Arrow batches at a time, without a shuffle or state.
 
     With ``bundle_by``, which are some of the keys, the outcome is packed into one row for each of
     their values, and all other columns become arrays.

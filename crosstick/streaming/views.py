@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from crosstick.frames import summarize
-from crosstick.functions import routes
+from crosstick.functions import clock, routes
 from crosstick.functions.values import total
 from crosstick.operators import trades
 from crosstick.sources.events import market_events
@@ -27,13 +27,14 @@ class TradeWindows(KeyedJob):
         exchange string, symbol string, minute_ms bigint, trades bigint, buy_qty double, sell_qty double, vwap double"""
     key = ("exchange", "symbol", "minute_ms")
     time_column = "minute_ms"
+    settles_ms = clock.MINUTE_MS
 
     def transform(self, messages: DataFrame) -> DataFrame:
         lines = trades.read_trades(messages, replace(self.settings, clock="ts_event_ms"))
         identity = ["exchange", "symbol", "event_time", *TRADE_FIELDS]
         valid = self.watermarked(self.admit(lines.where(trades.VALID))).selectExpr(*identity)
         minutes = summarize(
-            drop_copies(valid, identity, exact=True),
+            drop_copies(valid, identity),
             ["exchange", "symbol", "window(event_time, '1 minute')"],
             trades="count(*)",
             buy_qty=total("qty", "side = 'buy'"),

@@ -28,6 +28,9 @@ class RecordingStore:
             (self._folder / "failed").touch()
             raise ConnectionError("made-up outage")
 
+    def delete(self, store, keys) -> None:
+        self.send(store, [(key, {}) for key in keys])
+
     def close(self) -> None:
         pass
 
@@ -35,9 +38,10 @@ class RecordingStore:
         return [pickle.loads(path.read_bytes()) for path in sorted(self._folder.glob("*.batch"))]
 
     def contents(self) -> dict[tuple[str, str], dict[str, str]]:
-        """The cells of each store and key after all puts, as text."""
-        return {
+        """The cells of each store and key after all puts and deletions, as text."""
+        last = {
             (store, key.decode()): {name.decode(): value.decode() for name, value in cells.items()}
             for store, puts in self.batches()
             for key, cells in puts
         }
+        return {key: cells for key, cells in last.items() if cells}

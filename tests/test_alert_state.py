@@ -1,7 +1,8 @@
 """The state functions of the alerts, under any arrival order and any cuts between batches."""
 
+import sys
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import count, pairwise
 
 import numpy as np
 import pandas as pd
@@ -42,12 +43,12 @@ def batches(events: list[tuple]) -> Iterator[np.ndarray]:
 @settings(database=None, derandomize=True, deadline=None, max_examples=300)
 @given(EVENTS)
 def test_throttling(events):
-    state, table = State(), {}
+    state, table, lost = State(), {}, []
     for times, profits in batches(events):
         chunk = pd.DataFrame({"ts_ms": [times], "profit_usdt": [profits]})
-        for change in next(throttle(("S", "d"), iter([chunk]), state, LIMIT, LATENESS)).itertuples():
+        for change in next(throttle(("S", "d"), iter([chunk]), state, LIMIT, LATENESS, lost.append)).itertuples():
             table[change.alert_ms] = change
-        assert len(state.get[2]) <= LATENESS + 1
+        assert len(state.get[2]) <= LATENESS + 1 and not any(lost)
 
     remaining, expected = {event[0] for event in events}, {}
     while remaining:
@@ -58,14 +59,43 @@ def test_throttling(events):
     assert {ms: (row.profit_usdt, row.muted_times) for ms, row in table.items() if not row.withdrawn} == expected
 
 
+def test_a_million_signal_times_cost_python_no_more_than_their_alerts():
+    draw, state, lost, steps = np.random.default_rng(1), State(), [], count()
+    times, profits = draw.choice(3_000_000, 1_000_000, replace=False), draw.random(1_000_000)
+    chunk = pd.DataFrame({"ts_ms": np.split(times, 8), "profit_usdt": np.split(profits, 8)})
+
+    def count_steps(*_):
+        next(steps)
+        return count_steps
+
+    tracer = sys.gettrace()
+    sys.settrace(count_steps)
+    try:
+        changes = next(throttle(("S", "d"), iter([chunk]), state, 20_000, 22_000, lost.append))
+    finally:
+        sys.settrace(tracer)
+
+    expected = []
+    for ms, profit in sorted(zip(times.tolist(), profits.tolist(), strict=True)):
+        if expected and ms - expected[-1][0] < 20_000:
+            expected[-1][2] += 1
+        else:
+            expected.append([ms, profit, 0])
+    assert changes[["alert_ms", "profit_usdt", "muted_times"]].values.tolist() == expected
+    assert next(steps) < 50_000
+    straggler = pd.DataFrame({"ts_ms": [[5]], "profit_usdt": [[1]]})
+    next(throttle(("S", "d"), iter([straggler]), state, 20_000, 22_000, lost.append))
+    assert lost == [0, 1]
+
+
 @settings(database=None, derandomize=True, deadline=None, max_examples=300)
 @given(EVENTS, st.integers(0, 2 * LIMIT))
 def test_silences(events, quiet_since):
-    state, table = State(), {}
+    state, table, lost = State(), {}, []
 
     def call(*bundles: np.ndarray) -> None:
         chunk = pd.DataFrame({"first_ms": list(bundles), "last_ms": list(bundles)})
-        for change in next(watch_feed(("v", "S"), iter([chunk]), state, LIMIT, LATENESS + 1)).itertuples():
+        for change in next(watch_feed(("v", "S"), iter([chunk]), state, LIMIT, LATENESS + 1, lost.append)).itertuples():
             table[change.last_seen_ms] = change
 
     for times, _ in batches(events):

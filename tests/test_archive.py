@@ -7,6 +7,7 @@ import pytest
 
 from crosstick.jobs import upkeep
 from crosstick.jobs.ingest import Ingest
+from crosstick.operators import normalize
 from crosstick.sinks.broker import as_records
 from crosstick.sources import broker
 from crosstick.sources.archive import CaptureArchive, TextArchive
@@ -98,6 +99,28 @@ def test_dead_letters_keep_their_bodies(spark, odd_dir, output):
     assert all(row.body == sent[row.response_id] for row in stored)
 
 
+def test_a_body_is_readable_if_it_is_one_json_value(spark):
+    """The bodies are made up: two that try to end early, and one that names a member twice."""
+    bodies = ['{"bidPrice":"1"}],"x":[1', '{"bidPrice":"1"}],"sealed":true}', '{"bidPrice":"1","z":1,"z":2}']
+    columns = "venue string, endpoint string, source_symbol string, http_status int, body string"
+    responses = frame(spark, columns, [("binance", "bbo", "S", 200, body) for body in bodies])
+    symbols = frame(spark, "venue string, source_symbol string, symbol string", [("binance", "S", "S")])
+
+    screened = normalize.screen_responses(responses, symbols)
+
+    assert_rows(screened.select("body", "reason"), zip(bodies, ["unreadable", "unreadable", None], strict=True))
+
+
+def test_ingesting_the_same_responses_again_adds_nothing(spark, odd_dir, output):
+    sizes = []
+    for _ in range(2):
+        ingest = Ingest(odd_dir, TextArchive(spark, output), output)
+        ingest.run((QUOTES,))
+        sizes.append((ingest.archive.scan(QUOTES).count(), ingest.dead_letters().count()))
+
+    assert sizes[0] == sizes[1] and all(sizes[0])
+
+
 def test_broker_records_become_messages(spark):
     schema = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
     last_ms = NOON_MS + 43_199_999

@@ -35,7 +35,7 @@ def test_batch_layer_over_a_registered_text_archive(spark, run, captures, tmp_pa
     run(f"compact --captures {captures} --output {tmp_path}/raw")
     run(f"register --archive {tmp_path}/raw --database market")
     run(f"daily depth {MONDAY} --database market --output {output} --notional 100 --expose market")
-    assert spark.table("market.depth_history").first().profit_depth_500_usdt == 10
+    assert spark.table("market.arbitrage_depth_batch").first().profit_depth_500_usdt == 10
 
     assert run(f"catch-up --archive {tmp_path}/raw --output {output} --from {MONDAY}").count("written") == 3
     assert f"{SYMBOL}|{NOON_MS}" in run(f"serve confirmed --output {output}")

@@ -5,10 +5,13 @@ from pathlib import Path
 
 import pytest
 
+from crosstick.files import Files
 from crosstick.functions.clock import DAY_MS
 from crosstick.jobs.batch_layer import BatchLayer
 from crosstick.jobs.daily import ConfirmJob, DepthJob, QuoteJob
 from crosstick.jobs.late_merge import LateBookMerge
+from crosstick.jobs.rollup import Rollup
+from crosstick.session import temporary_database
 from crosstick.settings import Settings
 from crosstick.sources.archive import CaptureArchive, TextArchive
 from crosstick.sources.days import ALL_DAYS, Days, today
@@ -28,6 +31,7 @@ from tests.builders import (
     write_captures,
 )
 from tests.comparing import assert_rows
+from tests.recording import RecordingStore
 
 
 def crossing(ts_ms: int, profit: float, **fields) -> list[dict]:
@@ -100,6 +104,73 @@ def test_a_rerun_replaces_its_own_day_and_the_later_day_serves(spark, tmp_path,
     assert_rows(profits(job.keyed.read()), after_fees)
 
 
+def test_the_folder_and_the_catalog_table_show_the_current_history(spark, tmp_path, output, monkeypatch):
+    spoiler = flat_book("kraken", NOON_MS, 99, delay_ms=DAY_MS)
+    archive = archive_of(spark, tmp_path, [*crossing(NOON_MS + 500, 5), spoiler, *crossing(TUESDAY_MS, 6)])
+    job, rename = DepthJob(archive, output), Files.rename
+
+    def stop_on_landing(files, source, target):
+        assert "_landing" not in source, "made-up stop"
+        rename(files, source, target)
+
+    with temporary_database(spark) as database:
+
+        def assert_all_show(*expected):
+            in_catalog = spark.table(f"{database}.arbitrage_depth_batch")
+            for rows in (job.results(), spark.read.parquet(job.history.path), in_catalog):
+                assert_rows(profits(rows), expected)
+
+        job.expose(database)
+        for _ in range(2):
+            DepthJob(archive, output).run(ALL_DAYS)
+            assert_all_show((MONDAY, 5.0), (TUESDAY, 6.0))
+
+        with monkeypatch.context() as patched, pytest.raises(AssertionError, match="made-up"):
+            patched.setattr(Files, "rename", stop_on_landing)
+            job.run(Days.only(TUESDAY))
+        assert_all_show((MONDAY, 5.0))
+
+        BatchLayer(archive, output).reprocess()
+        assert_all_show((TUESDAY, 6.0))
+        assert_rows(profits(spark.table(f"{database}.depth_results")), [(TUESDAY, 6.0)])
+
+
+def test_keys_that_a_rerun_withdraws_leave_the_external_store(spark, tmp_path, output):
+    late = crossing(NOON_MS, 10, delay_ms=DAY_MS)
+    archive = archive_of(spark, tmp_path, [*crossing(NOON_MS, 50), *late, *crossing(TUESDAY_MS, 5)])
+    store = RecordingStore(tmp_path / "store")
+
+    def stored() -> dict[str, str]:
+        return {key: cells["profit_metrics:profit_depth_500_usdt"] for (_, key), cells in store.contents().items()}
+
+    DepthJob(archive, output, store=store.connect).run(ALL_DAYS)
+    assert stored() == {f"{SYMBOL}|{NOON_MS}": "10.0", f"{SYMBOL}|{TUESDAY_MS}": "5.0"}
+
+    DepthJob(archive, output, Settings(fee_rate=0.01), store.connect).run(Days.only(TUESDAY))
+    assert stored() == {f"{SYMBOL}|{NOON_MS}": "50.0"}
+
+
+def test_trades_that_land_later_are_confirmed_by_the_next_catch_up(spark, tmp_path, output):
+    legs = [trade("binance", NOON_MS, "buy"), trade("kraken", NOON_MS, "sell")]
+
+    for trades, status in (([], "no_input"), (legs, "written")):
+        ledger = BatchLayer(archive_of(spark, tmp_path, crossing(NOON_MS, 5), trades), output).catch_up()
+
+        assert ledger.where("job = 'confirm'").first().status == status
+
+
+def test_totals_of_other_days_are_not_worked_out_again(spark, tmp_path, output):
+    def refresh(books: list[dict], days: Days) -> None:
+        archive = archive_of(spark, tmp_path, books)
+        Rollup(spark, output).refresh(*(kind(archive, output).compute(ALL_DAYS) for kind in (QuoteJob, DepthJob)), days)
+
+    refresh([*crossing(NOON_MS, 5), *crossing(TUESDAY_MS, 6)], ALL_DAYS)
+    refresh(crossing(TUESDAY_MS, 10), Days.only(TUESDAY))
+
+    totals = Rollup(spark, output).read().where("grain != 'hour'").select("period", "total_profit", "mean_roi_pct")
+    assert_rows(totals, [(MONDAY, 5.0, 1.0), (TUESDAY, 10.0, 2.0), ("all", 15.0, 1.5)])
+
+
 def test_catching_up_resumes_after_a_stop(spark, tmp_path, output, monkeypatch):
     legs = [trade("binance", TUESDAY_MS, "buy"), trade("kraken", TUESDAY_MS, "sell")]
     books = [*crossing(NOON_MS, 5), *crossing(TUESDAY_MS, 6)]

@@ -11,6 +11,7 @@ from crosstick.operators import serving
 from crosstick.plans.daily import publish_to_keyed_server
 from crosstick.plans.serving import serve_confirmed_trades, serve_latest_signals
 from crosstick.sinks import keyed_server
+from crosstick.sinks.put_log import PutLog
 from tests.builders import capture_table, frame, put
 from tests.comparing import assert_rows, defined, rows_of
 from tests.recording import RecordingStore
@@ -57,11 +58,25 @@ def test_publishing_batches_rows_skips_bad_ones_and_survives_a_lost_task(spark,
 
     receipt = keyed_server.publish(keyed, "results", store.connect)
 
-    assert tuple(receipt) == ("results", 1_200, 5, 1_200, 2_400)
+    assert tuple(receipt) == ("results", 1_200, 5, 1_200, 2_400, False)
     assert [len(puts) for _, puts in store.batches()] == [500, 500, 500, 200]
     assert store.contents() == {("results", key): {"info:sym": "É"} for key, _ in good}
 
 
+def test_a_log_of_puts_keeps_each_last_cell_and_a_dry_run_says_so(spark, output):
+    def keyed(**cells):
+        return frame(spark, "rowkey string, cells map<string, string>", cells.items())
+
+    log = PutLog(spark, output)
+
+    keyed_server.publish(keyed(K={"a": "1", "b": "1"}, L={"a": "1"}, M={"a": "1"}), "results", log.connect)
+    assert keyed_server.withdraw(keyed(L={}, M={}), "results", log.connect) == 2
+    keyed_server.publish(keyed(K={"a": "2"}, L={"b": "2"}), "results", log.connect)
+
+    assert dict(log.contents(spark, "results").collect()) == {"K": {"a": "2", "b": "1"}, "L": {"b": "2"}}
+    assert keyed_server.publish(keyed(K={"a": "1"}), "results", keyed_server.DryRunClient).dry_run
+
+
 def test_the_external_store_ends_up_with_the_keyed_results(spark, odd_dir, tmp_path):
     store = RecordingStore(tmp_path / "store")
 
@@ -90,3 +105,5 @@ def test_the_hbase_client_sends_one_batch_per_call(monkeypatch):
     batch = connection.table.return_value.batch.return_value
     batch.put.assert_called_once_with(b"key", {b"a:b": b"1"})
     batch.send.assert_called_once_with()
+    client.delete("results", [b"key"])
+    batch.delete.assert_called_once_with(b"key")

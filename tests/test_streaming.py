@@ -1,6 +1,7 @@
 """Live jobs, fed in small batches and stopped at the worst moments."""
 
 import logging
+import random
 from itertools import pairwise
 from pathlib import Path
 
@@ -8,12 +9,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from crosstick.jobs.stores import Stores
 from crosstick.plans import live
 from crosstick.plans.inputs import with_venue_names
+from crosstick.session import configured, for_each
 from crosstick.settings import DEFAULTS, Settings
 from crosstick.sources.captures import stream_capture
-from crosstick.streaming import alerts, delivery, depth, signals, views
-from crosstick.streaming.job import LiveJob, StreamOptions
+from crosstick.streaming import alerts, delivery, depth, lateness, signals, views
+from crosstick.streaming.job import STATE_DEFAULTS, LiveJob, StreamOptions
 from crosstick.streaming.replay import replay
 from tests.builders import (
     NOON_MS,
@@ -40,7 +43,7 @@ class Feed:
         self._captures = folder / "captures"
         self._deliveries = 0
         self.job = self._new_job()
-        self.state_rows = 0
+        self.states = []
 
     def deliver(self, **rows: list[dict]) -> None:
         self._deliveries += 1
@@ -51,7 +54,12 @@ class Feed:
         self.job = self._new_job()
         query = self.job.start(*(stream_capture(self.job.spark, str(self._captures), name) for name in self.job.inputs))
         query.awaitTermination()
-        self.state_rows = sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators)
+        self.job.report_losses()
+        self.states = query.lastProgress.stateOperators
+
+    @property
+    def state_rows(self) -> int:
+        return sum(state.numRowsTotal for state in self.states)
 
     def quotes(self, *events: dict) -> None:
         self.deliver(raw_bbo=messages(*events, first_id=1_000 * self._deliveries))
@@ -113,13 +121,113 @@ def test_cuts_restarts_and_repeated_batches_change_nothing(interrupted_runs, odd
     assert_matches_definition(interrupted_runs[kind].result(), DEFINITIONS[kind], odd_dir)
 
 
-def test_a_replay_in_slices_gives_the_same_result(spark, odd_dir):
-    job = replay(spark, odd_dir, depth.ConfirmedSignals, min_slices=4)
+def test_a_replay_in_several_batches_resumes_after_a_stop_and_gives_the_same_result(spark, odd_dir, output):
+    class Stopped(depth.ConfirmedSignals):
+        def write_batch(self, changes, batch_id):
+            super().write_batch(changes, batch_id)
+            assert batch_id < 1, "made-up stop"
+
+    with pytest.raises(Exception, match="made-up stop"):
+        replay(spark, odd_dir, Stopped, output, batches=4)
+    job = replay(spark, odd_dir, depth.ConfirmedSignals, output)
 
     assert len(list(Path(job.checkpoint_folder, "commits").glob("[0-9]*"))) == 4
     assert_matches_definition(with_venue_names(job.result()).toArrow(), "stream_confirm_signals", odd_dir)
 
 
+def test_state_is_kept_off_the_heap_unless_the_session_says_otherwise(spark, tmp_path):
+    plain = spark.newSession()
+    for name in STATE_DEFAULTS:
+        plain.conf.unset(name)
+    feed = Feed(plain, tmp_path, signals.QuoteSignals)
+
+    feed.quotes(low(0), high(0))
+
+    assert feed.job.result().count() == 1 and "rocksdbPutCount" in feed.states[0].customMetrics
+
+
+@pytest.mark.parametrize(("kind", "signals_found"), [(signals.QuoteSignals, None), (signals.SignalRollup, 20_000**2)])
+def test_quotes_sent_again_under_many_numbers_meet_once(spark, tmp_path, kind, signals_found):
+    joined = []
+
+    class Watched(kind):
+        def write_batch(self, changes, batch_id):
+            joined.append(changes.persist().count())
+            super().write_batch(changes, batch_id)
+
+    rows = messages(*[low(0), high(0)] * 20_000)
+    result = replay(spark, write_captures(tmp_path, raw_bbo=rows + rows[:500]), Watched).result().first()
+
+    assert joined == [1] and result.asDict().get("signals") == signals_found
+
+
+def test_the_logged_count_does_not_depend_on_the_partitioning(spark, tmp_path, caplog):
+    rows = messages(low(0), high(0), high(1, bid=102), low(5)) * 50
+
+    with caplog.at_level(logging.INFO, "crosstick"):
+        replay(spark, write_captures(tmp_path / "spread", raw_bbo=rows), signals.QuoteSignals)
+        Feed(spark, tmp_path, signals.QuoteSignals).deliver(raw_bbo=rows)
+
+    assert caplog.text.count("batch 0: 2 signals") == 2 and caplog.text.count("profit 2.00") == 4
+
+
+def test_the_pairs_of_books_sent_again_are_made_by_all_tasks(spark, tmp_path):
+    shares = []
+
+    class Watched(depth.DepthSignals):
+        def write_batch(self, changes, batch_id):
+            tasks = changes.selectExpr("spark_partition_id() AS task")
+            shares.extend(rows for _, rows in tasks.groupBy("task").count().collect())
+
+    rows = messages(*[flat_book("binance", NOON_MS, 99), flat_book("kraken", NOON_MS, 110)] * 600)
+    with configured(spark, {"spark.sql.shuffle.partitions": "6"}):
+        job = Watched(spark, str(tmp_path / "output"), options=StreamOptions(None))
+        query = job.start(stream_capture(spark, write_captures(tmp_path, raw_depth=rows), "raw_depth"))
+    query.awaitTermination()
+
+    assert sum(shares) == 600**2 and max(shares) < sum(shares) / 4
+
+
+def test_a_worse_depth_signal_never_overwrites_a_better_one_in_the_store(spark, tmp_path):
+    store = RecordingStore(tmp_path / "store")
+    feed = Feed(spark, tmp_path, depth.BestDepthSignals, store=store.connect)
+
+    feed.deliver(raw_depth=messages(flat_book("binance", NOON_MS + 250, 99), flat_book("kraken", NOON_MS, 110)))
+    feed.lose_last_commit()
+    feed.deliver(raw_depth=messages(flat_book("kraken", NOON_MS + 1, 105, delay_ms=900), first_id=3))
+
+    [((name, key), cells)] = store.contents().items()
+    assert (name, key, len(cells), len(store.batches())) == ("depth_realtime", f"{SYMBOL}|{NOON_MS + 250}", 11, 2)
+    assert (cells["time:val"], cells["profit_metrics:profit_depth_500_usdt"]) == ("2024-03-04 12:00:00.25", "50.0")
+    with pytest.raises(ValueError, match="sends nothing"):
+        Feed(spark, tmp_path, depth.DepthSignals, store=store.connect)
+
+
+def test_the_newest_signals_are_served_from_the_newest_parts(spark, tmp_path):
+    feed = Feed(spark, tmp_path, signals.QuoteSignals)
+    times = {"Z": 0, "B": 90_000, "A": 90_001}
+    feed.quotes(*(side(ms, symbol=symbol) for symbol, ms in times.items() for side in (low, high)))
+    stores = Stores(spark, str(tmp_path / "output"))
+
+    newest = stores.latest_signals(2, by_time=True)
+
+    assert_rows(newest.select("place", "symbol"), [(1, "A"), (2, "B")])
+    assert set(newest.inputFiles()) < set(feed.job.result().inputFiles())
+    assert_rows(stores.latest_signals(2).select("place", "symbol"), [(1, "Z"), (2, "B")])
+    assert stores.latest_signals(9, by_time=True).count() == 3 and stores.confirmed_trades().isEmpty()
+
+
+def test_rows_lost_to_disorder_and_a_silent_input_are_reported(spark, tmp_path, caplog):
+    quotes, books = Feed(spark, tmp_path, signals.QuoteSignals), Feed(spark, tmp_path, depth.ConfirmedSignals)
+
+    for ms in (100_000, 101_000, 0):
+        quotes.quotes(low(ms))
+    for ms in range(2):
+        books.deliver(raw_depth=messages(flat_book("binance", NOON_MS + ms, 99), first_id=ms))
+
+    assert "bbo_signals dropped 1 rows" in caplog.text and "for an input that is silent" in caplog.text
+
+
 def test_signals_match_within_the_window_and_the_best_one_stays(spark, tmp_path, caplog):
     store = RecordingStore(tmp_path / "store")
     feed = Feed(spark, tmp_path, signals.QuoteSignals, store=store.connect)
@@ -170,13 +278,14 @@ def test_state_is_forgotten_once_nothing_can_match_it(spark, tmp_path, kind):
 
 
 @pytest.mark.parametrize(
-    ("kind", "found"), [(signals.NewestClockSignals, []), (signals.SlowestClockSignals, [(50_000,)])]
+    ("kind", "found"), [(lateness.NewestClockSignals, []), (lateness.SlowestClockSignals, [(50_000,)])]
 )
 def test_only_the_slowest_clock_waits_for_a_lagging_venue(spark, tmp_path, kind, found):
     feed = Feed(spark, tmp_path, kind)
 
     feed.quotes(low(0), high(50_500), high(100_000))
     feed.quotes(high(101_000))
+    feed.lose_last_commit()
     feed.quotes(low(50_000, delay_ms=52_000))
 
     assert_rows(since_noon(feed.job.result(), "ts_ms"), found)
@@ -190,8 +299,34 @@ def test_replays_by_the_newest_and_by_the_slowest_clock(spark, tmp_path):
     data_dir = write_captures(tmp_path, raw_bbo=rows)
 
     assert_rows(since_noon(live.stream_per_venue_lateness(spark, data_dir), "ts_ms"), [(ms,) for ms in times[:30]])
-    hasty = [ms for (ms,) in since_noon(live.bbo_stream_from_broker(spark, data_dir), "ts_ms").collect()]
-    assert set(hasty) < set(times[:30]) and times[29] not in hasty
+    assert live.bbo_stream_from_broker(spark, data_dir).isEmpty()
+
+
+@pytest.mark.parametrize("kind", [lateness.NewestClockSignals, lateness.SlowestClockSignals])
+def test_lateness_follows_its_rule_in_any_number_of_batches(spark, tmp_path, kind):
+    """The first venue lags by 90 seconds for a while. Later it is silent for 20 minutes, then sends its backlog."""
+    draw, events = random.Random(4), []
+    for ms in range(0, 2_400_000, 8_000):
+        lag = 90_000 if 200_000 < ms < 500_000 else 2_000_000 - ms if 800_000 < ms < 2_000_000 else 0
+        delays = draw.choices([0, 20_000, 28_000, 28_001, -20_000, -20_001], [30, 2, 2, 2, 1, 1], k=2)
+        events += [low(ms, delay_ms=lag + delays[0]), high(ms, delay_ms=delays[1])]
+    newest, verdicts = {"binance": -1, "kraken": -1}, {}
+    for event in sorted(events, key=lambda event: event["ts_ingest_ms"] + event["delay_ms"]):
+        venue, ms = event["exchange"], event["ts_ingest_ms"]
+        clock = max(min(newest.values()), max(newest.values()) - kind.patience_ms)
+        verdicts[venue, ms] = "early" if event["delay_ms"] < -20_000 else "late" if ms < clock - 20_000 else None
+        if verdicts[venue, ms] != "early":
+            newest[venue] = max(newest[venue], ms)
+    data_dir = write_captures(tmp_path, raw_bbo=messages(*events))
+
+    jobs = for_each(spark, (1, 3, 12), lambda batches: replay(spark, data_dir, kind, batches=batches))
+
+    matched = {(ms,) for _, ms in verdicts if not verdicts["binance", ms] and not verdicts["kraken", ms]}
+    for batches, job in jobs.items():
+        assert len(list(Path(job.checkpoint_folder, "commits").glob("[0-9]*"))) == batches
+        assert_rows(job.result().select("ts_ms"), matched)
+        dropped = job.dropped.read().select("exchange", "ts_ms", "verdict")
+        assert_rows(dropped, [(*key, verdict) for key, verdict in verdicts.items() if verdict])
 
 
 def test_listening_to_the_broker_for_a_while(spark, tmp_path, monkeypatch):
@@ -272,5 +407,3 @@ def test_quotes_that_are_not_timely_are_kept_unchanged(spark, tmp_path):
 
     kept = feed.job.not_timely.read().select("line", "verdict")
     assert_rows(kept, [(rows[1]["line"], "late"), (rows[2]["line"], "early"), (None, "untimed")])
-    with pytest.raises(ValueError, match="partition_ms"):
-        Feed(spark, tmp_path, delivery.LateReport, partition_ms=1).deliver()

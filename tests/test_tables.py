@@ -10,7 +10,7 @@ from crosstick.frames import derive
 from crosstick.session import configured, stage
 from crosstick.sinks import table as tables
 from crosstick.sinks.batch_files import BatchFiles
-from crosstick.sinks.keyed import KeyedTable
+from crosstick.sinks.keyed import KeyedTable, TimedTable
 from crosstick.sinks.table import Table, everything, having
 from tests.builders import frame
 from tests.comparing import assert_rows
@@ -92,6 +92,23 @@ def test_an_upsert_rewrites_only_the_parts_that_it_touches(spark, output):
     assert keyed.read({"wed"}).inputFiles() == untouched
 
 
+def test_a_growing_table_rewrites_no_more_rows_per_upsert(spark, output):
+    def timed(step_ms: int) -> TimedTable:
+        return TimedTable(spark, output, "ms bigint, batch int", ["ms"], "ms", step_ms, open_ms=10)
+
+    table, rewritten = timed(10), []
+    for batch in range(10):
+        before = set(table.read().inputFiles())
+        table.put(frame(spark, "ms bigint, batch int", [(ms, batch) for ms in range(7 * batch - 3, 7 * batch + 7)]))
+        rewritten.append(spark.read.parquet(*set(table.read().inputFiles()) - before).count())
+    # Old rows can still be changed, also under another step.
+    timed(3).put(frame(spark, "ms bigint, batch int", [(-99, 99), (9, 99), (10, 99), (69, 99)]))
+
+    assert max(rewritten) <= 27
+    expected = {ms: min((ms + 3) // 7, 9) for ms in range(-3, 70)} | dict.fromkeys([-99, 9, 10, 69], 99)
+    assert_rows(table.read(), expected.items())
+
+
 def test_a_batch_stopped_halfway_is_finished_and_not_doubled(spark, tmp_path):
     rows = frame(spark, "line string, day string", [("a", "mon"), ("b", "tue")])
 
