@@ -168,8 +168,9 @@ def _log_count_ratios(
 def _scaled_features(examples: DataFrame, features: _Features, ratios: np.ndarray) -> DataFrame:
     def run(batch: pa.RecordBatch):
         row, feature, density = features.densities(batch["text"])
-        bounds, sparse = np.searchsorted(row, np.arange(len(batch) + 1)), np.zeros(len(batch), np.int8)
-        parts = sparse, [len(ratios)] * len(batch), as_lists(feature, bounds), as_lists(density * ratios[feature], bounds)
+        bounds = np.searchsorted(row, np.arange(len(batch) + 1))
+        sparse, size = np.zeros(len(batch), np.int8), np.full(len(batch), len(ratios))
+        parts = sparse, size, as_lists(feature, bounds), as_lists(density * ratios[feature], bounds)
         return batch["label"], pa.StructArray.from_arrays(parts, VectorUDT.sqlType().names)
 
     return map_batches(examples, run, StructType().add("label", "double").add("features", VectorUDT()), by_bytes())

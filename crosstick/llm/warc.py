@@ -15,14 +15,13 @@ from itertools import chain, count, groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from crosstick.files import Files
+from crosstick.files import Files, open_file_system
 from crosstick.llm.batches import Batches, by_bytes, text_of
 from crosstick.llm.scratch import Stage, scratch
 from crosstick.llm.warc_records import Record
@@ -133,7 +132,7 @@ def _revisits(payloads: DataFrame, stage: Stage) -> DataFrame:
 
 def _write_files(members: Iterator[tuple[Record, bytes]], folder: str, archive_bytes: int) -> Iterator[tuple]:
     """Stream one task's records into as many files as they need, and yield their rows of the index."""
-    store, root = _file_system(folder)
+    store, root = open_file_system(folder)
     for serial, first in zip(count(), members, strict=False):
         attempt = uuid.uuid4().hex
         name = f"pages-{TaskContext.get().partitionId():05}-{serial:05}-{attempt}.warc.gz"
@@ -150,7 +149,7 @@ def _write_files(members: Iterator[tuple[Record, bytes]], folder: str, archive_b
 
 
 def _read_files(places: Iterator[tuple], folder: str, max_gap: int, max_read: int) -> Iterator[Record]:
-    store, root = _file_system(folder)
+    store, root = open_file_system(folder)
     for archive, own in groupby(places, itemgetter(0)):
         with store.open_input_file(f"{root}/{archive}") as file:
             for together in coalesce_ranges((place[1:] for place in own), max_gap, max_read):
@@ -169,11 +168,3 @@ def _batched(rows: Iterator[tuple], schema: pa.Schema) -> Batches:
         if row:
             held.append(row)
             size += row[place] + 1024
-
-
-def _file_system(folder: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system and path for a path as Hadoop writes it."""
-    scheme, _, rest = folder.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), rest
-    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")

@@ -35,7 +35,7 @@ class Record(NamedTuple):
         head, _, rest = zlib.decompress(member, _GZIP).partition(_BLANK_LINE)
         fields = _fields(head)
         http, _, payload = rest[: int(fields["Content-Length"])].partition(_BLANK_LINE)
-        page_id, refers_to = (int(fields[name]) if name in fields else None for name in ("Page-ID", "Refers-To-Page-ID"))
+        page_id, refers_to = (int(fields[key]) if key in fields else None for key in ("Page-ID", "Refers-To-Page-ID"))
         url, digest = fields["WARC-Target-URI"], fields["WARC-Payload-Digest"].removeprefix("sha1:")
         if fields["WARC-Type"] == "revisit":
             return cls(page_id, url, "revisit", refers_to, digest, int(_fields(http)["Content-Length"]), None)

@@ -74,7 +74,7 @@ def test_jumbled_characters_and_a_full_memo(spark, monkeypatch, name):
         ids, bounds = tokenizer.encode(pa.array(texts))
 
         found = zip(pairwise(bounds), tokenizer.decode(ids, bounds).to_pylist(), strict=True)
-        assert [(end - start, ids[start:end].tobytes(), text) for (start, end), text in found] == by_library(name, texts)
+        assert [(end - at, ids[at:end].tobytes(), text) for (at, end), text in found] == by_library(name, texts)
 
 
 @pytest.mark.parametrize("name", TOKENIZERS)

@@ -57,9 +57,9 @@ def test_odd_vectors(spark):
 
 
 def test_quantizing_rounds_down_and_leaves_out_what_is_no_number(spark):
-    embeddings = [[0.999, -0.001, 3e38], None, [math.nan], [0.0, -math.inf], [None]]
+    rows = enumerate([[0.999, -0.001, 3e38], None, [math.nan], [0.0, -math.inf], [None]])
 
-    vectors = knn_join.quantize(with_clashes(frame(spark, "vec_id long, embedding array<float>", enumerate(embeddings))))
+    vectors = knn_join.quantize(with_clashes(frame(spark, "vec_id long, embedding array<float>", rows)))
 
     assert_rows(vectors, [(0, [255, -1, 2**63 - 1])])
 

@@ -66,8 +66,8 @@ def test_odd_rows_are_cut_packed_and_assembled(spark):
 
 
 def test_frequent_lengths_are_packed_tighter_than_by_best_fit_and_alike_in_any_partitioning(spark):
-    lengths = [5, 4, 3, 3, 3, 2] * 300
-    pieces = with_clashes(frame(spark, "doc_id long, piece int, length long", [(n, 0, x) for n, x in enumerate(lengths)]))
+    rows = [(doc_id, 0, length) for doc_id, length in enumerate([5, 4, 3, 3, 3, 2] * 300)]
+    pieces = with_clashes(frame(spark, "doc_id long, piece int, length long", rows))
 
     packed = packing.pack(pieces, capacity=10)
 

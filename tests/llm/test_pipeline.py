@@ -22,7 +22,8 @@ def write_tables(spark, folder, rows, labels) -> str:
 
 def test_each_stage_takes_effect(spark, tmp_path, monkeypatch):
     long = (300, prose(300, 30_000))
-    planted = [(200, " | ".join(prose(200, 120).split())), (201, f"{CLEAN[0][1]} more"), CLEAN[1], (None, prose(202, 99))]
+    menu = " | ".join(prose(200, 120).split())
+    planted = [(200, menu), (201, f"{CLEAN[0][1]} more"), CLEAN[1], (None, prose(202, 99))]
     sharing = [(number, f"{PASSAGE} {prose(number, 120)}") for number in (210, 211)]
     labels = [(doc_id, int(doc_id >= 100)) for doc_id, _ in CLEAN[:80] + TOXIC[:35]]
     data_dir = write_tables(spark, tmp_path, [*ODD_DOCS, *CLEAN, *TOXIC, *planted, *sharing, long], labels)

@@ -32,7 +32,8 @@ def test_counts_of_odd_rows(spark):
 
     assert_rows(judged.drop("kept", "quality", "votes"), [(doc_id, *counts_of(text)) for doc_id, text in rows])
     assert judged.where("kept AND base_failed OR NOT quality BETWEEN 0 AND 1").isEmpty()
-    assert quality.judge_quality(documents(spark, [])).collect() == quality.keep_good(documents(spark, [])).collect() == []
+    assert quality.judge_quality(documents(spark, [])).collect() == []
+    assert quality.keep_good(documents(spark, [])).collect() == []
 
 
 def test_accuracies_are_recovered_without_labels(spark):

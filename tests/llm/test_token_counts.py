@@ -52,7 +52,8 @@ def test_counts_stay_exact_through_generations_of_edits(spark, path, n_tokens):
         for row in counted:
             places = sorted(draw.sample(range(len(row.text) + 1), min(len(row.text) + 1, draw.randint(0, 4))))
             limits = zip(places, [*places[1:], len(row.text)], strict=False)
-            own = [(at, min(end - at, draw.choice([0, 1, 3, 99])), jumble(draw.choice([1, 3, 60]))) for at, end in limits]
+            spans = [(at, min(end - at, draw.choice([0, 1, 3, 99]))) for at, end in limits]
+            own = [(*span, jumble(draw.choice([1, 3, 60]))) for span in spans]
             text = row.text
             for at, length, replacement in reversed(own):
                 text = text[:at] + replacement + text[at + length :]

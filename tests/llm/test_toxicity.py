@@ -37,9 +37,9 @@ def test_new_spellings_are_caught_wherever_they_stand(spark, model):
 
 
 def test_a_text_is_scored_without_regard_to_its_neighbours(spark, model):
-    scores = score_toxicity(documents(spark, [(1, "qu"), (2, "axjow"), (1, "qu"), (3, ""), (3, None)]).coalesce(1), model)
+    docs = documents(spark, [(1, "qu"), (2, "axjow"), (1, "qu"), (3, ""), (3, None)]).coalesce(1)
 
-    assert scores.distinct().count() == 3
+    assert score_toxicity(docs, model).distinct().count() == 3
 
 
 @pytest.mark.parametrize(("labels", "score"), [([], 0.5), ([(1, 0), (2, 0)], 0.25)])
