@@ -10,9 +10,13 @@ from crosstick.session import configured, shared_folder, stage
 
 Stage = Callable[[DataFrame], DataFrame]
 
-# Once a step's result is written nothing reads its shuffles again, so their files need not wait
-# for a garbage collection.
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WHILE_WRITING = {
+    # Once a step's result is written nothing reads its shuffles again, so their files need not wait
+    # for a garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Both the JVM and Python hold a few batches outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
+}
 
 
 @contextmanager
@@ -23,7 +27,7 @@ def scratch(spark: SparkSession, purpose: str) -> Iterator[Stage]:
 
     def write(rows: DataFrame) -> DataFrame:
         written.append(path := files.fresh(f"{shared}/crosstick-{purpose}-"))
-        with configured(spark, _RELEASE_SHUFFLES):
+        with configured(spark, _WHILE_WRITING):
             rows.write.parquet(path)
         return spark.read.schema(rows.schema).parquet(path)
 
@@ -36,5 +40,5 @@ def scratch(spark: SparkSession, purpose: str) -> Iterator[Stage]:
 
 def keep(rows: DataFrame, purpose: str) -> DataFrame:
     """A table for a result to be read from. It stays until the application ends."""
-    with configured(rows.sparkSession, _RELEASE_SHUFFLES):
+    with configured(rows.sparkSession, _WHILE_WRITING):
         return stage(rows, purpose)

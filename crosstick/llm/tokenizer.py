@@ -32,6 +32,7 @@ _AFTER_WORD, _BEFORE_ADDED = "\udcff", "\udcfe"
 _BEYOND_LATIN = r"[^\x{0}-\x{24F}]"
 _PROBE = "It's  12345 ÉTÉS,\n\n isn't it?\r\n\tNO!\n ½ Æß "
 _MEMO_BYTES = 8 << 20
+_SEGMENTS_AT_ONCE = 16_384
 
 
 def tokenizer_file(name: str) -> str:
@@ -99,11 +100,14 @@ class Tokenizer:
             self._known = self._known[: len(self._known) // 2]
         n_known = len(self._known)
         coded = pa.concat_arrays([self._known, parts]).dictionary_encode()
-        ids, bounds = self._codec.encode(coded.dictionary[n_known:])
-        used = self._bounds[n_known]
         self._known = coded.dictionary
-        self._ids = np.concatenate([self._ids[:used], ids.astype("<u4")])
-        self._bounds = np.concatenate([self._bounds[:n_known], used + bounds])
+        pa.default_memory_pool().release_unused()
+        ids, bounds = [self._ids[: self._bounds[n_known]]], [self._bounds[: n_known + 1]]
+        for first in range(n_known, len(self._known), _SEGMENTS_AT_ONCE):
+            new_ids, new_bounds = self._codec.encode(self._known[first : first + _SEGMENTS_AT_ONCE])
+            ids.append(new_ids.astype("<u4"))
+            bounds.append(bounds[-1][-1] + new_bounds[1:])
+        self._ids, self._bounds = np.concatenate(ids), np.concatenate(bounds)
         slots = coded.indices.to_numpy()[n_known:]
         return self._bounds[slots], np.diff(self._bounds)[slots]
 
