@@ -15,23 +15,23 @@ from crosstick.llm.scratch import Stage
 def connected_components(edges: DataFrame, stage: Stage, edges_per_task: int = 500_000) -> DataFrame:
     """``node, component`` for both ends of all edges ``a, b``. A component is named after one of its nodes.
 
-    In each round, tasks reduce their share of the edges to stars, and every node joins the best of
-    its stars' centres. Only centres that share a node go on to the next round. Centres are drawn
-    at random, so rounds are logarithmic even for long chains, and no task sees a whole component.
+    At each level, tasks reduce their share of the edges to stars, and every node joins the best of
+    its stars' centres. Only centres that share a node go on to the next level. Centres are drawn
+    at random, so levels are logarithmic even for long chains, and no task sees a whole component.
     """
-    edges, rounds = stage(edges), []
+    edges, levels = stage(edges), []
     for number in count():
         n_edges = edges.count()
-        if rounds and not n_edges:
+        if levels and not n_edges:
             break
         stars = _stars(edges.coalesce(n_edges // edges_per_task + 1), number, edges_per_task)
         choices = F.min_by("centre", "rank").alias("component"), F.collect_set("centre").alias("centres")
-        rounds.append(stage(stars.groupBy("node").agg(*choices)))
-        edges = rounds[-1].where("size(centres) > 1").selectExpr("component AS a", "explode(centres) AS b")
+        levels.append(stage(stars.groupBy("node").agg(*choices)))
+        edges = levels[-1].where("size(centres) > 1").selectExpr("component AS a", "explode(centres) AS b")
         edges = edges.where("a != b").distinct()
 
-    labels = rounds.pop().select("node", "component")
-    for earlier in reversed(rounds):
+    labels = levels.pop().select("node", "component")
+    for earlier in reversed(levels):
         joined = earlier.join(labels.toDF("component", "merged"), "component", "left")
         labels = stage(joined.selectExpr("node", "coalesce(merged, component) AS component"))
     return labels

@@ -23,7 +23,7 @@ class LabelModel:
     accuracy_on_bad: np.ndarray
 
     @classmethod
-    def fit(cls, ballots: DataFrame, n_voters: int, max_rounds: int = 1000) -> "LabelModel":
+    def fit(cls, ballots: DataFrame, n_voters: int, max_iterations: int = 1000) -> "LabelModel":
         """Expectation-maximisation over the array column ``votes`` of all rows.
 
         Rows with the same votes count alike, so Spark reduces them to at most ``3 ** n_voters``
@@ -33,7 +33,7 @@ class LabelModel:
         votes = np.array([row["votes"] for row in patterns], np.int8).reshape(-1, n_voters)
         counts = np.array([row["count"] for row in patterns], float)
         good = (votes != BAD).all(axis=1).astype(float)
-        for _ in range(max_rounds):
+        for _ in range(max_iterations):
             model = cls._most_likely(votes, counts * good, counts * (1 - good))
             log_odds = model._prior_log_odds() + model._evidence()[np.arange(n_voters), votes - BAD].sum(axis=1)
             before, good = good, 1 / (1 + np.exp(-log_odds))

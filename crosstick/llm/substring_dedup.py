@@ -28,6 +28,8 @@ from crosstick.llm.words import Words
 # Identifies a row by its id and text. Rows that agree in both have the same repeats.
 _KEY = ["doc_key", "version"]
 _SUFFIXES_AT_ONCE = 8192
+# What is joined to the texts grows with them, so it is not broadcast; hashing it spares sorting the texts.
+_AGAINST_TEXTS = "shuffle_hash"
 
 
 def report_repeats(docs: DataFrame, window: int = 35, group_size: int = 2000) -> DataFrame:
@@ -58,7 +60,8 @@ def _with_spans(docs: DataFrame, window: int, group_size: int) -> tuple[DataFram
     texts = docs.select(*key, text_of()).toDF(*_KEY, "text")
     with scratch(docs.sparkSession, "substrings") as stage:
         spans = keep(_Search(window, group_size).spans(texts, stage), "repeats")
-    return docs.join(spans, [own == spans[name] for own, name in zip(key, _KEY, strict=True)], "left"), spans["spans"]
+    same = [own == spans[name] for own, name in zip(key, _KEY, strict=True)]
+    return docs.join(spans.hint(_AGAINST_TEXTS), same, "left"), spans["spans"]
 
 
 @dataclass(frozen=True)
@@ -85,7 +88,7 @@ class _Search:
         wanted = stage(summarize(grouped, _KEY, wanted=f"collect_set(struct(seed, {group}))"))
 
         schema = "doc_key long, version long, group long, salted boolean, passage string, lead long, firsts array<long>"
-        passages = map_batches(texts.join(wanted, _KEY), self._passages, schema, by_bytes())
+        passages = map_batches(texts.join(wanted.hint(_AGAINST_TEXTS), _KEY), self._passages, schema, by_bytes())
         schema = "doc_key long, version long, start long, end long, digest binary"
         found = stage(map_groups(passages, "group", self._search, schema, _SUFFIXES_AT_ONCE))
 
