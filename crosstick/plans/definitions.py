@@ -2,7 +2,7 @@
 
 They are written for clarity, not for scale, and the tests hold the Spark queries against them.
 A file may use other files as tables by naming them in a line ``-- uses: a, b``; those that are
-no query themselves lie in ``sql/steps``.
+no query themselves lie in ``sql/steps``. With ``a as table``, a file takes the place of a captured table.
 """
 
 import re
@@ -20,14 +20,14 @@ def definition(name: str) -> str:
     """One self-contained statement over the captured tables."""
     steps: dict[str, str] = {}
 
-    def include(step: str) -> None:
-        if step not in steps:
+    def include(step: str, table: str | None = None) -> None:
+        if (table or step) not in steps:
             folder = _FOLDER if has_definition(step) else _FOLDER / "steps"
             text = (folder / f"{step}.sql").read_text()
             for line in re.findall(r"^-- uses: (.*)$", text, re.MULTILINE):
                 for used in line.split(", "):
-                    include(used)
-            steps[step] = text
+                    include(*used.split(" as "))
+            steps[table or step] = text
 
     include(name)
     return "WITH " + ",\n".join(f"{step} AS MATERIALIZED (\n{text})" for step, text in steps.items()) + f"\nFROM {name}"

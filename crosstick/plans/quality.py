@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from crosstick.jobs.upkeep import TradeSketches
-from crosstick.operators import books, estimates, feed_quality, quotes
+from crosstick.operators import books, estimates, feed_quality, lateness, quotes
 from crosstick.plans.inputs import Inputs, with_venue_names
-from crosstick.session import work_folder
+from crosstick.session import spread, work_folder
+from crosstick.settings import DEFAULTS
 from crosstick.sources.archive import CaptureArchive
+from crosstick.sources.captures import TROUBLED_QUOTES
+from crosstick.sources.events import market_events
 from crosstick.sources.schemas import BOOKS, DATASETS
 
 
@@ -76,6 +79,15 @@ def missed_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_quality.missing_trade_ids(Inputs(spark, data_dir).distinct_trades())
 
 
+def lateness_rule_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per venue, the quotes that each rule of lateness drops on a day of lagging and silent feeds.
+
+    The rules are those of ``bbo_stream_job``, ``bbo_stream_from_broker`` and ``stream_per_venue_lateness``,
+    so this shows what it is worth to wait for the slower venue. Each message counts once.
+    """
+    return lateness.rule_losses(market_events(spread(Inputs(spark, data_dir).table(TROUBLED_QUOTES)), [], DEFAULTS))
+
+
 def approx_feed_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of each feed's delay from venue to broker, for choosing lateness limits.
 

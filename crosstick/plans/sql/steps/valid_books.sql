@@ -1,3 +1,2 @@
--- Takes the place of the captured table for the steps that follow it.
 -- uses: valid_events
 SELECT * EXCLUDE (topic) FROM valid_events WHERE topic = 'crypto.depth'

@@ -8,11 +8,14 @@ MESSAGE_SCHEMA = "msg_id bigint, msg_key string, arrived_at timestamp, dt string
 
 # Events of all three types on one stream, before routing.
 MIXED_FEED = "event_feed"
+# The quote topic on a day when whole venues lag or fall silent. It was never archived, so its ``dt`` is null.
+TROUBLED_QUOTES = "broker_bbo"
 
 CAPTURE_SCHEMAS = {
     "raw_bbo": MESSAGE_SCHEMA,
     "raw_depth": MESSAGE_SCHEMA,
     "raw_trades": MESSAGE_SCHEMA,
+    TROUBLED_QUOTES: MESSAGE_SCHEMA,
     MIXED_FEED: "msg_id bigint, msg_key string, arrived_at timestamp, payload binary",
     "venue_responses": (
         "response_id bigint, ingest_id string, venue string, endpoint string, source_symbol string,"

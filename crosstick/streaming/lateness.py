@@ -1,22 +1,19 @@
 """Best-quote signals for which the stream's own clock says what is late, not the broker's.
 
-Quotes are judged one by one, in the order of ``arrived_at`` and then ``msg_id``, against the newest
-quotes that came before them. Spark's watermark moves only between micro-batches, so it would
-make the outcome depend on where those are cut. These jobs carry the clock from row to row instead,
-and keep the quotes that can still match in a small table.
+The rule is that of ``operators.lateness``. Spark's watermark moves only between micro-batches, so it
+would make the outcome depend on where those are cut. These jobs carry the clock from row to row
+instead, and keep the quotes that can still match in a small table.
 """
 
 import logging
 from collections import Counter
-from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from crosstick.frames import cached, derive, summarize
-from crosstick.functions import clock, routes
-from crosstick.operators import quotes
-from crosstick.operators.timeline import EARLIER, over
+from crosstick.frames import cached, summarize
+from crosstick.functions import routes
+from crosstick.operators import lateness, quotes
 from crosstick.sinks.table import Table, everything
 from crosstick.sources.schemas import QUOTE_FIELDS
 from crosstick.streaming.delivery import SideOutput
@@ -27,15 +24,11 @@ log = logging.getLogger(__name__)
 _COLUMNS = ["msg_id", "exchange", "symbol", "ts_ms", *QUOTE_FIELDS]
 _SCHEMA = "msg_id bigint, exchange string, symbol string, ts_ms bigint" + "".join(f", {n} double" for n in QUOTE_FIELDS)
 
-# One task judges the quotes that arrived within this time.
-_BLOCK_MS = 5_000
-
 
 class NewestClockSignals(QuoteSignals):
     """Best-quote signals for which a quote is late when it lags the newest one of either venue.
 
-    A quote stamped further ahead of its arrival than the lateness limit is ``early``. It would make
-    all later ones look late, so it is refused too. Both kinds are counted, and kept in ``dropped``.
+    Late and early quotes are counted, and kept in ``dropped``.
     """
 
     name = "bbo_signals_newest_clock"
@@ -63,7 +56,7 @@ class NewestClockSignals(QuoteSignals):
         if self.recent.progress == batch:
             return
         earlier = self.recent.read()
-        with cached(changes.distinct()) as arrived, cached(self._judged(arrived, self._newest(earlier))) as judged:
+        with cached(changes.distinct()) as arrived, cached(self._judged(arrived, earlier)) as judged:
             counts = Counter(dict(judged.groupBy("verdict").count().collect()))
             log.info("%s batch %d: %d late, %d early", self.name, batch_id, counts["late"], counts["early"])
             self.dropped.add(batch, judged.where("verdict != 'timely'"))
@@ -74,34 +67,17 @@ class NewestClockSignals(QuoteSignals):
             super().write_batch(quotes.signal_candidates(new_pairs, self.settings), batch_id)
 
             reach = self.settings.lateness_ms + self.settings.window_ms
-            still_open = known.where(f"ts_ms >= {self._clock(*self._newest(known).values())} - {reach}")
+            now = lateness.stream_clock(*self._newest(known), self.patience_ms)
+            still_open = known.where(f"ts_ms >= {now} - {reach}")
             self.recent.replace(summarize(still_open, _COLUMNS[1:], msg_id="min(msg_id)"), everything, batch)
 
-    def _clock(self, a: int | str, b: int | str) -> str:
-        return f"greatest(least({a}, {b}), greatest({a}, {b}) - {self.patience_ms})"
-
-    def _newest(self, rows: DataFrame) -> dict[str, int]:
-        """The newest time of the venues ``a`` and ``b``; -1 for one that has no quote."""
+    def _newest(self, rows: DataFrame) -> tuple[int, int]:
         newest = dict(rows.groupBy("exchange").max("ts_ms").collect())
-        return {side: newest.get(venue, -1) for side, venue in zip("ab", self.settings.venues, strict=True)}
-
-    def _judged(self, arrived: DataFrame, newest: Mapping[str, int]) -> DataFrame:
-        """Add ``verdict``. Running maxima are taken within blocks, and carried over them by one row a block."""
-        rows = derive(
-            arrived,
-            early=f"{clock.delay_ms('ts_ms')} < {-self.settings.lateness_ms}",
-            block=f"unix_millis(arrived_at) div {_BLOCK_MS}",
-        )
-        seen = {
-            side: f"max(if(exchange = '{venue}' AND NOT early, ts_ms, NULL))"
-            for side, venue in zip("ab", self.settings.venues, strict=True)
-        }
-        before = {side: f"greatest(max({side}) OVER (ORDER BY block {EARLIER}), {newest[side]})" for side in seen}
-        so_far = {side: f"greatest({side}, {seen[side]} {over(['block'], 'arrived_at, msg_id')})" for side in seen}
-        clocked = derive(rows.join(derive(summarize(rows, ["block"], **seen), **before), "block"), **so_far)
-        late = f"ts_ms < {self._clock('a', 'b')} - {self.settings.lateness_ms}"
-        verdict = f"CASE WHEN early THEN 'early' WHEN {late} THEN 'late' ELSE 'timely' END AS verdict"
-        return clocked.selectExpr(*arrived.columns, verdict)
+        return tuple(newest.get(venue, lateness.NEVER) for venue in self.settings.venues)
+
+    def _judged(self, arrived: DataFrame, earlier: DataFrame) -> DataFrame:
+        clocked = lateness.with_newest(arrived, self.settings, self._newest(earlier))
+        return clocked.selectExpr(*arrived.columns, f"{lateness.verdict(self.settings, self.patience_ms)} AS verdict")
 
 
 class SlowestClockSignals(NewestClockSignals):
@@ -112,4 +88,4 @@ class SlowestClockSignals(NewestClockSignals):
     """
 
     name = "bbo_signals_slowest_clock"
-    patience_ms = 15 * clock.MINUTE_MS
+    patience_ms = lateness.PATIENCE_MS

@@ -26,6 +26,9 @@ ARROW_SCHEMAS = {
     "raw_bbo": _MESSAGES,
     "raw_depth": _MESSAGES,
     "raw_trades": _MESSAGES,
+    "broker_bbo": pa.schema(
+        [*_BROKER_COLUMNS, ("partition_id", pa.int64()), ("msg_offset", pa.int64()), ("line", pa.string())]
+    ),
     "event_feed": pa.schema([*_BROKER_COLUMNS, ("payload", pa.binary())]),
     "venue_responses": pa.schema(
         [

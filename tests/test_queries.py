@@ -16,12 +16,10 @@ UNDEFINED = {
     "approx_distinct_trades",
     "approx_feed_latency",
     "approx_roi_quantiles",
-    "bbo_stream_from_broker",
     "learn_confirmation",
     "learn_market_regimes",
     "learn_signal_persistence",
     "publish_to_keyed_server",
-    "stream_per_venue_lateness",
 }
 
 
