@@ -67,7 +67,9 @@ def _classes(docs: DataFrame, similarity: Similarity, block_size: int) -> DataFr
         copies = copies.where("a != doc_id").selectExpr("a", "doc_id AS b")
 
         members = _families(sketches, distinct, similarity, stage)
-        blocks = _Blocks(stage(texts.join(members, ["doc_id", "version"], "left_semi")), similarity, block_size)
+        # Members grow with the corpus, so they are not broadcast; hashing their ids spares sorting the texts.
+        wanted = members.select("doc_id", "version").hint("shuffle_hash")
+        blocks = _Blocks(stage(texts.join(wanted, wanted.columns, "left_semi")), similarity, block_size)
         labels = connected_components(copies.union(blocks.first_links(members)), stage)
         crowds = members.where(F.col("family_seats") > block_size)
         if not crowds.isEmpty():
