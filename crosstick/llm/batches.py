@@ -77,7 +77,7 @@ def map_batches(
 
 
 def map_groups(
-    rows: DataFrame, key: str, function: Callable, schema: str, limit: int, weigh: str | None = None
+    rows: DataFrame, key: str, function: Callable, schema: StructType | str, limit: int, weigh: str | None = None
 ) -> DataFrame:
     """Like ``map_batches``, on whole groups of a bounded size. Small groups share a call."""
     return map_batches(rows.repartition(key).sortWithinPartitions(key), function, schema, by_groups(key, limit, weigh))

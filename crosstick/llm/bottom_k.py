@@ -6,7 +6,6 @@ both sketches hold estimates the Jaccard similarity (Broder, 1997).
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cached_property
@@ -44,6 +43,20 @@ class Similarity:
         at_most = accumulate(math.comb(k, n) * t**n * (1 - t) ** (k - n) for n in range(k))
         return min(sum(chance <= self.miss_rate for chance in at_most), math.floor(t * k))
 
+    @cached_property
+    def fraction(self) -> Fraction:
+        """The threshold for comparisons in whole numbers."""
+        return Fraction(self.threshold).limit_denominator(10**6)
+
+    def sketch_overlap(self, size: str, other: str) -> str:
+        """SQL for the fewest values that a sketch must share with one that has ``other`` values or more."""
+        return f"(greatest({size}, {other}) * {self.min_shared} + {self.k - 1}) DIV {self.k}"
+
+    def set_overlap(self, size: str, other: str) -> str:
+        """The same for full sets, which must reach the threshold exactly."""
+        p, q = self.fraction.as_integer_ratio()
+        return f"greatest(({size} * {p}L + {q - 1}) DIV {q}, (({size} + {other}) * {p}L + {p + q - 1}) DIV {p + q})"
+
     def sets(self, words: Words, shingles: np.ndarray) -> list[np.ndarray]:
         """Each text's distinct shingles in order, given one for each word. A short text has only its first."""
         lengths = np.maximum(words.counts - self.width + 1, words.counts > 0)
@@ -53,14 +66,12 @@ class Similarity:
         """Sets of hash values, whose first ``k`` are the sketch."""
         return self.sets(words, (words.window_hashes(self.width) >> 1).view(np.int64))
 
-    def links(self, sketches: list, sets: list, classes: np.ndarray, eligible: np.ndarray) -> Iterator[tuple[int, int]]:
-        """Enough links among some texts to connect all that are similar.
+    def merge(self, sketches: list, sets: list, classes: np.ndarray, eligible: np.ndarray) -> np.ndarray:
+        """The ``classes`` of some texts after merging those that have similar members.
 
-        Only pairs marked in the matrix ``eligible`` are looked at, and none whose ``classes`` are
-        equal, at the start or through links found meanwhile.
+        Only pairs marked in the matrix ``eligible`` are looked at, and none that is in one class already.
         """
-        t = Fraction(self.threshold).limit_denominator(10**6)
-        sizes = np.array(list(map(len, sets)))
+        t, sizes = self.fraction, np.array(list(map(len, sets)))
         sampled = np.minimum(sizes, self.k)
         eligible = eligible & (self.k * _overlaps(sketches) >= self.min_shared * np.maximum.outer(sampled, sampled))
         eligible &= t.denominator * np.minimum.outer(sizes, sizes) >= t.numerator * np.maximum.outer(sizes, sizes)
@@ -71,14 +82,15 @@ class Similarity:
         marked = np.zeros(shingles.max() + 1, bool)
         for one in np.flatnonzero(eligible.any(axis=1)):
             others = np.flatnonzero(eligible[one] & (classes != classes[one]))
+            if not len(others):
+                continue
             others = others[self._estimate_passes(padded[one], padded[others])]
             marked[sets[one]] = True
             common = sums(marked[shingles[ranges(bounds[others], sizes[others])]], bounds_of(sizes[others]))
             marked[sets[one]] = False
-            for other in others[t.denominator * common >= t.numerator * (sizes[one] + sizes[others] - common)]:
-                if classes[other] != classes[one]:
-                    classes[classes == classes[other]] = classes[one]
-                    yield one, other
+            similar = others[t.denominator * common >= t.numerator * (sizes[one] + sizes[others] - common)]
+            classes[(classes == classes[similar, None]).any(axis=0)] = classes[one]
+        return classes
 
     def _estimate_passes(self, sketch: np.ndarray, others: np.ndarray) -> np.ndarray:
         merged = np.sort(np.hstack([np.broadcast_to(sketch, others.shape), others]))

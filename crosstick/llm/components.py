@@ -1,6 +1,6 @@
 """Connected components of a graph that may be too large for any one task."""
 
-from itertools import count
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -13,28 +13,29 @@ from crosstick.llm.scratch import Stage
 
 
 def connected_components(edges: DataFrame, stage: Stage, edges_per_task: int = 500_000) -> DataFrame:
-    """``node, component`` for both ends of all edges ``a, b``. A component is named after one of its nodes.
+    """``node, component`` for both ends of all edges ``a, b``. A component is named after its smallest node.
 
     At each level, tasks reduce their share of the edges to stars, and every node joins the best of
-    its stars' centres. Only centres that share a node go on to the next level. Centres are drawn
-    at random, so levels are logarithmic even for long chains, and no task sees a whole component.
+    its stars' centres. Only centres that share a node go on to the next level. The first centres
+    are the smallest nodes. Later ones are drawn at random, so that levels are logarithmic even for
+    long chains. No task has to see a whole component.
     """
     edges, levels = stage(edges), []
-    for number in count():
-        n_edges = edges.count()
-        if levels and not n_edges:
-            break
-        stars = _stars(edges.coalesce(n_edges // edges_per_task + 1), number, edges_per_task)
+    while (n_edges := edges.count()) or not levels:
+        shares = (edges.distinct() if levels else edges).coalesce(n_edges // edges_per_task + 1)
         choices = F.min_by("centre", "rank").alias("component"), F.collect_set("centre").alias("centres")
-        levels.append(stage(stars.groupBy("node").agg(*choices)))
-        edges = levels[-1].where("size(centres) > 1").selectExpr("component AS a", "explode(centres) AS b")
-        edges = edges.where("a != b").distinct()
+        levels.append(stage(_stars(shares, len(levels), edges_per_task).groupBy("node").agg(*choices)))
+        edges = levels[-1].selectExpr("component AS a", "explode(centres) AS b").where("a != b")
 
-    labels = levels.pop().select("node", "component")
-    for earlier in reversed(levels):
-        joined = earlier.join(labels.toDF("component", "merged"), "component", "left")
-        labels = stage(joined.selectExpr("node", "coalesce(merged, component) AS component"))
-    return labels
+    def renamed(names: DataFrame, level: DataFrame) -> DataFrame:
+        joined = level.join(names.toDF("component", "name"), "component", "left")
+        return stage(joined.selectExpr("node", "coalesce(name, component) AS component"))
+
+    first, *later = (level.select("node", "component") for level in levels)
+    if not later:
+        return first
+    centres = reduce(renamed, reversed(later))
+    return reduce(renamed, [centres, first], stage(centres.groupBy("component").min("node")))
 
 
 def smallest_reachable(a: np.ndarray, b: np.ndarray, n_nodes: int) -> np.ndarray:
@@ -49,7 +50,7 @@ def smallest_reachable(a: np.ndarray, b: np.ndarray, n_nodes: int) -> np.ndarray
     return root
 
 
-def _stars(edges: DataFrame, seed: int, limit: int) -> DataFrame:
+def _stars(edges: DataFrame, level: int, limit: int) -> DataFrame:
     def gather(batches: Batches) -> Batches:
         held = []
         for batch in batches:
@@ -60,11 +61,11 @@ def _stars(edges: DataFrame, seed: int, limit: int) -> DataFrame:
         if held:
             yield pa.concat_batches(held)
 
-    def reduce(batch: pa.RecordBatch):
+    def contract(batch: pa.RecordBatch):
         ends = np.concatenate([batch["a"].to_numpy(), batch["b"].to_numpy()])
-        drawn = mix(mix(ends) + np.uint64(seed)).view(np.int64)
+        drawn = mix(mix(ends) + np.uint64(level)).view(np.int64) if level else ends
         ranks, first, numbers = np.unique(drawn, return_index=True, return_inverse=True)
         centre = smallest_reachable(*numbers.reshape(2, -1), len(ranks))
         return ends[first], ends[first[centre]], ranks[centre]
 
-    return map_batches(edges, reduce, "node long, centre long, rank long", gather)
+    return map_batches(edges, contract, "node long, centre long, rank long", gather)

@@ -5,8 +5,10 @@
    of their rarest values, so a text is looked up in those lists only; boilerplate is frequent and
    comes last. Lists that begin with the same text are merged into one *family*.
 3. In a family, overlaps give candidates, the union sketch filters them and exact Jaccard decides.
-4. A family too large for one block is first compared in random blocks, which connects a crowd of
-   near copies in linear time. Only texts still outside its largest class then meet all the
+4. Members of families too large for one block are listed again, by all their shingles. Without a
+   margin for sampling, that parts the many texts that share a template but are not similar enough.
+5. What is still a crowd is compared in random blocks that all hold its most typical text, the *hub*.
+   That connects near copies in linear time. Only texts outside the hub's class then meet all the
    others, block by block. No list is cut short, and pairs never become rows.
 """
 
@@ -18,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crosstick.frames import summarize
+from crosstick.frames import derive, summarize
 from crosstick.llm.arrays import as_lists, bounds_of, run_bounds
 from crosstick.llm.batches import by_bytes, ids_and_texts, map_batches, map_groups, text_of
 from crosstick.llm.bottom_k import Similarity
@@ -30,6 +32,9 @@ DEFAULT_SIMILARITY = Similarity()
 
 # A block has room for ``block_size`` texts of up to this many bytes, or fewer longer ones.
 _SEAT_BYTES = 4096
+# Names a text. The version tells apart those of rows that share an id.
+_TEXT = ["doc_id", "version"]
+_MEMBER = [*_TEXT, "seats", "family", "family_seats", "hub"]
 
 
 def find_near_duplicates(
@@ -51,34 +56,27 @@ def drop_near_duplicates(
     """One row of each class of ``find_near_duplicates``, the one with the smallest id, even if that id is repeated."""
     classes = _classes(docs, similarity, block_size)
     kept = summarize(classes.where("kept"), ["doc_id"], version="min(version)")
+    # As an inequality the version is no join key, so dropping repeated ids needs no second shuffle.
     same = (docs["doc_id"] == kept["doc_id"]) & (F.xxhash64(text_of(docs["text"])) <= kept["version"])
     return docs.join(kept, same, "left_semi").dropDuplicates(["doc_id"])
 
 
 def _classes(docs: DataFrame, similarity: Similarity, block_size: int) -> DataFrame:
-    """``version`` tells apart the texts of rows that share an id."""
     texts = ids_and_texts(docs).withColumn("version", F.xxhash64("text"))
     with scratch(docs.sparkSession, "near-duplicates") as stage:
-        rows = stage(_sketch(texts, similarity).withColumn("row", F.monotonically_increasing_id()))
+        rows = stage(_sketch(texts, similarity, similarity.k))
         sketches = rows.where("doc_id IS NOT NULL AND n_shingles > 0")
-        first = "min(struct(doc_id, version, row, n_shingles, seats))"
+        first = "min(struct(doc_id, version, row, seats))"
         distinct = stage(summarize(sketches, ["content"], first=first).select("content", "first.*"))
         copies = sketches.selectExpr("content", "doc_id AS a").join(distinct, "content")
         copies = copies.where("a != doc_id").selectExpr("a", "doc_id AS b")
 
-        members = _families(sketches, distinct, similarity, stage)
+        members = _families(sketches, distinct, similarity.sketch_overlap("own", "list.shortest"), stage)
         # Members grow with the corpus, so they are not broadcast; hashing their ids spares sorting the texts.
-        wanted = members.select("doc_id", "version").hint("shuffle_hash")
-        blocks = _Blocks(stage(texts.join(wanted, wanted.columns, "left_semi")), similarity, block_size)
-        labels = connected_components(copies.union(blocks.first_links(members)), stage)
-        crowds = members.where(F.col("family_seats") > block_size)
-        if not crowds.isEmpty():
-            links = blocks.remaining_links(crowds, labels, stage)
-            labels = connected_components(labels.toDF("a", "b").union(links), stage)
-
-        names = stage(summarize(labels, ["component"], smallest="min(node)"))
-        named = labels.join(names, "component").selectExpr("node AS doc_id", "smallest")
-        classes = rows.join(named, "doc_id", "left").selectExpr(
+        candidates = texts.join(members.select(_TEXT).hint("shuffle_hash"), _TEXT, "left_semi")
+        blocks = _Blocks(stage(candidates.dropDuplicates(_TEXT)), similarity, block_size)
+        labels = connected_components(copies.union(blocks.links(blocks.thin_out(members, stage), stage)), stage)
+        classes = rows.join(labels.toDF("doc_id", "smallest"), "doc_id", "left").selectExpr(
             "doc_id",
             "n_shingles",
             "coalesce(smallest, doc_id) AS component_id",
@@ -88,36 +86,45 @@ def _classes(docs: DataFrame, similarity: Similarity, block_size: int) -> DataFr
         return keep(classes, "classes")
 
 
-def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _sketch(texts: DataFrame, similarity: Similarity, k: int | None) -> DataFrame:
+    """Numbered rows with the ``k`` smallest hash values of each text, or with all of them."""
+
     def run(batch: pa.RecordBatch):
         words = Words(batch["text"], lower=True)
         sets = similarity.hashed_sets(words)
-        sizes = np.array(list(map(len, sets)))
-        values = np.concatenate([hashes[: similarity.k] for hashes in sets])
-        seats = np.diff(words.text_bounds) // _SEAT_BYTES + 1
-        sketches = as_lists(values, bounds_of(np.minimum(sizes, similarity.k)))
-        return batch["doc_id"], batch["version"], sizes, seats, list(map(xxhash.xxh3_128_digest, sets)), sketches
+        kept = [hashes[:k] for hashes in sets]
+        yield from (batch["doc_id"], batch["version"], list(map(len, sets)))
+        yield np.diff(words.text_bounds) // _SEAT_BYTES + 1
+        yield list(map(xxhash.xxh3_128_digest, sets))
+        yield as_lists(np.concatenate(kept), bounds_of(list(map(len, kept))))
 
     schema = "doc_id long, version long, n_shingles long, seats long, content binary, sketch array<long>"
-    return map_batches(texts, run, schema, by_bytes())
+    return map_batches(texts, run, schema, by_bytes()).withColumn("row", F.monotonically_increasing_id())
 
 
-def _families(sketches: DataFrame, distinct: DataFrame, similarity: Similarity, stage: Stage) -> DataFrame:
-    """``family, doc_id, version, seats, family_seats``, such that texts whose sketches pass share a family.
+def _families(sketches: DataFrame, distinct: DataFrame, overlap: str, stage: Stage) -> DataFrame:
+    """The ``distinct`` texts once for each of their families, such that any two with enough ``overlap`` share one.
 
-    A sketch that must share m of its values needs no list of its m - 1 most frequent ones. Values
-    that occur once are its rarest and have no list, so most texts are in no family at all.
+    That is an expression of a sketch's ``own`` size and of ``list.shortest``. A text needs a list
+    only if enough of its values are at least as frequent, since this could be the rarest one that it
+    shares. Values that occur once have no list, so most texts are in no family at all. A family's
+    ``hub`` is the id of the text whose values are most frequent on average.
     """
-    postings = sketches.select("row", F.explode("sketch").alias("value"))
-    lists = stage(summarize(postings, ["value"], length="count(*)", family="min(row)").where("length > 1"))
-    listed = summarize(postings.join(lists, "value"), ["row"], lists="collect_list(struct(length, value, family))")
-    k = similarity.k
-    needed = f"(least(n_shingles, {k}) * {similarity.min_shared} + {k - 1}) DIV {k}"
-    rarest = f"slice(sort_array(lists).family, 1, greatest(CAST(size(lists) - {needed} + 1 AS int), 0))"
-    members = listed.join(distinct, "row")
-    members = stage(members.selectExpr("doc_id", "version", "seats", f"explode(array_distinct({rarest})) AS family"))
-    sizes = summarize(members, ["family"], family_seats="sum(seats)", n="count(*)").where("n > 1").drop("n")
-    return stage(members.join(stage(sizes), "family"))
+    postings = sketches.selectExpr("row", "size(sketch) AS own", "explode(sketch) AS value")
+    lists = summarize(postings, ["value"], length="count(*)", family="min(row)", shortest="min(own)")
+    listed = summarize(
+        postings.join(stage(lists.where("length > 1")), "value"),
+        ["row"],
+        own="max(own)",
+        frequency="sum(length) / max(own)",
+        lists="collect_list(struct(length, value, family, shortest))",
+    )
+    enough = f"size(lists) - rarer >= {overlap}"
+    needed = f"explode(array_distinct(filter(sort_array(lists), (list, rarer) -> {enough}).family)) AS family"
+    members = stage(listed.join(distinct, "row").selectExpr(*_TEXT, "seats", "frequency", needed))
+    hub = "max_by(doc_id, struct(frequency, doc_id))"
+    families = summarize(members, ["family"], family_seats="sum(seats)", hub=hub, n="count(*)")
+    return stage(members.join(stage(families.where("n > 1")), "family").select(_MEMBER))
 
 
 @dataclass(frozen=True)
@@ -128,50 +135,68 @@ class _Blocks:
     similarity: Similarity
     size: int
 
-    def first_links(self, members: DataFrame) -> DataFrame:
-        """Small families whole, and large ones in two independent splits, whose blocks overlap."""
-        tiles = (F.xxhash64("family", F.lit(split), self._block("family_seats", split)) for split in range(2))
-        tiles = F.slice(F.array(*tiles), 1, F.when(F.col("family_seats") > self.size, 2).otherwise(1))
-        seated = members.select("*", F.explode(tiles).alias("tile"))
-        return self._links(seated.withColumns({"side": F.lit(None).cast("int"), "component": F.col("doc_id")}))
-
-    def remaining_links(self, members: DataFrame, labels: DataFrame, stage: Stage) -> DataFrame:
-        """Blocks of texts outside a family's largest class come first; each meets itself and every later block."""
-        labelled = members.join(labels.toDF("doc_id", "known"), "doc_id", "left")
-        members = stage(labelled.withColumn("component", F.coalesce("known", "doc_id")))
-        classes = summarize(members, ["family", "component"], seats="sum(seats)")
-        members = members.join(stage(summarize(classes, ["family"], main="max(struct(seats, component))")), "family")
-        members = members.withColumn("outside", F.expr("family_seats - main.seats")).where("outside > 0")
-
-        n_outer, is_outside = self._n_blocks("outside"), F.col("component") != F.col("main.component")
-        block = F.when(is_outside, self._block("outside", 2)).otherwise(n_outer + self._block("main.seats", 2))
-        n_met = n_outer + F.when(is_outside, self._n_blocks("main.seats")).otherwise(0)
-        seated = members.select("*", block.alias("block"), F.explode(F.sequence(F.lit(0), n_met - 1)).alias("other"))
-        tile = F.xxhash64("family", F.least("block", "other"), F.greatest("block", "other"))
-        side = F.expr("CASE WHEN block < other THEN 0 WHEN block > other THEN 1 END")
-        return self._links(seated.withColumns({"tile": tile, "side": side}))
-
-    def _n_blocks(self, seats: str) -> Column:
-        return F.ceil(F.col(seats) / self.size)
-
-    def _block(self, seats: str, split: int) -> Column:
-        return F.pmod(F.xxhash64("doc_id", "version", F.lit(split)), self._n_blocks(seats))
-
-    def _links(self, seated: DataFrame) -> DataFrame:
-        similarity = self.similarity
+    @property
+    def is_crowd(self) -> Column:
+        return F.col("family_seats") > self.size
+
+    def thin_out(self, members: DataFrame, stage: Stage) -> DataFrame:
+        """Replace the crowds by the families that their members form with their full sets."""
+        crowds = members.where(self.is_crowd)
+        if crowds.isEmpty():
+            return members
+        sets = stage(_sketch(self.texts.join(crowds, _TEXT, "left_semi"), self.similarity, None))
+        closer = _families(sets, sets, self.similarity.set_overlap("own", "list.shortest"), stage)
+        return members.where(~self.is_crowd).union(closer.withColumn("family", F.bitwise_not("family")))
+
+    def links(self, members: DataFrame, stage: Stage) -> DataFrame:
+        """Enough links between ids to connect all similar members of every family."""
+        compared = stage(self._compare(self._first_tiles(members)))
+        if not compared.where(self.is_crowd).where("merged != hub").isEmpty():
+            compared = compared.union(self._compare(self._remaining_tiles(compared.where(self.is_crowd), stage)))
+        return compared.where("class != merged").select("class", "merged")
+
+    def _first_tiles(self, members: DataFrame) -> DataFrame:
+        """Each block of a family by itself, with the hub."""
+        own = self._block("family_seats")
+        blocks = f"explode(if(doc_id = hub, sequence(0, {self._n_blocks('family_seats')} - 1), array({own}))) AS block"
+        seated = members.selectExpr("*", blocks)
+        return derive(seated, tile="xxhash64(family, block)", side="int(NULL)", own=f"block = {own}", merged="doc_id")
+
+    def _remaining_tiles(self, crowds: DataFrame, stage: Stage) -> DataFrame:
+        """Blocks of texts outside the hub's class come first; each meets itself and every later block."""
+        crowds = crowds.where("own")
+        outside = stage(summarize(crowds.where("merged != hub"), ["family"], outside="sum(seats)"))
+        inside, n_outer = "family_seats - outside", self._n_blocks("outside")
+        seated = crowds.join(outside, "family").selectExpr(
+            "*",
+            f"if(merged = hub, {n_outer} + {self._block(inside)}, {self._block('outside')}) AS block",
+            f"explode(sequence(0, {n_outer} + if(merged = hub, 0, {self._n_blocks(inside)}) - 1)) AS other",
+        )
+        tile = "xxhash64(family, least(block, other), greatest(block, other))"
+        return derive(seated, tile=tile, side="CASE WHEN block < other THEN 0 WHEN block > other THEN 1 END")
+
+    def _n_blocks(self, seats: str) -> str:
+        return f"ceil(({seats}) / {self.size})"
+
+    def _block(self, seats: str) -> str:
+        return f"pmod(xxhash64(doc_id, version), {self._n_blocks(seats)})"
+
+    def _compare(self, seated: DataFrame) -> DataFrame:
+        """The members again. What they were ``merged`` into so far is now their ``class``, and is merged further."""
+        similarity, carried = self.similarity, [*_MEMBER, "own"]
 
         def compare(batch: pa.RecordBatch):
             words = Words(batch["text"], lower=True)
             sketches = [hashes[: similarity.k] for hashes in similarity.hashed_sets(words)]
             sets = similarity.sets(words, words.window_ids(similarity.width))
-            ids, classes, tiles = (batch[name].to_numpy() for name in ("doc_id", "component", "tile"))
-            sides, runs, links = batch["side"].fill_null(-1).to_numpy(), run_bounds(tiles), []
+            hubs, classes, tiles = (batch[name].to_numpy() for name in ("hub", "merged", "tile"))
+            sides, runs, merged = batch["side"].fill_null(-1).to_numpy(), run_bounds(tiles), []
             for tile in map(slice, runs[:-1], runs[1:]):
-                order = sides[tile] if sides[tile.start] >= 0 else np.arange(len(ids[tile]))
-                found = similarity.links(sketches[tile], sets[tile], classes[tile], np.less.outer(order, order))
-                links += [ids[tile][[one, other]] for one, other in found]
-            return np.array(links, np.int64).reshape(-1, 2).T
-
-        texts = self.texts.dropDuplicates(["doc_id", "version"])
-        rows = seated.join(texts, ["doc_id", "version"]).select("tile", "side", "doc_id", "component", "text")
-        return map_groups(rows, "tile", compare, "a long, b long", limit=1 << 19, weigh="text")
+                order = sides[tile] if sides[tile.start] >= 0 else np.arange(tile.stop - tile.start)
+                found = similarity.merge(sketches[tile], sets[tile], classes[tile], np.less.outer(order, order))
+                merged.append(np.where(np.isin(found, found[classes[tile] == hubs[tile]][:1]), hubs[tile], found))
+            return *(batch[name] for name in carried), classes, np.concatenate(merged)
+
+        rows = seated.join(self.texts, _TEXT).select(*carried, "tile", "side", "merged", "text")
+        schema = rows.selectExpr(*carried, "merged AS class", "merged").schema.toNullable()
+        return map_groups(rows, "tile", compare, schema, limit=1 << 19, weigh="text")

@@ -8,7 +8,7 @@ import pytest
 from crosstick.llm import definitions, queries
 from crosstick.llm.bottom_k import Similarity
 from crosstick.llm.components import connected_components
-from crosstick.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
+from crosstick.llm.near_duplicates import _Blocks, drop_near_duplicates, find_near_duplicates
 from crosstick.llm.scratch import scratch
 from tests.builders import frame
 from tests.comparing import assert_rows
@@ -58,6 +58,19 @@ def test_crowds_of_copies_that_fill_many_blocks_lose_no_link(spark):
     assert_rows(found, brute_force(rows, 85))
 
 
+@pytest.mark.parametrize("with_original", [False, True])
+def test_a_crowd_just_below_the_threshold_is_not_compared_in_pairs(spark, monkeypatch, with_original):
+    """Any two texts have a similarity of 0.75, and each has 0.86 with the bare template."""
+    template, seats, compare = prose(5, 124), [], _Blocks._compare
+    rows = list(enumerate([f"{template} {prose(seed, 20)}" for seed in range(100, 400)] + [template] * with_original))
+    monkeypatch.setattr(_Blocks, "_compare", lambda *given: seats.append(given[1].count()) or compare(*given))
+
+    found = find_near_duplicates(documents(spark, rows), block_size=10)
+
+    assert found.where("kept").count() == (1 if with_original else 300)
+    assert sum(seats) < 5 * len(rows)
+
+
 def test_one_row_of_each_class_stays(spark):
     kept = drop_near_duplicates(documents(spark, [*ODD_DOCS, (2, prose(1, 200)), (1, changed(prose(1, 200), 1, 1))]))
 
@@ -82,8 +95,8 @@ def test_components_that_span_many_tasks(spark):
     with scratch(spark, "test") as stage:
         labels = connected_components(frame(spark, "a long, b long", edges), stage, edges_per_task=50).toPandas()
 
-    found = sorted(sorted(nodes) for _, nodes in labels.groupby("component").node)
-    assert found == [list(range(100)), [*range(400, 460), 500], [700, 701], [800]]
+    found = {name: sorted(nodes) for name, nodes in labels.groupby("component").node}
+    assert found == {0: list(range(100)), 400: [*range(400, 460), 500], 700: [700, 701], 800: [800]}
 
 
 def test_the_sample_matches_the_definition(spark, sample_dir):
