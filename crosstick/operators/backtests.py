@@ -172,6 +172,16 @@ def _position(net_lots: str, profit: str) -> str:
     return f"named_struct('net_lots', {net_lots}, 'profit', {profit})"
 
 
+def _openings(hours: pa.Table) -> pa.Table:
+    """The position at the start of each of one symbol's hours, given each hour's ``outcomes`` by opening lots."""
+    rows, position = hours.sort_by("block").to_pylist(), {"net_lots": np.int32(0), "profit": 0.0}
+    for row in rows:
+        outcomes, row["opening"] = row.pop("outcomes"), position
+        outcome = outcomes[len(outcomes) // 2 + position["net_lots"]]
+        position = {"net_lots": np.int32(outcome["net_lots"]), "profit": position["profit"] + outcome["profit"]}
+    return pa.Table.from_pylist(rows)
+
+
 def position_limited(opportunities: DataFrame, max_lots: int = 3) -> DataFrame:
     """Take each symbol's opportunities in time order, skipping those that would exceed ``max_lots``.
 
@@ -187,12 +197,8 @@ def position_limited(opportunities: DataFrame, max_lots: int = 3) -> DataFrame:
 
     played_from = f"aggregate(moves, {_position('opening', '0D')}, (state, item) -> {after_move})"
     outcomes = derive(hours, outcomes=f"transform(sequence({-max_lots}, {max_lots}), opening -> {played_from})")
-    calendar = summarize(outcomes, ["symbol"], hours="sort_array(collect_list(struct(block, outcomes)))")
-
-    outcome = f"item.outcomes[state.net_lots + {max_lots}]"
-    after_hour = _position(f"{outcome}.net_lots", f"state.profit + {outcome}.profit")
-    chained = f"slice({_states('hours', _position('0', '0D'), after_hour)}, 1, size(hours))"
-    openings = calendar.selectExpr("symbol", f"inline(arrays_zip(hours.block, {chained})) AS (block, opening)")
+    schema = "symbol string, block bigint, opening struct<net_lots: int, profit: double>"
+    openings = outcomes.drop("moves").groupBy("symbol").applyInArrow(_openings, schema)
 
     played = derive(hours.join(openings, ["symbol", "block"]), path=_states("moves", "opening", after_move))
     steps = "arrays_zip(moves, slice(path, 1, size(moves)), slice(path, 2, size(moves)))"
