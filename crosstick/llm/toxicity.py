@@ -24,12 +24,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from crosstick.frames import summarize
-from crosstick.llm.arrays import as_lists, bounds_of, owners, sorted_set
-from crosstick.llm.batches import by_bytes, ids_and_texts, map_batches, text_function, text_of
+from crosstick.frames import cached
+from crosstick.llm.arrays import as_binaries, as_lists, bounds_of, bytes_of, ranges, sorted_set
+from crosstick.llm.batches import Batches, by_bytes, ids_and_texts, map_batches, text_function, text_of
 from crosstick.llm.scratch import scratch
 
 _BUCKET_BITS = 23
+# Counts are shuffled in runs of this many buckets.
+_SLICE = 1 << 14
 _HASH_FACTOR = np.uint32(0x9E3779B1)
 # Densities are per this many characters, and a shorter text counts as this long.
 _UNIT_CHARS = 1000
@@ -70,9 +72,9 @@ class ToxicityModel:
             buckets, ratios = _log_count_ratios(examples, sizes, n_toxic, n_other, max_features)
             if not len(buckets):
                 return cls(sizes, buckets, ratios, math.log((n_toxic + 1) / (n_other + 1)))
-            vectors = _scaled_features(examples, _Features(sizes, buckets), ratios)
             strength = penalty / (n_toxic + n_other)
-            fitted = LogisticRegression(regParam=strength, standardization=False, maxIter=30, tol=1e-4).fit(vectors)
+            with cached(_scaled_features(examples, _Features(sizes, buckets), ratios)) as vectors:
+                fitted = LogisticRegression(regParam=strength, standardization=False, maxIter=30, tol=1e-4).fit(vectors)
         return cls(sizes, buckets, fitted.coefficients.toArray() * ratios, fitted.intercept)
 
     def probability(self, text: Column) -> Column:
@@ -104,67 +106,93 @@ class _Features:
 
     def densities(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Sorted pairs of a text's row and the number of a feature that it has, with its density there."""
-        pairs = []
-        for rows, buckets in _n_grams(texts, self.sizes):
-            hits = np.flatnonzero(self._is_feature[buckets])
-            pairs.append(rows[hits] << 32 | np.searchsorted(self.buckets, buckets[hits]))
-        pairs, times = np.unique(np.concatenate(pairs), return_counts=True)
+        buckets, bounds = _n_grams(texts, self.sizes)
+        slots = self._slots.take(buckets)
+        hits = np.flatnonzero(slots >= 0)
+        rows = np.searchsorted(bounds, hits % bounds[-1], "right") - 1
+        pairs, times = np.unique(rows << 32 | slots.take(hits), return_counts=True)
         row, feature = np.divmod(pairs, 1 << 32)
         return row, feature, times / np.maximum(pc.utf8_length(texts).fill_null(0).to_numpy() / _UNIT_CHARS, 1)[row]
 
     @cached_property
-    def _is_feature(self) -> np.ndarray:
-        marks = np.zeros(1 + (1 << _BUCKET_BITS), bool)
-        marks[self.buckets] = True
-        return marks
+    def _slots(self) -> np.ndarray:
+        """Each bucket's number as a feature, or -1."""
+        slots = np.full(1 + (1 << _BUCKET_BITS), -1, np.min_scalar_type(-len(self.buckets) - 1))
+        slots[self.buckets] = np.arange(len(self.buckets))
+        return slots
 
 
-def _n_grams(texts: pa.Array, sizes: tuple[int, ...]):
-    """For each size, the row and bucket of the n-gram at every character; bucket -1 if it leaves its text."""
+def _n_grams(texts: pa.Array, sizes: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
+    """By size and character, the bucket of the n-gram there, or -1 if it leaves its text; and bounds by text."""
     padded = pc.binary_join_element_wise(" ", pc.utf8_lower(texts.fill_null("")), " ", "").to_pylist()
-    chars = np.maximum(np.frombuffer("".join(padded).encode("utf-32-le"), "<u4"), ord(" "))
-    rows = owners(bounds_of(list(map(len, padded))))
-    hashes = chars * _HASH_FACTOR
-    for size in range(1, max(sizes) + 1):
-        if size in sizes:
-            buckets = (hashes >> (32 - _BUCKET_BITS)).view(np.int32)
-            buckets[rows[size - 1 :] != rows[: len(buckets)]] = -1
-            yield rows[: len(buckets)], buckets
-        hashes = (hashes[:-1] ^ (hashes[:-1] >> 15) ^ chars[size:]) * _HASH_FACTOR
+    bounds = bounds_of(list(map(len, padded)))
+    chars = np.frombuffer("".join([*padded, " " * max(sizes)]).encode("utf-32-le"), "<u4")
+    buckets = np.empty((len(sizes), bounds[-1]), np.int32)
+    # Stretches that stay in the processor's cache.
+    for start in range(0, bounds[-1], 1 << 16):
+        out = buckets[:, start : start + (1 << 16)]
+        some, hashes = np.maximum(chars[start : start + out.shape[1] + max(sizes)], ord(" ")), np.uint32(0)
+        for size in range(1, max(sizes) + 1):
+            hashes = (hashes ^ (hashes >> 15) ^ some[size - 1 :][: out.shape[1]]) * _HASH_FACTOR
+            if size in sizes:
+                out[sizes.index(size)] = hashes >> (32 - _BUCKET_BITS)
+    for row, size in zip(buckets, sizes, strict=True):
+        last = np.minimum(np.diff(bounds), size - 1)
+        row[ranges(bounds[1:] - last, last)] = -1
+    return buckets, bounds
 
 
 def _log_count_ratios(
     examples: DataFrame, sizes: tuple[int, ...], n_toxic: int, n_other: int, limit: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets that depend most clearly on the label by a G-test, in order, and their log-count ratios."""
+    """The buckets that depend most clearly on the label by a G-test, in order, and their log-count ratios.
+
+    There is a fixed number of buckets, so a task counts in one array and hands that on in slices.
+    """
     if not (n_toxic and n_other):
         return np.zeros(0, np.int64), np.zeros(0)
 
-    def count(batch: pa.RecordBatch):
-        pairs = [(rows << 32 | buckets)[buckets >= 0] for rows, buckets in _n_grams(batch["text"], sizes)]
-        pairs = sorted_set(np.concatenate(pairs))
-        labels = batch["label"].to_numpy().astype(np.int32)[pairs >> 32]
-        keys, n = np.unique(pairs.astype(np.int32) << 1 | labels, return_counts=True)
-        return keys >> 1, n * (keys & 1), n * (~keys & 1)
-
-    def term(observed: str, with_label: int, with_feature: str) -> str:
-        return f"if({observed} > 0, ({observed}) * ln(({observed}) * {n / with_label}D / ({with_feature})), 0)"
-
-    n = n_toxic + n_other
-    partial = map_batches(examples, count, "bucket long, toxic long, other long", by_bytes(limit=1 << 20))
-    counts = summarize(partial, ["bucket"], toxic="sum(toxic)", other="sum(other)")
-    terms = [
-        f"{term(name, total, 'toxic + other')} + {term(f'{total} - {name}', total, f'{n} - toxic - other')}"
-        for name, total in (("toxic", n_toxic), ("other", n_other))
-    ]
-    # Each class gets its share of one made-up text, so that a rare n-gram leans neither way.
-    ratio = f"ln((toxic / {n_toxic} + {1 / n}D) / (other / {n_other} + {1 / n}D))"
-    rated = counts.selectExpr("bucket", f"{ratio} AS ratio", f"2 * ({' + '.join(terms)}) AS g")
-    # 10.83 is the value that G exceeds by chance once in a thousand times.
-    chosen = rated.where("g > 10.83").orderBy(F.desc("g"), "bucket").limit(limit).toArrow().sort_by("bucket")
+    def count(batches: Batches) -> Batches:
+        counts = np.zeros(2 << _BUCKET_BITS, np.int32)
+        for batch in by_bytes()(batches):
+            buckets, bounds = _n_grams(batch["text"], sizes)
+            for start, end, label in zip(bounds[:-1], bounds[1:], batch["label"].to_pylist(), strict=True):
+                present = sorted_set(buckets[:, start:end].ravel())
+                counts[2 * present[present >= 0] + int(label)] += 1
+        if len(cells := np.flatnonzero(counts)):
+            bounds = np.searchsorted(cells, np.arange(0, len(counts) + 1, 2 * _SLICE))
+            parts = (as_binaries(values, bounds) for values in ((cells % (2 * _SLICE)).astype(np.int16), counts[cells]))
+            yield pa.record_batch([np.arange(len(bounds) - 1), *parts], ["slice", "cells", "counts"])
+
+    def rate(batches: Batches) -> Batches:
+        totals = {}
+        for batch in batches:
+            (cells, bounds), (counts, _) = bytes_of(batch["cells"]), bytes_of(batch["counts"])
+            for number, start, end in zip(batch["slice"].to_pylist(), bounds[:-1] // 2, bounds[1:] // 2, strict=True):
+                total = totals.setdefault(number, np.zeros(2 * _SLICE, np.int32))
+                total[cells.view(np.int16)[start:end]] += counts.view(np.int32)[start:end]
+        for number, total in totals.items():
+            seen = np.flatnonzero(total[::2] + total[1::2])
+            ratio, g = _association(total.reshape(-1, 2)[seen], np.array([n_other, n_toxic]))
+            # G exceeds 10.83 by chance once in a thousand times.
+            yield pa.record_batch({"bucket": number * _SLICE + seen, "ratio": ratio, "g": g}).filter(g > 10.83)
+
+    partial = examples.mapInArrow(count, "slice long, cells binary, counts binary")
+    rated = partial.repartition("slice").mapInArrow(rate, "bucket long, ratio double, g double")
+    chosen = rated.orderBy(F.desc("g"), "bucket").limit(limit).toArrow().sort_by("bucket")
     return chosen["bucket"].to_numpy(), chosen["ratio"].to_numpy()
 
 
+def _association(having: np.ndarray, n_texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log-count ratio and G statistic, from how many of the texts with label 0 and with label 1 have an n-gram."""
+    # Each label gets its share of one made-up text, so that a rare n-gram leans neither way.
+    rates, g = having / n_texts + 1 / n_texts.sum(), 0
+    for observed in (having, n_texts - having):
+        expected = observed.sum(axis=1, keepdims=True) * n_texts / n_texts.sum()
+        g += 2 * (observed * np.log(np.maximum(observed, 1) / np.where(observed, expected, 1))).sum(axis=1)
+    return np.log(rates[:, 1] / rates[:, 0]), g
+
+
 def _scaled_features(examples: DataFrame, features: _Features, ratios: np.ndarray) -> DataFrame:
     def run(batch: pa.RecordBatch):
         row, feature, density = features.densities(batch["text"])
