@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -15,6 +15,8 @@ from crosstick.llm.arrays import bounds_of, run_bounds
 # Text per call. Working arrays take some tens of times as much.
 CHUNK_BYTES = 2 << 20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Batches = Iterable[pa.RecordBatch]
 Recut = Callable[[Batches], Batches]
 
@@ -73,6 +75,7 @@ def map_batches(
         for batch in filter(len, recut(batches)):
             yield pa.record_batch(list(function(batch)), schema=target)
 
+    _limit_batches(rows.sparkSession)
     return rows.mapInArrow(run, schema)
 
 
@@ -94,9 +97,16 @@ def text_function(function: Callable[..., Sequence], schema: str) -> Callable[..
         ]
         return pa.chunked_array(parts, pa.struct(target)).combine_chunks()
 
+    _limit_batches(SparkSession.active())
     return F.arrow_udf(run, StructType.fromDDL(schema))
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    """The JVM and Python each hold a few batches outside the heap. A session without a limit gets a low one."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "8000000")
+
+
 def _sizes(strings: pa.Array) -> np.ndarray:
     return pc.binary_length(strings).fill_null(0).to_numpy() + 1
 

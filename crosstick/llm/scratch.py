@@ -10,13 +10,9 @@ from crosstick.session import configured, shared_folder, stage
 
 Stage = Callable[[DataFrame], DataFrame]
 
-_WHILE_WRITING = {
-    # Once a step's result is written nothing reads its shuffles again, so their files need not wait
-    # for a garbage collection.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    # Both the JVM and Python hold a few batches outside the heap.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
-}
+# Once a step's result is written nothing reads its shuffles again, so their files need not wait
+# for a garbage collection.
+_WHILE_WRITING = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @contextmanager
