@@ -24,12 +24,14 @@ from crosstick.sinks.keyed_server import StoreClient
 
 log = logging.getLogger(__name__)
 
-# Join state outgrows the heap on a busy stream. Each of these holds unless the session says otherwise.
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
+# Join state outgrows the heap on a busy stream. Each of these holds unless the session says otherwise,
+# and none if it names another store. Format 3 gives a join one RocksDB for each partition instead of four.
 STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 # A watermark this far behind all of a batch is held back by a silent input.
@@ -168,7 +170,9 @@ class LiveJob(ABC):
 
     def _query_options(self) -> dict[str, str]:
         # State is never coalesced, so without an explicit choice it gets one partition per core.
-        defaults = STATE_DEFAULTS | {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
+        defaults = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
+        if self.spark.conf.get(_STATE_STORE, None) in (None, STATE_DEFAULTS[_STATE_STORE]):
+            defaults |= STATE_DEFAULTS
         return {name: self.spark.conf.get(name, None) or value for name, value in defaults.items()} | {
             "spark.sql.streaming.multipleWatermarkPolicy": self.watermark_policy,
             "spark.sql.streaming.noDataMicroBatches.enabled": str(self.has_timers).lower(),

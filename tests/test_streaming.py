@@ -2,6 +2,7 @@
 
 import logging
 import random
+from functools import partial
 from itertools import pairwise
 from pathlib import Path
 
@@ -98,22 +99,36 @@ DEFINITIONS = {
 }
 
 
+def run_interrupted(spark, odd_dir: str, folders: pytest.TempPathFactory, kind: type[LiveJob]):
+    """A job's result after four deliveries, a restart before each, and one batch processed twice."""
+    rows = [(name, row) for name in kind.inputs for row in pq.read_table(f"{odd_dir}/{name}.parquet").to_pylist()]
+    rows.sort(key=lambda item: item[1]["arrived_at"])
+    feed = Feed(spark, folders.mktemp(kind.name), kind, partition_ms=60_000)
+    for number, (start, end) in enumerate(pairwise((0, 0.3, 0.45, 0.7, 1))):
+        batch = rows[int(start * len(rows)) : int(end * len(rows))]
+        feed.deliver(**{name: [row for source, row in batch if source == name] for name in kind.inputs})
+        if number == 1:
+            feed.lose_last_commit()
+    return with_venue_names(feed.job.result()).toArrow()
+
+
+@pytest.fixture(scope="module")
+def plain_spark(spark):
+    """A session that leaves the choice of a state store to the library."""
+    plain = spark.newSession()
+    for name in STATE_DEFAULTS:
+        plain.conf.unset(name)
+    return plain
+
+
 @pytest.fixture(scope="module")
 def interrupted_runs(request, spark, odd_dir, tmp_path_factory):
-    """Each job's result after four deliveries, a restart before each, and one batch processed twice."""
+    yield from started_ahead(request, "kind", partial(run_interrupted, spark, odd_dir, tmp_path_factory))
 
-    def run(kind: type[LiveJob]):
-        rows = [(name, row) for name in kind.inputs for row in pq.read_table(f"{odd_dir}/{name}.parquet").to_pylist()]
-        rows.sort(key=lambda item: item[1]["arrived_at"])
-        feed = Feed(spark, tmp_path_factory.mktemp(kind.name), kind, partition_ms=60_000)
-        for number, (start, end) in enumerate(pairwise((0, 0.3, 0.45, 0.7, 1))):
-            batch = rows[int(start * len(rows)) : int(end * len(rows))]
-            feed.deliver(**{name: [row for source, row in batch if source == name] for name in kind.inputs})
-            if number == 1:
-                feed.lose_last_commit()
-        return with_venue_names(feed.job.result()).toArrow()
 
-    yield from started_ahead(request, "kind", run)
+@pytest.fixture(scope="module")
+def interrupted_joins(request, plain_spark, odd_dir, tmp_path_factory):
+    yield from started_ahead(request, "kind", partial(run_interrupted, plain_spark, odd_dir, tmp_path_factory))
 
 
 @pytest.mark.parametrize("kind", DEFINITIONS, ids=lambda kind: kind.name)
@@ -121,6 +136,13 @@ def test_cuts_restarts_and_repeated_batches_change_nothing(interrupted_runs, odd
     assert_matches_definition(interrupted_runs[kind].result(), DEFINITIONS[kind], odd_dir)
 
 
+@pytest.mark.parametrize(
+    "kind", [signals.SignalRollup, alerts.SignalAlerts, depth.ConfirmedSignals], ids=lambda kind: kind.name
+)
+def test_joins_off_the_heap_survive_restarts_too(interrupted_joins, odd_dir, kind):
+    assert_matches_definition(interrupted_joins[kind].result(), DEFINITIONS[kind], odd_dir)
+
+
 def test_a_replay_in_several_batches_resumes_after_a_stop_and_gives_the_same_result(spark, odd_dir, output):
     class Stopped(depth.ConfirmedSignals):
         def write_batch(self, changes, batch_id):
@@ -135,15 +157,13 @@ def test_a_replay_in_several_batches_resumes_after_a_stop_and_gives_the_same_res
     assert_matches_definition(with_venue_names(job.result()).toArrow(), "stream_confirm_signals", odd_dir)
 
 
-def test_state_is_kept_off_the_heap_unless_the_session_says_otherwise(spark, tmp_path):
-    plain = spark.newSession()
-    for name in STATE_DEFAULTS:
-        plain.conf.unset(name)
-    feed = Feed(plain, tmp_path, signals.QuoteSignals)
+def test_state_is_kept_off_the_heap_unless_the_session_says_otherwise(plain_spark, tmp_path):
+    feed = Feed(plain_spark, tmp_path, signals.QuoteSignals)
 
     feed.quotes(low(0), high(0))
 
     assert feed.job.result().count() == 1 and "rocksdbPutCount" in feed.states[0].customMetrics
+    assert feed.states[0].numStateStoreInstances == feed.states[0].numShufflePartitions
 
 
 @pytest.mark.parametrize(("kind", "signals_found"), [(signals.QuoteSignals, None), (signals.SignalRollup, 20_000**2)])
