@@ -12,8 +12,11 @@ the threshold counts as toxic. No rows give no rows.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -25,13 +28,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crosstick.frames import cached
-from crosstick.llm.arrays import as_binaries, as_lists, bounds_of, bytes_of, ranges, sorted_set
+from crosstick.llm.arrays import as_lists, bounds_of, bytes_of, owners, run_bounds, sorted_set, sums
 from crosstick.llm.batches import Batches, by_bytes, ids_and_texts, map_batches, text_function, text_of
 from crosstick.llm.scratch import scratch
 
 _BUCKET_BITS = 23
 # Counts are shuffled in runs of this many buckets.
 _SLICE = 1 << 14
+# Characters that are hashed at once. This bounds the working arrays, however long a text is.
+_STRETCH = 1 << 17
 _HASH_FACTOR = np.uint32(0x9E3779B1)
 # Densities are per this many characters, and a shorter text counts as this long.
 _UNIT_CHARS = 1000
@@ -106,13 +111,16 @@ class _Features:
 
     def densities(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Sorted pairs of a text's row and the number of a feature that it has, with its density there."""
-        buckets, bounds = _n_grams(texts, self.sizes)
-        slots = self._slots.take(buckets)
-        hits = np.flatnonzero(slots >= 0)
-        rows = np.searchsorted(bounds, hits % bounds[-1], "right") - 1
-        pairs, times = np.unique(rows << 32 | slots.take(hits), return_counts=True)
-        row, feature = np.divmod(pairs, 1 << 32)
-        return row, feature, times / np.maximum(pc.utf8_length(texts).fill_null(0).to_numpy() / _UNIT_CHARS, 1)[row]
+        found = []
+        for buckets, bounds in _n_grams(texts, self.sizes):
+            slots, rows = self._slots.take(buckets), owners(bounds) << 32
+            hits = [rows.take(at) | own.take(at) for own in slots for at in [np.flatnonzero(own >= 0)]]
+            found.append(np.unique(np.concatenate(hits), return_counts=True))
+        pairs, times = map(np.concatenate, zip(*found, strict=True))
+        order = np.argsort(pairs, kind="stable")
+        runs = run_bounds(pairs[order])
+        row, feature = np.divmod(pairs[order[runs[:-1]]], 1 << 32)
+        return row, feature, sums(times[order], runs) / _units(texts)[row]
 
     @cached_property
     def _slots(self) -> np.ndarray:
@@ -122,24 +130,40 @@ class _Features:
         return slots
 
 
-def _n_grams(texts: pa.Array, sizes: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
-    """By size and character, the bucket of the n-gram there, or -1 if it leaves its text; and bounds by text."""
+def _units(texts: pa.Array) -> np.ndarray:
+    return np.maximum(pc.utf8_length(texts).fill_null(0).to_numpy() / _UNIT_CHARS, 1)
+
+
+def _n_grams(texts: pa.Array, sizes: tuple[int, ...]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each stretch, buckets by size and character, and bounds by text. An n-gram that leaves its text is -1."""
     padded = pc.binary_join_element_wise(" ", pc.utf8_lower(texts.fill_null("")), " ", "").to_pylist()
-    bounds = bounds_of(list(map(len, padded)))
-    chars = np.frombuffer("".join([*padded, " " * max(sizes)]).encode("utf-32-le"), "<u4")
-    buckets = np.empty((len(sizes), bounds[-1]), np.int32)
-    # Stretches that stay in the processor's cache.
-    for start in range(0, bounds[-1], 1 << 16):
-        out = buckets[:, start : start + (1 << 16)]
-        some, hashes = np.maximum(chars[start : start + out.shape[1] + max(sizes)], ord(" ")), np.uint32(0)
+    bounds, joined = bounds_of(list(map(len, padded))), "".join([*padded, " " * max(sizes)])
+    for start in range(0, bounds[-1], _STRETCH):
+        length = min(_STRETCH, bounds[-1] - start)
+        chars = np.frombuffer(joined[start : start + length + max(sizes)].encode("utf-32-le"), "<u4")
+        chars, hashes = np.maximum(chars, ord(" ")), np.uint32(0)
+        buckets, edges = np.empty((len(sizes), length), np.int64), bounds - start
+        ends = edges[(edges > 0) & (edges < len(chars))]
         for size in range(1, max(sizes) + 1):
-            hashes = (hashes ^ (hashes >> 15) ^ some[size - 1 :][: out.shape[1]]) * _HASH_FACTOR
+            hashes = (hashes ^ (hashes >> 15) ^ chars[size - 1 :][:length]) * _HASH_FACTOR
             if size in sizes:
-                out[sizes.index(size)] = hashes >> (32 - _BUCKET_BITS)
-    for row, size in zip(buckets, sizes, strict=True):
-        last = np.minimum(np.diff(bounds), size - 1)
-        row[ranges(bounds[1:] - last, last)] = -1
-    return buckets, bounds
+                own, cut_off = buckets[sizes.index(size)], ends[:, None] - np.arange(1, size)
+                own[:] = hashes >> (32 - _BUCKET_BITS)
+                own[cut_off[(cut_off >= 0) & (cut_off < length)]] = -1
+        yield buckets, np.clip(edges, 0, length)
+
+
+def _distinct_n_grams(texts: pa.Array, sizes: tuple[int, ...]) -> Iterator[tuple[int, np.ndarray]]:
+    """Each text's row with the buckets that it has."""
+
+    def parts() -> Iterator[tuple[int, np.ndarray]]:
+        for buckets, bounds in _n_grams(texts, sizes):
+            for row in np.flatnonzero(np.diff(bounds)):
+                yield row, buckets[:, bounds[row] : bounds[row + 1]].astype(np.int32).ravel()
+
+    for row, own in groupby(parts(), itemgetter(0)):
+        present = sorted_set(np.concatenate([buckets for _, buckets in own]))
+        yield row, present[present >= 0]
 
 
 def _log_count_ratios(
@@ -155,14 +179,13 @@ def _log_count_ratios(
     def count(batches: Batches) -> Batches:
         counts = np.zeros(2 << _BUCKET_BITS, np.int32)
         for batch in by_bytes()(batches):
-            buckets, bounds = _n_grams(batch["text"], sizes)
-            for start, end, label in zip(bounds[:-1], bounds[1:], batch["label"].to_pylist(), strict=True):
-                present = sorted_set(buckets[:, start:end].ravel())
-                counts[2 * present[present >= 0] + int(label)] += 1
-        if len(cells := np.flatnonzero(counts)):
-            bounds = np.searchsorted(cells, np.arange(0, len(counts) + 1, 2 * _SLICE))
-            parts = (as_binaries(values, bounds) for values in ((cells % (2 * _SLICE)).astype(np.int16), counts[cells]))
-            yield pa.record_batch([np.arange(len(bounds) - 1), *parts], ["slice", "cells", "counts"])
+            labels = batch["label"].to_numpy().astype(int)
+            for row, buckets in _distinct_n_grams(batch["text"], sizes):
+                np.add.at(counts, 2 * buckets + labels[row], np.int32(1))
+        for number, own in enumerate(counts.reshape(-1, 2 * _SLICE)):
+            if len(cells := np.flatnonzero(own > 0)):
+                parts = [number], [cells.astype(np.int16).tobytes()], [own[cells].tobytes()]
+                yield pa.record_batch(list(parts), ["slice", "cells", "counts"])
 
     def rate(batches: Batches) -> Batches:
         totals = {}

@@ -1,8 +1,12 @@
 """The toxicity classifier on held-out texts. The insults here are invented words."""
 
+from collections import Counter
+
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from crosstick.llm import queries
+from crosstick.llm import queries, toxicity
 from crosstick.llm.toxicity import ToxicityModel, drop_toxic, score_toxicity
 from tests.builders import frame
 from tests.comparing import assert_rows, plan_of
@@ -42,6 +46,28 @@ def test_a_text_is_scored_without_regard_to_its_neighbours(spark, model):
     assert score_toxicity(docs, model).distinct().count() == 3
 
 
+@pytest.mark.parametrize("stretch", [1, 5, 64, 10_000])
+def test_n_grams_are_counted_whole_across_the_edges_of_stretches(monkeypatch, stretch):
+    def bucket_of(gram: str) -> int:
+        state = 0
+        for char in gram:
+            state = (state ^ state >> 15 ^ max(ord(char), 32)) * int(toxicity._HASH_FACTOR) % 2**32
+        return state >> (32 - toxicity._BUCKET_BITS)
+
+    texts, sizes = ["", "a", None, "Ab\tab ab ab 漢字 😀", prose(1, 30), ""], (2, 4)
+    expected = [
+        Counter(bucket_of(padded[at : at + size]) for size in sizes for at in range(len(padded) - size + 1))
+        for padded in (f" {(text or '').lower()} " for text in texts)
+    ]
+    chosen = sorted(set().union(*expected))[::2]
+    features, column = toxicity._Features(sizes, np.array(chosen)), pa.array(texts)
+    counts = np.array([[own[bucket] for bucket in chosen] for own in expected])
+    monkeypatch.setattr(toxicity, "_STRETCH", stretch)
+
+    assert [list(buckets) for _, buckets in toxicity._distinct_n_grams(column, sizes)] == list(map(sorted, expected))
+    assert np.array_equal(features.densities(column), [*counts.nonzero(), counts[counts > 0]])
+
+
 @pytest.mark.parametrize(("labels", "score"), [([], 0.5), ([(1, 0), (2, 0)], 0.25)])
 def test_without_both_labels_every_text_gets_the_prior(spark, labels, score):
     model = ToxicityModel.fit(documents(spark, LABELLED), labels_of(spark, labels))
