@@ -1,24 +1,27 @@
 """From the venues' answers to canonical lines in the archive."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 
+from crosstick.files import Files
 from crosstick.frames import derive, partitioned_writer
 from crosstick.functions import clock
 from crosstick.operators import normalize
 from crosstick.session import for_each, side_by_side, spread
-from crosstick.sinks.batch_files import BatchFiles
 from crosstick.sources.archive import TextArchive
 from crosstick.sources.captures import read_capture
 from crosstick.sources.schemas import DATASETS, Dataset
 
-_FINGERPRINT = "concat_ws('-', count(*), hex(bit_xor(xxhash64(response_id, ingest_id, ts_ingest_ms))))"
+# Names a response, or one of the trades in it.
+_IDENTITY = ("response_id", "ingest_id", "item_no")
 
 
 class Ingest:
     """Normalizes the captured ``venue_responses`` of a folder, with the help of its ``symbol_map``.
 
-    The archive and the dead letters are appended to, under a fingerprint of the responses. Ingesting
-    the same ones again finishes what a stop has left undone, and otherwise adds nothing.
+    The archive and the dead letters get only what they lack. So a capture can be ingested again after
+    a stop, when it has grown, or once the map knows a symbol that was rejected. Captures may overlap.
     """
 
     def __init__(self, data_dir: str, archive: TextArchive, output: str):
@@ -27,7 +30,7 @@ class Ingest:
         self._dead_letter_path = f"{output}/rejected_responses"
         responses, symbols = (read_capture(self.spark, data_dir, name) for name in ("venue_responses", "symbol_map"))
         self._screened = normalize.screen_responses(spread(responses), symbols)
-        self._batch = responses.selectExpr(_FINGERPRINT).first()[0]
+        self._responses = responses
 
     def run(self, datasets: tuple[Dataset, ...] = DATASETS) -> None:
         """Archive the events of ``datasets``, and set aside every response that cannot be normalized."""
@@ -35,13 +38,13 @@ class Ingest:
 
     def archive_events(self, dataset: Dataset) -> None:
         """Append one dataset's accepted responses to the archive, by the day of their poll."""
-        self.archive.append(dataset, normalize.canonical_lines(self._events(dataset)), self._batch)
+        events = self._missing(self._events(dataset), self.archive.folder(dataset), "json")
+        self.archive.append(dataset, normalize.canonical_lines(events))
 
     def store_dead_letters(self) -> None:
         """Append the rejected responses to their table, by the day of their poll."""
-        folder = self._dead_letter_path
-        files = BatchFiles(self.spark, f"{folder}/_batches", "dt=*/part-*", lambda name: f"{folder}/{name}")
-        files.publish(self._batch, partitioned_writer(self._rejected(), "dt").format("parquet"))
+        rejected = self._missing(self._rejected(), self._dead_letter_path, "parquet")
+        partitioned_writer(rejected, "dt").mode("append").parquet(self._dead_letter_path)
 
     def archived_events(self, dataset: Dataset) -> DataFrame:
         """The events as they stand in the archive's files, with the response that each came from."""
@@ -57,3 +60,17 @@ class Ingest:
 
     def _rejected(self) -> DataFrame:
         return derive(normalize.rejected_responses(self._screened), dt=clock.utc_date("ts_ingest_ms"))
+
+    def _missing(self, rows: DataFrame, folder: str, file_format: str) -> DataFrame:
+        """The rows that ``folder`` does not hold yet. Only its days on which the capture has polls are read."""
+        stored_days = (name.removeprefix("dt=") for name in Files(self.spark, folder).find(folder, "dt=*"))
+        if not (paths := [f"{folder}/dt={day}" for day in stored_days if day in self._days]):
+            return rows
+        key = [column for column in _IDENTITY if column in rows.columns]
+        stored = self.spark.read.schema(rows.select(key).schema).format(file_format).load(paths)
+        return rows.join(stored, key, "left_anti").select(rows.columns)
+
+    @cached_property
+    def _days(self) -> set[str]:
+        polled = self._responses.selectExpr(f"string({clock.utc_date('ts_ingest_ms')}) AS dt")
+        return {row.dt for row in polled.distinct().collect()}

@@ -1,6 +1,5 @@
 """The raw archive: every message as one JSON line, filed by dataset and day."""
 
-import uuid
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -9,7 +8,6 @@ from crosstick.files import Files
 from crosstick.frames import partitioned_writer, union_all
 from crosstick.functions.values import is_one_of, quoted
 from crosstick.session import no_rows, spread
-from crosstick.sinks.batch_files import BatchFiles
 from crosstick.sources.captures import read_optional_capture
 from crosstick.sources.days import ALL_DAYS, Days
 from crosstick.sources.schemas import DATASETS, Dataset
@@ -97,15 +95,9 @@ class TextArchive(Archive):
         reader = self.spark.read.schema("line string, dt string").option("basePath", folder)
         return reader.text(chosen, lineSep="\n").selectExpr(f"{self._msg_id} AS msg_id", "dt", "line")
 
-    def append(self, dataset: Dataset, lines: DataFrame, batch: str | None = None) -> None:
-        """Add rows of ``dt`` and ``line``, in few files per day. A null line is stored empty.
-
-        Lines with a ``batch`` name are added once, however often they are given.
-        """
-        folder, staging = self.folder(dataset), f"{self.root}/_batches/{dataset.name}"
-        self._files.make_folder(folder)
-        files = BatchFiles(self.spark, staging, "dt=*/part-*", lambda name: f"{folder}/{name}")
-        files.publish(batch or uuid.uuid4().hex, _by_day(lines))
+    def append(self, dataset: Dataset, lines: DataFrame) -> None:
+        """Add rows of ``dt`` and ``line``, in few files per day. A null line is stored empty."""
+        _by_day(lines).mode("append").save(self.folder(dataset))
 
     def add_days(self, dataset: Dataset, lines: DataFrame) -> None:
         """Like ``append``, but for whole days: each lands at once, and only if it is not there yet."""

@@ -121,6 +121,25 @@ def test_ingesting_the_same_responses_again_adds_nothing(spark, odd_dir, output)
     assert sizes[0] == sizes[1] and all(sizes[0])
 
 
+def test_a_capture_that_has_grown_adds_only_its_new_responses(spark, mixed_dir, tmp_path):
+    responses, symbols = (
+        pq.read_table(f"{mixed_dir}/{name}.parquet").to_pylist() for name in ("venue_responses", "symbol_map")
+    )
+    earlier = write_captures(tmp_path / "earlier", venue_responses=responses[::2], symbol_map=symbols)
+
+    def ingested(data_dir: str, output: Path) -> Ingest:
+        ingest = Ingest(data_dir, TextArchive(spark, str(output)), str(output))
+        ingest.run((TRADES,))
+        return ingest
+
+    n_earlier = ingested(earlier, tmp_path / "in_steps").archive.scan(TRADES).count()
+    in_steps, at_once = (ingested(mixed_dir, tmp_path / name) for name in ("in_steps", "at_once"))
+
+    assert 0 < n_earlier < at_once.archive.scan(TRADES).count()
+    assert_rows(in_steps.archive.scan(TRADES), at_once.archive.scan(TRADES))
+    assert_rows(in_steps.dead_letters(), at_once.dead_letters())
+
+
 def test_broker_records_become_messages(spark):
     schema = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
     last_ms = NOON_MS + 43_199_999
