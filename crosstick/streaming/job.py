@@ -28,9 +28,11 @@ _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 # Join state outgrows the heap on a busy stream. Each of these holds unless the session says otherwise,
 # and none if it names another store. Format 3 gives a join one RocksDB for each partition instead of four.
+# Most stores stay small, so they reserve no disk space in advance.
 STATE_DEFAULTS = {
     _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
@@ -129,7 +131,7 @@ class LiveJob(ABC):
         return self.spark.sparkContext.accumulator(0)
 
     def report_losses(self) -> None:
-        """Warn if the last micro-batch dropped rows, or if state cannot be forgotten."""
+        """Warn if the last micro-batch dropped rows or came out of order, or if state cannot be forgotten."""
         if not (progress := self._query and self._query.lastProgress):
             return
         lost = self.stragglers.value + sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
@@ -137,6 +139,8 @@ class LiveJob(ABC):
         if lost:
             log.warning("%s dropped %d rows that came out of order; raise disorder_ms", self.name, lost)
         times = {name: datetime.fromisoformat(text) for name, text in progress.eventTime.items()}
+        if not lost and "min" in times and times["min"] < times["watermark"]:
+            log.warning("%s took rows that came out of order and may have miscounted; raise disorder_ms", self.name)
         if self.watermark_policy == "min" and progress.batchId and "min" in times:
             if times["min"] - times["watermark"] > _STALLED:
                 log.warning("%s holds all state since %s for an input that is silent", self.name, times["watermark"])

@@ -1,18 +1,30 @@
 """Matching the two venues' messages on a stream."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crosstick.frames import derive, struct_of
+from crosstick.functions import clock, routes
 from crosstick.operators import books, quotes
 from crosstick.operators.timeline import band_keys
 from crosstick.settings import Settings
 from crosstick.sources.schemas import QUOTE_FIELDS
+from crosstick.streaming.enclosed import ROWS_AT_ONCE, split_enclosed
 from crosstick.streaming.job import LiveJob
 from crosstick.streaming.thinning import bundle_messages, drop_copies, merge_equal
 
+# What the numbers of equal messages can be reduced to: Arrow's aggregate, and the type of its result.
+_NUMBERS = {
+    "msg_id": ("min", "bigint"),
+    "copies": ("count_distinct", "bigint"),
+    "msg_ids": ("distinct", "array<bigint>"),
+}
+
 
 def interval_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], times: tuple[str, str], reach_ms: tuple[int, int]
@@ -36,35 +48,28 @@ def interval_join(
 def quote_pairs(job: LiveJob, messages: DataFrame, counted: bool = False) -> DataFrame:
     """The two venues' quotes for one ``symbol`` at most ``window_ms`` apart, as ``a`` and ``b``.
 
-    Equal quotes of a micro-batch enter the join as one, with their smallest ``msg_id`` and their
-    number of ``copies``, so re-sent lines do not multiply. Only if ``counted`` is a message that was
-    delivered twice sure to count once.
+    Equal quotes of a micro-batch are paired as one, with their smallest ``msg_id`` and their number
+    of ``copies``, so re-sent lines do not multiply. Only if ``counted`` is each message sure to count once.
     """
+    content = ["ts_ms", *QUOTE_FIELDS]
 
-    def side(name: str, venue: str) -> DataFrame:
-        time, content = f"{name}_time", ["ts_ms", *QUOTE_FIELDS]
-        events = job.watermarked(_timely(job, messages, quotes.read_quotes, venue), name=time)
-        slim = events.select("symbol", time, *content, "msg_id")
+    def thinned(bundles: DataFrame, time: str) -> DataFrame:
+        slim = bundles.selectExpr("symbol", time, *content, "explode_outer(msg_ids) AS msg_id")
         if counted:
             slim = drop_copies(slim, ["msg_id", time])
-        merged = merge_equal(derive(slim, copies="1L"), ["symbol", time, *content], {"msg_id": "min", "copies": "sum"})
-        return merged.selectExpr("symbol", time, f"{struct_of([*content, 'msg_id', 'copies'])} AS {name}")
+        return merge_equal(derive(slim, copies="1L"), ["symbol", time, *content], {"msg_id": "min", "copies": "sum"})
 
-    return _paired(job, side)
+    return _paired(job, _timely(job, messages, quotes.read_quotes), content, content, ["msg_id", "copies"], thinned)
 
 
 def book_pairs(job: LiveJob, messages: DataFrame) -> DataFrame:
     """Like ``quote_pairs``, with the watermarked ``a_time``. Equal books are joined once and list their ``msg_ids``."""
 
-    def side(name: str, venue: str) -> DataFrame:
-        time, content = f"{name}_time", ["ts_ms", *books.SIDES]
-        events = _timely(job, messages, books.read_books, venue)
-        slim = events.selectExpr("symbol", *content, "xxhash64(size(bids), bids, asks) AS digest", "msg_id")
-        bundles = job.watermarked(bundle_messages(slim, ["symbol", "ts_ms", "digest"]), name=time)
-        once = bundles.dropDuplicates(["msg_ids", time])
-        return once.selectExpr("symbol", time, f"{struct_of([*content, 'msg_ids'])} AS {name}")
+    def thinned(bundles: DataFrame, time: str) -> DataFrame:
+        return bundles.dropDuplicates(["msg_ids", time])
 
-    return _paired(job, side)
+    events = derive(_timely(job, messages, books.read_books), digest="xxhash64(size(bids), bids, asks)")
+    return _paired(job, events, ["ts_ms", *books.SIDES], ["ts_ms", "digest"], ["msg_ids"], thinned)
 
 
 def each_pair(bundles: DataFrame) -> DataFrame:
@@ -73,15 +78,78 @@ def each_pair(bundles: DataFrame) -> DataFrame:
     return firsts.selectExpr("* EXCEPT (b_msg_ids)", "explode(b_msg_ids) AS b_msg_id")
 
 
-def _timely(
-    job: LiveJob, messages: DataFrame, read: Callable[[DataFrame, Settings], DataFrame], venue: str
+def _timely(job: LiveJob, messages: DataFrame, read: Callable[[DataFrame, Settings], DataFrame]) -> DataFrame:
+    events = job.admit(read(messages, job.settings).where(routes.on_either(job.settings)))
+    return derive(events, on_first=routes.on_first(job.settings))
+
+
+def _paired(
+    job: LiveJob,
+    events: DataFrame,
+    content: Sequence[str],
+    equal_in: Sequence[str],
+    numbers: Sequence[str],
+    thinned: Callable[[DataFrame, str], DataFrame],
 ) -> DataFrame:
-    # Each side scans the stream itself. A line without escapes spells its venue out, so the
-    # other venue's lines can be skipped unparsed.
-    likely = messages.where(rf"contains(line, '{venue}') OR contains(line, '\\')")
-    return job.admit(read(likely, job.settings).where(f"exchange = '{venue}'"))
+    """Pairs of events with their ``content``. Events of a market that are ``equal_in`` some columns count as one.
 
+    A pair belongs to the block of time that holds its first event. Blocks that a micro-batch encloses
+    are paired on the spot. The others are ``thinned`` by venue and joined with those of other batches.
+    """
+    window, keys = job.settings.window_ms, ["symbol", "on_first", *equal_in]
+    width, fields = max(clock.MINUTE_MS, 8 * window), [*content, *numbers]
+    bundles = bundle_messages(events.select(*dict.fromkeys([*keys, *content]), "msg_id"), keys)
+    reach = f"if(on_first, 0, {window})"
+    blocks = derive(bundles, block=f"explode(sequence((ts_ms - {reach}) div {width}, (ts_ms + {reach}) div {width}))")
+
+    def pair_up(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        merged = _merged(table, ["block", *keys], {name: _NUMBERS[name][0] for name in numbers})
+        return _pairs_by_block(merged, fields, width, window)
 
-def _paired(job: LiveJob, side: Callable[[str, str], DataFrame]) -> DataFrame:
-    window = job.settings.window_ms
-    return interval_join(*map(side, "ab", job.settings.venues), ["symbol"], ("a_time", "b_time"), (-window, window))
+    event = struct_of([*content, *(f"CAST(NULL AS {_NUMBERS[name][1]}) AS {name}" for name in numbers)])
+    schema = bundles.selectExpr("symbol", f"{event} AS a", f"{event} AS b").schema
+    span = f"block * {width} - {window}", f"(block + 1) * {width} + {window}"
+    enclosed, rest = split_enclosed(blocks, ["symbol", "block"], span, job.watermark_delay_ms, pair_up, schema)
+
+    def side(name: str, venue: str) -> DataFrame:
+        time = f"{name}_time"
+        rows = thinned(job.watermarked(rest.where(venue), name=time), time)
+        return rows.selectExpr("symbol", time, f"{struct_of(fields)} AS {name}")
+
+    sides = side("a", "on_first"), side("b", "NOT on_first")
+    joined = interval_join(*sides, ["symbol"], ("a_time", "b_time"), (-window, window))
+    return joined.unionByName(derive(enclosed, a_time="timestamp_millis(a.ts_ms)"))
+
+
+def _merged(bundles: pa.Table, keys: Sequence[str], numbers: Mapping[str, str]) -> pa.Table:
+    """One of the bundles that agree in ``keys``, with aggregates of all their ``msg_ids``."""
+    ids = bundles["msg_ids"].combine_chunks()
+    unnumbered = np.flatnonzero(ids.value_lengths().to_numpy() == 0)
+    rows = pa.array(np.concatenate([ids.value_parent_indices().to_numpy(), unnumbered]))
+    each = bundles.select(keys).take(rows).append_column("row", rows)
+    each = each.append_column("id", pa.concat_arrays([ids.flatten(), pa.nulls(len(unnumbered), pa.int64())]))
+    groups = each.group_by(keys, use_threads=False).aggregate([("row", "min"), *(("id", n) for n in numbers.values())])
+    merged = bundles.drop_columns("msg_ids").take(groups["row_min"])
+    for name, how in numbers.items():
+        found = groups[f"id_{how}"]
+        merged = merged.append_column(name, pc.max_element_wise(found, 1) if name == "copies" else found)
+    return merged
+
+
+def _pairs_by_block(events: pa.Table, fields: Sequence[str], width: int, window: int) -> Iterator[pa.RecordBatch]:
+    """The blocks are laid end to end on one line, where the partners of an event are a run of neighbours."""
+    symbols = events["symbol"].combine_chunks()
+    blocks, times, on_first = (events[name].to_numpy() for name in ("block", "ts_ms", "on_first"))
+    _, lanes = np.unique(blocks * len(events) + symbols.dictionary_encode().indices.to_numpy(), return_inverse=True)
+    places = lanes * (width + 2 * window) + times - blocks * width
+    order = places.argsort()
+    firsts, seconds = order[on_first[order]], order[~on_first[order]]
+    run_ends = places[seconds].searchsorted(places[firsts] + window, "right")
+    counts = run_ends - places[seconds].searchsorted(places[firsts] - window)
+    so_far, total = counts.cumsum(), int(counts.sum())
+    structs = events.select(fields).to_struct_array().combine_chunks()
+    for start in range(0, total, ROWS_AT_ONCE):
+        pairs = np.arange(start, min(start + ROWS_AT_ONCE, total))
+        owners = so_far.searchsorted(pairs, "right")
+        a, b = firsts[owners], seconds[run_ends[owners] - (so_far[owners] - pairs)]
+        yield pa.record_batch({"symbol": symbols.take(a), "a": structs.take(a), "b": structs.take(b)})

@@ -13,8 +13,8 @@ from crosstick.settings import DEFAULTS, Settings
 from crosstick.sources.captures import capture_path, read_capture, stream_capture
 from crosstick.streaming.job import CONTINUOUS, LiveJob, StreamOptions
 
-# Compressed input that one core takes on in a micro-batch. This bounds the state, since a join
-# holds on to a whole batch before the watermark lets it forget.
+# Compressed input that one core takes on in a micro-batch. This bounds memory and state, since a
+# task holds on to its share of a batch until it knows which rows can meet those of another.
 BATCH_BYTES_PER_CORE = 16 * 2**20
 
 

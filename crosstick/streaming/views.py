@@ -1,17 +1,20 @@
 """Live views that are plain streaming aggregations."""
 
+from collections.abc import Iterator
 from dataclasses import replace
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from crosstick.frames import summarize
+from crosstick.frames import derive, summarize
 from crosstick.functions import clock, routes
 from crosstick.functions.values import total
 from crosstick.operators import trades
 from crosstick.sources.events import market_events
 from crosstick.sources.schemas import QUOTES, TRADE_FIELDS, TRADES
+from crosstick.streaming.enclosed import ROWS_AT_ONCE, split_enclosed
 from crosstick.streaming.job import KeyedJob
-from crosstick.streaming.thinning import drop_copies
+from crosstick.streaming.thinning import condense, drop_copies
 
 
 class TradeWindows(KeyedJob):
@@ -31,10 +34,8 @@ class TradeWindows(KeyedJob):
 
     def transform(self, messages: DataFrame) -> DataFrame:
         lines = trades.read_trades(messages, replace(self.settings, clock="ts_event_ms"))
-        identity = ["exchange", "symbol", "event_time", *TRADE_FIELDS]
-        valid = self.watermarked(self.admit(lines.where(trades.VALID))).selectExpr(*identity)
         minutes = summarize(
-            drop_copies(valid, identity),
+            self._once(self.admit(lines.where(trades.VALID))),
             ["exchange", "symbol", "window(event_time, '1 minute')"],
             trades="count(*)",
             buy_qty=total("qty", "side = 'buy'"),
@@ -43,6 +44,19 @@ class TradeWindows(KeyedJob):
         )
         return minutes.selectExpr("*", "unix_millis(window.start) AS minute_ms").drop("window")
 
+    def _once(self, valid: DataFrame) -> DataFrame:
+        """Each trade once. Those in the minutes that a micro-batch encloses need no state for that."""
+        content, identity = (["exchange", "symbol", time, *TRADE_FIELDS] for time in ("ts_ms", "event_time"))
+
+        def distinct(table: pa.Table) -> Iterator[pa.RecordBatch]:
+            yield from table.group_by(content, use_threads=False).aggregate([]).to_batches(ROWS_AT_ONCE)
+
+        thinned, minute = condense(valid, content, {}), clock.floor_to("ts_ms", clock.MINUTE_MS)
+        span = minute, f"{minute} + {clock.MINUTE_MS}"
+        enclosed, rest = split_enclosed(thinned, content, span, self.watermark_delay_ms, distinct, thinned.schema)
+        enclosed = derive(enclosed, event_time="timestamp_millis(ts_ms)")
+        return drop_copies(self.watermarked(rest).select(identity), identity).union(enclosed.select(identity))
+
 
 class LatestSpread(KeyedJob):
     """Each symbol's newest quote on both venues. The state is one row per symbol."""

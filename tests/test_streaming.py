@@ -3,7 +3,7 @@
 import logging
 import random
 from functools import partial
-from itertools import pairwise
+from itertools import pairwise, product
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -297,6 +297,75 @@ def test_state_is_forgotten_once_nothing_can_match_it(spark, tmp_path, kind):
     assert feed.state_rows < busy / 20
 
 
+def busy_half_hour() -> dict[str, list[dict]]:
+    """Made-up activity on two symbols, with stragglers, copies, re-sent lines and pairs just a window apart."""
+    draw, events = random.Random(9), {"raw_bbo": [], "raw_depth": [], "raw_trades": []}
+    for second, symbol, venue in product(range(1_800), "AB", DEFAULTS.venues):
+        if draw.random() < 0.4:
+            ms, bid = NOON_MS + 1_000 * second + draw.choice((-1, 0, 0, 1)), draw.randrange(97, 103)
+            for _ in range(draw.choice((1, 1, 1, 2))):
+                fields = {"symbol": symbol, "delay_ms": draw.choice((0, 300, 20_000))}
+                events["raw_bbo"].append(quote(venue, ms, bid, bid + 1, **fields))
+                events["raw_depth"].append(flat_book(venue, ms, bid, **fields))
+                events["raw_trades"].append(trade(venue, ms, ("buy", "sell")[bid % 2], **fields))
+    numbered = {name: messages(*found) for name, found in events.items()}
+    return {name: rows + rows[::7] for name, rows in numbered.items()}
+
+
+def run_long_batches(spark, folders: pytest.TempPathFactory, kind: type[LiveJob]):
+    data_dir = write_captures(folders.mktemp(f"long-{kind.name}"), **busy_half_hour())
+    return with_venue_names(replay(spark, data_dir, kind, batches=3).result()).toArrow(), DEFINITIONS[kind], data_dir
+
+
+@pytest.fixture(scope="module")
+def long_runs(request, spark, tmp_path_factory):
+    yield from started_ahead(request, "kind", partial(run_long_batches, spark, tmp_path_factory))
+
+
+@pytest.mark.parametrize(
+    "kind",
+    [signals.SignalRollup, alerts.SignalAlerts, depth.ConfirmedSignals, views.TradeWindows],
+    ids=lambda kind: kind.name,
+)
+def test_nothing_is_lost_or_doubled_inside_or_between_long_batches(long_runs, kind):
+    assert_matches_definition(*long_runs[kind].result())
+
+
+@pytest.mark.parametrize(
+    "kind", [signals.SignalRollup, depth.DepthSignals, views.TradeWindows], ids=lambda kind: kind.name
+)
+def test_only_the_ends_of_a_long_batch_become_state(spark, tmp_path, kind):
+    rows, feed = busy_half_hour(), Feed(spark, tmp_path, kind)
+
+    feed.deliver(**rows)
+
+    assert sum(state.numRowsUpdated for state in feed.states) < len(rows[kind.inputs[0]]) / 3
+    result = with_venue_names(feed.job.result()).toArrow()
+    assert_matches_definition(result, DEFINITIONS[kind], write_captures(tmp_path / "whole", **rows))
+
+
+def test_a_task_with_too_many_rows_to_hold_leaves_them_to_the_state_store(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("crosstick.streaming.enclosed.HELD_ROWS", 100)
+    rows, feed = busy_half_hour(), Feed(spark, tmp_path, signals.SignalRollup)
+
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "64"}):
+        feed.deliver(**rows)
+
+    assert feed.state_rows > len(rows["raw_bbo"])
+    result = feed.job.result().toArrow()
+    assert_matches_definition(result, "stream_signal_rollup", write_captures(tmp_path / "whole", **rows))
+
+
+def test_a_batch_behind_the_watermark_is_reported_even_if_nothing_is_dropped(spark, tmp_path, caplog):
+    feed = Feed(spark, tmp_path, signals.QuoteSignals)
+
+    feed.quotes(low(100_000))
+    assert "out of order" not in caplog.text
+    feed.quotes(low(0))
+
+    assert "bbo_signals took rows that came out of order" in caplog.text
+
+
 @pytest.mark.parametrize(
     ("kind", "found"), [(lateness.NewestClockSignals, []), (lateness.SlowestClockSignals, [(50_000,)])]
 )
