@@ -2,9 +2,12 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
-from crosstick.frames import summarize, union_all
+from crosstick.frames import derive, summarize, union_all
+from crosstick.functions.values import is_one_of
 from crosstick.operators import estimates, validation
 from crosstick.session import for_each
 from crosstick.settings import DEFAULTS, Settings
@@ -18,6 +21,7 @@ log = logging.getLogger(__name__)
 
 _DAY = ["dataset", "dt"]
 _BLANK = "coalesce(trim(line), '') = ''"
+_DATE = r"if(dt RLIKE r'^\d{4}-\d\d-\d\d\z', try_cast(dt AS date), NULL)"
 
 
 def inventory(archive: Archive, days: Days = ALL_DAYS) -> DataFrame:
@@ -43,13 +47,19 @@ def compact(source: Archive, target: TextArchive, days: Days = ALL_DAYS) -> Data
     """Copy ``days`` into few files without blank or re-sent lines, and account for every line.
 
     Days that the target already has are not written again, so a stopped run can be repeated.
+    Those are only counted; the others are counted while they are copied, in one reading.
     """
+    scanned = summarize(source.scan_all(days), _DAY, rows_in="count(*)", blank_rows=f"count_if({_BLANK})")
 
-    def copy(dataset: Dataset) -> None:
-        target.add_days(dataset, source.scan(dataset, days).where(f"NOT {_BLANK}").select("dt", "line").distinct())
+    def copy(dataset: Dataset) -> DataFrame:
+        is_new = f"NOT {is_one_of('dt', target.stored_days(dataset))}"
+        counts = scanned.where(f"dataset = '{dataset.name}'")
+        if copied := _copy_and_count(source.scan(dataset, days).where(is_new), target, dataset):
+            known = source.spark.createDataFrame(pa.Table.from_pylist(copied), counts.schema)
+            return counts.where(f"({is_new}) IS NOT TRUE").union(known)
+        return counts
 
-    for_each(source.spark, DATASETS, copy)
-    before = summarize(source.scan_all(days), _DAY, rows_in="count(*)", blank_rows=f"count_if({_BLANK})")
+    before = union_all(for_each(source.spark, DATASETS, copy).values())
     both = before.join(inventory(target, days), _DAY, "left").fillna(0)
     return both.selectExpr(
         *before.columns,
@@ -59,6 +69,33 @@ def compact(source: Archive, target: TextArchive, days: Days = ALL_DAYS) -> Data
     )
 
 
+def _copy_and_count(lines: DataFrame, target: TextArchive, dataset: Dataset) -> list[dict]:
+    """Add each day's distinct lines to ``target``, and return its ``rows_in`` and ``blank_rows``.
+
+    There are no counts if no day had a line to add, or if some ``dt`` is not a date.
+    """
+    # A date is shorter than its text by as much as a count takes, so a group needs no more memory for its count.
+    dated = derive(lines, day=_DATE)
+    # Folders with other names are copied in a pass of their own. Spark files an empty ``dt`` as a null one.
+    undated = "day IS NULL AND coalesce(dt, '') != ''"
+    # Every row is counted twice: under its text, which is empty for a blank one, and under null for its whole day.
+    texts = dated.selectExpr("day", f"stack(2, if({undated} OR {_BLANK}, '', line), NULL) AS line")
+    groups = derive(summarize(texts, ["day", "line"], copies="count(*)"), dt="string(day)")
+    # These are finished sums, at most two a day. As they form a set, a task that runs again adds nothing.
+    seen, of_days = Observation(), F.expr("collect_set(if(line != '', NULL, struct(dt, line, copies))) AS totals")
+    landed = target.add_days(dataset, groups.observe(seen, of_days).where("line != ''"))
+    # Spark drops a plan that turns out to give no rows, and with it what was observed.
+    totals = {(row.dt, row.line): row.copies for row in seen.get["totals"]} if landed else {}
+    if not landed or (None, None) in totals:
+        target.add_days(dataset, dated.where(f"{undated} AND NOT {_BLANK}").select("dt", "line").distinct())
+        return []
+    return [
+        {"dataset": dataset.name, "dt": day, "rows_in": rows, "blank_rows": totals.get((day, ""), 0)}
+        for (day, line), rows in totals.items()
+        if line is None
+    ]
+
+
 class Quarantine:
     """Copies the messages that break the event schemas aside, and counts them by dataset and day."""
 

@@ -99,13 +99,18 @@ class TextArchive(Archive):
         """Add rows of ``dt`` and ``line``, in few files per day. A null line is stored empty."""
         _by_day(lines).mode("append").save(self.folder(dataset))
 
-    def add_days(self, dataset: Dataset, lines: DataFrame) -> None:
-        """Like ``append``, but for whole days: each lands at once, and only if it is not there yet."""
+    def add_days(self, dataset: Dataset, lines: DataFrame) -> int:
+        """Like ``append``, but for whole days: each lands at once, and only if it is not there yet.
+
+        Returns how many have landed.
+        """
         landing = self._files.fresh(f"{self.root}/_landing/")
         _by_day(lines.where(f"NOT {is_one_of('dt', self.stored_days(dataset))}")).save(landing)
-        for name in self._files.find(landing, "dt=*"):
+        written = self._files.find(landing, "dt=*")
+        for name in written:
             self._files.rename(f"{landing}/{name}", f"{self.folder(dataset)}/{name}")
         self._files.discard(landing)
+        return len(written)
 
 
 def _by_day(lines: DataFrame) -> DataFrameWriter:

@@ -8,6 +8,7 @@ import pytest
 from crosstick.jobs import upkeep
 from crosstick.jobs.ingest import Ingest
 from crosstick.operators import normalize
+from crosstick.plans import ingestion
 from crosstick.sinks.broker import as_records
 from crosstick.sources import broker
 from crosstick.sources.archive import CaptureArchive, TextArchive
@@ -15,14 +16,19 @@ from crosstick.sources.catalog import CatalogArchive
 from crosstick.sources.days import Days
 from crosstick.sources.events import parse_lines
 from crosstick.sources.schemas import DATASETS, QUOTES, TRADES
-from tests.builders import MONDAY, NOON_MS, TUESDAY, frame, instant, message, messages, quote, write_captures
+from tests.builders import MONDAY, NOON_MS, TUESDAY, WEDNESDAY, frame, instant, message, messages, quote, write_captures
 from tests.comparing import assert_rows
+from tests.counting import counted
 
 
 def text_lines(spark, day: str, *lines: str | None):
     return frame(spark, "dt string, line string", [(day, line) for line in lines])
 
 
+def filed(day: str | None, *lines: str | None) -> list[dict]:
+    return [message(1, line, NOON_MS) | {"dt": day} for line in lines]
+
+
 def test_a_job_opens_only_the_folders_of_its_days(spark, output):
     archive = TextArchive(spark, output)
     archive.append(QUOTES, text_lines(spark, MONDAY, "one").union(text_lines(spark, TUESDAY, "two")))
@@ -63,6 +69,54 @@ def test_compaction_can_be_repeated_and_leaves_its_source_alone(spark, tmp_path)
     assert len(target.scan(QUOTES).inputFiles()) == 1 and len(list(day.iterdir())) == 20
 
 
+def test_compaction_reads_its_source_once_and_its_copy_once(spark, tmp_path):
+    rows = [*filed(MONDAY, "a", "b", "a", None), *filed(TUESDAY, "a", " ")] * 10
+    data_dir = write_captures(tmp_path / "captures", raw_bbo=rows)
+
+    with counted(spark) as work:
+        report = ingestion.compact_raw_archive(spark, data_dir).collect()
+
+    assert_rows(report, [("bbo", MONDAY, 40, 10, 28, 2, 2), ("bbo", TUESDAY, 20, 10, 9, 1, 1)])
+    assert work.rows_read == len(rows) + 3
+
+
+def test_a_resumed_compaction_accounts_for_old_new_and_blank_days(spark, tmp_path, output):
+    quotes = [*filed(MONDAY, "a", "a", ""), *filed(TUESDAY, "é", "é ", "\t", "é"), *filed(WEDNESDAY, None, "  ")]
+    data_dir = write_captures(tmp_path / "captures", raw_bbo=quotes, raw_trades=filed(MONDAY, None, ""))
+    source, target = CaptureArchive(spark, data_dir), TextArchive(spark, output)
+    upkeep.compact(source, target, Days.only(MONDAY))
+
+    assert_rows(
+        upkeep.compact(source, target),
+        [
+            ("bbo", MONDAY, 3, 1, 1, 1, 1),
+            ("bbo", TUESDAY, 4, 0, 1, 3, 6),
+            ("bbo", WEDNESDAY, 2, 2, 0, 0, 0),
+            ("trades", MONDAY, 2, 2, 0, 0, 0),
+        ],
+    )
+
+
+@pytest.mark.parametrize("day", [None, "2024-3-4", "someday"])
+def test_compaction_keeps_lines_that_are_not_filed_under_a_date(spark, tmp_path, output, day):
+    data_dir = write_captures(tmp_path / "captures", raw_bbo=[*filed(MONDAY, "a"), *filed(day, "b", "b", None)])
+
+    report = upkeep.compact(CaptureArchive(spark, data_dir), TextArchive(spark, output))
+
+    assert_rows(report, [("bbo", MONDAY, 1, 0, 0, 1, 1), ("bbo", day, 3, 1, 2, 0, 0)])
+    written = spark.read.schema("line string, dt string").text(f"{output}/bbo")
+    assert_rows(written, [("a", MONDAY), ("b", day)])
+
+
+def test_compaction_files_an_empty_day_with_a_null_one(spark, tmp_path, output):
+    data_dir = write_captures(tmp_path / "captures", raw_bbo=[*filed(None, "a"), *filed("", "b")])
+
+    report = upkeep.compact(CaptureArchive(spark, data_dir), TextArchive(spark, output))
+
+    assert_rows(report, [("bbo", None, 1, 0, 1, 0, 0), ("bbo", "", 1, 0, 1, 0, 0)])
+    assert_rows(spark.read.schema("line string, dt string").text(f"{output}/bbo"), [("a", None), ("b", None)])
+
+
 def test_quarantine_keeps_lines_unchanged_and_counts_repeats(spark, tmp_path, output):
     good, negative = messages(quote("kraken", NOON_MS, 1, 2), quote("kraken", NOON_MS, -1, 2))
     data_dir = write_captures(tmp_path / "captures", raw_bbo=[good, negative, negative, message(9, "{cut", NOON_MS)])
