@@ -8,12 +8,15 @@ from crosstick.jobs import upkeep
 from crosstick.jobs.daily import QuoteJob
 from crosstick.jobs.ingest import Ingest
 from crosstick.operators import reports
-from crosstick.session import for_each, stage, temporary_database, work_folder
-from crosstick.sources.archive import CaptureArchive, TextArchive
+from crosstick.session import configured, for_each, stage, temporary_database, work_folder
+from crosstick.sources.archive import CaptureArchive, PendingDays, TextArchive
 from crosstick.sources.catalog import CatalogArchive
 from crosstick.sources.days import ALL_DAYS, Days
 from crosstick.sources.schemas import BOOKS, DATASETS, QUOTES, TRADES, Dataset
 
+# Nothing reads a dataset's shuffle once its lines are written, so the files need not wait for a garbage collection.
+_WHILE_EXPORTING = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def _ingest(spark: SparkSession, data_dir: str) -> Ingest:
     output = work_folder(spark, "ingest")
@@ -78,24 +81,29 @@ def responses_to_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 def register_raw_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the captures as a text archive behind external tables, and return what those show per day.
 
-    Closed days are exported before a table is created. The newest day follows afterwards and is
-    picked up by discovery, as every later day will be.
+    All days are exported in one pass. Closed days land before a table is created. The newest day
+    follows afterwards and is picked up by discovery, as every later day will be.
     """
     captures, files = CaptureArchive(spark, data_dir), TextArchive(spark, work_folder(spark, "raw"))
+    stored = for_each(spark, DATASETS, captures.stored_days)
 
-    def expose(tables: CatalogArchive, dataset: Dataset) -> None:
-        days = captures.stored_days(dataset)
+    def expose(tables: CatalogArchive, pending: PendingDays, dataset: Dataset) -> None:
+        days = stored[dataset]
         if closed := days[:-1]:
-            files.add_days(dataset, captures.scan(dataset, Days.listed(closed)))
+            pending.land(dataset, Days.listed(closed))
         tables.register(dataset, files)
         if days:
-            files.add_days(dataset, captures.scan(dataset, Days.only(days[-1])))
+            pending.land(dataset, Days.only(days[-1]))
         tables.discover(dataset)
         upkeep.log_contents(tables, dataset)
 
-    with temporary_database(spark) as database:
+    with temporary_database(spark) as database, PendingDays(files) as pending:
+        # One dataset at a time, so that only one shuffle lies on disk beside the text.
+        for dataset in filter(stored.get, DATASETS):
+            with configured(spark, _WHILE_EXPORTING):
+                pending.add_days(dataset, captures.scan(dataset, Days.listed(stored[dataset])))
         tables = CatalogArchive(spark, database)
-        for_each(spark, DATASETS, partial(expose, tables))
+        for_each(spark, DATASETS, partial(expose, tables, pending))
         return stage(upkeep.inventory(tables), "inventory")
 
 

@@ -1,6 +1,7 @@
 """The raw archive: every message as one JSON line, filed by dataset and day."""
 
 from abc import ABC, abstractmethod
+from typing import Self
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -113,6 +114,30 @@ class TextArchive(Archive):
         return len(written)
 
 
+class PendingDays(TextArchive):
+    """Days that are written together for ``target``, but land there at different times.
+
+    They wait in a new folder that its readers do not see, and that goes at the end of the ``with`` block.
+    """
+
+    def __init__(self, target: TextArchive):
+        self._target, self._scratch = target, Files(target.spark, target.root)
+        super().__init__(target.spark, self._scratch.fresh(f"{target.root}/_landing/"))
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error) -> None:
+        self._scratch.discard(self.root)
+
+    def land(self, dataset: Dataset, days: Days) -> None:
+        """Hand ``days`` over to the target: each at once, and only if it is not there yet. No line is read."""
+        present = set(self._target.stored_days(dataset, days))
+        for day in self.stored_days(dataset, days):
+            if day not in present:
+                self._files.rename(f"{self.folder(dataset)}/dt={day}", f"{self._target.folder(dataset)}/dt={day}")
+
+
 def _by_day(lines: DataFrame) -> DataFrameWriter:
     text = lines.selectExpr("coalesce(line, '') AS line", "dt")
     return partitioned_writer(text, "dt", writers=2).format("text")

@@ -11,7 +11,7 @@ from crosstick.operators import normalize
 from crosstick.plans import ingestion
 from crosstick.sinks.broker import as_records
 from crosstick.sources import broker
-from crosstick.sources.archive import CaptureArchive, TextArchive
+from crosstick.sources.archive import CaptureArchive, PendingDays, TextArchive
 from crosstick.sources.catalog import CatalogArchive
 from crosstick.sources.days import Days
 from crosstick.sources.events import parse_lines
@@ -56,6 +56,48 @@ def test_registered_tables_discover_new_days_once(spark, output):
     assert_rows(upkeep.inventory(tables), [("bbo", MONDAY, 7, 1, 6, 1), ("bbo", TUESDAY, 1, 0, 3, 3)])
 
 
+def test_captures_are_exported_in_one_pass(spark, tmp_path):
+    rows = [*filed(MONDAY, "é", "é", None), *filed(TUESDAY, "", " ")] * 10
+    data_dir = write_captures(tmp_path / "captures", raw_bbo=rows)
+
+    with counted(spark) as work:
+        report = ingestion.register_raw_partitions(spark, data_dir)
+
+    assert_rows(report, [("bbo", MONDAY, 30, 10, 40, 2), ("bbo", TUESDAY, 20, 10, 10, 1)])
+    # The list of days, the export and the inventory, and five lines of preview.
+    assert work.rows_read == 3 * len(rows) + 5
+
+
+def test_the_newest_day_lands_only_after_its_table_is_registered(spark, tmp_path, monkeypatch):
+    quotes = [*filed(WEDNESDAY, "c"), *filed(MONDAY, "a"), *filed(TUESDAY, None)]
+    data_dir = write_captures(tmp_path / "captures", raw_bbo=quotes, raw_trades=filed(MONDAY, None))
+    register, landed = CatalogArchive.register, {}
+
+    def register_and_look(tables, dataset, files):
+        register(tables, dataset, files)
+        landed[dataset.name] = files.stored_days(dataset)
+
+    monkeypatch.setattr(CatalogArchive, "register", register_and_look)
+
+    report = ingestion.register_raw_partitions(spark, data_dir).select("dataset", "dt")
+
+    assert landed == {"bbo": [MONDAY, TUESDAY], "depth": [], "trades": []}
+    assert_rows(report, [("bbo", MONDAY), ("bbo", TUESDAY), ("bbo", WEDNESDAY), ("trades", MONDAY)])
+
+
+def test_pending_days_replace_nothing_and_go_unless_they_land(spark, output):
+    archive = TextArchive(spark, output)
+    archive.append(QUOTES, text_lines(spark, MONDAY, "old"))
+    lines = frame(spark, "dt string, line string", [(day, "new") for day in (MONDAY, TUESDAY, WEDNESDAY)])
+
+    with PendingDays(archive) as pending:
+        pending.add_days(QUOTES, lines)
+        pending.land(QUOTES, Days(MONDAY, TUESDAY))
+
+    assert_rows(archive.scan(QUOTES).select("dt", "line"), [(MONDAY, "old"), (TUESDAY, "new")])
+    assert not Path(pending.root).exists()
+
+
 def test_compaction_can_be_repeated_and_leaves_its_source_alone(spark, tmp_path):
     day = tmp_path / "raw" / "bbo" / f"dt={MONDAY}"
     day.mkdir(parents=True)
