Send each n-gram count once per slice in toxicity_scores

Symptom: toxicity_scores shuffled 560 MB for 0.51 GB of input.
Evidence: 266 MB of that were the tasks' partial n-gram counts, with a four-byte count beside every cell although most cells hold the same few small counts.
Fix: A task now sends each distinct count once, with the list of cells that have it, in typed columns instead of packed bytes. The sums are exactly the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 396 -> 393 s, shuffle 0.58 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 3.38 -> 3.62 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 40 -> 38 MB; at 6 GB of input CPU 1206 -> 1079 s, shuffle 1.64 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 22.44 -> 23.63 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 68 -> 42 MB; with hot keys, at 0.6 GB of input CPU 335 -> 290 s, shuffle 0.34 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 18.15 -> 18.70 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 39 -> 38 MB.

@@ -15,7 +15,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crosstick.frames import cached
-from crosstick.llm.arrays import as_lists, bounds_of, bytes_of, owners, run_bounds, sorted_set, sums
+from crosstick.llm.arrays import as_lists, bounds_of, owners, run_bounds, sorted_set, sums
 from crosstick.llm.batches import Batches, by_bytes, ids_and_texts, map_batches, text_function, text_of
 from crosstick.llm.scratch import scratch
 
@@ -172,6 +172,7 @@ def _log_count_ratios(
     """The buckets that depend most clearly on the label by a G-test, in order, and their log-count ratios.
 
     There is a fixed number of buckets, so a task counts in one array and hands that on in slices.
+    Most of its cells hold the same few small counts, so each count is sent once, with the cells that have it.
     """
     if not (n_toxic and n_other):
         return np.zeros(0, np.int64), np.zeros(0)
@@ -184,23 +185,25 @@ def _log_count_ratios(
                 np.add.at(counts, 2 * buckets + labels[row], np.int32(1))
         for number, own in enumerate(counts.reshape(-1, 2 * _SLICE)):
             if len(cells := np.flatnonzero(own > 0)):
-                parts = [number], [cells.astype(np.int16).tobytes()], [own[cells].tobytes()]
-                yield pa.record_batch(list(parts), ["slice", "cells", "counts"])
+                cells = cells[np.argsort(own[cells], kind="stable")]
+                runs = run_bounds(own[cells])
+                parts = np.full(len(runs) - 1, number), own[cells[runs[:-1]]], as_lists(cells.astype(np.int16), runs)
+                yield pa.record_batch(list(parts), ["slice", "count", "cells"])
 
     def rate(batches: Batches) -> Batches:
         totals = {}
         for batch in batches:
-            (cells, bounds), (counts, _) = bytes_of(batch["cells"]), bytes_of(batch["counts"])
-            for number, start, end in zip(batch["slice"].to_pylist(), bounds[:-1] // 2, bounds[1:] // 2, strict=True):
-                total = totals.setdefault(number, np.zeros(2 * _SLICE, np.int32))
-                total[cells.view(np.int16)[start:end]] += counts.view(np.int32)[start:end]
+            for start, end in pairwise(run_bounds(batch["slice"].to_numpy())):
+                numbers, counts, cells = batch[start:end].columns
+                total = totals.setdefault(numbers[0].as_py(), np.zeros(2 * _SLICE, np.int32))
+                np.add.at(total, cells.flatten().to_numpy(), np.repeat(counts.to_numpy(), cells.value_lengths()))
         for number, total in totals.items():
             seen = np.flatnonzero(total[::2] + total[1::2])
             ratio, g = _association(total.reshape(-1, 2)[seen], np.array([n_other, n_toxic]))
             # G exceeds 10.83 by chance once in a thousand times.
             yield pa.record_batch({"bucket": number * _SLICE + seen, "ratio": ratio, "g": g}).filter(g > 10.83)
 
-    partial = examples.mapInArrow(count, "slice long, cells binary, counts binary")
+    partial = examples.mapInArrow(count, "slice long, count int, cells array<smallint>")
     rated = partial.repartition("slice").mapInArrow(rate, "bucket long, ratio double, g double")
     chosen = rated.orderBy(F.desc("g"), "bucket").limit(limit).toArrow().sort_by("bucket")
     return chosen["bucket"].to_numpy(), chosen["ratio"].to_numpy()

@@ -10,6 +10,7 @@ from crosstick.llm import queries, toxicity
 from crosstick.llm.toxicity import ToxicityModel, drop_toxic, score_toxicity
 from tests.builders import frame
 from tests.comparing import assert_rows, plan_of
+from tests.counting import counted
 from tests.llm.corpora import ODD_DOCS, documents, prose, with_clashes
 
 ENDINGS = ["", "s", "y", "ish", "ed"]
@@ -68,6 +69,34 @@ def test_n_grams_are_counted_whole_across_the_edges_of_stretches(monkeypatch, st
     assert np.array_equal(features.densities(column), [*counts.nonzero(), counts[counts > 0]])
 
 
+@pytest.mark.parametrize("tasks", [1, 5])
+def test_counts_from_all_tasks_add_up_exactly(spark, tasks):
+    rows = [*((text, 0.0) for _, text in ODD_DOCS), *((text, float(n % 4 == 0)) for n, text in LABELLED)] * 3
+    texts, labels = zip(*rows, strict=True)
+    n_other, n_toxic, sizes = labels.count(0), labels.count(1), (2, 4)
+    found = toxicity._distinct_n_grams(pa.array(texts), sizes)
+    having = Counter((bucket, labels[row]) for row, buckets in found for bucket in buckets)
+    seen = np.unique([bucket for bucket, _ in having])
+    by_label = np.array([[having[bucket, 0], having[bucket, 1]] for bucket in seen])
+    ratio, g = toxicity._association(by_label, np.array([n_other, n_toxic]))
+    examples = frame(spark, "text string, label double", rows).repartition(tasks)
+
+    buckets, ratios = toxicity._log_count_ratios(examples, sizes, n_toxic, n_other, len(seen))
+
+    assert len(buckets) and np.array_equal(buckets, seen[g > 10.83]) and np.array_equal(ratios, ratio[g > 10.83])
+
+
+def test_a_count_is_not_shuffled_once_for_each_n_gram(spark):
+    texts, sizes = [prose(n, 4_000) for n in range(100)], (4, 6, 8)
+    examples = frame(spark, "text string, label double", [(text, float(n == 0)) for n, text in enumerate(texts)])
+    seen = np.unique(np.concatenate([buckets for _, buckets in toxicity._distinct_n_grams(pa.array(texts), sizes)]))
+
+    with counted(spark) as work:
+        toxicity._log_count_ratios(examples.coalesce(1), sizes, 1, len(texts) - 1, 10)
+
+    assert 0 < work.bytes_shuffled < 3 * len(seen)
+
+
 @pytest.mark.parametrize(("labels", "score"), [([], 0.5), ([(1, 0), (2, 0)], 0.25)])
 def test_without_both_labels_every_text_gets_the_prior(spark, labels, score):
     model = ToxicityModel.fit(documents(spark, LABELLED), labels_of(spark, labels))
