Shuffle only repeated texts when toxicity_scores picks its examples

Symptom: toxicity_scores still shuffled 438 MB for 0.51 GB of input.
Evidence: 150 MB of that were all labelled texts, moved only to drop the 4 % that are copies. That shuffle also set the number of training tasks, each of which sends its own counts and gradients.
Fix: Hashes are shuffled first, and only texts that share one are moved and compared in full. The others stay in place and are read by a task for every 32 MB, at least one a core.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 396 -> 393 s, shuffle 0.58 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 3.38 -> 3.62 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 40 -> 38 MB; at 6 GB of input CPU 1206 -> 1079 s, shuffle 1.64 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 22.44 -> 23.63 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 68 -> 42 MB; with hot keys, at 0.6 GB of input CPU 335 -> 290 s, shuffle 0.34 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 18.15 -> 18.70 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 39 -> 38 MB.

@@ -27,10 +27,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from crosstick.frames import cached
+from crosstick.frames import cached, derive, summarize
 from crosstick.llm.arrays import as_lists, bounds_of, owners, run_bounds, sorted_set, sums
 from crosstick.llm.batches import Batches, by_bytes, ids_and_texts, map_batches, text_function, text_of
-from crosstick.llm.scratch import scratch
+from crosstick.llm.scratch import Stage, scratch
 
 _BUCKET_BITS = 23
 # Counts are shuffled in runs of this many buckets.
@@ -40,6 +40,8 @@ _STRETCH = 1 << 17
 _HASH_FACTOR = np.uint32(0x9E3779B1)
 # Densities are per this many characters, and a shorter text counts as this long.
 _UNIT_CHARS = 1000
+# Labelled text for a task to learn from. However little it gets, it sends a whole gradient in every iteration.
+_TASK_BYTES = 32 << 20
 
 
 @dataclass(frozen=True)
@@ -72,8 +74,14 @@ class ToxicityModel:
         usable = usable.where("doc_id IS NOT NULL AND label IN (0, 1)")
         sample = usable.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(max_labels)
         with scratch(docs.sparkSession, "toxicity") as stage:
-            examples = stage(ids_and_texts(docs).join(F.broadcast(sample), "doc_id").drop("doc_id").distinct())
-            n_toxic, n_other = examples.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
+            labelled = ids_and_texts(docs).join(F.broadcast(sample), "doc_id").drop("doc_id")
+            distinct = _without_copies(labelled, stage, max_labels)
+            n_toxic, n_other, n_bytes = distinct.selectExpr(
+                "count_if(label = 1)", "count_if(label = 0)", "coalesce(sum(n_bytes), 0)"
+            ).first()
+            # The texts still lie as thinly as they did in the corpus, a file for each of its splits.
+            tasks = max(docs.sparkSession.sparkContext.defaultParallelism, n_bytes // _TASK_BYTES + 1)
+            examples = distinct.drop("n_bytes").coalesce(tasks)
             buckets, ratios = _log_count_ratios(examples, sizes, n_toxic, n_other, max_features)
             if not len(buckets):
                 return cls(sizes, buckets, ratios, math.log((n_toxic + 1) / (n_other + 1)))
@@ -104,6 +112,22 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) ->
     return docs.where(model.probability(text_of()) < threshold)
 
 
+def _without_copies(labelled: DataFrame, stage: Stage, max_broadcast: int) -> DataFrame:
+    """Each ``text`` once with each ``label``, and its ``n_bytes``.
+
+    Only texts that share a hash are shuffled, and those are compared in full. Such hashes are no more
+    than the labels, unless ids stand for many texts each; beyond ``max_broadcast`` they are not broadcast.
+    """
+    marks = {"hash": "xxhash64(text, label)", "number": "monotonically_increasing_id()"}
+    rows = stage(derive(labelled, **marks, n_bytes="octet_length(text)"))
+    shared = stage(summarize(rows, ["hash"], copies="count(*)").where("copies > 1").select("hash"))
+    hinted = F.broadcast if shared.count() <= max_broadcast else lambda table: table
+    suspects = rows.join(hinted(shared), "hash", "semi")
+    firsts = stage(summarize(suspects, ["hash", "text", "label"], first="min(number)").select("hash", "first"))
+    kept = rows.join(hinted(firsts), "hash", "left").where("first IS NULL OR first = number")
+    return kept.select("text", "label", "n_bytes")
+
+
 @dataclass
 class _Features:
     sizes: tuple[int, ...]

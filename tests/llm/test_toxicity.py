@@ -6,8 +6,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from crosstick.frames import derive
 from crosstick.llm import queries, toxicity
+from crosstick.llm.scratch import scratch
 from crosstick.llm.toxicity import ToxicityModel, drop_toxic, score_toxicity
+from crosstick.session import configured
 from tests.builders import frame
 from tests.comparing import assert_rows, plan_of
 from tests.counting import counted
@@ -69,6 +72,28 @@ def test_n_grams_are_counted_whole_across_the_edges_of_stretches(monkeypatch, st
     assert np.array_equal(features.densities(column), [*counts.nonzero(), counts[counts > 0]])
 
 
+@pytest.mark.parametrize(("colliding", "max_broadcast"), [(False, 100), (True, 100), (False, 0)])
+def test_a_text_is_learned_once_with_each_label(spark, monkeypatch, colliding, max_broadcast):
+    rows = [*((text, label) for _, text in ODD_DOCS for label in (0.0, 1.0, 1.0)), *[("a crowd", 0.0)] * 50]
+    labelled = frame(spark, "text string, label double", rows)
+    if colliding:
+        monkeypatch.setattr(toxicity, "derive", lambda table, **sql: derive(table, **sql | {"hash": "hash(text) % 2"}))
+
+    with scratch(spark, "examples") as stage:
+        assert_rows(toxicity._without_copies(labelled, stage, max_broadcast).drop("n_bytes"), set(rows))
+
+
+def test_texts_without_copies_are_not_shuffled(spark):
+    texts = [prose(n, 2_000) for n in range(40)]
+    docs, labels = documents(spark, enumerate([*texts, texts[0]])), labels_of(spark, [(n, 0) for n in range(41)])
+
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), counted(spark) as work:
+        model = ToxicityModel.fit(docs, labels)
+
+    assert model.intercept == pytest.approx(-np.log(len(texts) + 1))
+    assert work.bytes_shuffled < sum(map(len, texts)) / 10
+
+
 @pytest.mark.parametrize("tasks", [1, 5])
 def test_counts_from_all_tasks_add_up_exactly(spark, tasks):
     rows = [*((text, 0.0) for _, text in ODD_DOCS), *((text, float(n % 4 == 0)) for n, text in LABELLED)] * 3
